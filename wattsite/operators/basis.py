@@ -4,7 +4,7 @@ Times must be equal; no nearby time stands in. A time with several hub prices gi
 for each, and the hub's own prices are paired too.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,18 +15,18 @@ from wattsite.functions.clock import year_month
 from wattsite.market import DEFAULT_HUB, POINT, TOLERANCE, TRADING_HUBS
 from wattsite.operators.exposure import mean_run_length
 from wattsite.operators.panel import studies_of
-from wattsite.operators.quantiles import exact_quantiles
+from wattsite.operators.quantiles import estimated_quantiles, exact_quantiles
 from wattsite.operators.series import OrderedSeries
-from wattsite.operators.staging import broadcast_if_small, lookup, stage
+from wattsite.operators.staging import attach, broadcast_if_small, stage
 
 # A basis smaller than this has no sign.
 SIGN_DEAD_BAND = 1e-6
 
 # Percentiles of the absolute basis: its tail, and the level above which it is extreme.
 TAIL_LEVELS = {"basis_abs_p95": 0.95, "basis_abs_p99": 0.99}
-EXTREME_LEVEL = {"basis_abs_p90": 0.9}
+FEATURE_LEVELS = TAIL_LEVELS | {"basis_abs_p90": 0.9}
 
-# The columns of ``basis_series`` from which all basis features follow, in any order of rows.
+# What a basis row must know about itself and its predecessors for all features to follow.
 MARKS = ("size", "previous_size", "sign", "previous_sign", "weight")
 
 # A sketch of this size errs by about 0.0002 in rank, a fifth of what estimates promise.
@@ -46,7 +46,7 @@ def hub_series(prices: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
 
 def against(prices: DataFrame, hub_prices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pair prices with the hub prices of equal time, and add ``basis``."""
-    return prices.join(lookup(hub_prices), [*by, "ts"]).withColumn("basis", F.expr("price - hub_price"))
+    return prices.join(broadcast_if_small(hub_prices), [*by, "ts"]).withColumn("basis", F.expr("price - hub_price"))
 
 
 def hub_basis(prices: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
@@ -56,7 +56,7 @@ def hub_basis(prices: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
 
 
 def basis_series(panel: OrderedSeries, hub: str | Column = DEFAULT_HUB) -> OrderedSeries:
-    """Each point's basis rows in order, with ``size``, ``sign`` and their previous values.
+    """Each point's basis rows in order, with the ``size`` and ``sign`` of the basis.
 
     A hub price that is pulled again and again would multiply every point's rows. Consecutive
     equal hub prices therefore give one row, whose ``weight`` says how many it stands for.
@@ -72,43 +72,45 @@ def basis_series(panel: OrderedSeries, hub: str | Column = DEFAULT_HUB) -> Order
     rows = against(panel.rows, hub_steps, by).selectExpr(
         "*", "abs(basis) AS size", f"IF(abs(basis) >= {SIGN_DEAD_BAND}, signum(basis), NULL) AS sign"
     )
-    series = replace(panel, rows=rows, order=(*panel.order, "hub_seq"))
-    return series.with_previous(previous_size="size", previous_sign="sign")
+    return replace(panel, rows=rows, order=(*panel.order, "hub_seq"))
+
+
+def basis_marks(series: OrderedSeries) -> DataFrame:
+    """The rows of a ``basis_series`` with the ``MARKS``, after which their order no longer matters."""
+    return series.with_previous(previous_size="size", previous_sign="sign").rows
 
 
 def basis_sign_flip_rate(series: OrderedSeries) -> DataFrame:
     """How often each point switches between trading above and below the hub."""
-    return series.rows.groupBy(*series.keys).agg(*_flip_measures(F.lit(1)))
+    return basis_marks(series).groupBy(*series.keys).agg(*_flip_measures("1"))
+
 
+def basis_features(series: OrderedSeries, exact: bool = True) -> DataFrame:
+    """The tails, sign flips and runs of extreme basis of a ``basis_series``."""
+    if exact:
+        with_levels = series.with_quantiles("size", FEATURE_LEVELS, F.col("weight"))
+    else:
+        estimates = estimated_quantiles(series.rows, series.keys, F.col("size"), FEATURE_LEVELS, F.col("weight"))
+        with_levels = series.with_rows(attach(series.rows, estimates, series.keys))
+    return summarise_marks(basis_marks(with_levels), series.keys)
 
-def basis_features(
-    rows: DataFrame,
-    keys: Sequence[str],
-    copies: Column | int = 1,
-    quantiles: Callable[..., DataFrame] = exact_quantiles,
-) -> DataFrame:
-    """Tails, sign flips and runs of extreme basis, from the rows of ``basis_series``.
 
-    A row is extreme if its size exceeds its point's own 90th percentile. Each row counts
-    ``copies`` times.
+def summarise_marks(marks: DataFrame, keys: Sequence[str], copies: str = "1") -> DataFrame:
+    """The basis features of rows that hold the ``MARKS`` and their point's ``FEATURE_LEVELS``.
+
+    A row is extreme if its size exceeds its point's own 90th percentile. ``copies`` is a SQL
+    expression for how many times each row counts.
     """
-    copies = F.lit(copies).cast("long")
-    levels = EXTREME_LEVEL | TAIL_LEVELS
-    tails = quantiles(rows, keys, F.col("size"), levels, F.col("weight") * copies)
-    is_extreme = F.expr(f"size - basis_abs_p90 > {TOLERANCE}")
-    follows_calm = F.expr(f"(previous_size - basis_abs_p90 > {TOLERANCE}) IS NOT TRUE")
-    extreme_rows = _total(is_extreme, F.col("weight") * copies)
-    runs = _total(is_extreme & follows_calm, copies)
-    return (
-        rows.join(lookup(tails), list(keys))
-        .groupBy(*keys)
-        .agg(
-            *(F.first(name).alias(name) for name in levels),
-            *_flip_measures(copies),
-            extreme_rows.alias("extreme_rows"),
-            runs.alias("run_count"),
-            mean_run_length(extreme_rows, runs).alias("basis_extreme_avg_runlen"),
-        )
+    is_extreme = f"size - basis_abs_p90 > {TOLERANCE}"
+    follows_calm = f"(previous_size - basis_abs_p90 > {TOLERANCE}) IS NOT TRUE"
+    extreme_rows = _total(is_extreme, f"weight * {copies}")
+    runs = _total(f"{is_extreme} AND {follows_calm}", copies)
+    return marks.groupBy(*keys).agg(
+        *(F.expr(f"first({name}) AS {name}") for name in FEATURE_LEVELS),
+        *_flip_measures(copies),
+        extreme_rows.alias("extreme_rows"),
+        runs.alias("run_count"),
+        mean_run_length(extreme_rows, runs).alias("basis_extreme_avg_runlen"),
     )
 
 
@@ -164,12 +166,12 @@ def mean_basis(prices: DataFrame, hub_means: DataFrame, by: Sequence[str] = ())
     return paired.selectExpr(*by, POINT, "ts", "price - hub_price AS basis")
 
 
-def _total(condition: Column, amount: Column) -> Column:
-    return F.sum(F.when(condition, amount).otherwise(0))
+def _total(condition: str, amount: str) -> Column:
+    return F.expr(f"sum(IF({condition}, {amount}, 0))")
 
 
-def _flip_measures(copies: Column) -> list[Column]:
-    signed_rows = _total(F.isnotnull("sign"), F.col("weight") * copies)
-    flips = _total(F.expr("sign <> previous_sign"), copies)
+def _flip_measures(copies: str) -> list[Column]:
+    signed_rows = _total("sign IS NOT NULL", f"weight * {copies}")
+    flips = _total("sign <> previous_sign", copies)
     rate = flips / F.greatest(signed_rows - 1, F.lit(1))
     return [signed_rows.alias("signed_rows"), flips.alias("flips"), rate.alias("basis_sign_flip_rate")]

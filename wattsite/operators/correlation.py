@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wattsite.functions.vectors import dense_vector
 from wattsite.market import DEFAULT_HUB, POINT, TOLERANCE
 from wattsite.operators.basis import mean_basis, mean_hub_prices
-from wattsite.operators.staging import broadcast_if_small, lookup, stage
+from wattsite.operators.staging import broadcast_if_small, size_of, stage
 from wattsite.session import TILE_POINTS, TILE_TIMES, setting
 
 PAIR = ("point_a", "point_b")
@@ -85,7 +85,7 @@ def correlate_pairs(
     """``correlate`` for the given pairs alone, whose points may come in either order."""
     wanted = stage(in_name_order(pairs).select(*by, *PAIR).distinct())
     needed = wanted.select(*by, F.explode(F.array(*PAIR, F.lit(hub))).alias(POINT)).distinct()
-    own_prices = prices.join(lookup(needed), [*by, POINT], "left_semi")
+    own_prices = prices.join(broadcast_if_small(needed), [*by, POINT], "left_semi")
     return correlate(basis_chunks(own_prices, hub, by), by, wanted)
 
 
@@ -108,7 +108,7 @@ def pivot_points(cells: DataFrame, row_key: str, value: str, axis: DataFrame) ->
         cells.join(broadcast_if_small(axis), POINT)
         .groupBy(row_key)
         .agg(F.count(value).alias("filled_points"), entries.alias("entries"))
-        .select(row_key, "filled_points", dense_vector(F.col("entries"), axis.count()).alias("values"))
+        .select(row_key, "filled_points", dense_vector(F.col("entries"), size_of(axis).rows).alias("values"))
     )
 
 

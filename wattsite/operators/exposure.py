@@ -38,6 +38,11 @@ def exposure_counts(thresholds: Sequence[int] = SPIKE_THRESHOLDS) -> list[Column
     return [F.expr(count) for count in counts]
 
 
+def count_exposure(panel: OrderedSeries, thresholds: Sequence[int] = SPIKE_THRESHOLDS) -> DataFrame:
+    """The ``exposure_counts`` of each whole series."""
+    return with_previous_price(panel).rows.groupBy(*panel.keys).agg(*exposure_counts(thresholds))
+
+
 def exposure_features() -> list[Column]:
     """Aggregates over rows of ``exposure_counts``."""
     features = [F.expr("sum(negative_rows) / sum(price_rows) AS cheap_freq_lt0")]
@@ -50,7 +55,7 @@ def exposure_features() -> list[Column]:
 
 def spike_exposure(panel: OrderedSeries, thresholds: Sequence[int] = SPIKE_THRESHOLDS) -> DataFrame:
     """Per point and threshold, how often the price lies strictly above it, and for how long."""
-    counts = with_previous_price(panel).rows.groupBy(*panel.keys).agg(*exposure_counts(thresholds))
+    counts = count_exposure(panel, thresholds)
     levels = ", ".join(f"{level}L, rows_gt{level}, runs_gt{level}" for level in thresholds)
     stacked = f"stack({len(thresholds)}, {levels}) AS (threshold, spike_rows, run_count)"
     return counts.selectExpr(*panel.keys, "price_rows", stacked).select(

@@ -3,14 +3,15 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattsite.errors import IncompleteFeaturesError
 from wattsite.functions.clock import price_date, year_month
-from wattsite.market import BASIS_FEATURES, DEFAULT_HUB, FEATURES, POINT
+from wattsite.market import DEFAULT_HUB, FEATURES, POINT
 from wattsite.operators import basis, exposure, spreads
-from wattsite.operators.quantiles import estimated_quantiles, exact_quantiles
 from wattsite.operators.series import OrderedSeries
+from wattsite.operators.staging import in_parallel, stage
 
 log = logging.getLogger(__name__)
 
@@ -22,9 +23,10 @@ def point_days(panel: OrderedSeries, window_rows: int | None = None) -> DataFram
 
     The spread is null on a day that ends before the point's first full window.
     """
+    window_rows = window_rows or spreads.infer_window_rows(panel)
     marked = spreads.rolling_mean_price(exposure.with_previous_price(panel), window_rows)
     return marked.rows.groupBy(*panel.keys, price_date()).agg(
-        spreads.spread_of_means(), *exposure.exposure_counts()
+        F.lit(window_rows).cast("long").alias("window_rows"), spreads.spread_of_means(), *exposure.exposure_counts()
     )
 
 
@@ -35,31 +37,30 @@ def price_features(days: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def assemble_features(of_prices: DataFrame, of_basis: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join both kinds of features. Those of the basis are null without times shared with the hub."""
-    return of_prices.join(of_basis.select(*keys, *BASIS_FEATURES, *basis.EXTREME_LEVEL), list(keys), "left")
+    """The twelve features and ``basis_abs_p90``. Those of the basis are null without any basis row."""
+    return of_prices.join(of_basis, list(keys), "left").select(*keys, *FEATURES, "basis_abs_p90")
 
 
-def node_features(
-    panel: OrderedSeries, days: DataFrame, hub: str | Column = DEFAULT_HUB, exact: bool = True
-) -> DataFrame:
-    """The twelve features and ``basis_abs_p90`` of each point, from a panel and its ``point_days``.
-
-    With ``exact`` off, the basis percentiles are estimated, which saves a pass over the prices.
-    """
-    quantiles = exact_quantiles if exact else estimated_quantiles
-    of_basis = basis.basis_features(basis.basis_series(panel, hub).rows, panel.keys, quantiles=quantiles)
-    return assemble_features(price_features(days, panel.keys), of_basis, panel.keys)
+def approx_node_features(panel: OrderedSeries, hub: str = DEFAULT_HUB) -> DataFrame:
+    """The features with estimated basis percentiles, for which no series is held in memory."""
+    of_prices, of_basis = in_parallel(
+        panel.rows.sparkSession,
+        lambda: stage(price_features(point_days(panel), panel.keys)),
+        lambda: stage(basis.basis_features(basis.basis_series(panel, hub), exact=False)),
+    )
+    return assemble_features(of_prices, of_basis, panel.keys)
 
 
-def monthly_node_features(
-    panel: OrderedSeries, hub: str = DEFAULT_HUB, window_rows: int | None = None
-) -> DataFrame:
+def monthly_node_features(panel: OrderedSeries, hub: str = DEFAULT_HUB) -> DataFrame:
     """The features of each month. Rolling means reach into the month before, but runs do not."""
     months = panel.divided_by("year_month", year_month("ts"))
-    daily = spreads.daily_spread(panel, window_rows).withColumn("year_month", year_month("price_date"))
-    counts = exposure.with_previous_price(months).rows.groupBy(*months.keys).agg(*exposure.exposure_counts())
+    daily, counts, of_basis = in_parallel(
+        panel.rows.sparkSession,
+        lambda: stage(spreads.daily_spread(panel).withColumn("year_month", year_month("price_date"))),
+        lambda: stage(exposure.count_exposure(months)),
+        lambda: stage(basis.basis_features(basis.basis_series(months, hub))),
+    )
     of_prices = price_features(daily.unionByName(counts, allowMissingColumns=True), months.keys)
-    of_basis = basis.basis_features(basis.basis_series(months, hub).rows, months.keys)
     return assemble_features(of_prices, of_basis, months.keys)
 
 

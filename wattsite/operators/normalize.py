@@ -11,7 +11,7 @@ from wattsite.errors import MissingColumnError
 from wattsite.functions.clock import add_minutes, interval_timestamp
 from wattsite.functions.parsing import is_decimal, is_finite, parse_date, parse_timestamp
 from wattsite.market import POINT
-from wattsite.operators.staging import broadcast_if_small, stage
+from wattsite.operators.staging import broadcast_if_small, size_of, stage
 
 # The lower-case column names that may fill each role, most preferred first.
 ROLE_ALIASES = {
@@ -111,7 +111,7 @@ def scan_price_report(
         return raw
     point = require_column(raw, "point")
     names = stage(points.select(F.col(POINT).alias(point)).distinct())
-    if names.isEmpty():
+    if not size_of(names).rows:
         return raw
     return raw.join(broadcast_if_small(names), raw[point].cast("string") == names[point], "left_semi")
 

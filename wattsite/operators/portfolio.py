@@ -7,19 +7,20 @@ study, so its size does not grow with the data.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattsite.errors import TooFewPointsError
 from wattsite.market import POINT, TOLERANCE
 from wattsite.operators.correlation import PAIR, both_ways
 from wattsite.operators.ranking import best_row, top_ranked
-from wattsite.operators.staging import attach, broadcast_if_small, parameter_table, stage
+from wattsite.operators.staging import attach, broadcast_if_small, parameter_table, size_of, stage
 from wattsite.session import parallelism
 
 PORTFOLIO_SIZE = 3
 
 _RANKS = ("rank_a", "rank_b", "rank_c")
+_PAIRS_PER_TASK = 1000
 
 
 def risk_adjusted_score(scores: DataFrame, risk_alpha: float | Column = 1.0) -> DataFrame:
@@ -82,10 +83,11 @@ def portfolio_scores(pairs: DataFrame, corr_lambda: float | Column = 0.5, by: Se
         *by, "rank_a AS rank_b", "rank_b AS rank_c", "point_b AS point_c", "base_b AS base_c", "rho AS rho_bc"
     )
     closing = edges.selectExpr(*by, "rank_a", "rank_b AS rank_c", "rho AS rho_ac")
-    # The pairs are few but each expands to many triples, so they are spread over all tasks first.
+    # Pairs take little space, but each expands to many triples, so they are spread by their number.
+    tasks = min(parallelism(pairs.sparkSession), size_of(pairs).rows // _PAIRS_PER_TASK)
+    spread = pairs.repartition(tasks, *by, "rank_a", "rank_b") if tasks > 1 else pairs
     return (
-        pairs.repartition(parallelism(pairs.sparkSession), *by, "rank_b")
-        .join(onward, [*by, "rank_b"])
+        spread.join(onward, [*by, "rank_b"])
         .join(closing, [*by, "rank_a", "rank_c"])
         .selectExpr(
             *by, *_RANKS, *PAIR, "point_c", "base_a + base_b + base_c AS base_sum", "rho + rho_ac + rho_bc AS rho_sum"

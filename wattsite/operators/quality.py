@@ -8,7 +8,7 @@ from wattsite.market import DEFAULT_HUB, POINT
 from wattsite.operators.normalize import normalize_prices
 from wattsite.operators.series import OrderedSeries
 from wattsite.operators.spreads import interval_gaps
-from wattsite.operators.staging import lookup
+from wattsite.operators.staging import broadcast_if_small
 
 # A later pull of the same values of these columns corrects an earlier one.
 QUOTE_KEY = (POINT, "point_type", "ts", "dst_flag")
@@ -71,7 +71,7 @@ def daily_coverage(reports: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
     times = (
         prices.groupBy(*day, "ts")
         .agg(F.count("*").alias("price_rows"), F.lit(1).alias("priced_times"))
-        .join(lookup(hub_times), "ts", "left")
+        .join(broadcast_if_small(hub_times), "ts", "left")
     )
     raw = reports.selectExpr(f"settlementpoint AS {POINT}", "deliverydate", "1 AS raw_rows").dropna()
     counts = ("raw_rows", "price_rows", "priced_times", "hub_times")

@@ -6,12 +6,12 @@ the wanted rank; the next pass looks only inside that bucket. Two passes are the
 further one narrows a crowded bucket about a thousandfold.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattsite.operators.staging import broadcast_if_small, stage
+from wattsite.operators.staging import broadcast_if_small, is_tiny, stage
 from wattsite.session import TASK_ROWS, setting
 
 # The first histogram has logarithmic buckets, about 3% wide; later ones divide a bucket evenly.
@@ -37,8 +37,10 @@ def exact_quantiles(
     """
     values = rows.select(*keys, value.cast("double").alias("value"), F.lit(weight).alias("weight"))
     values = values.where("value IS NOT NULL")
-    each_level = F.explode(F.lit(sorted({float(level) for level in levels.values()})))
+    if is_tiny(rows):
+        return _summarise(values, keys, F.percentile("value", list(levels.values()), F.col("weight")), levels)
 
+    each_level = F.explode(F.lit(sorted({float(level) for level in levels.values()})))
     log_bucket = F.expr(f"signum(value) * floor(log1p(abs(value)) * {_LOG_SCALE})")
     total = F.sum("inside").over(Window.partitionBy(*keys, "level"))
     histogram = (
@@ -73,13 +75,15 @@ def estimated_quantiles(
 ) -> DataFrame:
     """Like ``exact_quantiles``, in one pass, with a rank error of at most 0.001."""
     copies = F.explode(F.array_repeat(value.cast("double"), F.lit(weight).cast("int")))
-    estimates = F.percentile_approx("value", list(levels.values()), _ESTIMATE_ACCURACY)
-    return (
-        rows.select(*keys, copies.alias("value"))
-        .groupBy(*keys)
-        .agg(F.count("value").alias("value_count"), estimates.alias("estimates"))
-        .select(*keys, "value_count", *(F.get("estimates", at).alias(name) for at, name in enumerate(levels)))
-    )
+    values = rows.select(*keys, copies.alias("value"), F.lit(1).alias("weight")).where("value IS NOT NULL")
+    return _summarise(values, keys, F.percentile_approx("value", list(levels.values()), _ESTIMATE_ACCURACY), levels)
+
+
+def _summarise(values: DataFrame, keys: Sequence[str], quantiles: Column, names: Iterable[str]) -> DataFrame:
+    """Apply an aggregate that gives an array of quantiles, and name its elements."""
+    summary = values.groupBy(*keys).agg(F.sum("weight").alias("value_count"), quantiles.alias("quantiles"))
+    named = [f"quantiles[{at}] AS {name}" for at, name in enumerate(names)]
+    return summary.where("value_count > 0").selectExpr(*keys, "value_count", *named)
 
 
 def _histogram(values: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:

@@ -9,14 +9,15 @@ predecessors is carried across. Results do not depend on where the cuts fall.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattsite.operators.staging import lookup, stage
+from wattsite.operators.quantiles import exact_quantiles
+from wattsite.operators.staging import broadcast_if_small, size_of, stage
 from wattsite.session import TASK_ROWS, parallelism, setting
 
 BLOCK = "block"
@@ -66,6 +67,7 @@ class OrderedSeries:
         clustered = self.rows.repartition(*self.block_keys)
         rows = clustered.sortWithinPartitions(*self.block_keys, *self.order).persist()
         try:
+            rows.count()
             yield self.with_rows(rows)
         finally:
             rows.unpersist()
@@ -126,6 +128,22 @@ class OrderedSeries:
         )
         return self.with_rows(inner.where("NOT opens").unionByName(seams.where("opens")).drop("opens"))
 
+    def with_quantiles(self, source: str, levels: Mapping[str, float], weight: Column | int = 1) -> OrderedSeries:
+        """Add exact percentiles of each row's whole series, as in ``exact_quantiles``.
+
+        A series that fits one task gets them there. Only those that were cut need further passes.
+        """
+        uncut = F.when(F.isnull(BLOCK), F.col(source))
+        in_task = F.percentile(uncut, list(levels.values()), weight).over(
+            self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        )
+        rows, found = self.rows, {name: F.get("in_task", at) for at, name in enumerate(levels)}
+        if self.is_split:
+            of_cut = exact_quantiles(rows.where(F.isnotnull(BLOCK)), self.keys, F.col(source), levels, weight)
+            rows = rows.join(broadcast_if_small(of_cut.drop("value_count")), list(self.keys), "left")
+            found = {name: F.coalesce(name, value) for name, value in found.items()}
+        return self.with_rows(rows.withColumn("in_task", in_task).withColumns(found).drop("in_task"))
+
     def _with_carry(self, summaries: dict[str, Column], combine: Callable[[str], Column]) -> DataFrame:
         """The rows, each with the combined summaries of all earlier blocks of its series."""
         blocks = (
@@ -136,7 +154,7 @@ class OrderedSeries:
         in_order = Window.partitionBy(*self.keys).orderBy(BLOCK)
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         carried = blocks.withColumns({name: combine(name).over(earlier) for name in summaries})
-        return self.rows.join(lookup(carried), list(self.block_keys), "left")
+        return self.rows.join(broadcast_if_small(carried), list(self.block_keys), "left")
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -157,26 +175,25 @@ def _block_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     series = F.xxhash64(*keys).alias("series")
     probes = stage(rows.sample(probe_rate, seed=0).select(series, *order))
-    sizes = probes.groupBy("series").count()
-    total, longest = sizes.agg(F.sum("count"), F.max("count")).first()
-    limit = max(task_rows * probe_rate, (total or 0) * _MIN_BLOCKS_PER_SERIES / blocks)
-    if not total or longest <= limit:
+    total = size_of(probes).rows
+    limit = max(task_rows * probe_rate, total * _MIN_BLOCKS_PER_SERIES / blocks)
+    if total <= limit:
         return None
-
     # Each long series exceeds a fixed share of the rows, so there are fewer of them than blocks.
-    long_series = F.broadcast(sizes.where(F.col("count") > limit))
+    long_series = [row.series for row in probes.groupBy("series").count().where(F.col("count") > limit).collect()]
+    if not long_series:
+        return None
+
     kept = min(total, _PROBES_PER_BLOCK * blocks)
     place = F.row_number().over(Window.partitionBy("series").orderBy(*order))
     cut_rows = (
         probes.sample(kept / total, seed=1)
-        .join(long_series, "series", "left_semi")
+        .where(F.col("series").isin(long_series))
         .withColumn("place", place)
         .where(F.col("place") % max(1, kept // blocks) == 0)
         .drop("place")
     )
-    text, cut_series = cut_rows.agg(
-        F.to_json(F.collect_list(F.struct("*"))), F.collect_set("series")
-    ).first()
+    text = cut_rows.agg(F.to_json(F.collect_list(F.struct("*")))).first()[0]
     cuts = F.sort_array(F.from_json(F.lit(text), f"array<{cut_rows.schema.simpleString()}>"))
 
     # A row's block is the number of cuts at or before it, found by binary search.
@@ -187,4 +204,4 @@ def _block_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         F.lit(0),
         lambda at, stride: F.when(F.get(cuts, at + stride - 1) <= position, at + stride).otherwise(at),
     )
-    return F.when(F.xxhash64(*keys).isin(cut_series), cuts_passed)
+    return F.when(F.xxhash64(*keys).isin(long_series), cuts_passed)

@@ -11,7 +11,7 @@ from wattsite.market import POINT, TOLERANCE
 from wattsite.operators.components import connected_components
 from wattsite.operators.correlation import PAIR, both_ways, correlate
 from wattsite.operators.ranking import top_ranked
-from wattsite.operators.staging import broadcast_if_small, lookup, stage
+from wattsite.operators.staging import broadcast_if_small, size_of, stage
 from wattsite.session import TILE_POINTS, setting
 
 # A correlation says little unless it rests on at least a day's worth of 15-minute intervals.
@@ -45,7 +45,7 @@ def redundant_site_groups(
     members = chunks.select(POINT).distinct().join(roots, POINT, "left")
     members = stage(members.select(POINT, F.coalesce("root", POINT).alias("group_name")))
     sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
-    return members.join(lookup(sizes), "group_name").select(POINT, "group_name", "group_size")
+    return members.join(broadcast_if_small(sizes), "group_name").select(POINT, "group_name", "group_size")
 
 
 def approx_correlated_pairs(
@@ -70,13 +70,13 @@ def approx_correlated_pairs(
 
     # Times that only one point has can shrink the cosine of a pair to about this product.
     differing_bits = math.acos(min_rho * min_overlap) / math.pi
-    band_bits = profiles.count().bit_length() + 2
+    band_bits = size_of(profiles).rows.bit_length() + 2
     bands = math.ceil(-math.log(_MISS_RATE) / (1 - differing_bits) ** band_bits)
     buckets = stage(_buckets(sketches, bands, band_bits, seed))
     suspects = stage(_bucket_mates(buckets, differing_bits + _SIGNATURE_SLACK))
 
     involved = suspects.select(F.explode(F.array(*PAIR)).alias(POINT)).distinct()
-    pairs = correlate(chunks.join(lookup(involved), POINT, "left_semi"), pairs=suspects)
+    pairs = correlate(chunks.join(broadcast_if_small(involved), POINT, "left_semi"), pairs=suspects)
     found = pairs.where((F.col("rho") >= min_rho) & (F.col("shared_times") >= min_shared_times))
     for side in PAIR:
         with_times = found.join(profiles.select(F.col(POINT).alias(side), "own_times"), side)

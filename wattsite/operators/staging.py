@@ -1,39 +1,69 @@
-"""Keeping intermediate results, and joining them back in a way that suits their real size."""
+"""Keeping intermediate results, and using them in a way that suits their measured size."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattsite.session import BROADCAST_BYTES, setting, shared_folder
+from wattsite.session import BROADCAST_BYTES, SINGLE_TASK_BYTES, setting, shared_folder
 
 _WORD_BYTES = 8
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, safe from lost executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+class Size(NamedTuple):
+    """How many rows a table has, and about how many bytes they take in memory."""
+
+    rows: int
+    bytes: int
 
 
-def broadcast_if_small(staged: DataFrame) -> DataFrame:
-    """Measure a staged table, and ask for a broadcast join only if it is within the limit.
+_staged_sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
 
-    A larger table is returned as it is. Spark then joins it by a shuffle, in which adaptive
-    execution splits the partitions of hot keys.
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, safe from lost executors.
+
+    The same job measures them. A table of a few megabytes comes back as one partition, which
+    spares the steps after it their shuffles.
     """
-    fields = staged.schema.fields
-    extra = (_variable_bytes(field) for field in fields)
-    row_bytes = sum((size for size in extra if size is not None), F.lit(_WORD_BYTES * (len(fields) + 1)))
-    size = staged.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(staged) if size <= setting(staged.sparkSession, BROADCAST_BYTES) else staged
+    if rows in _staged_sizes:
+        return rows
+    spark = rows.sparkSession
+    shared_folder(spark)
+    observed = rows.observe("size", *_size_aggregates(rows))
+    staged = observed.checkpoint()
+    # An ``Observation`` would wait for a listener event, which a busy cluster may drop.
+    metrics = observed._jdf.queryExecution().observedMetrics().apply("size")
+    size = Size(metrics.getLong(0), metrics.getLong(1))
+    if size.bytes <= setting(spark, SINGLE_TASK_BYTES):
+        staged = staged.coalesce(1)
+    _staged_sizes[staged] = size
+    return staged
+
+
+def size_of(rows: DataFrame) -> Size:
+    """The size of a table, which costs a job unless it is the result of ``stage``."""
+    return _staged_sizes.get(rows) or Size(*rows.agg(*_size_aggregates(rows)).first())
 
 
-def lookup(rows: DataFrame) -> DataFrame:
-    """Stage a table that is about to be joined to a much larger one."""
-    return broadcast_if_small(stage(rows))
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether ``stage`` found this table small enough for a single task."""
+    return rows in _staged_sizes and size_of(rows).bytes <= setting(rows.sparkSession, SINGLE_TASK_BYTES)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Stage one side of a join, and ask for a broadcast only if it is within the size limit.
+
+    Spark joins a larger table by a shuffle, in which adaptive execution splits hot keys.
+    """
+    staged = stage(rows)
+    return F.broadcast(staged) if size_of(staged).bytes <= setting(rows.sparkSession, BROADCAST_BYTES) else staged
 
 
 def attach(rows: DataFrame, per_study: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -42,9 +72,9 @@ def attach(rows: DataFrame, per_study: DataFrame, by: Sequence[str] = ()) -> Dat
     Without ``by`` there is one study, whose values arrive as a scalar subquery and need no join.
     """
     if by:
-        return rows.join(lookup(per_study), list(by))
+        return rows.join(broadcast_if_small(per_study), list(by))
     values = stage(per_study).select(F.struct("*")).scalar()
-    return rows.withColumn("attached", values).select(*rows.columns, "attached.*")
+    return rows.withColumn("attached", values).select("*", "attached.*").drop("attached")
 
 
 def parameter_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
@@ -54,12 +84,33 @@ def parameter_table(spark: SparkSession, records: Iterable[Mapping], schema: str
     return spark.range(1, numPartitions=1).select(F.inline(rows))
 
 
-def _variable_bytes(field: T.StructField) -> Column | None:
-    """About how many bytes a column takes beyond its fixed word, or None if it takes none."""
-    value = F.col(field.name)
-    if isinstance(field.dataType, T.StringType):
-        return F.coalesce(F.octet_length(value), F.lit(0))
-    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-        # An element needs at least two characters in JSON and one word in memory.
-        return F.coalesce(F.octet_length(F.to_json(value)), F.lit(0)) * (_WORD_BYTES // 2)
-    return None
+def in_parallel(spark: SparkSession, *steps: Callable) -> list:
+    """Submit the Spark jobs of independent steps side by side, and return their results in order.
+
+    If several steps fail, the error of the earliest in the list is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]
+
+
+def _size_aggregates(rows: DataFrame) -> list[Column]:
+    row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return [F.expr("count(*) AS row_count"), F.expr(f"coalesce(sum({_WORD_BYTES}L + {row_bytes}), 0) AS bytes")]
+
+
+def _bytes(value: str, kind: T.DataType) -> str:
+    """SQL for the memory that a value takes: one word, plus any content of variable length."""
+    match kind:
+        case T.StringType() | T.BinaryType():
+            content = f"octet_length({value})"
+        case T.StructType():
+            content = " + ".join(_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
+        case T.ArrayType():
+            content = f"aggregate({value}, 0L, (total, item) -> total + {_bytes('item', kind.elementType)})"
+        case T.MapType():
+            sides = {"map_keys": kind.keyType, "map_values": kind.valueType}
+            content = " + ".join(_bytes(f"{side}({value})", T.ArrayType(part)) for side, part in sides.items())
+        case _:
+            return str(_WORD_BYTES)
+    return f"{_WORD_BYTES} + coalesce({content}, 0)"

@@ -19,7 +19,7 @@ from wattsite.operators.normalize import normalize_prices, scan_price_report
 from wattsite.operators.panel import price_panel
 from wattsite.operators.point_lists import read_lines
 from wattsite.operators.spreads import infer_cadence
-from wattsite.operators.staging import lookup, parameter_table, stage
+from wattsite.operators.staging import broadcast_if_small, parameter_table, stage
 from wattsite.options import SelectionOptions
 from wattsite.plans import study
 from wattsite.sources.store import Table, TableStore
@@ -156,4 +156,4 @@ def _prices_by_scope(scopes: Sequence[Scope], reports: DataFrame, names: DataFra
         return on_dates & ((F.col(POINT) == scope.hub) | F.array_contains("lists", scope.list_name))
 
     numbers = F.array(*(F.when(holds(scope), number) for number, scope in enumerate(scopes)))
-    return prices.join(lookup(memberships), POINT, "left").withColumn("scope", F.explode(numbers)).dropna(subset="scope")
+    return prices.join(broadcast_if_small(memberships), POINT, "left").withColumn("scope", F.explode(numbers)).dropna(subset="scope")

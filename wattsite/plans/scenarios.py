@@ -11,7 +11,8 @@ from wattsite.operators import basis, features, model, risk, spreads
 from wattsite.operators.panel import price_panel
 from wattsite.operators.point_lists import read_lines
 from wattsite.operators.portfolio import require_portfolio
-from wattsite.operators.staging import attach, broadcast_if_small, lookup, stage
+from wattsite.operators.quantiles import exact_quantiles
+from wattsite.operators.staging import attach, broadcast_if_small, stage
 from wattsite.options import SelectionOptions
 from wattsite.plans import study
 from wattsite.plans.study import Studies
@@ -136,15 +137,18 @@ def selection_stability(
     by = ("resample",)
     keys, studies = (*by, POINT), Studies(options, by)
     with price_panel(prices).cached() as panel:
+        basis.require_hub(panel.rows, options.hub)
         days = stage(features.point_days(panel, study.window_rows_for(panel, options)))
         draws = stage(draw_days(days, resamples, seed))
         slots = broadcast_if_small(draws)
         drawn_days = days.join(slots, "price_date").withColumn("price_date", F.col("slot_date"))
 
-        marks = basis.basis_series(panel, options.hub).rows.select(POINT, price_date(), *basis.MARKS).persist()
+        marks = basis.basis_marks(basis.basis_series(panel, options.hub))
+        marks = marks.select(POINT, price_date(), *basis.MARKS).persist()
         try:
-            drawn_marks = marks.join(lookup(draws.groupBy(*by, "price_date").count()), "price_date")
-            of_basis = basis.basis_features(drawn_marks, keys, copies=F.col("count"))
+            drawn_marks = marks.join(broadcast_if_small(draws.groupBy(*by, "price_date").count()), "price_date")
+            levels = exact_quantiles(drawn_marks, keys, F.col("size"), basis.FEATURE_LEVELS, F.expr("weight * count"))
+            of_basis = basis.summarise_marks(attach(drawn_marks, levels, keys), keys, copies="count")
             points = features.assemble_features(features.price_features(drawn_days, keys), of_basis, keys)
             points = stage(points.select(*keys, *FEATURES))
         finally:

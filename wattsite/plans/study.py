@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattsite.market import FEATURES, POINT
-from wattsite.operators import features, model, portfolio, risk, spreads
-from wattsite.operators.basis import require_hub
+from wattsite.operators import basis, features, model, portfolio, risk, spreads
 from wattsite.operators.correlation import correlate_pairs
 from wattsite.operators.normalize import union_batches
 from wattsite.operators.panel import price_panel, studies_of
 from wattsite.operators.series import OrderedSeries
-from wattsite.operators.staging import attach, broadcast_if_small, stage
+from wattsite.operators.staging import attach, broadcast_if_small, in_parallel, stage
 from wattsite.options import SelectionOptions
 
 
@@ -54,18 +53,19 @@ class Scores:
 
 
 def window_rows_for(panel: OrderedSeries, options: SelectionOptions) -> int:
-    """Check that a single study can be measured, and return the length of its rolling window."""
-    require_hub(panel.rows, options.hub)
+    """The length of a single study's rolling window, from its options or else from its prices."""
     if options.interval_minutes:
         return spreads.rows_per_cycle(options.interval_minutes)
     return spreads.infer_window_rows(panel)
 
 
-def measure_study(
-    panel: OrderedSeries, options: SelectionOptions = SelectionOptions(), window_rows: int | None = None
-) -> Measures:
+def measure_study(panel: OrderedSeries, options: SelectionOptions = SelectionOptions()) -> Measures:
     """Measure the points of a cached panel that holds a single study, and report the incomplete ones."""
-    days = features.point_days(panel, window_rows or window_rows_for(panel, options))
+
+    def days() -> DataFrame:
+        return features.point_days(panel, window_rows_for(panel, options))
+
+    basis.require_hub(panel.rows, options.hub)
     measures = _measures(panel, days, options.hub)
     features.report_incomplete(measures.features, options.features, fail=not options.drop_incomplete)
     return measures
@@ -90,12 +90,13 @@ def measure_studies(panel: OrderedSeries, hub: str | Column, cadence: DataFrame)
     use, of which fewer than thirty are possible. Studies of zero cadence get no measures.
     """
     lengths = [row[0] for row in cadence.select("window_rows").dropna().distinct().collect()]
-    branches = []
-    for length in lengths or [1]:
-        alike = broadcast_if_small(cadence.where(F.col("window_rows") == length))
+
+    def days_with(length: int) -> DataFrame:
+        alike = broadcast_if_small(cadence).where(F.col("window_rows") == length)
         rows = panel.rows.join(alike, list(studies_of(panel)), "left_semi")
-        branches.append(features.point_days(panel.with_rows(rows), length))
-    return _measures(panel, union_batches(branches), hub)
+        return features.point_days(panel.with_rows(rows), length)
+
+    return _measures(panel, lambda: union_batches([days_with(length) for length in lengths or [1]]), hub)
 
 
 def training_set(points: DataFrame, monthly: DataFrame, studies: Studies = Studies()) -> DataFrame:
@@ -122,8 +123,11 @@ def monthly_shortfalls(monthly: DataFrame, studies: Studies = Studies()) -> Data
 def score_points(points: DataFrame, monthly: DataFrame, studies: Studies = Studies()) -> Scores:
     """Fit each study's model on the features in ``points``, and give them attractiveness and downside."""
     by, names = studies.by, studies.options.features
-    models = fit_models(points, monthly, studies)
-    downside = risk.cvar_shortfall(monthly_shortfalls(monthly, studies), by)
+    models, downside = in_parallel(
+        points.sparkSession,
+        lambda: fit_models(points, monthly, studies),
+        lambda: stage(risk.cvar_shortfall(monthly_shortfalls(monthly, studies), by)),
+    )
     scored = model.attractiveness_score(features.modelled_points(points, names), models, names, by)
     scorecard = scored.join(downside, [*by, POINT]).select(*by, POINT, "v_i", "d_i", *FEATURES, "hurdle")
     return Scores(models, stage(scorecard))
@@ -155,7 +159,14 @@ def choose_sites(
     return attach(winners, scores.groupBy(*by).agg(F.first("hurdle").alias("hurdle")), by)
 
 
-def _measures(panel: OrderedSeries, days: DataFrame, hub: str | Column) -> Measures:
-    days = stage(days)
-    monthly = stage(risk.monthly_revenue_proxy(days, studies_of(panel)))
-    return Measures(days, monthly, stage(features.node_features(panel, days, hub).select(*panel.keys, *FEATURES)))
+def _measures(panel: OrderedSeries, point_days: Callable[[], DataFrame], hub: str | Column) -> Measures:
+    def without_hub() -> tuple[DataFrame, DataFrame]:
+        days = stage(point_days())
+        return days, stage(risk.monthly_revenue_proxy(days, studies_of(panel)))
+
+    def against_hub() -> DataFrame:
+        return stage(basis.basis_features(basis.basis_series(panel, hub)))
+
+    (days, monthly), of_basis = in_parallel(panel.rows.sparkSession, without_hub, against_hub)
+    assembled = features.assemble_features(features.price_features(days, panel.keys), of_basis, panel.keys)
+    return Measures(days, monthly, stage(assembled.drop("basis_abs_p90")))

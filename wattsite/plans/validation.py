@@ -10,7 +10,7 @@ from wattsite.market import POINT
 from wattsite.operators import model
 from wattsite.operators.features import modelled_points
 from wattsite.operators.ranking import best_row
-from wattsite.operators.staging import attach, stage
+from wattsite.operators.staging import attach, size_of, stage
 from wattsite.sources.store import publish, published
 
 RIDGE_GRID = (0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)
@@ -25,7 +25,7 @@ def ridge_cross_validation(training: DataFrame, grid: Sequence[float] = RIDGE_GR
     ``is_best`` marks the lowest held-out error; of tied penalties, the strongest.
     """
     training = stage(training)
-    if (points := training.count()) < 2:
+    if (points := size_of(training).rows) < 2:
         raise TooFewPointsError(f"Cross-validation needs at least 2 modelled points, but there are {points}.")
     trials = _for_each_penalty(training, grid)
     fitted = model.fit_model(trials, "ridge", F.col("reg_alpha"), by=_GRID)

@@ -47,7 +47,7 @@ def basis_extreme_run_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each point's episodes of extreme basis last."""
     with inputs.panel(spark, data_dir) as panel:
         basis.require_hub(panel.rows, DEFAULT_HUB)
-        runs = basis.basis_features(basis.basis_series(panel).rows, panel.keys)
+        runs = basis.basis_features(basis.basis_series(panel))
         return stage(runs.select(POINT, "basis_abs_p90", "extreme_rows", "run_count", "basis_extreme_avg_runlen"))
 
 

@@ -8,7 +8,7 @@ from wattsite.market import DEFAULT_HUB, FEATURES, POINT
 from wattsite.operators import features, model
 from wattsite.operators.basis import require_hub
 from wattsite.operators.normalize import scan_price_report
-from wattsite.operators.staging import stage
+from wattsite.operators.staging import in_parallel, stage
 from wattsite.options import SelectionOptions
 from wattsite.plans import study, validation
 from wattsite.plans.prices import report_prices
@@ -26,14 +26,14 @@ def approx_node_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features with estimated basis percentiles, for screening very long histories."""
     with inputs.panel(spark, data_dir) as panel:
         require_hub(panel.rows, DEFAULT_HUB)
-        return stage(features.node_features(panel, features.point_days(panel), exact=False))
+        return features.approx_node_features(panel)
 
 
 def monthly_node_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features month by month, which shows seasons and whether a point's appeal lasts."""
     with inputs.panel(spark, data_dir) as panel:
         require_hub(panel.rows, DEFAULT_HUB)
-        return stage(features.monthly_node_features(panel).select(POINT, "year_month", *FEATURES))
+        return features.monthly_node_features(panel).select(POINT, "year_month", *FEATURES)
 
 
 def modelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,15 +87,19 @@ def forward_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = inputs.reports(spark, data_dir)
     earlier = report_prices(scan_price_report(reports, end=inputs.STUDY_START - timedelta(days=1)))
     later = report_prices(scan_price_report(reports, start=inputs.STUDY_START))
-    training = study.training_set(study.measure_prices(earlier).features, study.monthly_proxies(later))
-    return validation.ridge_predictions(training)
+    past, monthly = in_parallel(spark, lambda: study.measure_prices(earlier), lambda: study.monthly_proxies(later))
+    return validation.ridge_predictions(study.training_set(past.features, monthly))
 
 
 def score_new_pull(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the points of the stored responses with a model saved from the historical report."""
-    training, output = stage(modelled_points(spark, data_dir)), scratch_folder(spark, "model")
+    output = scratch_folder(spark, "model")
+    training, pulled = in_parallel(
+        spark,
+        lambda: stage(modelled_points(spark, data_dir)),
+        lambda: study.measure_prices(stage(inputs.payload_prices(spark, data_dir))),
+    )
     validation.save_model(model.fit_model(training), training, output)
-    pulled = study.measure_prices(stage(inputs.payload_prices(spark, data_dir)))
     return validation.score_with_saved_model(spark, output, pulled.features)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattsite.market import DEFAULT_HUB, POINT
 from wattsite.operators import portfolio
-from wattsite.operators.staging import stage
+from wattsite.operators.staging import size_of
 from wattsite.plans import scenarios, study
 from wattsite.queries import inputs
 
@@ -17,7 +17,7 @@ def risk_adjusted_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 150 points of highest risk-adjusted score."""
     candidates = study.rank_candidates(_scorecard(inputs.measures(spark, data_dir)))
-    portfolio.require_portfolio(candidates.count())
+    portfolio.require_portfolio(size_of(candidates).rows)
     return candidates.select(POINT, "candidate_rank", "v_i", "d_i", "base")
 
 
@@ -51,7 +51,7 @@ def select_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best sites alone. Unlike a full selection, it correlates only the contenders."""
     with inputs.panel(spark, data_dir) as panel:
         scorecard = _scorecard(study.measure_study(panel))
-        portfolio.require_portfolio(scorecard.count())
+        portfolio.require_portfolio(size_of(scorecard).rows)
         return study.choose_sites(scorecard, study.rho_from_prices(panel.rows, DEFAULT_HUB))
 
 
@@ -67,5 +67,5 @@ def _candidates_and_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 def _triples(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates, pairs = _candidates_and_pairs(spark, data_dir)
-    portfolio.require_portfolio(candidates.count())
+    portfolio.require_portfolio(size_of(candidates).rows)
     return portfolio.portfolio_scores(pairs)

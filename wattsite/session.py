@@ -13,6 +13,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 TASK_ROWS = "spark.wattsite.taskRows"
 # Measured size up to which a table is broadcast; larger ones are joined by a shuffle.
 BROADCAST_BYTES = "spark.wattsite.broadcastBytes"
+# Measured size up to which an intermediate table is handled by a single task.
+SINGLE_TASK_BYTES = "spark.wattsite.singleTaskBytes"
 # Points and times on one side of a tile of the correlation matrix.
 TILE_POINTS = "spark.wattsite.tilePoints"
 TILE_TIMES = "spark.wattsite.tileTimes"
@@ -20,6 +22,7 @@ TILE_TIMES = "spark.wattsite.tileTimes"
 _DEFAULTS = {
     TASK_ROWS: 200_000,
     BROADCAST_BYTES: 64 * 1024 * 1024,
+    SINGLE_TASK_BYTES: 2 * 1024 * 1024,
     TILE_POINTS: 512,
     TILE_TIMES: 4096,
 }
@@ -35,6 +38,8 @@ def session_builder(app_name: str = "wattsite") -> SparkSession.Builder:
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             # Price files compress well, so even a small one is worth several tasks.
             "spark.sql.files.openCostInBytes": "1m",
+            # A selection compiles several hundred small classes, and the default cache holds 100.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         }

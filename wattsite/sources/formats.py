@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from wattsite.market import POINT
 from wattsite.operators.correlation import PAIR, both_ways, pivot_points, point_axis
+from wattsite.operators.staging import size_of
 from wattsite.sources.files import Files
 
 # RFC 4180 quoting, with padding kept. Null is written as nothing and empty text as "".
@@ -63,7 +64,7 @@ def write_corr_matrix(correlations: DataFrame, points: DataFrame, path: str) ->
     many. So the lines are built as text. Each file holds a band of rows under the full header.
     """
     axis = point_axis(points)
-    size = max(1, axis.count())
+    size = max(1, size_of(axis).rows)
     band_rows = max(1, _MATRIX_CELLS_PER_FILE // size)
 
     cells = both_ways(correlations).selectExpr("point_a AS row_point", f"point_b AS {POINT}", "rho")

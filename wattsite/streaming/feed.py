@@ -8,7 +8,7 @@ from wattsite.market import DEFAULT_HUB, POINT, SPIKE_THRESHOLDS, TOLERANCE
 from wattsite.operators import basis, exposure
 from wattsite.operators.panel import price_panel
 from wattsite.operators.spreads import rows_per_cycle
-from wattsite.operators.staging import broadcast_if_small, lookup, stage
+from wattsite.operators.staging import broadcast_if_small, stage
 from wattsite.plans.incremental import DATE_OF_TS, MONTH_OF_DAY, POINT_DAY, PRICES, refresh_daily_spreads
 from wattsite.plans.prices import feed_prices
 from wattsite.sources.store import Table, TableStore
@@ -109,7 +109,7 @@ def update_episodes(store: TableStore, messages: DataFrame, threshold: int = SPI
     store.upsert(CALM_DAYS, stage(calm), POINT_DAY)
     store.upsert(DAY_RUNS, stage(exposure.spike_episodes(price_panel(prices, ["price_date"]), [threshold])), POINT_DAY)
 
-    points = lookup(changed.select(POINT).distinct())
+    points = broadcast_if_small(changed.select(POINT).distinct())
     calm_days, day_runs, before = (store.read(table).join(points, POINT, "left_semi") for table in (CALM_DAYS, DAY_RUNS, EPISODES))
     after = stage(_join_day_runs(day_runs, calm_days).select(before.columns))
     differences = before.union(after).groupBy(before.columns).count().where("count = 1")
