@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,10 +7,34 @@ from tests import odd_market
 from tests.helpers import STRAINED, spark_conf
 from wattsite import session_builder
 
+ODD_ROWS = "odd-rows"
+
+# Every report is checked on tables full of odd rows, and these also on the smallest real tables.
+HEADLINE_REPORTS = {"site_selection", "node_features", "ingest_report_payloads", "stream_daily_spread"}
+
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.001", help="the folder under TEST_DATA_DIR that reports are run on")
-    parser.addoption("--strained", action="store_true", help="run those reports as if the tables were huge")
+    parser.addoption("--tables", help="check every report on this folder under TEST_DATA_DIR, such as sf0.01")
+    parser.addoption("--strained", action="store_true", help="run the reports as if the tables were huge")
+
+
+def pytest_generate_tests(metafunc):
+    if "result" in metafunc.fixturenames:
+        chosen = metafunc.config.getoption("--tables")
+        metafunc.parametrize("dataset", [chosen] if chosen else [ODD_ROWS, "sf0.001"])
+
+
+def pytest_collection_modifyitems(config, items):
+    def is_wanted(item):
+        report, dataset = _report_of(item)
+        return not report or dataset in (ODD_ROWS, config.getoption("--tables")) or report.__name__ in HEADLINE_REPORTS
+
+    items[:] = sorted(filter(is_wanted, items), key=lambda item: "result" in item.fixturenames)
+
+
+def _report_of(item):
+    params = item.callspec.params if "result" in item.fixturenames else {}
+    return params.get("report"), params.get("dataset")
 
 
 @pytest.fixture(scope="session")
@@ -19,8 +44,7 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        # The tests run many short jobs, for which the JVM's optimising compiler costs more than it gains.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/Chicago")
@@ -44,15 +68,38 @@ def either_path(request):
         request.getfixturevalue("strained")
 
 
-@pytest.fixture
-def tables(request):
-    """The folder with the input tables."""
-    if request.config.getoption("--strained"):
-        request.getfixturevalue("strained")
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
-
-
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory):
     """A folder with small input tables that are full of odd rows."""
     return odd_market.write_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def locate(odd_tables):
+    return lambda dataset: odd_tables if dataset == ODD_ROWS else os.path.join(os.environ["TEST_DATA_DIR"], dataset)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def running_reports(request, spark, locate):
+    """Compute the reports under test a few at a time, in a session of their own, while other tests run."""
+    session = spark.newSession()
+
+    def compute(report, dataset):
+        return report(session, locate(dataset)).toArrow()
+
+    wanted = dict.fromkeys(_report_of(item) for item in request.session.items if "result" in item.fixturenames)
+    with spark_conf(session, STRAINED if request.config.getoption("--strained") else {}), ThreadPoolExecutor(4) as pool:
+        yield {key: pool.submit(compute, *key) for key in wanted}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def folder(locate, dataset):
+    """The folder with the input tables."""
+    return locate(dataset)
+
+
+@pytest.fixture
+def result(running_reports, report, dataset):
+    """The rows of the report under test, as an Arrow table."""
+    return running_reports[report, dataset].result()

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from wattsite import session
+from wattsite import price_panel, session
 from wattsite.sources.tables import SCHEMAS, table_path
 
 STRAINED = {
@@ -61,14 +61,18 @@ def price_frame(spark, series, **spacing):
     return frame(spark, price_rows(series, **spacing), PRICE_SCHEMA)
 
 
+def panel_of(spark, series, **spacing):
+    return price_panel(price_frame(spark, series, **spacing))
+
+
 def records(result):
-    """A DataFrame's rows as dicts."""
-    return result.toArrow().to_pylist()
+    """The rows of a DataFrame or an Arrow table, as dicts."""
+    return _as_arrow(result).to_pylist()
 
 
 def rows(result):
-    """A DataFrame's rows as tuples."""
-    return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
+    """The rows of a DataFrame or an Arrow table, as tuples."""
+    return list(zip(*(column.to_pylist() for column in _as_arrow(result).columns)))
 
 
 def stored(folder, name):
@@ -92,6 +96,10 @@ def assert_same(actual, expected, tolerance=1e-8):
         assert _is_close(got, wanted, tolerance), f"{got} instead of {wanted}"
 
 
+def _as_arrow(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _exact_part(row):
     floats = [value for value in row if isinstance(value, float)]
     return repr([value for value in row if not isinstance(value, (float, list, type(None)))]), floats

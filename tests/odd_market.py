@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 from wattsite.sources.tables import SCHEMAS
 
 # Two year ends, and the days on which clocks go forward and back.
-DATES = [date(2024, 12, 30), date(2024, 12, 31), date(2025, 1, 1), date(2025, 3, 9), date(2025, 11, 2), date(2025, 12, 31)]
+DATES = [date(2024, 12, 30), date(2024, 12, 31), date(2025, 1, 1)]
+DATES += [date(2025, 3, 9), date(2025, 11, 2), date(2025, 12, 31)]
 PLANTS = ["ALPHA", "alpha", "ALPHA ", 'B,"2".KV', "ÑU", "Ａ", "\U0001f50b", "settlement_point", "two\nlines", ""]
 BAD_PRICES = [None, "", "n/a", "NaN", "-Infinity", "1e999", "12.5d", "0x1p3", "1,204.50", "١٢", 'held: "why",\r\nsee']
 
@@ -122,7 +123,8 @@ def reports():
                 for pull in range(1, pulls + 1):
                     again = f" {price + pull // 2:.2e}\t" if pull > 1 else f"{price:.2f}"
                     flag = rng.choice([None, False, True])
-                    rows.append((landed + timedelta(days=pull // 2 * 90), *when, point, rng.choice([kind, None]), again, flag))
+                    pulled = landed + timedelta(days=pull // 2 * 90)
+                    rows.append((pulled, *when, point, rng.choice([kind, None]), again, flag))
     landed = datetime(2025, 6, 1)
     rows += [(landed, date(2025, 5, 5), 1 + n // 4, 1 + n % 4, "ISLAND", "RN", str(n * n), False) for n in range(20)]
     rows += [(landed, DATES[0], hour, 1, "SHORT", "RN", "-0.00", False) for hour in (0, 1, 2, 25, -3)]
@@ -160,7 +162,8 @@ def feed():
     times = [None, "", "pending", "2025-02-30 10:05:00", "2025-03-09T25:10:00", "2025-03-09t01:00:00", "2025-03-09"]
     times += [" 2025-03-09 01:00:00", "2025-03-09 01:00:00\n", "2025-03-09 01:00:00.5", "2025-03-09 01:00:60"]
     rows += [(ts, text, "ALPHA", 1.0) for text in times]
-    rows += [(ts, str(ts), "ALPHA", price) for price in (None, math.nan, math.inf, -math.inf)] + [(ts, str(ts), None, 1.0)]
+    rows += [(ts, str(ts), "ALPHA", price) for price in (None, math.nan, math.inf, -math.inf)]
+    rows += [(ts, str(ts), None, 1.0)]
     rng.shuffle(rows)
     messages = [(number * 3, *row) for number, row in enumerate(rows)]
     return messages + messages[::9]

@@ -12,15 +12,25 @@ import pytest
 from tests import brute_force as slow
 from tests.helpers import assert_same, records, rows, run_sql, stored
 from wattsite.market import FEATURES
-from wattsite.queries import basis, basis_sql, model, model_sql, payloads, points, portfolio, selection, streams
-from wattsite.queries.prices import union_price_sources
+from wattsite.queries import (
+    basis,
+    basis_sql,
+    model,
+    model_sql,
+    payloads,
+    points,
+    points_sql,
+    portfolio,
+    prices,
+    selection,
+    streams,
+)
 
 YEAR_START = date(2025, 1, 1)
 
 
-@pytest.fixture(params=["tables", "odd_tables"])
-def folder(request):
-    return request.getfixturevalue(request.param)
+def checks(*reports):
+    return pytest.mark.parametrize("report", reports)
 
 
 def listed_market(folder, names, start=date.min, end=date.max, hub="HB_NORTH"):
@@ -37,7 +47,8 @@ def assert_within_rank_error(estimate, values, level):
     assert ordered[max(low, 1) - 1] - 1e-9 <= estimate <= ordered[min(high, count) - 1] + 1e-9
 
 
-def test_decode_payload_cells(spark, folder):
+@checks(payloads.decode_payload_cells)
+def test_decode_payload_cells(result, folder):
     def text(cell):
         return str(cell).lower() if isinstance(cell, bool) else cell if isinstance(cell, str) else None
 
@@ -48,145 +59,165 @@ def test_decode_payload_cells(spark, folder):
         for name, cell in row.items()
         if cell is not None
     ]
-    assert_same(payloads.decode_payload_cells(spark, folder), expected)
+    assert_same(result, expected)
 
 
-def test_payload_shape_audit(spark, folder):
+@checks(payloads.payload_shape_audit)
+def test_payload_shape_audit(result, folder):
     copies = Counter((row["payload_id"], row["requested_point"]) for row in stored(folder, "report_payloads"))
     decoded = slow.responses(folder)
     expected = [(key, point, n, decoded[key].shape, len(decoded[key].rows)) for (key, point), n in copies.items()]
-    assert_same(payloads.payload_shape_audit(spark, folder), expected)
+    assert_same(result, expected)
 
 
-def test_resolve_payload_columns(spark, folder):
-    expected = [(key, *found.roles.values(), found.usable) for key, found in slow.responses(folder).items() if found.rows]
-    assert_same(payloads.resolve_payload_columns(spark, folder), expected)
+@checks(payloads.resolve_payload_columns)
+def test_resolve_payload_columns(result, folder):
+    decoded = slow.responses(folder)
+    expected = [(key, *found.roles.values(), found.usable) for key, found in decoded.items() if found.rows]
+    assert_same(result, expected)
 
 
-def test_union_payload_batches(spark, folder):
+@checks(payloads.union_payload_batches)
+def test_union_payload_batches(result, folder):
     stacked = [(key, row) for key, response in slow.responses(folder).items() for row in response.rows]
     filled = slow.grouped((name, key) for key, row in stacked for name, cell in row.items() if cell is not None)
     expected = [(name, len(set(keys)), len(keys), len(stacked)) for name, keys in filled.items()]
-    assert_same(payloads.union_payload_batches(spark, folder), expected)
+    assert_same(result, expected)
 
 
-@pytest.mark.parametrize("report", [payloads.ingest_report_payloads, streams.stream_ingest_payloads])
-def test_ingested_prices(spark, folder, report):
-    assert_same(report(spark, folder), [(*seq, point, ts, price) for point, ts, seq, price in slow.payload_prices(folder)])
+@checks(payloads.ingest_report_payloads, streams.stream_ingest_payloads)
+def test_ingested_prices(result, folder):
+    assert_same(result, [(*seq, point, ts, price) for point, ts, seq, price in slow.payload_prices(folder)])
 
 
-def test_union_price_sources(spark, folder):
+@checks(prices.union_price_sources)
+def test_union_price_sources(result, folder):
     expected = [("report_payloads", *seq, point, ts, price) for point, ts, seq, price in slow.payload_prices(folder)]
     for table, found in (("price_reports", slow.report_prices(folder)), ("price_feed", slow.feed_prices(folder))):
         expected += [(table, seq, 1, point, ts, price) for point, ts, seq, price in found]
-    assert_same(union_price_sources(spark, folder), expected)
+    assert_same(result, expected)
 
 
-def test_write_point_list(spark, folder):
-    text = "\n".join(name for _, name, _ in sorted(rows(points.candidate_universe(spark, folder))))
+@checks(points.write_point_list)
+def test_write_point_list(result, folder):
+    text = "\n".join(name for _, name, _ in sorted(rows(run_sql(folder, points_sql.CANDIDATE_UNIVERSE))))
     names = filter(None, map(str.strip, text.splitlines()))
-    assert_same(points.write_point_list(spark, folder), list(enumerate(names, 1)))
+    assert_same(result, list(enumerate(names, 1)))
 
 
-def test_elastic_net_weights(spark, folder):
+@checks(model.elastic_net_weights)
+def test_elastic_net_weights(result, folder):
     weights = slow.Study(slow.report_market(folder), model_name="elasticnet").weights.tolist()
-    assert_same(model.elastic_net_weights(spark, folder), list(zip(FEATURES, range(1, 13), weights)))
+    assert_same(result, list(zip(FEATURES, range(1, 13), weights)))
 
 
-def test_elastic_net_path(spark, folder):
+@checks(model.elastic_net_path)
+def test_elastic_net_path(result, folder):
     study = slow.Study(slow.report_market(folder))
     expected = [
         (position, feature, penalty, weight)
         for position, penalty in enumerate([0.1, 0.3, 1.0, 3.0, 10.0, 30.0, 100.0], 1)
         for feature, weight in zip(FEATURES, slow.elastic_net(study.z, study.y, penalty).tolist())
     ]
-    assert_same(model.elastic_net_path(spark, folder), expected)
+    assert_same(result, expected)
 
 
-def test_ridge_cross_validation(spark, folder):
+@checks(model.ridge_cross_validation)
+def test_ridge_cross_validation(result, folder):
     study = slow.Study(slow.report_market(folder))
     errors = {
-        penalty: [math.sqrt(fmean((study.y - guess) ** 2)) for guess in slow.ridge_predictions(study.z, study.y, penalty)]
+        penalty: [math.sqrt(fmean((study.y - y) ** 2)) for y in slow.ridge_predictions(study.z, study.y, penalty)]
         for penalty in [0.01, 0.1, 1.0, 10.0, 100.0, 1000.0]
     }
     best, _ = slow.first_of_best([(penalty, -errors[penalty][1]) for penalty in reversed(errors)])
     expected = [(position, penalty, *errors[penalty], penalty == best) for position, penalty in enumerate(errors, 1)]
-    assert_same(model.ridge_cross_validation(spark, folder), expected)
+    assert_same(result, expected)
 
 
-def test_forward_revenue_model(spark, folder):
+@checks(model.forward_revenue_model)
+def test_forward_revenue_model(result, folder):
     earlier, later = listed_market(folder, (), end=date(2024, 12, 31)), listed_market(folder, (), YEAR_START)
     names = [point for point in earlier.features if point in later.monthly]
     y = np.array([fmean(later.monthly[point]) for point in names])
     fitted, held_out = slow.ridge_predictions(slow.z_scores([earlier.features[point] for point in names]), y)
-    assert_same(model.forward_revenue_model(spark, folder), list(zip(names, y, fitted, held_out)))
+    assert_same(result, list(zip(names, y, fitted, held_out)))
 
 
-def test_score_new_pull(spark, folder):
+@checks(model.score_new_pull)
+def test_score_new_pull(result, folder):
     history, pulled = slow.report_market(folder), slow.Market(slow.payload_prices(folder))
     z = slow.z_scores(list(pulled.features.values()), list(history.features.values()))
     scores = z @ slow.Study(history).weights
     expected = [(point, score, point in history.features) for point, score in zip(pulled.features, scores)]
-    assert_same(model.score_new_pull(spark, folder), expected)
+    assert_same(result, expected)
 
 
-def test_greedy_portfolio(spark, folder):
+@checks(portfolio.greedy_portfolio)
+def test_greedy_portfolio(result, folder):
     study, chosen, expected = slow.Study(slow.report_market(folder)), [], []
     for pick_no in range(1, 11):
         grown = [(point, study.objective([*chosen, point])) for point in study.candidates if point not in chosen]
         point, objective = slow.first_of_best(grown)
         expected.append((pick_no, point, objective - study.objective(chosen), objective))
         chosen.append(point)
-    assert_same(portfolio.greedy_portfolio(spark, folder), expected)
+    assert_same(result, expected)
 
 
-def test_portfolio_sensitivity(spark, folder):
+@checks(portfolio.portfolio_sensitivity)
+def test_portfolio_sensitivity(result, folder):
     market, expected = slow.report_market(folder), []
     for percentile, risk_alpha, corr_lambda in product([10, 25, 50], [0.0, 1.0, 4.0], [0.0, 0.5, 5.0, 50.0, 500.0]):
         hurdle = slow.quantile(sum(market.monthly.values(), []), percentile / 100)
         top3, objective, _ = slow.Study(market, hurdle=hurdle, risk_alpha=risk_alpha, corr_lambda=corr_lambda).outcome
         expected.append((percentile, risk_alpha, corr_lambda, hurdle, top3, objective))
-    assert_same(portfolio.portfolio_sensitivity(spark, folder), expected)
+    assert_same(result, expected)
 
 
-def test_site_selection_listed(spark, folder):
+@checks(selection.site_selection_listed)
+def test_site_selection_listed(result, folder):
     study = slow.Study(listed_market(folder, slow.list_names(folder)["candidates"], YEAR_START, date(2025, 12, 31)))
-    assert_same(selection.site_selection_listed(spark, folder), [(*study.outcome, len(study.points), True)])
+    assert_same(result, [(*study.outcome, len(study.points), True)])
 
 
-def test_site_selection_elastic_net(spark, folder):
+@checks(selection.site_selection_elastic_net)
+def test_site_selection_elastic_net(result, folder):
     study = slow.Study(slow.report_market(folder), model_name="elasticnet", hurdle=60.0)
     expected = (*study.outcome, len(study.points), "elasticnet", 1.0, 0.2)
-    assert_same(selection.site_selection_elastic_net(spark, folder), [expected])
+    assert_same(result, [expected])
 
 
-def test_site_selection_from_payloads(spark, folder):
-    prices = slow.payload_prices(folder)
-    study = slow.Study(slow.Market(prices))
-    assert_same(selection.site_selection_from_payloads(spark, folder), [(*study.outcome, len(study.points), len(prices))])
+@checks(selection.site_selection_from_payloads)
+def test_site_selection_from_payloads(result, folder):
+    decoded = slow.payload_prices(folder)
+    study = slow.Study(slow.Market(decoded))
+    assert_same(result, [(*study.outcome, len(study.points), len(decoded))])
 
 
-def test_site_selection_from_feed(spark, folder):
+@checks(selection.site_selection_from_feed)
+def test_site_selection_from_feed(result, folder):
     study = slow.Study(slow.Market(slow.feed_prices(folder)))
-    assert_same(selection.site_selection_from_feed(spark, folder), [(*study.outcome, len(study.points), 36)])
+    assert_same(result, [(*study.outcome, len(study.points), 36)])
 
 
-def test_universe_to_selection(spark, folder):
-    universe = [name for _, name, _ in sorted(rows(points.candidate_universe(spark, folder)))]
+@checks(selection.universe_to_selection)
+def test_universe_to_selection(result, folder):
+    universe = [name for _, name, _ in sorted(rows(run_sql(folder, points_sql.CANDIDATE_UNIVERSE)))]
     read_back = set(filter(None, map(str.strip, "\n".join(universe).splitlines())))
     outcome = slow.Study(listed_market(folder, read_back)).outcome
-    assert_same(selection.universe_to_selection(spark, folder), [(universe, len(universe), *outcome)])
+    assert_same(result, [(universe, len(universe), *outcome)])
 
 
-def test_site_selection_per_list(spark, folder):
+@checks(selection.site_selection_per_list)
+def test_site_selection_per_list(result, folder):
     expected = []
     for name, listed in slow.list_names(folder).items():
         study = slow.Study(slow.report_market(folder), {"HB_NORTH", *listed} if listed else None)
         expected.append((name, len(study.points), *study.outcome))
-    assert_same(selection.site_selection_per_list(spark, folder), expected)
+    assert_same(result, expected)
 
 
-def test_site_selection_batch(spark, folder):
+@checks(selection.site_selection_batch)
+def test_site_selection_batch(result, folder):
     lists = slow.list_names(folder) | {None: ()}
 
     def carry_out(start_date, end_date, hub="HB_NORTH", list_name=None, **options):
@@ -206,27 +237,30 @@ def test_site_selection_batch(spark, folder):
         outcome = slow.Study(market, **options).outcome
         return "ok" if outcome[0] else "too_few", *outcome
 
-    requests = [{key: value for key, value in row.items() if value is not None} for row in stored(folder, "run_options")]
+    requests = [{key: row[key] for key in row if row[key] is not None} for row in stored(folder, "run_options")]
     expected = [(request.pop("run_id"), *carry_out(**request)) for request in requests]
-    assert_same(selection.site_selection_batch(spark, folder), expected)
+    assert_same(result, expected)
 
 
-def test_selection_backtest(spark, folder):
+@checks(selection.selection_backtest)
+def test_selection_backtest(result, folder):
     delivered = {row["row_id"]: row["deliverydate"] for row in stored(folder, "price_reports")}
     quarters = slow.grouped(
-        (delivered[price[2]].year * 4 + (delivered[price[2]].month - 1) // 3, price) for price in slow.report_prices(folder)
+        (delivered[price[2]].year * 4 + (delivered[price[2]].month - 1) // 3, price)
+        for price in slow.report_prices(folder)
     )
     expected = []
-    for quarter, prices in quarters.items():
-        top3, objective, _ = slow.Study(slow.Market(prices)).outcome
+    for quarter, its_prices in quarters.items():
+        top3, objective, _ = slow.Study(slow.Market(its_prices)).outcome
         earned = {point: fmean(months) for point, months in slow.Market(quarters.get(quarter + 1, [])).monthly.items()}
         groups = [[earned[point] for point in top3 or [] if point in earned], list(earned.values())]
         means = [fmean(group) if group else None for group in groups]
         expected.append((date(quarter // 4, quarter % 4 * 3 + 1, 1), top3, objective, *means))
-    assert_same(selection.selection_backtest(spark, folder), expected)
+    assert_same(result, expected)
 
 
-def test_approx_basis_tail(spark, folder):
+@checks(basis.approx_basis_tail)
+def test_approx_basis_tail(result, folder):
     sizes = slow.grouped(
         (group, abs(value))
         for point, series in slow.report_market(folder).basis.items()
@@ -234,21 +268,22 @@ def test_approx_basis_tail(spark, folder):
         for month in [f"{ts:%Y-%m}"]
         for group in [("point_month", point, month), ("point", point, ""), ("month", "", month), ("all", "", "")]
     )
-    result = rows(basis.approx_basis_tail(spark, folder))
-    assert_same([row[:4] for row in result], [(*group, len(values)) for group, values in sizes.items()])
-    for *group, _, p95, p99 in result:
+    estimates = rows(result)
+    assert_same([row[:4] for row in estimates], [(*group, len(values)) for group, values in sizes.items()])
+    for *group, _, p95, p99 in estimates:
         assert p95 <= p99
         assert_within_rank_error(p95, sizes[tuple(group)], 0.95)
         assert_within_rank_error(p99, sizes[tuple(group)], 0.99)
 
 
-def test_approx_node_features(spark, folder):
+@checks(model.approx_node_features)
+def test_approx_node_features(result, folder):
     market = slow.report_market(folder)
     exact = {row["settlement_point"]: row for row in run_sql(folder, model_sql.NODE_FEATURES).to_pylist()}
-    result = records(model.approx_node_features(spark, folder))
+    estimates = records(result)
     unchanged = ["settlement_point", *FEATURES[:8], "basis_sign_flip_rate"]
-    assert_same(*([[row[name] for name in unchanged] for row in side] for side in (result, exact.values())))
-    for row in result:
+    assert_same(*([[row[name] for name in unchanged] for row in side] for side in (estimates, exact.values())))
+    for row in estimates:
         sizes = [abs(value) for _, value in market.basis.get(row["settlement_point"], [])]
         if not sizes:
             assert row["basis_abs_p90"] is row["basis_abs_p99"] is row["basis_extreme_avg_runlen"] is None
@@ -259,13 +294,14 @@ def test_approx_node_features(spark, folder):
         assert row["basis_extreme_avg_runlen"] == pytest.approx(run_length)
 
 
-def test_approx_correlated_pairs(spark, folder):
+@checks(basis.approx_correlated_pairs)
+def test_approx_correlated_pairs(result, folder):
     own_times = {point: len(times) for point, times in slow.report_market(folder).mean_basis.items()}
     qualifying = {
         (a, b): (a, b, shared, rho)
         for a, b, shared, rho in map(dict.values, run_sql(folder, basis_sql.BASIS_CORRELATION).to_pylist())
         if (rho or 0) >= 0.95 and shared >= max(96, 0.9 * own_times[a], 0.9 * own_times[b])
     }
-    found = rows(basis.approx_correlated_pairs(spark, folder))
+    found = rows(result)
     assert_same(found, [qualifying[row[:2]] for row in set(found)])
     assert len(found) >= 0.9 * len(qualifying) > 0

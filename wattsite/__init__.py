@@ -1,8 +1,12 @@
 """Choose battery sites from nodal electricity prices, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from wattsite.errors import SitingError
-from wattsite.operators.normalize import normalize_prices
-from wattsite.operators.panel import price_panel
+from wattsite.operators.normalize import ReportFormat, normalize_prices
+from wattsite.operators.panel import price_panel, report_panel
 from wattsite.options import SelectionOptions
 from wattsite.plans.selection import (
     Selection,
@@ -15,13 +19,18 @@ from wattsite.plans.universe import run_universe
 from wattsite.session import session_builder
 from wattsite.sources.store import published
 
+# The few Python functions that run in tasks travel with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
+    "ReportFormat",
     "Selection",
     "SelectionOptions",
     "SitingError",
     "normalize_prices",
     "price_panel",
     "published",
+    "report_panel",
     "run_feed_selection",
     "run_payload_selection",
     "run_report_selection",

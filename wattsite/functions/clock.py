@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from wattsite.market import INTERVAL_MINUTES
 
+# Timestamps reach about this many minutes to either side of 1970.
+_MAX_MINUTES = 150_000_000_000
+
 
 def add_minutes(ts: Column, minutes: Column | int) -> Column:
-    """The time so many minutes later, or null beyond the range of timestamps."""
-    return F.try_add(ts, F.try_multiply(F.expr("INTERVAL 1 MINUTE"), F.lit(minutes)))
+    """The time so many minutes later."""
+    return F.timestamp_add("MINUTE", F.lit(minutes), ts)
 
 
 def interval_timestamp(date: Column, hour: Column | int = 0, interval: Column | int = 1) -> Column:
@@ -16,9 +19,13 @@ def interval_timestamp(date: Column, hour: Column | int = 0, interval: Column |
 
     Reports number their hours from 1 to 24, so hour 24 falls on the next date.
     """
-    hours = F.unix_date(date).cast("long") * 24 + hour
-    minutes = hours * 60 + (F.lit(interval).cast("long") - 1) * INTERVAL_MINUTES
-    return add_minutes(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), minutes)
+    ts = add_minutes(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), _epoch_minutes(date, hour, interval))
+    return F.when(has_interval_timestamp(date, hour, interval), ts)
+
+
+def has_interval_timestamp(date: Column, hour: Column | int = 0, interval: Column | int = 1) -> Column:
+    """True if ``interval_timestamp`` is not null, at a fraction of its cost."""
+    return F.abs(_epoch_minutes(date, hour, interval)) < _MAX_MINUTES
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:
@@ -34,3 +41,8 @@ def price_date(ts: str = "ts") -> Column:
 def year_month(time: str) -> Column:
     """The month of a date or time, as ``yyyy-MM``."""
     return F.substring_index(F.col(time).cast("date").cast("string"), "-", 2).alias("year_month")
+
+
+def _epoch_minutes(date: Column, hour: Column | int, interval: Column | int) -> Column:
+    hours = F.unix_date(date).cast("long") * 24 + hour
+    return hours * 60 + (F.lit(interval).cast("long") - 1) * INTERVAL_MINUTES

@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
+# The usual spelling, which is too short to overflow and so needs no trial cast.
+_SHORT_DECIMAL = r"\A-?+[0-9]{1,99}+\.[0-9]++\z"
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _DATE_AND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 _OUTER_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
@@ -20,7 +22,7 @@ def is_finite(number: Column) -> Column:
 
 def is_decimal(text: Column) -> Column:
     """Whether the text, apart from padding, is a finite decimal number."""
-    return text.rlike(_DECIMAL) & is_finite(text.try_cast("double"))
+    return text.rlike(_SHORT_DECIMAL) | (text.rlike(_DECIMAL) & is_finite(text.try_cast("double")))
 
 
 def parse_decimal(text: Column) -> Column:

@@ -7,6 +7,7 @@ moments per pair, and an aggregation combines the moments of all times.
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,27 +32,38 @@ _CANCELLATION = 1e-4
 _DIRECT_BATCH = 256
 
 
-def basis_chunks(prices: DataFrame, hub: str | Column = DEFAULT_HUB, by: Sequence[str] = ()) -> DataFrame:
-    """Each point's mean basis per time, staged as arrays of ``cells``, one per ``chunk`` of times.
+@dataclass(frozen=True)
+class BasisChunks:
+    """Each point's mean basis per time, as one array of ``cells`` per ``chunk`` of times.
 
-    Times go to chunks by hash, so chunks are even however the times are spread.
+    ``tiles`` is the number of groups into which the points of a chunk must be cut.
     """
-    hub_means = mean_hub_prices(prices, hub, by)
-    chunks = _parts_needed(hub_means, "ts", by, setting(prices.sparkSession, TILE_TIMES))
-    return stage(
+
+    rows: DataFrame
+    by: tuple[str, ...]
+    tiles: int
+
+
+def basis_chunks(prices: DataFrame, hub: str | Column = DEFAULT_HUB, by: Sequence[str] = ()) -> BasisChunks:
+    """Pack and stage the basis. Times go to chunks by hash, so chunks are even however times are spread."""
+    spark, hub_means = prices.sparkSession, mean_hub_prices(prices, hub, by)
+    times = hub_means.groupBy(*by).count().agg(F.max("count")).first()[0] if by else size_of(hub_means).rows
+    chunks = math.ceil((times or 1) / setting(spark, TILE_TIMES))
+    rows = stage(
         mean_basis(prices, hub_means, by)
         .groupBy(*by, POINT, _part("ts", chunks).alias("chunk"))
         .agg(F.collect_list(F.struct("ts", "basis")).alias("cells"))
     )
+    return BasisChunks(rows, tuple(by), math.ceil((size_of(rows).rows or 1) / chunks / setting(spark, TILE_POINTS)))
 
 
-def correlate(chunks: DataFrame, by: Sequence[str] = (), pairs: DataFrame | None = None) -> DataFrame:
+def correlate(basis: BasisChunks, pairs: DataFrame | None = None) -> DataFrame:
     """``shared_times`` and ``rho`` for points that share a time, with ``point_a <= point_b``.
 
     ``rho`` is null if either series is constant over the shared times. Given staged ``pairs``,
     only those are returned, and a point travels only to the tiles that hold its partners.
     """
-    tiles = _parts_needed(chunks, POINT, by, setting(chunks.sparkSession, TILE_POINTS))
+    chunks, by, tiles = basis.rows, basis.by, basis.tiles
     if pairs is None or tiles == 1:
         routed = chunks.withColumn("partner_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
     else:
@@ -86,7 +98,7 @@ def correlate_pairs(
     wanted = stage(in_name_order(pairs).select(*by, *PAIR).distinct())
     needed = wanted.select(*by, F.explode(F.array(*PAIR, F.lit(hub))).alias(POINT)).distinct()
     own_prices = prices.join(broadcast_if_small(needed), [*by, POINT], "left_semi")
-    return correlate(basis_chunks(own_prices, hub, by), by, wanted)
+    return correlate(basis_chunks(own_prices, hub, by), wanted)
 
 
 def in_name_order(pairs: DataFrame) -> DataFrame:
@@ -132,12 +144,6 @@ def _part(column: str, parts: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(parts))
 
 
-def _parts_needed(staged: DataFrame, column: str, by: Sequence[str], part_size: int) -> int:
-    """Into how many parts a column's values must go, so that each study's parts are small enough."""
-    per_study = staged.groupBy(*by).agg(F.approx_count_distinct(column).alias("count"))
-    return math.ceil((per_study.agg(F.max("count")).first()[0] or 1) / part_size)
-
-
 def _combine(moments: DataFrame, by: Sequence[str]) -> DataFrame:
     """Pool each pair's chunks: variation inside the chunks plus that between their means."""
     pair = Window.partitionBy(*by, *PAIR)

@@ -24,13 +24,11 @@ def negative_price_frequency(prices: DataFrame, keys: Sequence[str] = (POINT,))
     return counts.withColumn("cheap_freq_lt0", F.expr("negative_rows / price_rows"))
 
 
-def with_previous_price(panel: OrderedSeries) -> OrderedSeries:
-    """Add ``previous_price``, by which ``exposure_counts`` recognises the start of a run."""
-    return panel.with_previous(previous_price="price")
-
-
 def exposure_counts(thresholds: Sequence[int] = SPIKE_THRESHOLDS) -> list[Column]:
-    """Aggregates that add up over days: all rows, negative rows, and spike rows and runs."""
+    """Aggregates that add up over days: all rows, negative rows, and spike rows and runs.
+
+    Runs need the column ``previous_price``.
+    """
     counts = ["count(*) AS price_rows", "count_if(price < 0) AS negative_rows"]
     for level in thresholds:
         starts = f"price > {level} AND (previous_price > {level}) IS NOT TRUE"
@@ -40,7 +38,7 @@ def exposure_counts(thresholds: Sequence[int] = SPIKE_THRESHOLDS) -> list[Column
 
 def count_exposure(panel: OrderedSeries, thresholds: Sequence[int] = SPIKE_THRESHOLDS) -> DataFrame:
     """The ``exposure_counts`` of each whole series."""
-    return with_previous_price(panel).rows.groupBy(*panel.keys).agg(*exposure_counts(thresholds))
+    return panel.with_previous(previous_price="price").rows.groupBy(*panel.keys).agg(*exposure_counts(thresholds))
 
 
 def exposure_features() -> list[Column]:

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wattsite.errors import IncompleteFeaturesError
@@ -23,10 +23,15 @@ def point_days(panel: OrderedSeries, window_rows: int | None = None) -> DataFram
 
     The spread is null on a day that ends before the point's first full window.
     """
-    window_rows = window_rows or spreads.infer_window_rows(panel)
-    marked = spreads.rolling_mean_price(exposure.with_previous_price(panel), window_rows)
-    return marked.rows.groupBy(*panel.keys, price_date()).agg(
-        F.lit(window_rows).cast("long").alias("window_rows"), spreads.spread_of_means(), *exposure.exposure_counts()
+    size = window_rows or spreads.infer_window_rows(panel)
+
+    def looking_back(window: WindowSpec) -> dict[str, Column]:
+        return {"rolling_mean": spreads.trailing_mean(window, size), "previous_price": F.lag("price").over(window)}
+
+    return (
+        panel.with_lookback(max(1, size - 1), looking_back)
+        .rows.groupBy(*panel.keys, price_date())
+        .agg(F.lit(size).cast("long").alias("window_rows"), spreads.spread_of_means(), *exposure.exposure_counts())
     )
 
 

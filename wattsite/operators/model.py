@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 10_000
 
+# Keeps a step solvable when some features are combinations of others. It does not move the minimum.
+_DAMPING = 1e-10
 _FIT_SCHEMA = "weights array<double>, converged boolean, inverse array<array<double>>"
 
 
@@ -151,23 +153,30 @@ def _fit(covariances: np.ndarray, l1: float, l2: float) -> tuple[np.ndarray, boo
 
 
 def _coordinate_descent(gram: np.ndarray, target: np.ndarray, l1: float) -> tuple[np.ndarray, bool]:
-    """Minimise ``w'Gw / 2 - target'w + l1 * sum(|w|)``.
-
-    Descent only has to find the signs of the weights. Given those, the minimum solves a linear
-    system, and it is accepted as soon as it meets the optimality conditions.
-    """
+    """Minimise ``w'Gw / 2 - target'w + l1 * sum(|w|)``, and tell whether the minimum was reached."""
     weights = np.zeros_like(target)
     slack = 1e-12 * max(1.0, np.abs(target).max())
     for _ in range(MAX_ITERATIONS):
         for k, row in enumerate(gram):
             pull = target[k] - row @ weights + row[k] * weights[k]
             weights[k] = (pull - np.clip(pull, -l1, l1)) / row[k]
-        used = weights != 0
-        solved = np.zeros_like(weights)
-        solved[used] = np.linalg.lstsq(gram[np.ix_(used, used)], (target - l1 * np.sign(weights))[used])[0]
-        for attempt in (solved, weights):
-            slope = target - gram @ attempt
-            violation = np.where(attempt != 0, np.abs(slope - l1 * np.sign(attempt)), np.abs(slope) - l1)
-            if violation.max() <= slack:
-                return attempt, True
+        _settle(weights, gram, target, l1)
+        slope = target - gram @ weights
+        if np.where(weights != 0, np.abs(slope - l1 * np.sign(weights)), np.abs(slope) - l1).max() <= slack:
+            return weights, True
     return weights, False
+
+
+def _settle(weights: np.ndarray, gram: np.ndarray, target: np.ndarray, l1: float) -> None:
+    """Move the weights straight to the minimum for their signs, dropping each that reaches zero.
+
+    Descent alone crawls when features are nearly equal, as the spread percentiles are.
+    """
+    while (used := np.flatnonzero(weights)).size:
+        slope = target - gram @ weights - l1 * np.sign(weights)
+        step = np.linalg.solve(gram[np.ix_(used, used)] + _DAMPING * np.eye(used.size), slope[used])
+        overshoot = -step / weights[used]
+        weights[used] += step / max(1, overshoot.max())
+        if overshoot.max() < 1:
+            return
+        weights[used[overshoot.argmax()]] = 0

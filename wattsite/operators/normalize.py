@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattsite.errors import MissingColumnError
-from wattsite.functions.clock import add_minutes, interval_timestamp
+from wattsite.functions.clock import add_minutes, has_interval_timestamp, interval_timestamp
 from wattsite.functions.parsing import is_decimal, is_finite, parse_date, parse_timestamp
 from wattsite.market import POINT
 from wattsite.operators.staging import broadcast_if_small, size_of, stage
@@ -46,39 +46,45 @@ def require_column(raw: DataFrame, *roles: str) -> str:
     )
 
 
-def normalize_prices(
-    raw: DataFrame,
-    seq: str | Column | None = None,
-    keep: Sequence[str | Column] = (),
-    hour_ending: bool = False,
-    time_format: str | None = None,
-) -> DataFrame:
-    """The rows that have a point, a time and a finite price, as a price frame. Repeats stay.
+@dataclass(frozen=True)
+class ReportFormat:
+    """How to read report rows, beyond the columns that ``resolve_columns`` finds.
 
-    Args:
-        raw: Report rows whose columns are found by ``resolve_columns``. A timestamp column wins
-            over date, hour and interval.
-        seq: The column that orders prices of equal point and time. Without one they go by price.
-        keep: Further columns to pass on.
+    Attributes:
+        row_number: The column that orders prices of equal point and time. If the report has no
+            such column, they go by price.
         hour_ending: Move all times one hour back, so that hours 1 to 24 stay on their own date.
         time_format: A Spark datetime pattern for times or dates that are not in ISO form.
     """
-    reading = _read_row(raw, time_format)
-    ts = add_minutes(reading.ts, -60) if hour_ending else reading.ts
-    order = F.col(seq) if isinstance(seq, str) else seq
-    return raw.where(reading.point.isNotNull() & reading.has_price & ts.isNotNull()).select(
-        *keep,
-        reading.point.alias(POINT),
-        ts.alias("ts"),
-        reading.price.alias("price"),
-        (reading.price if order is None else order).alias("seq"),
+
+    row_number: str = "row_id"
+    hour_ending: bool = False
+    time_format: str | None = None
+
+
+def normalize_prices(
+    raw: DataFrame, report_format: ReportFormat = ReportFormat(), keep: Sequence[str | Column] = ()
+) -> DataFrame:
+    """The rows that have a point, a time and a finite price, as a price frame plus ``keep``.
+
+    A timestamp column wins over date, hour and interval. Repeats stay.
+    """
+    row = _read_row(raw, report_format)
+    return raw.where(row.point.isNotNull() & row.has_time & row.has_price).select(
+        *keep, row.point.alias(POINT), row.ts.alias("ts"), row.price.alias("price"), row.seq.alias("seq")
     )
 
 
-def rejected_rows(raw: DataFrame, time_format: str | None = None) -> DataFrame:
+def row_positions(raw: DataFrame, report_format: ReportFormat = ReportFormat()) -> DataFrame:
+    """Point, time and ``seq`` of every row, usable or not: a cheap outline of ``normalize_prices``."""
+    row = _read_row(raw, report_format)
+    return raw.select(row.point.alias(POINT), row.ts.alias("ts"), row.seq.alias("seq"))
+
+
+def rejected_rows(raw: DataFrame, report_format: ReportFormat = ReportFormat()) -> DataFrame:
     """The rows that ``normalize_prices`` leaves out, unchanged, each with its first ``reason``."""
-    reading = _read_row(raw, time_format)
-    reason = rejection_reason(reading.point, reading.ts, reading.raw_price, reading.has_price)
+    row = _read_row(raw, report_format)
+    reason = rejection_reason(row.point, row.ts, row.raw_price, row.has_price)
     return raw.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
@@ -121,9 +127,9 @@ def has_point(prices: DataFrame, name: str) -> bool:
     return not prices.where(F.col(POINT) == name).isEmpty()
 
 
-def append_hub(prices: DataFrame, all_prices: DataFrame, hub: str) -> DataFrame:
-    """The prices, followed by the hub's rows of ``all_prices``."""
-    return prices.unionByName(all_prices.where(F.col(POINT) == hub))
+def append_hub(rows: DataFrame, all_rows: DataFrame, hub: str) -> DataFrame:
+    """The raw or clean rows, followed by the hub's rows of ``all_rows``."""
+    return rows.unionByName(all_rows.where(F.col(require_column(all_rows, "point")) == hub))
 
 
 def backfill_hub(prices: DataFrame, all_prices: DataFrame, hub: str) -> DataFrame:
@@ -144,26 +150,39 @@ def union_batches(batches: Sequence[DataFrame]) -> DataFrame:
 @dataclass(frozen=True)
 class _RowReading:
     point: Column
+    has_time: Column
     ts: Column
     raw_price: Column
     has_price: Column
     price: Column
+    seq: Column
 
 
-def _read_row(raw: DataFrame, time_format: str | None) -> _RowReading:
+def _read_row(raw: DataFrame, report_format: ReportFormat) -> _RowReading:
     point, price = require_column(raw, "point"), require_column(raw, "price")
-    time = require_column(raw, "ts", "date")
-    roles = resolve_columns(raw.columns)
-    if "ts" not in roles:
-        parts = {role: F.col(roles[role]).try_cast("int") for role in ("hour", "interval") if role in roles}
-        ts = interval_timestamp(_as_date(raw, time, time_format), **parts)
-    elif _is_text(raw, time):
-        ts = parse_timestamp(F.col(time), time_format)
-    else:
-        ts = F.col(time).cast("timestamp_ntz")
+    has_time, ts = _read_time(raw, report_format.time_format)
     number = F.col(price).try_cast("double")
-    has_price = is_decimal(F.col(price)) if _is_text(raw, price) else is_finite(number)
-    return _RowReading(F.col(point).cast("string"), ts, F.col(price), has_price, number)
+    is_numbered = report_format.row_number in raw.columns
+    return _RowReading(
+        point=F.col(point).cast("string"),
+        has_time=has_time,
+        ts=add_minutes(ts, -60) if report_format.hour_ending else ts,
+        raw_price=F.col(price),
+        has_price=is_decimal(F.col(price)) if _is_text(raw, price) else is_finite(number),
+        price=number,
+        seq=F.col(report_format.row_number).cast("long") if is_numbered else number,
+    )
+
+
+def _read_time(raw: DataFrame, time_format: str | None) -> tuple[Column, Column]:
+    """Whether a row has a time, and that time."""
+    time, roles = require_column(raw, "ts", "date"), resolve_columns(raw.columns)
+    if "ts" in roles:
+        ts = parse_timestamp(F.col(time), time_format) if _is_text(raw, time) else F.col(time).cast("timestamp_ntz")
+        return ts.isNotNull(), ts
+    day = _as_date(raw, time, time_format)
+    parts = {role: F.col(roles[role]).try_cast("int") for role in ("hour", "interval") if role in roles}
+    return has_interval_timestamp(day, **parts), interval_timestamp(day, **parts)
 
 
 def _as_date(raw: DataFrame, column: str, time_format: str | None) -> Column:

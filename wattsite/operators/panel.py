@@ -1,16 +1,27 @@
 """The price panel: one time series per point, ready for windows."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from wattsite.market import POINT
+from wattsite.operators.normalize import ReportFormat, normalize_prices, row_positions
 from wattsite.operators.series import OrderedSeries
 
 
-def price_panel(prices: DataFrame, by: Sequence[str] = ()) -> OrderedSeries:
-    """Order a price frame by point and time, with ``seq`` deciding between repeats of a time."""
-    return OrderedSeries.of(prices.select(*by, POINT, "ts", "seq", "price"), (*by, POINT), ("ts", "seq"))
+def price_panel(prices: DataFrame, by: Sequence[str] = (), outline: DataFrame | None = None) -> OrderedSeries:
+    """Order a price frame by study, point and time, with ``seq`` deciding between repeats of a time.
+
+    ``outline`` is as in ``OrderedSeries.of``; it needs no ``by`` columns.
+    """
+    panel = OrderedSeries.of(prices.select(*by, POINT, "ts", "seq", "price"), [POINT], ["ts", "seq"], outline)
+    return replace(panel, keys=(POINT, *by))
+
+
+def report_panel(raw: DataFrame, report_format: ReportFormat = ReportFormat()) -> OrderedSeries:
+    """The panel of a report's usable prices."""
+    return price_panel(normalize_prices(raw, report_format), outline=row_positions(raw, report_format))
 
 
 def studies_of(panel: OrderedSeries) -> tuple[str, ...]:

@@ -43,11 +43,17 @@ class OrderedSeries:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     is_split: bool
+    is_cached: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedSeries:
-        """Find the long series in one scan without a shuffle, and number their blocks."""
-        block = _block_number(rows, keys, order)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], outline: DataFrame | None = None
+    ) -> OrderedSeries:
+        """Find the long series in one scan without a shuffle, and number their blocks.
+
+        An ``outline`` is scanned instead if given. It needs only roughly the same keys and order.
+        """
+        block = _block_number(rows if outline is None else outline, keys, order)
         numbered = rows.withColumn(BLOCK, F.lit(block).cast("int"))
         return cls(numbered, tuple(keys), tuple(order), is_split=block is not None)
 
@@ -63,12 +69,15 @@ class OrderedSeries:
 
     @contextmanager
     def cached(self) -> Iterator[OrderedSeries]:
-        """Shuffle and sort once, for all windows and aggregates inside the ``with`` block."""
+        """Shuffle and sort once, for all windows and aggregates inside the ``with`` block. Blocks may nest."""
+        if self.is_cached:
+            yield self
+            return
         clustered = self.rows.repartition(*self.block_keys)
         rows = clustered.sortWithinPartitions(*self.block_keys, *self.order).persist()
         try:
             rows.count()
-            yield self.with_rows(rows)
+            yield replace(self, rows=rows, is_cached=True)
         finally:
             rows.unpersist()
 
@@ -78,7 +87,7 @@ class OrderedSeries:
 
     def divided_by(self, name: str, value: Column) -> OrderedSeries:
         """Start a new series wherever ``value`` differs, for example in every month."""
-        return replace(self, rows=self.rows.withColumn(name, value), keys=(name, *self.keys))
+        return replace(self, rows=self.rows.withColumn(name, value), keys=(*self.keys, name))
 
     def with_previous(self, **sources: str) -> OrderedSeries:
         """Add, under each given name, the latest earlier non-null value of a source column."""
@@ -102,29 +111,23 @@ class OrderedSeries:
         rows = self._with_carry({name: F.sum(value)}, F.sum)
         return self.with_rows(rows.withColumn(name, total + F.coalesce(name, F.lit(0))))
 
-    def with_trailing_mean(self, name: str, source: str, size: int) -> OrderedSeries:
-        """Add the mean of the last ``size`` rows, which is null until there are that many."""
-        reach = size - 1
-
-        def mean_over(window: WindowSpec) -> Column:
-            is_full = F.row_number().over(window) > reach
-            return F.when(is_full, F.avg(source).over(window.rowsBetween(-reach, 0)))
-
+    def with_lookback(self, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]) -> OrderedSeries:
+        """Add window expressions that look at most ``reach`` rows back from each row."""
         if not self.is_split or not reach:
-            return self.with_rows(self.rows.withColumn(name, mean_over(self.window)))
+            return self.with_rows(self.rows.withColumns(columns(self.window)))
 
-        # The rows that open a block look back into earlier blocks. They get their means from a
+        # The rows that open a block look back into earlier blocks. They get their values from a
         # second window, which sees only the opening and closing rows of each block.
         was_cut = F.isnotnull(BLOCK)
         opens = was_cut & (F.row_number().over(self.window) <= reach)
         closes = F.lead(BLOCK, reach).over(self.window).isNull()
-        inner = self.rows.withColumns({"opens": opens, name: mean_over(self.window)})
+        inner = self.rows.withColumns({"opens": opens, **columns(self.window)})
         seams = (
             self.rows.where(was_cut)
             .withColumns({"opens": opens, "closes": closes})
             .where("opens OR closes")
             .drop("closes")
-            .withColumn(name, mean_over(Window.partitionBy(*self.keys).orderBy(*self.order)))
+            .withColumns(columns(Window.partitionBy(*self.keys).orderBy(*self.order)))
         )
         return self.with_rows(inner.where("NOT opens").unionByName(seams.where("opens")).drop("opens"))
 

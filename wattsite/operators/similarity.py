@@ -1,6 +1,7 @@
 """Points whose basis moves alike: stand-ins for a site, and sites that duplicate each other."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattsite.market import POINT, TOLERANCE
 from wattsite.operators.components import connected_components
-from wattsite.operators.correlation import PAIR, both_ways, correlate
+from wattsite.operators.correlation import PAIR, BasisChunks, both_ways, correlate
 from wattsite.operators.ranking import top_ranked
 from wattsite.operators.staging import broadcast_if_small, size_of, stage
 from wattsite.session import TILE_POINTS, setting
@@ -37,19 +38,19 @@ def most_correlated_peers(
 
 
 def redundant_site_groups(
-    chunks: DataFrame, min_rho: float = DUPLICATE_RHO, min_shared_times: int = MIN_SHARED_TIMES
+    basis: BasisChunks, min_rho: float = DUPLICATE_RHO, min_shared_times: int = MIN_SHARED_TIMES
 ) -> DataFrame:
-    """Group the points of ``basis_chunks`` that chains of near-duplicates join, under the first name."""
-    links = correlate(chunks).where((F.col("rho") >= min_rho) & (F.col("shared_times") >= min_shared_times))
+    """Group the points that chains of near-duplicates join, under the first name."""
+    links = correlate(basis).where((F.col("rho") >= min_rho) & (F.col("shared_times") >= min_shared_times))
     roots = connected_components(links.select(*PAIR)).withColumnRenamed("node", POINT)
-    members = chunks.select(POINT).distinct().join(roots, POINT, "left")
+    members = basis.rows.select(POINT).distinct().join(roots, POINT, "left")
     members = stage(members.select(POINT, F.coalesce("root", POINT).alias("group_name")))
     sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
     return members.join(broadcast_if_small(sizes), "group_name").select(POINT, "group_name", "group_size")
 
 
 def approx_correlated_pairs(
-    chunks: DataFrame,
+    basis: BasisChunks,
     min_rho: float = DUPLICATE_RHO,
     min_overlap: float = 0.9,
     min_shared_times: int = MIN_SHARED_TIMES,
@@ -60,7 +61,7 @@ def approx_correlated_pairs(
     Random hyperplanes (Charikar, 2002) put similar series into the same buckets, so the work
     grows little faster than the number of points. Every pair found is then correlated exactly.
     """
-    cells = chunks.select(POINT, F.inline("cells"))
+    cells = basis.rows.select(POINT, F.inline("cells"))
     profiles = stage(
         cells.groupBy(POINT)
         .agg(F.count("*").alias("own_times"), F.percentile_approx("basis", [0.05, 0.95], 200).alias("usual"))
@@ -76,7 +77,7 @@ def approx_correlated_pairs(
     suspects = stage(_bucket_mates(buckets, differing_bits + _SIGNATURE_SLACK))
 
     involved = suspects.select(F.explode(F.array(*PAIR)).alias(POINT)).distinct()
-    pairs = correlate(chunks.join(broadcast_if_small(involved), POINT, "left_semi"), pairs=suspects)
+    pairs = correlate(replace(basis, rows=basis.rows.join(broadcast_if_small(involved), POINT, "left_semi")), suspects)
     found = pairs.where((F.col("rho") >= min_rho) & (F.col("shared_times") >= min_shared_times))
     for side in PAIR:
         with_times = found.join(profiles.select(F.col(POINT).alias(side), "own_times"), side)
@@ -144,8 +145,9 @@ def _bucket_mates(buckets: DataFrame, max_differing: float) -> DataFrame:
     """
     part_size = setting(buckets.sparkSession, TILE_POINTS)
     crowds = buckets.groupBy("bucket").count().where("count > 1")
-    salted = buckets.join(crowds.selectExpr("bucket", f"ceil(count / {part_size}) AS parts"), "bucket").selectExpr(
-        "bucket", POINT, "signature", f"pmod(xxhash64({POINT}), parts) AS own", "explode(sequence(0, parts - 1)) AS other"
+    parts = f"ceil(count / {part_size})"
+    salted = buckets.join(crowds, "bucket").selectExpr(
+        "bucket", POINT, "signature", f"pmod(xxhash64({POINT}), {parts})", f"explode(sequence(0, {parts} - 1))"
     )
     left = salted.toDF("bucket", "point_a", "signature_a", "part_a", "part_b")
     right = salted.toDF("bucket", "point_b", "signature_b", "part_b", "part_a")

@@ -5,7 +5,7 @@ Windows count rows, not time, so they cross midnight and gaps. One cadence serve
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wattsite.errors import ZeroCadenceError
@@ -61,9 +61,16 @@ def infer_window_rows(panel: OrderedSeries) -> int:
     return cadence.window_rows
 
 
-def rolling_mean_price(panel: OrderedSeries, window_rows: int | None = None) -> OrderedSeries:
-    """Add ``rolling_mean``, the price at which a cycle that ends with this row would trade."""
-    return panel.with_trailing_mean("rolling_mean", "price", window_rows or infer_window_rows(panel))
+def trailing_mean(window: WindowSpec, window_rows: int) -> Column:
+    """The mean of the last ``window_rows`` prices, which is null until there are that many."""
+    total = F.sum("price").over(window.rowsBetween(1 - window_rows, 0))
+    return F.when(F.row_number().over(window) >= window_rows, total / window_rows)
+
+
+def rolling_mean_price(panel: OrderedSeries, window_rows: int | None = None) -> DataFrame:
+    """The prices with ``rolling_mean``, the price at which a cycle that ends with the row would trade."""
+    size = window_rows or infer_window_rows(panel)
+    return panel.with_lookback(size - 1, lambda window: {"rolling_mean": trailing_mean(window, size)}).rows
 
 
 def spread_of_means() -> Column:
@@ -75,7 +82,7 @@ def daily_spread(panel: OrderedSeries, window_rows: int | None = None) -> DataFr
     """One row per point and date with a full window. A mean belongs to the date of its last row."""
     return (
         rolling_mean_price(panel, window_rows)
-        .rows.where("rolling_mean IS NOT NULL")
+        .where("rolling_mean IS NOT NULL")
         .groupBy(*panel.keys, price_date())
         .agg(F.count("*").alias("mean_count"), spread_of_means())
     )

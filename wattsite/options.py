@@ -24,7 +24,8 @@ class SelectionOptions:
         hurdle: Monthly revenue below which a month is a loss. By default, the 25th percentile
             of all points' months.
         features: The features that the model may use.
-        drop_incomplete: Whether a point that lacks a feature is left out or ends the run.
+        strict: End the run on an unusable response or a point that lacks a feature, instead of
+            reporting it and leaving it out.
         interval_minutes: The reporting interval, if known. It saves a pass over the prices.
     """
 
@@ -37,7 +38,7 @@ class SelectionOptions:
     top_m: int = 150
     hurdle: float | None = None
     features: tuple[str, ...] = FEATURES
-    drop_incomplete: bool = True
+    strict: bool = False
     interval_minutes: int | None = None
 
     def __post_init__(self) -> None:

@@ -10,14 +10,15 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wattsite.errors import InvalidOptionsError
 from wattsite.market import POINT
-from wattsite.operators.normalize import normalize_prices, scan_price_report
+from wattsite.operators.normalize import normalize_prices, row_positions, scan_price_report
 from wattsite.operators.panel import price_panel
 from wattsite.operators.point_lists import read_lines
+from wattsite.operators.series import OrderedSeries
 from wattsite.operators.spreads import infer_cadence
 from wattsite.operators.staging import broadcast_if_small, parameter_table, stage
 from wattsite.options import SelectionOptions
@@ -67,7 +68,8 @@ def run_batch(
     names = read_lines(lines).select("list_name", POINT)
     while wave := requests.join(store.read(RESULTS), "run_id", "left_anti").orderBy("run_id").take(runs_per_wave):
         runs, refused = _validate(wave, names)
-        results = parameter_table(spark, [{"run_id": run_id, "status": "bad_options"} for run_id in refused], RESULTS.schema)
+        refusals = [{"run_id": run_id, "status": "bad_options"} for run_id in refused]
+        results = parameter_table(spark, refusals, RESULTS.schema)
         with store.transaction():
             if runs:
                 outcomes = stage(_carry_out(runs, reports, names))
@@ -118,7 +120,7 @@ def _carry_out(runs: Sequence[Run], reports: DataFrame, names: DataFrame) -> Dat
         varying={name: F.col(f"run.{name}") for name in _SCORING_OPTIONS},
     )
 
-    with price_panel(_prices_by_scope(scopes, reports, names), ["scope"]).cached() as panel:
+    with _panel_by_scope(scopes, reports, names).cached() as panel:
         cadence = stage(infer_cadence(panel))
         with_hub = stage(panel.rows.where(F.col(POINT) == hub).groupBy("scope").agg(F.lit(True).alias("has_hub")))
         measures = study.measure_studies(panel, hub, cadence)
@@ -142,18 +144,24 @@ def _carry_out(runs: Sequence[Run], reports: DataFrame, names: DataFrame) -> Dat
     )
 
 
-def _prices_by_scope(scopes: Sequence[Scope], reports: DataFrame, names: DataFrame) -> DataFrame:
+def _panel_by_scope(scopes: Sequence[Scope], reports: DataFrame, names: DataFrame) -> OrderedSeries:
     """Each price once for every ``scope`` that holds it, from a single scan of the report."""
     first, last = min(scope.start_date for scope in scopes), max(scope.end_date for scope in scopes)
-    prices = normalize_prices(scan_price_report(reports, first, last), "row_id", keep=["deliverydate"])
+    raw = scan_price_report(reports, first, last)
     asked = names.where(F.col("list_name").isin([scope.list_name for scope in scopes]))
     memberships = asked.groupBy(POINT).agg(F.collect_set("list_name").alias("lists"))
 
-    def holds(scope: Scope):
+    def holds(scope: Scope) -> Column:
         on_dates = F.col("deliverydate").between(scope.start_date, scope.end_date)
         if scope.list_name is None:
             return on_dates
         return on_dates & ((F.col(POINT) == scope.hub) | F.array_contains("lists", scope.list_name))
 
     numbers = F.array(*(F.when(holds(scope), number) for number, scope in enumerate(scopes)))
-    return prices.join(broadcast_if_small(memberships), POINT, "left").withColumn("scope", F.explode(numbers)).dropna(subset="scope")
+    prices = (
+        normalize_prices(raw, keep=["deliverydate"])
+        .join(broadcast_if_small(memberships), POINT, "left")
+        .withColumn("scope", F.explode(numbers))
+        .dropna(subset="scope")
+    )
+    return price_panel(prices, ["scope"], row_positions(raw))

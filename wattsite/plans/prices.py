@@ -1,19 +1,23 @@
-"""Each source's price frame."""
+"""The prices of the live feed, and those of all sources together."""
 
 from pyspark.sql import DataFrame
 
 from wattsite.market import POINT
-from wattsite.operators.normalize import normalize_prices, rejected_rows, union_batches
+from wattsite.operators.normalize import ReportFormat, normalize_prices, rejected_rows, row_positions, union_batches
+from wattsite.operators.panel import price_panel
+from wattsite.operators.series import OrderedSeries
 
-
-def report_prices(reports: DataFrame) -> DataFrame:
-    """The 15-minute report's prices, with ``row_id`` as ``seq``."""
-    return normalize_prices(reports, seq="row_id")
+FEED_FORMAT = ReportFormat(row_number="message_id")
 
 
 def feed_prices(messages: DataFrame) -> DataFrame:
-    """The live feed's prices, each message once, with ``message_id`` as ``seq``."""
-    return normalize_prices(messages, seq="message_id").distinct()
+    """The feed's price frame, with each message once."""
+    return normalize_prices(messages, FEED_FORMAT).distinct()
+
+
+def feed_panel(messages: DataFrame) -> OrderedSeries:
+    """The panel of ``feed_prices``."""
+    return price_panel(feed_prices(messages), outline=row_positions(messages, FEED_FORMAT))
 
 
 def feed_rejects(messages: DataFrame) -> DataFrame:
@@ -23,14 +27,15 @@ def feed_rejects(messages: DataFrame) -> DataFrame:
 
 def union_price_sources(of_reports: DataFrame, of_payloads: DataFrame, of_feed: DataFrame) -> DataFrame:
     """All sources' prices in one table that tells where each came from. Nothing is merged."""
-    sources = [
-        (of_reports, "price_reports", "seq", "1L"),
-        (of_payloads, "report_payloads", "payload_id", "row_no"),
-        (of_feed, "price_feed", "seq", "1L"),
-    ]
+
+    def tagged(prices: DataFrame, table: str, source_id: str = "seq", row_no: str = "1L") -> DataFrame:
+        origin = [f"'{table}' AS source_table", f"{source_id} AS source_id", f"{row_no} AS row_no"]
+        return prices.selectExpr(*origin, POINT, "ts", "price")
+
     return union_batches(
         [
-            prices.selectExpr(f"'{table}' AS source_table", f"{key} AS source_id", f"{row} AS row_no", POINT, "ts", "price")
-            for prices, table, key, row in sources
+            tagged(of_reports, "price_reports"),
+            tagged(of_payloads, "report_payloads", "payload_id", "row_no"),
+            tagged(of_feed, "price_feed"),
         ]
     )

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from wattsite.functions.clock import add_minutes, price_date
 from wattsite.market import FEATURES, POINT
 from wattsite.operators import basis, features, model, risk, spreads
+from wattsite.operators.normalize import normalize_prices, row_positions
 from wattsite.operators.panel import price_panel
 from wattsite.operators.point_lists import read_lines
 from wattsite.operators.portfolio import require_portfolio
 from wattsite.operators.quantiles import exact_quantiles
+from wattsite.operators.series import OrderedSeries
 from wattsite.operators.staging import attach, broadcast_if_small, stage
 from wattsite.options import SelectionOptions
 from wattsite.plans import study
@@ -21,7 +23,7 @@ _MINUTES_PER_DAY = 24 * 60
 
 
 def selection_per_list(
-    prices: DataFrame, lines: DataFrame, options: SelectionOptions = SelectionOptions()
+    panel: OrderedSeries, lines: DataFrame, options: SelectionOptions = SelectionOptions()
 ) -> DataFrame:
     """Fit a model and pick sites among the members of every point list.
 
@@ -35,7 +37,7 @@ def selection_per_list(
     listed = names.dropna().select(own_study.alias("study"), member.alias(POINT)).distinct()
     studies = Studies(options, ("study",))
 
-    with price_panel(prices).cached() as panel:
+    with panel.cached() as panel:
         measures = study.measure_study(panel, options)
         members = stage(listed.unionByName(measures.features.selectExpr("'all' AS study", POINT)))
         points, monthly = (stage(members.join(table, POINT)) for table in (measures.features, measures.monthly))
@@ -50,7 +52,7 @@ def selection_per_list(
 
 
 def portfolio_sensitivity(
-    prices: DataFrame,
+    panel: OrderedSeries,
     options: SelectionOptions = SelectionOptions(),
     hurdle_percentiles: Sequence[int] = (10, 25, 50),
     risk_alphas: Sequence[float] = (0.0, 1.0, 4.0),
@@ -65,7 +67,7 @@ def portfolio_sensitivity(
     levels = {f"p{percentile}": percentile / 100 for percentile in hurdle_percentiles}
     stacked = ", ".join(f"{percentile}L, p{percentile}" for percentile in hurdle_percentiles)
 
-    with price_panel(prices).cached() as panel:
+    with panel.cached() as panel:
         measures = study.measure_study(panel, options)
         modelled = features.modelled_points(measures.features, options.features)
         require_portfolio(min(modelled.count(), options.top_m))
@@ -83,18 +85,16 @@ def portfolio_sensitivity(
     return winners.select(*studies.by, "hurdle", "top3", "objective")
 
 
-def selection_backtest(
-    prices: DataFrame, delivery_date: str, options: SelectionOptions = SelectionOptions()
-) -> DataFrame:
-    """Select sites from each calendar quarter alone, and see what they earned in the next one.
+def selection_backtest(reports: DataFrame, options: SelectionOptions = SelectionOptions()) -> DataFrame:
+    """Select sites from each quarter of delivery alone, and see what they earned in the next one.
 
     ``next_selected_y`` is the winners' mean expected revenue then, and ``next_market_y`` that of
     all points. A quarter that allows no selection keeps its row, with nulls.
     """
     by = ("quarter_start",)
     studies = Studies(options, by)
-    quarterly = prices.withColumn("quarter_start", F.trunc(delivery_date, "quarter"))
-    with price_panel(quarterly, by).cached() as panel:
+    quarterly = normalize_prices(reports, keep=[F.trunc("deliverydate", "quarter").alias("quarter_start")])
+    with price_panel(quarterly, by, row_positions(reports)).cached() as panel:
         cadence = stage(spreads.infer_cadence(panel))
         measures = study.measure_studies(panel, options.hub, cadence)
         scores = study.score_points(measures.features, measures.monthly, studies)
@@ -125,7 +125,7 @@ def draw_days(days: DataFrame, resamples: int, seed: int) -> DataFrame:
 
 
 def selection_stability(
-    prices: DataFrame, options: SelectionOptions = SelectionOptions(), resamples: int = 50, seed: int = 7
+    panel: OrderedSeries, options: SelectionOptions = SelectionOptions(), resamples: int = 50, seed: int = 7
 ) -> DataFrame:
     """Repeat the whole selection on resampled days, and count how often each point is chosen.
 
@@ -136,7 +136,7 @@ def selection_stability(
     """
     by = ("resample",)
     keys, studies = (*by, POINT), Studies(options, by)
-    with price_panel(prices).cached() as panel:
+    with panel.cached() as panel:
         basis.require_hub(panel.rows, options.hub)
         days = stage(features.point_days(panel, study.window_rows_for(panel, options)))
         draws = stage(draw_days(days, resamples, seed))

@@ -13,7 +13,7 @@ from wattsite.market import FEATURES, POINT
 from wattsite.operators import basis, features, model, portfolio, risk, spreads
 from wattsite.operators.correlation import correlate_pairs
 from wattsite.operators.normalize import union_batches
-from wattsite.operators.panel import price_panel, studies_of
+from wattsite.operators.panel import studies_of
 from wattsite.operators.series import OrderedSeries
 from wattsite.operators.staging import attach, broadcast_if_small, in_parallel, stage
 from wattsite.options import SelectionOptions
@@ -60,26 +60,17 @@ def window_rows_for(panel: OrderedSeries, options: SelectionOptions) -> int:
 
 
 def measure_study(panel: OrderedSeries, options: SelectionOptions = SelectionOptions()) -> Measures:
-    """Measure the points of a cached panel that holds a single study, and report the incomplete ones."""
-
-    def days() -> DataFrame:
-        return features.point_days(panel, window_rows_for(panel, options))
-
-    basis.require_hub(panel.rows, options.hub)
-    measures = _measures(panel, days, options.hub)
-    features.report_incomplete(measures.features, options.features, fail=not options.drop_incomplete)
+    """Measure the points of a panel that holds a single study, and report the incomplete ones."""
+    with panel.cached() as panel:
+        basis.require_hub(panel.rows, options.hub)
+        measures = _measures(panel, lambda: features.point_days(panel, window_rows_for(panel, options)), options.hub)
+    features.report_incomplete(measures.features, options.features, fail=options.strict)
     return measures
 
 
-def measure_prices(prices: DataFrame, options: SelectionOptions = SelectionOptions()) -> Measures:
-    """``measure_study`` for a price frame that is not needed afterwards."""
-    with price_panel(prices).cached() as panel:
-        return measure_study(panel, options)
-
-
-def monthly_proxies(prices: DataFrame) -> DataFrame:
-    """The staged monthly revenue proxies of a price frame. They need no hub."""
-    with price_panel(prices).cached() as panel:
+def monthly_proxies(panel: OrderedSeries) -> DataFrame:
+    """The staged monthly revenue proxies of a single study. They need no hub."""
+    with panel.cached() as panel:
         return stage(risk.monthly_revenue_proxy(spreads.daily_spread(panel)))
 
 
@@ -135,7 +126,8 @@ def score_points(points: DataFrame, monthly: DataFrame, studies: Studies = Studi
 
 def rank_candidates(scores: DataFrame, studies: Studies = Studies()) -> DataFrame:
     """Each study's candidates, staged, from a staged table of ``v_i`` and ``d_i``."""
-    adjusted = portfolio.risk_adjusted_score(scores.select(*studies.by, POINT, "v_i", "d_i"), studies.option("risk_alpha"))
+    scores = scores.select(*studies.by, POINT, "v_i", "d_i")
+    adjusted = portfolio.risk_adjusted_score(scores, studies.option("risk_alpha"))
     ranked = portfolio.top_candidates(adjusted, studies.options.top_m, studies.by)
     return stage(ranked.where(F.col("candidate_rank") <= studies.option("top_m")))
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattsite.market import DEFAULT_HUB, POINT
 from wattsite.operators import basis, correlation, similarity
-from wattsite.operators.panel import price_panel
 from wattsite.operators.staging import stage
 from wattsite.queries import inputs
 
@@ -40,12 +39,14 @@ def approx_basis_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basis_sign_flip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each point switches between trading above and below the hub."""
-    return basis.basis_sign_flip_rate(basis.basis_series(price_panel(inputs.prices_with_hub(spark, data_dir))))
+    panel = inputs.panel(spark, data_dir)
+    basis.require_hub(panel.rows, DEFAULT_HUB)
+    return basis.basis_sign_flip_rate(basis.basis_series(panel))
 
 
 def basis_extreme_run_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each point's episodes of extreme basis last."""
-    with inputs.panel(spark, data_dir) as panel:
+    with inputs.panel(spark, data_dir).cached() as panel:
         basis.require_hub(panel.rows, DEFAULT_HUB)
         runs = basis.basis_features(basis.basis_series(panel))
         return stage(runs.select(POINT, "basis_abs_p90", "extreme_rows", "run_count", "basis_extreme_avg_runlen"))

@@ -1,7 +1,5 @@
 """The steps with which most reports begin."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +8,11 @@ from pyspark.sql import functions as F
 from wattsite.market import DEFAULT_HUB
 from wattsite.operators import payloads
 from wattsite.operators.basis import require_hub
-from wattsite.operators.panel import price_panel
+from wattsite.operators.normalize import normalize_prices
+from wattsite.operators.panel import report_panel
 from wattsite.operators.point_lists import listed_points
 from wattsite.operators.series import OrderedSeries
 from wattsite.plans import study
-from wattsite.plans.prices import report_prices
 from wattsite.sources.tables import read_table
 
 # The delivery dates and the point list of the standing study.
@@ -27,7 +25,7 @@ def reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_prices(reports(spark, data_dir))
+    return normalize_prices(reports(spark, data_dir))
 
 
 def prices_with_hub(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,15 +35,12 @@ def prices_with_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked
 
 
-@contextmanager
-def panel(spark: SparkSession, data_dir: str) -> Iterator[OrderedSeries]:
-    """The report's prices, sorted once for reports that pass over them several times."""
-    with price_panel(prices(spark, data_dir)).cached() as cached:
-        yield cached
+def panel(spark: SparkSession, data_dir: str) -> OrderedSeries:
+    return report_panel(reports(spark, data_dir))
 
 
 def measures(spark: SparkSession, data_dir: str) -> study.Measures:
-    return study.measure_prices(prices(spark, data_dir))
+    return study.measure_study(panel(spark, data_dir))
 
 
 def decoded_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from wattsite.market import DEFAULT_HUB, FEATURES, POINT
 from wattsite.operators import features, model
 from wattsite.operators.basis import require_hub
 from wattsite.operators.normalize import scan_price_report
+from wattsite.operators.panel import price_panel, report_panel
 from wattsite.operators.staging import in_parallel, stage
 from wattsite.options import SelectionOptions
 from wattsite.plans import study, validation
-from wattsite.plans.prices import report_prices
 from wattsite.queries import inputs
 from wattsite.session import scratch_folder
 from wattsite.sources import formats
@@ -24,14 +24,14 @@ def node_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_node_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features with estimated basis percentiles, for screening very long histories."""
-    with inputs.panel(spark, data_dir) as panel:
+    with inputs.panel(spark, data_dir).cached() as panel:
         require_hub(panel.rows, DEFAULT_HUB)
         return features.approx_node_features(panel)
 
 
 def monthly_node_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features month by month, which shows seasons and whether a point's appeal lasts."""
-    with inputs.panel(spark, data_dir) as panel:
+    with inputs.panel(spark, data_dir).cached() as panel:
         require_hub(panel.rows, DEFAULT_HUB)
         return features.monthly_node_features(panel).select(POINT, "year_month", *FEATURES)
 
@@ -85,9 +85,9 @@ def elastic_net_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def forward_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether features from before the standing study's start predict the revenue since then."""
     reports = inputs.reports(spark, data_dir)
-    earlier = report_prices(scan_price_report(reports, end=inputs.STUDY_START - timedelta(days=1)))
-    later = report_prices(scan_price_report(reports, start=inputs.STUDY_START))
-    past, monthly = in_parallel(spark, lambda: study.measure_prices(earlier), lambda: study.monthly_proxies(later))
+    earlier = report_panel(scan_price_report(reports, end=inputs.STUDY_START - timedelta(days=1)))
+    later = report_panel(scan_price_report(reports, start=inputs.STUDY_START))
+    past, monthly = in_parallel(spark, lambda: study.measure_study(earlier), lambda: study.monthly_proxies(later))
     return validation.ridge_predictions(study.training_set(past.features, monthly))
 
 
@@ -97,7 +97,7 @@ def score_new_pull(spark: SparkSession, data_dir: str) -> DataFrame:
     training, pulled = in_parallel(
         spark,
         lambda: stage(modelled_points(spark, data_dir)),
-        lambda: study.measure_prices(stage(inputs.payload_prices(spark, data_dir))),
+        lambda: study.measure_study(price_panel(stage(inputs.payload_prices(spark, data_dir)))),
     )
     validation.save_model(model.fit_model(training), training, output)
     return validation.score_with_saved_model(spark, output, pulled.features)

@@ -33,7 +33,8 @@ def resolve_payload_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_payload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rows of all responses as one raw table, and report how full each column is."""
-    stacked = publish_table(payloads.raw_rows(inputs.decoded_payloads(spark, data_dir)), scratch_folder(spark, "raw-rows"))
+    raw = payloads.raw_rows(inputs.decoded_payloads(spark, data_dir))
+    stacked = publish_table(raw, scratch_folder(spark, "raw-rows"))
     return attach(payloads.column_fill(stacked), stacked.agg(F.count("*").alias("total_rows")))
 
 

@@ -44,12 +44,12 @@ def greedy_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the selected sites change with the hurdle and the weights on risk and correlation."""
-    return scenarios.portfolio_sensitivity(inputs.prices(spark, data_dir))
+    return scenarios.portfolio_sensitivity(inputs.panel(spark, data_dir))
 
 
 def select_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best sites alone. Unlike a full selection, it correlates only the contenders."""
-    with inputs.panel(spark, data_dir) as panel:
+    with inputs.panel(spark, data_dir).cached() as panel:
         scorecard = _scorecard(study.measure_study(panel))
         portfolio.require_portfolio(size_of(scorecard).rows)
         return study.choose_sites(scorecard, study.rho_from_prices(panel.rows, DEFAULT_HUB))
@@ -60,7 +60,7 @@ def _scorecard(measures: study.Measures) -> DataFrame:
 
 
 def _candidates_and_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    with inputs.panel(spark, data_dir) as panel:
+    with inputs.panel(spark, data_dir).cached() as panel:
         candidates = study.rank_candidates(_scorecard(study.measure_study(panel)))
         return candidates, study.rho_from_prices(panel.rows, DEFAULT_HUB)(portfolio.candidate_pairs(candidates))
 

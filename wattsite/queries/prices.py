@@ -1,12 +1,14 @@
 """Loading, cleaning, archiving and checking prices."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattsite.market import DEFAULT_HUB, POINT
 from wattsite.operators import normalize, quality, spreads
-from wattsite.operators.panel import price_panel
-from wattsite.operators.series import number_rows
+from wattsite.operators.panel import report_panel
+from wattsite.operators.series import OrderedSeries, number_rows
+from wattsite.operators.staging import in_parallel
 from wattsite.plans import incremental
 from wattsite.plans import prices as sources
 from wattsite.queries import inputs
@@ -57,7 +59,7 @@ def backfill_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing study's prices, with those of the hub added if its list lacks them."""
     dated = normalize.scan_price_report(inputs.reports(spark, data_dir), inputs.STUDY_START, inputs.STUDY_END)
     listed = normalize.scan_price_report(dated, points=inputs.study_points(spark, data_dir))
-    filled = normalize.backfill_hub(sources.report_prices(listed), sources.report_prices(dated), DEFAULT_HUB)
+    filled = normalize.backfill_hub(normalize.normalize_prices(listed), normalize.normalize_prices(dated), DEFAULT_HUB)
     return filled.selectExpr(*_PRICE_COLUMNS, "backfilled")
 
 
@@ -90,21 +92,20 @@ def repeated_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interval_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's profile of the time between consecutive prices, which shows repeats and outages."""
-    return quality.gap_profile(price_panel(inputs.prices(spark, data_dir)))
+    return quality.gap_profile(inputs.panel(spark, data_dir))
 
 
 def infer_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting interval of the report and of the feed, and how many rows make three hours."""
-    frames = {
-        "price_reports": inputs.prices(spark, data_dir),
-        "price_feed": sources.feed_prices(read_table(spark, data_dir, "price_feed")),
-    }
-    return normalize.union_batches(
-        [
-            spreads.infer_cadence(price_panel(prices)).select(F.lit(name).alias("source_table"), "*")
-            for name, prices in frames.items()
-        ]
+
+    def cadence(name: str, panel_of: Callable[[DataFrame], OrderedSeries]) -> DataFrame:
+        panel = panel_of(read_table(spark, data_dir, name))
+        return spreads.infer_cadence(panel).selectExpr(f"'{name}' AS source_table", "*")
+
+    of_reports, of_feed = in_parallel(
+        spark, lambda: cadence("price_reports", report_panel), lambda: cadence("price_feed", sources.feed_panel)
     )
+    return of_reports.unionByName(of_feed)
 
 
 def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

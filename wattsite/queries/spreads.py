@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattsite.market import INTERVAL_MINUTES, POINT, TOLERANCE
 from wattsite.operators import exposure, quality, spreads
+from wattsite.operators.normalize import ReportFormat, row_positions
 from wattsite.operators.panel import price_panel
 from wattsite.operators.staging import stage
 from wattsite.queries import inputs
@@ -11,30 +12,28 @@ from wattsite.queries import inputs
 
 def rolling_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price with the trailing three-hour mean at which a battery would charge or discharge."""
-    rolled = spreads.rolling_mean_price(price_panel(inputs.prices(spark, data_dir))).rows
+    rolled = spreads.rolling_mean_price(inputs.panel(spark, data_dir))
     without_noise = f"IF(abs(rolling_mean) <= {TOLERANCE}, 0D, rolling_mean) AS rolling_mean"
     return rolled.selectExpr("seq AS row_id", POINT, "ts", "price", without_noise)
 
 
 def daily_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's daily gap between its dearest and cheapest three-hour mean."""
-    with inputs.panel(spark, data_dir) as panel:
+    with inputs.panel(spark, data_dir).cached() as panel:
         return stage(spreads.daily_spread(panel).drop("mean_count"))
 
 
 def settled_daily_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily spreads of corrected prices on the hour-ending clock, free of repeated pulls."""
-    latest = quality.latest_quotes(quality.report_quotes(inputs.reports(spark, data_dir)))
-    settled = quality.settled_prices(latest).persist()
-    try:
-        return stage(spreads.daily_spread(price_panel(settled), spreads.rows_per_cycle(INTERVAL_MINUTES)))
-    finally:
-        settled.unpersist()
+    reports = inputs.reports(spark, data_dir)
+    settled = quality.settled_prices(quality.latest_quotes(quality.report_quotes(reports)))
+    panel = price_panel(settled, outline=row_positions(reports, ReportFormat(hour_ending=True)))
+    return spreads.daily_spread(panel, spreads.rows_per_cycle(INTERVAL_MINUTES))
 
 
 def spread_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and the upper tail of each point's daily spreads."""
-    with inputs.panel(spark, data_dir) as panel:
+    with inputs.panel(spark, data_dir).cached() as panel:
         return stage(spreads.spread_stats(spreads.daily_spread(panel)))
 
 
@@ -45,11 +44,11 @@ def negative_price_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spike_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each point's price exceeds 500 and 1000, and for how long."""
-    return exposure.spike_exposure(price_panel(inputs.prices(spark, data_dir)))
+    return exposure.spike_exposure(inputs.panel(spark, data_dir))
 
 
 def spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price spike, with its start, end, length and peak."""
-    return exposure.spike_episodes(price_panel(inputs.prices(spark, data_dir))).selectExpr(
+    return exposure.spike_episodes(inputs.panel(spark, data_dir)).selectExpr(
         "threshold", "first_seq AS first_row_id", POINT, "start_ts", "end_ts", "length_rows", "peak_price", "mean_price"
     )

@@ -4,10 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattsite.market import POINT
-from wattsite.operators.staging import stage
 from wattsite.plans import incremental, ingest
-from wattsite.queries.basis import basis_tail
+from wattsite.queries import inputs
 from wattsite.session import scratch_folder
 from wattsite.sources.store import TableStore
 from wattsite.sources.tables import stream_table, table_path
@@ -48,7 +46,7 @@ def stream_hub_basis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_extreme_basis_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each live basis beyond its point's historical 99th percentile."""
-    thresholds = stage(basis_tail(spark, data_dir).selectExpr(POINT, "basis_abs_p99 AS threshold"))
+    thresholds = feed.alert_thresholds(inputs.prices(spark, data_dir))
     return _drain(spark, data_dir, partial(feed.update_alerts, thresholds=thresholds)).read(feed.ALERTS)
 
 

@@ -60,7 +60,8 @@ def update_board(store: TableStore, messages: DataFrame, window_rows: int = WIND
             F.when(F.count("*") == window_rows, F.avg("price")).alias("rolling_mean"),
         )
     )
-    store.replace(BOARD, board.selectExpr("*", "recent[0].seq AS message_id", "recent[0].ts AS ts", "recent[0].price AS price"))
+    latest = ["recent[0].seq AS message_id", "recent[0].ts AS ts", "recent[0].price AS price"]
+    store.replace(BOARD, board.selectExpr("*", *latest))
 
 
 def update_exposure(store: TableStore, messages: DataFrame) -> None:
@@ -76,7 +77,8 @@ def update_exposure(store: TableStore, messages: DataFrame) -> None:
     )
     days = store.read_near(EXPOSURE, singles).unionByName(singles).groupBy(*POINT_DAY)
     counts = [F.sum(name).alias(name) for name in conditions]
-    store.replace(EXPOSURE, days.agg(*counts, F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price")))
+    extremes = [F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price")]
+    store.replace(EXPOSURE, days.agg(*counts, *extremes))
 
 
 def update_daily_spreads(store: TableStore, messages: DataFrame, window_rows: int = WINDOW_ROWS) -> None:
@@ -89,8 +91,14 @@ def update_basis(store: TableStore, messages: DataFrame, hub: str = DEFAULT_HUB)
     store.append(BASIS, _new_pairings(store, messages, hub))
 
 
+def alert_thresholds(history: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
+    """Each point's ``threshold``, staged: the 99th percentile of its absolute basis in a price frame."""
+    basis.require_hub(history, hub)
+    return stage(basis.basis_tails(history, [hub]).selectExpr(POINT, "basis_abs_p99 AS threshold"))
+
+
 def update_alerts(store: TableStore, messages: DataFrame, thresholds: DataFrame, hub: str = DEFAULT_HUB) -> None:
-    """Append to ``alerts`` the new pairings whose basis exceeds the point's staged ``threshold``."""
+    """Append to ``alerts`` the new pairings whose basis exceeds the point's ``alert_thresholds``."""
     judged = _new_pairings(store, messages, hub).join(broadcast_if_small(thresholds), POINT)
     store.append(ALERTS, judged.where(f"abs(basis) - threshold > {TOLERANCE}"))
 
@@ -110,7 +118,9 @@ def update_episodes(store: TableStore, messages: DataFrame, threshold: int = SPI
     store.upsert(DAY_RUNS, stage(exposure.spike_episodes(price_panel(prices, ["price_date"]), [threshold])), POINT_DAY)
 
     points = broadcast_if_small(changed.select(POINT).distinct())
-    calm_days, day_runs, before = (store.read(table).join(points, POINT, "left_semi") for table in (CALM_DAYS, DAY_RUNS, EPISODES))
+    calm_days, day_runs, before = (
+        store.read(table).join(points, POINT, "left_semi") for table in (CALM_DAYS, DAY_RUNS, EPISODES)
+    )
     after = stage(_join_day_runs(day_runs, calm_days).select(before.columns))
     differences = before.union(after).groupBy(before.columns).count().where("count = 1")
     months = store.partitions_of(EPISODES, differences)
