@@ -274,8 +274,10 @@ class Study:
             return
         self.z = z_scores([market.features[point] for point in self.points])
         self.y = np.array([fmean(market.monthly[point]) for point in self.points])
-        is_ridge = model_name == "ridge"
-        self.weights = ridge(self.z, self.y, reg_alpha)[1] if is_ridge else elastic_net(self.z, self.y, reg_alpha, l1_ratio)
+        if model_name == "ridge":
+            _, self.weights = ridge(self.z, self.y, reg_alpha)
+        else:
+            self.weights = elastic_net(self.z, self.y, reg_alpha, l1_ratio)
         months = [proxy for point in members for proxy in market.monthly.get(point, [])]
         self.hurdle = self.options.get("hurdle", quantile(months, 0.25))
 
@@ -299,5 +301,17 @@ class Study:
     @cached_property
     def outcome(self):
         """``(top3, objective, hurdle)``, all None without three candidates."""
-        triples = [(list(sites), self.objective(sites)) for sites in combinations(self.candidates, 3)]
-        return (*first_of_best(triples), self.hurdle) if triples else (None, None, None)
+        names = list(self.candidates)
+        if len(names) < 3:
+            return None, None, None
+        base = np.array(list(self.candidates.values()))
+        rho = np.array([[self.market.rho(*sorted([a, b])) for b in names] for a in names])
+        i, j, k = all_triples(len(names))
+        objectives = base[i] + base[j] + base[k] - self.options["corr_lambda"] * (rho[i, j] + rho[i, k] + rho[j, k])
+        best = np.argmax(objectives >= objectives.max() - NOISE)
+        return [names[side[best]] for side in (i, j, k)], float(objectives[best]), self.hurdle
+
+
+@cache
+def all_triples(count):
+    return np.array(list(combinations(range(count), 3))).T
