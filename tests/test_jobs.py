@@ -16,7 +16,7 @@ from wattsite import SelectionOptions, cli, run_payload_selection, select_sites
 from wattsite import errors as E
 from wattsite.market import FEATURES
 from wattsite.operators import payloads
-from wattsite.plans import batch, scenarios
+from wattsite.plans import batch, stability
 from wattsite.sources.store import TableStore
 from wattsite.sources.tables import read_table
 
@@ -119,7 +119,7 @@ def test_stability_equals_selections_on_rebuilt_histories(spark):
         for n in range(7)
     } | {"HB_NORTH": [10.0] * 24 * days}
     by_day = slow.grouped((price[1].date(), price) for price in price_rows(series, minutes=60))
-    draws = rows(scenarios.draw_days(frame(spark, zip(by_day), "price_date date"), resamples, seed=7))
+    draws = rows(stability.draw_days(frame(spark, zip(by_day), "price_date date"), resamples, seed=7))
     histories = slow.grouped(
         (resample, (point, ts + timedelta((slot - drawn).days), seq, price))
         for resample, slot, drawn in draws
@@ -130,7 +130,7 @@ def test_stability_equals_selections_on_rebuilt_histories(spark):
     bases = slow.grouped(entry for study in studies for entry in study.candidates.items())
 
     panel = panel_of(spark, series, minutes=60)
-    result = scenarios.selection_stability(panel, SelectionOptions(corr_lambda=200.0), resamples)
+    result = stability.selection_stability(panel, SelectionOptions(corr_lambda=200.0), resamples)
     assert len(wins) > 3
     assert_same(
         result, [(p, resamples, resamples, wins[p], wins[p] / resamples, fmean(b), pstdev(b)) for p, b in bases.items()]

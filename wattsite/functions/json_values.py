@@ -42,25 +42,25 @@ def elements(value: Column) -> Column:
 
 
 def members(value: Column) -> Column:
-    """An object's members, for ``member_names`` and ``map_values``; null for any other value."""
+    """An object as a map from its keys, which are string values, to its values; otherwise null."""
     return F.from_json(F.when(is_object(value), value), "map<string,string>")
 
 
-def member_names(object_members: Column) -> Column:
-    """The keys in document order, repeats included."""
-    return F.transform(F.map_keys(object_members), as_string)
+def last_index(items: Column, item: Column) -> Column:
+    """Where in an array an item occurs for the last time, from 0; null if it does not."""
+    return F.size(items) - F.nullif(F.array_position(F.reverse(items), item).cast("int"), F.lit(0))
 
 
-def last_named(names: Column, values: Column, name: Column) -> Column:
-    """Of two parallel arrays, the value at the last occurrence of ``name``."""
-    from_end = F.array_position(F.reverse(names), name).cast("int")
-    return F.when(from_end > 0, F.get(values, F.size(names) - from_end))
+def member(object_members: Column, key: Column | str) -> Column:
+    """The value of a key, given as a string value or as plain text. Of a repeated key, the last counts."""
+    key = F.lit(_MARK + key) if isinstance(key, str) else key
+    return F.get(F.map_values(object_members), last_index(F.map_keys(object_members), key))
 
 
-def member(object_members: Column, name: Column | str) -> Column:
-    """The value of a key. Of a repeated key, the last counts."""
-    key = F.concat(F.lit(_MARK), F.lit(name))
-    return last_named(F.map_keys(object_members), F.map_values(object_members), key)
+def values_of(object_members: Column, keys: Column) -> Column:
+    """The ``member`` for each of some distinct keys."""
+    one_by_one = F.transform(keys, lambda key: member(object_members, key))
+    return F.when(F.map_keys(object_members) == keys, F.map_values(object_members)).otherwise(one_by_one)
 
 
 def as_string(value: Column) -> Column:
@@ -74,8 +74,8 @@ def as_text(value: Column) -> Column:
 
 
 def as_number(value: Column) -> Column:
-    """A JSON number; null for any other value."""
-    return F.when(~F.left(value, F.lit(1)).isin(_MARK, "{", "[", "t", "f"), value.try_cast("double"))
+    """A JSON number; null for any other value, all of which sort from ``[`` on."""
+    return F.when(value < "[", value.try_cast("double"))
 
 
 def as_whole_number(value: Column) -> Column:

@@ -8,26 +8,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
-# The usual spelling, which is too short to overflow and so needs no trial cast.
-_SHORT_DECIMAL = r"\A-?+[0-9]{1,99}+\.[0-9]++\z"
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _DATE_AND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 _OUTER_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
 
 
-def is_finite(number: Column) -> Column:
-    """False for infinities and for NaN, which Spark sorts above infinity."""
-    return F.abs(number) < float("inf")
+def computed_once(value: Column) -> Column:
+    """The value itself, for a new column that is costly to compute and will be filtered on.
+
+    Spark copies an expression into every filter that it pushes down. It cannot do so through a
+    generator, while filters on other columns still pass, and then run before the costly one.
+    """
+    return F.explode(F.array(value))
 
 
-def is_decimal(text: Column) -> Column:
-    """Whether the text, apart from padding, is a finite decimal number."""
-    return text.rlike(_SHORT_DECIMAL) | (text.rlike(_DECIMAL) & is_finite(text.try_cast("double")))
+def is_finite(number: Column) -> Column:
+    """False for null, for infinities and for NaN, which Spark sorts above infinity."""
+    return (F.abs(number) < float("inf")).eqNullSafe(True)
 
 
 def parse_decimal(text: Column) -> Column:
-    """A finite decimal number with optional padding, sign and exponent."""
-    return F.when(is_decimal(text), text.try_cast("double"))
+    """A decimal number with optional padding, sign and exponent; infinite if it overflows."""
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def parse_date(text: Column) -> Column:

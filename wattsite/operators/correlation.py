@@ -97,6 +97,9 @@ def correlate_pairs(
     """``correlate`` for the given pairs alone, whose points may come in either order."""
     wanted = stage(in_name_order(pairs).select(*by, *PAIR).distinct())
     needed = wanted.select(*by, F.explode(F.array(*PAIR, F.lit(hub))).alias(POINT)).distinct()
+    if by:
+        # On the point alone, Spark can push this below the step that copies prices into studies.
+        prices = prices.join(broadcast_if_small(needed.select(POINT).distinct()), POINT, "left_semi")
     own_prices = prices.join(broadcast_if_small(needed), [*by, POINT], "left_semi")
     return correlate(basis_chunks(own_prices, hub, by), wanted)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattsite.errors import MissingColumnError
 from wattsite.functions.clock import add_minutes, has_interval_timestamp, interval_timestamp
-from wattsite.functions.parsing import is_decimal, is_finite, parse_date, parse_timestamp
+from wattsite.functions.parsing import computed_once, is_finite, parse_date, parse_decimal, parse_timestamp
 from wattsite.market import POINT
 from wattsite.operators.staging import broadcast_if_small, size_of, stage
 
@@ -70,8 +70,12 @@ def normalize_prices(
     A timestamp column wins over date, hour and interval. Repeats stay.
     """
     row = _read_row(raw, report_format)
-    return raw.where(row.point.isNotNull() & row.has_time & row.has_price).select(
-        *keep, row.point.alias(POINT), row.ts.alias("ts"), row.price.alias("price"), row.seq.alias("seq")
+    price = computed_once(row.price)
+    return (
+        raw.where(row.point.isNotNull() & row.has_time)
+        .select(*keep, row.point.alias(POINT), row.ts.alias("ts"), price.alias("parsed_price"), row.seq.alias("seq"))
+        .withColumnRenamed("parsed_price", "price")
+        .where(is_finite(F.col("price")))
     )
 
 
@@ -84,17 +88,17 @@ def row_positions(raw: DataFrame, report_format: ReportFormat = ReportFormat())
 def rejected_rows(raw: DataFrame, report_format: ReportFormat = ReportFormat()) -> DataFrame:
     """The rows that ``normalize_prices`` leaves out, unchanged, each with its first ``reason``."""
     row = _read_row(raw, report_format)
-    reason = rejection_reason(row.point, row.ts, row.raw_price, row.has_price)
+    reason = rejection_reason(row.point, row.ts, row.raw_price, row.price)
     return raw.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
-def rejection_reason(point: Column, ts: Column, raw_price: Column, has_price: Column) -> Column:
+def rejection_reason(point: Column, ts: Column, raw_price: Column, price: Column) -> Column:
     """Why a row gives no price, or null if it gives one."""
     return (
         F.when(point.isNull(), "no_point")
         .when(ts.isNull(), "no_time")
         .when(raw_price.isNull(), "no_price")
-        .when(~has_price, "bad_price")
+        .when(~is_finite(price), "bad_price")
     )
 
 
@@ -153,7 +157,6 @@ class _RowReading:
     has_time: Column
     ts: Column
     raw_price: Column
-    has_price: Column
     price: Column
     seq: Column
 
@@ -161,14 +164,13 @@ class _RowReading:
 def _read_row(raw: DataFrame, report_format: ReportFormat) -> _RowReading:
     point, price = require_column(raw, "point"), require_column(raw, "price")
     has_time, ts = _read_time(raw, report_format.time_format)
-    number = F.col(price).try_cast("double")
+    number = parse_decimal(F.col(price)) if _is_text(raw, price) else F.col(price).try_cast("double")
     is_numbered = report_format.row_number in raw.columns
     return _RowReading(
         point=F.col(point).cast("string"),
         has_time=has_time,
         ts=add_minutes(ts, -60) if report_format.hour_ending else ts,
         raw_price=F.col(price),
-        has_price=is_decimal(F.col(price)) if _is_text(raw, price) else is_finite(number),
         price=number,
         seq=F.col(report_format.row_number).cast("long") if is_numbered else number,
     )

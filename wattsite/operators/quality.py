@@ -39,8 +39,12 @@ def settled_prices(latest: DataFrame) -> DataFrame:
 
 def repeated_intervals(quotes: DataFrame) -> DataFrame:
     """The points and times with several prices, which distort row windows and multiply basis rows."""
+    key = [POINT, "ts"]
+    # Two distinct counts triple the rows that are shuffled, so only the repeated keys go through them.
+    repeated = quotes.groupBy(key).count().where("count > 1").select(key)
     return (
-        quotes.groupBy(POINT, "ts")
+        quotes.join(broadcast_if_small(repeated), key, "left_semi")
+        .groupBy(key)
         .agg(
             F.count("*").alias("price_rows"),
             F.count_distinct(F.col("price") + 0.0).alias("distinct_prices"),
@@ -49,7 +53,6 @@ def repeated_intervals(quotes: DataFrame) -> DataFrame:
             F.count_distinct("landed_at").alias("pulls"),
             F.bool_or("dst_flag").alias("has_dst_row"),
         )
-        .where("price_rows > 1")
     )
 
 

@@ -35,21 +35,12 @@ def exact_quantiles(
     values. A row counts ``weight`` times. Null values are skipped, and a key without values has
     no row. ``rows`` is read several times, so it should be cached or staged.
     """
-    values = rows.select(*keys, value.cast("double").alias("value"), F.lit(weight).alias("weight"))
-    values = values.where("value IS NOT NULL")
+    values = _weighted_values(rows, keys, value, weight)
     if is_tiny(rows):
         return _summarise(values, keys, F.percentile("value", list(levels.values()), F.col("weight")), levels)
 
     each_level = F.explode(F.lit(sorted({float(level) for level in levels.values()})))
-    log_bucket = F.expr(f"signum(value) * floor(log1p(abs(value)) * {_LOG_SCALE})")
-    total = F.sum("inside").over(Window.partitionBy(*keys, "level"))
-    histogram = (
-        _histogram(values, keys, log_bucket)
-        .withColumn("level", each_level)
-        .withColumns({"total": total, "below": F.lit(0), "above": F.lit(None).cast("double")})
-    )
-    brackets = stage(_bucket_of_rank(histogram, keys))
-
+    brackets = stage(_first_brackets(values, keys, each_level))
     task_rows = setting(rows.sparkSession, TASK_ROWS)
     probes = values if keys else values.withColumn("level", each_level)
     while crowd := brackets.where("low < high").agg(F.max("inside")).first()[0]:
@@ -79,6 +70,30 @@ def estimated_quantiles(
     return _summarise(values, keys, F.percentile_approx("value", list(levels.values()), _ESTIMATE_ACCURACY), levels)
 
 
+def quantile_floor(
+    rows: DataFrame, keys: Sequence[str], value: Column, level: float, weight: Column | int = 1
+) -> DataFrame:
+    """Per key, in one pass, a ``floor``: lowering values under it changes no percentile from ``level`` up."""
+    brackets = _first_brackets(_weighted_values(rows, keys, value, weight), keys, F.lit(level))
+    return brackets.selectExpr(*keys, "low AS floor")
+
+
+def _weighted_values(rows: DataFrame, keys: Sequence[str], value: Column, weight: Column | int) -> DataFrame:
+    values = rows.select(*keys, value.cast("double").alias("value"), F.lit(weight).alias("weight"))
+    return values.where("value IS NOT NULL")
+
+
+def _first_brackets(values: DataFrame, keys: Sequence[str], level: Column) -> DataFrame:
+    log_bucket = F.expr(f"signum(value) * floor(log1p(abs(value)) * {_LOG_SCALE})")
+    total = F.sum("inside").over(Window.partitionBy(*keys, "level"))
+    histogram = (
+        _histogram(values, keys, log_bucket)
+        .withColumn("level", level)
+        .withColumns({"total": total, "below": F.lit(0), "above": F.lit(None).cast("double")})
+    )
+    return _bucket_of_rank(histogram, keys)
+
+
 def _summarise(values: DataFrame, keys: Sequence[str], quantiles: Column, names: Iterable[str]) -> DataFrame:
     """Apply an aggregate that gives an array of quantiles, and name its elements."""
     summary = values.groupBy(*keys).agg(F.sum("weight").alias("value_count"), quantiles.alias("quantiles"))

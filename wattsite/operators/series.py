@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattsite.operators.quantiles import exact_quantiles
-from wattsite.operators.staging import broadcast_if_small, size_of, stage
+from wattsite.operators.staging import broadcast_if_small, persisted, size_of, stage
 from wattsite.session import TASK_ROWS, parallelism, setting
 
 BLOCK = "block"
@@ -74,12 +74,9 @@ class OrderedSeries:
             yield self
             return
         clustered = self.rows.repartition(*self.block_keys)
-        rows = clustered.sortWithinPartitions(*self.block_keys, *self.order).persist()
-        try:
+        with persisted(clustered.sortWithinPartitions(*self.block_keys, *self.order)) as rows:
             rows.count()
             yield replace(self, rows=rows, is_cached=True)
-        finally:
-            rows.unpersist()
 
     def with_rows(self, rows: DataFrame) -> OrderedSeries:
         """The same series after a filter, a projection or a lookup."""

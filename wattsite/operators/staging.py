@@ -1,8 +1,9 @@
 """Keeping intermediate results, and using them in a way that suits their measured size."""
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -47,6 +48,15 @@ def stage(rows: DataFrame) -> DataFrame:
     return staged
 
 
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep large rows on the executors during a ``with`` block. Lost ones are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def size_of(rows: DataFrame) -> Size:
     """The size of a table, which costs a job unless it is the result of ``stage``."""
     return _staged_sizes.get(rows) or Size(*rows.agg(*_size_aggregates(rows)).first())

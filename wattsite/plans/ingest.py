@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wattsite.operators import payloads
+from wattsite.operators.staging import persisted
 from wattsite.sources.store import Table, TableStore
 
 # Copies of a response repeat its whole row, so they meet in the partition of its fetch date.
@@ -24,12 +25,7 @@ def ingest_payloads(store: TableStore, responses: DataFrame) -> None:
     Inside a transaction the three tables change together, so loading anything again adds nothing.
     """
     unseen = responses.join(store.read_near(LEDGER, responses), "payload_id", "left_anti")
-    decoded = payloads.decode_payloads(unseen).persist()
-    rows = payloads.read_price_rows(decoded).persist()
-    try:
+    with persisted(payloads.decode_payloads(unseen)) as decoded, persisted(payloads.read_price_rows(decoded)) as rows:
         store.append(PRICES, payloads.payload_prices(rows))
         store.append(QUARANTINE, payloads.payload_rejects(decoded, rows))
         store.append(LEDGER, decoded)
-    finally:
-        rows.unpersist()
-        decoded.unpersist()

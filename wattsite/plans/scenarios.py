@@ -1,26 +1,22 @@
-"""Many selections in one job: per list, per risk setting, per quarter and per resample."""
+"""Many selections in one job: per list, per risk setting and per quarter."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattsite.functions.clock import add_minutes, price_date
-from wattsite.market import FEATURES, POINT
-from wattsite.operators import basis, features, model, risk, spreads
+from wattsite.market import POINT
+from wattsite.operators import features, model, risk, spreads
 from wattsite.operators.normalize import normalize_prices, row_positions
 from wattsite.operators.panel import price_panel
 from wattsite.operators.point_lists import read_lines
 from wattsite.operators.portfolio import require_portfolio
-from wattsite.operators.quantiles import exact_quantiles
 from wattsite.operators.series import OrderedSeries
 from wattsite.operators.staging import attach, broadcast_if_small, stage
 from wattsite.options import SelectionOptions
 from wattsite.plans import study
 from wattsite.plans.study import Studies
 
-_MINUTES_PER_DAY = 24 * 60
-
 
 def selection_per_list(
     panel: OrderedSeries, lines: DataFrame, options: SelectionOptions = SelectionOptions()
@@ -112,65 +108,3 @@ def selection_backtest(reports: DataFrame, options: SelectionOptions = Selection
         )
     )
     return cadence.select(*by).join(winners, list(by), "left").join(outcomes, list(by), "left")
-
-
-def draw_days(days: DataFrame, resamples: int, seed: int) -> DataFrame:
-    """Bootstrap the calendar: in each ``resample``, every ``slot_date`` gets a random ``price_date``."""
-    calendar = days.select("price_date").distinct().agg(F.sort_array(F.collect_list("price_date")).alias("dates"))
-    pick = f"CAST(pmod(xxhash64({seed}L, resample, slot), size(dates)) AS INT)"
-    draws = f"transform(dates, slot -> struct(slot AS slot_date, dates[{pick}] AS price_date))"
-    return calendar.selectExpr("dates", f"explode(sequence(1, {resamples})) AS resample").selectExpr(
-        "resample", f"inline({draws})"
-    )
-
-
-def selection_stability(
-    panel: OrderedSeries, options: SelectionOptions = SelectionOptions(), resamples: int = 50, seed: int = 7
-) -> DataFrame:
-    """Repeat the whole selection on resampled days, and count how often each point is chosen.
-
-    Days are drawn with replacement, the same for all points, and each takes the place of one day
-    of the calendar. A drawn day brings along its spread and the runs and sign changes that begin
-    on it. So the prices are sorted once, and a resample is only a set of weights on the days.
-    Features, model, hurdle, downside and correlations are all computed anew for each resample.
-    """
-    by = ("resample",)
-    keys, studies = (*by, POINT), Studies(options, by)
-    with panel.cached() as panel:
-        basis.require_hub(panel.rows, options.hub)
-        days = stage(features.point_days(panel, study.window_rows_for(panel, options)))
-        draws = stage(draw_days(days, resamples, seed))
-        slots = broadcast_if_small(draws)
-        drawn_days = days.join(slots, "price_date").withColumn("price_date", F.col("slot_date"))
-
-        marks = basis.basis_marks(basis.basis_series(panel, options.hub))
-        marks = marks.select(POINT, price_date(), *basis.MARKS).persist()
-        try:
-            drawn_marks = marks.join(broadcast_if_small(draws.groupBy(*by, "price_date").count()), "price_date")
-            levels = exact_quantiles(drawn_marks, keys, F.col("size"), basis.FEATURE_LEVELS, F.expr("weight * count"))
-            of_basis = basis.summarise_marks(attach(drawn_marks, levels, keys), keys, copies="count")
-            points = features.assemble_features(features.price_features(drawn_days, keys), of_basis, keys)
-            points = stage(points.select(*keys, *FEATURES))
-        finally:
-            marks.unpersist()
-
-        scores = study.score_points(points, stage(risk.monthly_revenue_proxy(drawn_days, by)), studies)
-        require_portfolio(min(scores.models.agg(F.max("points")).first()[0] or 0, options.top_m))
-        moved = add_minutes(F.col("ts"), F.datediff("slot_date", "price_date").cast("long") * _MINUTES_PER_DAY)
-        drawn_prices = panel.rows.select("*", price_date()).join(slots, "price_date").withColumn("ts", moved)
-        winners = study.choose_sites(scores.scorecard, study.rho_from_prices(drawn_prices, options.hub, by), studies)
-
-    wins = winners.select(*by, F.explode("top3").alias(POINT), F.lit(True).alias("won"))
-    base = F.col("v_i") - F.col("d_i") * options.risk_alpha
-    return (
-        scores.scorecard.join(wins, list(keys), "left")
-        .groupBy(POINT)
-        .agg(
-            F.lit(resamples).cast("long").alias("resamples"),
-            F.count("*").alias("times_modelled"),
-            F.count("won").alias("times_selected"),
-            (F.count("won") / resamples).alias("selection_share"),
-            F.avg(base).alias("mean_base"),
-            F.stddev_pop(base).alias("base_deviation"),
-        )
-    )

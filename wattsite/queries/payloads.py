@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattsite.functions.parsing import computed_once
 from wattsite.operators import payloads
 from wattsite.operators.staging import attach
 from wattsite.plans import ingest
@@ -26,9 +27,8 @@ def payload_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_payload_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which column fills each price role in each response that has a table."""
-    described = F.struct("payload_id", *payloads.ROLE_COLUMNS, "usable")
-    # A generator, unlike a filter, is not pushed down to where it would decode the response again.
-    return inputs.decoded_payloads(spark, data_dir).select(F.inline(F.when(F.isnotnull("table"), F.array(described))))
+    decoded = inputs.decoded_payloads(spark, data_dir).withColumn("has_table", computed_once(F.isnotnull("table")))
+    return decoded.where("has_table").select("payload_id", *payloads.ROLE_COLUMNS, "usable")
 
 
 def union_payload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
