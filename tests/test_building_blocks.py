@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import grouped, quantile
-from tests.helpers import assert_same, frame, rows, spark_conf
+from tests.helpers import assert_same, assert_within_rank_error, frame, rows, spark_conf
 from wattsite import session
 from wattsite.operators import ranking
 from wattsite.operators.components import connected_components
-from wattsite.operators.quantiles import exact_quantiles
+from wattsite.operators.quantiles import group_quantiles
 from wattsite.operators.series import OrderedSeries
 from wattsite.operators.staging import broadcast_if_small, in_parallel, size_of, stage
 
@@ -45,8 +45,8 @@ def test_windows_reach_across_blocks(series, skewed):
     reach = 45
     result = (
         series.with_previous(previous="value")
-        .with_running_total("total", F.col("n"))
-        .with_quantiles("value", {"p90": 0.9})
+        .with_running_totals({"total": F.col("n")})
+        .with_quantiles(F.col("value"), {"p90": 0.9})
         .with_lookback(reach, lambda window: {"far_back": F.lag("n", reach).over(window)})
     )
     expected = []
@@ -79,12 +79,18 @@ def test_quantiles_are_exact(spark, either_path, keys):
     table = stage(frame(spark, [*data, ("empty", None, 1)], "key string, value double, copies int"))
     groups = grouped(((key,) if keys else (), value) for key, value, copies in data for _ in range(copies))
     expected = [(*key, len(values), *np.quantile(values, list(levels.values()))) for key, values in groups.items()]
-    assert_same(exact_quantiles(table, keys, F.col("value"), levels, F.col("copies")), expected, tolerance=1e-12)
+    assert_same(group_quantiles(table, keys, F.col("value"), levels, F.col("copies")), expected, tolerance=1e-12)
+
+
+def test_estimates_keep_their_rank_error(spark):
+    values = np.random.default_rng(6).exponential(20, 30_000).tolist()
+    estimate = group_quantiles(frame(spark, zip(values), "value double"), [], F.col("value"), {"p90": 0.9}, 1, 0.001)
+    assert_within_rank_error(estimate.first().p90, values, 0.9)
 
 
 def test_infinite_values_do_not_stall_the_search(spark, strained):
     table = frame(spark, [(value,) for value in [1.0] * 30 + [math.inf] * 20], "value double")
-    assert rows(exact_quantiles(table, [], F.col("value"), {"low": 0.5, "high": 1.0})) == [(50, 1.0, math.inf)]
+    assert rows(group_quantiles(table, [], F.col("value"), {"low": 0.5, "high": 1.0})) == [(50, 1.0, math.inf)]
 
 
 @pytest.mark.parametrize("by", [["study"], []])

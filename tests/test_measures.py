@@ -2,10 +2,11 @@
 
 from datetime import date, datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import PRICE_SCHEMA, assert_same, frame, panel_of, price_rows, rows
+from tests.helpers import PRICE_SCHEMA, assert_same, assert_within_rank_error, frame, panel_of, price_rows, rows
 from wattsite import price_panel
 from wattsite.errors import NoHubPricesError, ZeroCadenceError
 from wattsite.operators import basis, exposure, risk, spreads
@@ -75,6 +76,19 @@ def test_copies_of_a_hub_price_become_a_weight(spark):
     assert rows(basis.basis_sign_flip_rate(series).where("settlement_point = 'A'")) == [("A", 302, 2, 2 / 301)]
 
 
+@pytest.mark.parametrize("hub_copies", [1, 9])
+def test_estimated_tails_of_many_rows(spark, hub_copies):
+    sizes = np.random.default_rng(4).lognormal(size=40_000).tolist()
+    prices = price_rows({"A": sizes}) + price_rows({"HB_NORTH": [0] * 40_000})
+    prices += price_rows({"HB_NORTH": [0] * 10_000}) * (hub_copies - 1)
+    sizes += sizes[:10_000] * (hub_copies - 1)
+    tails = basis.approx_basis_tail(frame(spark, prices, PRICE_SCHEMA))
+    ((*_, count, p95, p99),) = rows(tails.where("grain = 'point' AND settlement_point = 'A'"))
+    assert count == len(sizes)
+    assert_within_rank_error(p95, sizes, 0.95)
+    assert_within_rank_error(p99, sizes, 0.99)
+
+
 def test_missing_hub_is_refused(spark):
     with pytest.raises(NoHubPricesError, match="HB_NORTH"):
         basis.hub_basis(panel_of(spark, {"hb_north": [1]}).rows)

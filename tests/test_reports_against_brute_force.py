@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force as slow
-from tests.helpers import assert_same, records, rows, run_sql, stored
+from tests.helpers import assert_same, assert_within_rank_error, records, rows, run_sql, stored
 from wattsite.market import FEATURES
 from wattsite.queries import (
     basis,
@@ -41,12 +41,6 @@ def listed_market(folder, names, start=date.min, end=date.max, hub="HB_NORTH"):
     return slow.Market(slow.report_prices(folder, keep), hub)
 
 
-def assert_within_rank_error(estimate, values, level):
-    ordered, count = sorted(values), len(values)
-    low, high = math.floor((level - 0.001) * count), math.ceil((level + 0.001) * count) + 1
-    assert ordered[max(low, 1) - 1] - 1e-9 <= estimate <= ordered[min(high, count) - 1] + 1e-9
-
-
 @checks(payloads.decode_payload_cells)
 def test_decode_payload_cells(result, folder):
     def text(cell):

@@ -15,9 +15,9 @@ from wattsite.functions.clock import year_month
 from wattsite.market import DEFAULT_HUB, POINT, TOLERANCE, TRADING_HUBS
 from wattsite.operators.exposure import mean_run_length
 from wattsite.operators.panel import studies_of
-from wattsite.operators.quantiles import estimated_quantiles, exact_quantiles
+from wattsite.operators.quantiles import group_quantiles
 from wattsite.operators.series import OrderedSeries
-from wattsite.operators.staging import attach, broadcast_if_small, stage
+from wattsite.operators.staging import broadcast_if_small, stage
 
 # A basis smaller than this has no sign.
 SIGN_DEAD_BAND = 1e-6
@@ -29,8 +29,13 @@ FEATURE_LEVELS = TAIL_LEVELS | {"basis_abs_p90": 0.9}
 # What a basis row must know about itself and its predecessors for all features to follow.
 MARKS = ("size", "previous_size", "sign", "previous_sign", "weight")
 
-# A sketch of this size errs by about 0.0002 in rank, a fifth of what estimates promise.
+# The share of the values by which an estimated percentile may be off.
+RANK_ERROR = 0.001
+
+# A sketch of this size errs by about a fifth of that.
 _SKETCH_SIZE = 16_384
+_MAX_SKETCHED_COPIES = 4
+_GRAIN = ("grain", POINT, "year_month")
 
 
 def require_hub(prices: DataFrame, hub: str) -> None:
@@ -85,13 +90,9 @@ def basis_sign_flip_rate(series: OrderedSeries) -> DataFrame:
     return basis_marks(series).groupBy(*series.keys).agg(*_flip_measures("1"))
 
 
-def basis_features(series: OrderedSeries, exact: bool = True) -> DataFrame:
+def basis_features(series: OrderedSeries, rank_error: float = 0.0) -> DataFrame:
     """The tails, sign flips and runs of extreme basis of a ``basis_series``."""
-    if exact:
-        with_levels = series.with_quantiles("size", FEATURE_LEVELS, F.col("weight"))
-    else:
-        estimates = estimated_quantiles(series.rows, series.keys, F.col("size"), FEATURE_LEVELS, F.col("weight"))
-        with_levels = series.with_rows(attach(series.rows, estimates, series.keys))
+    with_levels = series.with_quantiles(F.col("size"), FEATURE_LEVELS, F.col("weight"), rank_error)
     return summarise_marks(basis_marks(with_levels), series.keys)
 
 
@@ -114,15 +115,19 @@ def summarise_marks(marks: DataFrame, keys: Sequence[str], copies: str = "1") ->
     )
 
 
+def hub_quotes(prices: DataFrame, hubs: Sequence[str]) -> DataFrame:
+    """Each ``hub``'s distinct prices per time, staged, with the number of copies as ``weight``."""
+    quotes = prices.where(F.col(POINT).isin(*hubs)).selectExpr(f"{POINT} AS hub", "ts", "price AS hub_price")
+    return stage(quotes.groupBy(quotes.columns).agg(F.count("*").alias("weight")))
+
+
 def basis_tails(prices: DataFrame, hubs: Sequence[str] = TRADING_HUBS) -> DataFrame:
     """Each point's tail against each hub. ``is_closest`` marks the hub that tracks it best.
 
-    Order does not matter here, so equal hub prices of one time are paired once, with a weight.
-    ``prices`` is read more than once.
+    The prices are scanned twice, but never shuffled while the hubs' prices can be broadcast.
     """
-    quotes = prices.where(F.col(POINT).isin(*hubs)).selectExpr(f"{POINT} AS hub", "ts", "price AS hub_price")
-    rows = against(prices, quotes.groupBy(quotes.columns).count())
-    tails = exact_quantiles(rows, [POINT, "hub"], F.abs("basis"), TAIL_LEVELS, F.col("count"))
+    rows = against(prices, hub_quotes(prices, hubs))
+    tails = group_quantiles(rows, [POINT, "hub"], F.abs("basis"), TAIL_LEVELS, F.col("weight"))
     of_point = Window.partitionBy(POINT)
     is_lowest = F.col("basis_abs_p95") <= F.min("basis_abs_p95").over(of_point) + TOLERANCE
     return (
@@ -133,21 +138,32 @@ def basis_tails(prices: DataFrame, hubs: Sequence[str] = TRADING_HUBS) -> DataFr
     )
 
 
-def approx_basis_tail(basis: DataFrame) -> DataFrame:
-    """Estimated tails per point and month, per point, per month and overall, named by ``grain``.
+def approx_basis_tail(prices: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
+    """Tails within ``RANK_ERROR`` per point and month, per point, per month and overall, by ``grain``.
 
-    The basis rows are read once, into a sketch per point and month. Totals merge those sketches.
+    The prices are read once, into a sketch per point and month, and totals merge those sketches.
+    A sketch takes no weights, so if hub prices come in many copies, histograms are searched instead.
     """
-    sketches = basis.groupBy(POINT, year_month("ts")).agg(
-        F.count("*").alias("basis_rows"), F.kll_sketch_agg_double(F.abs("basis"), _SKETCH_SIZE).alias("sketch")
+    quotes = hub_quotes(prices, [hub])
+    rows = against(prices, quotes).select(POINT, year_month("ts"), F.abs("basis").alias("size"), "weight")
+    usual_copies = quotes.selectExpr("sum(pow(weight, 2)) / sum(weight)").first()[0] or 1
+    if usual_copies > _MAX_SKETCHED_COPIES:
+        tails = group_quantiles(_at_every_grain(rows), _GRAIN, F.col("size"), TAIL_LEVELS, F.col("weight"), RANK_ERROR)
+        return tails.withColumnRenamed("value_count", "basis_rows")
+
+    sketches = (
+        rows.withColumn("copy", F.expr("explode(array_repeat(0, CAST(weight AS INT)))"))
+        .groupBy(POINT, "year_month")
+        .agg(F.count("*").alias("basis_rows"), F.kll_sketch_agg_double("size", _SKETCH_SIZE).alias("sketch"))
     )
-    merged = sketches.cube(POINT, "year_month").agg(
-        F.get(F.lit(["point_month", "point", "month", "all"]), F.grouping_id().cast("int")).alias("grain"),
-        F.sum("basis_rows").alias("basis_rows"),
-        F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"),
+    tails = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(level)) for name, level in TAIL_LEVELS.items()}
+    return (
+        _at_every_grain(sketches)
+        .groupBy(*_GRAIN)
+        .agg(F.sum("basis_rows").alias("basis_rows"), F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
+        .withColumns(tails)
+        .drop("sketch")
     )
-    tails = [F.kll_sketch_get_quantile_double("sketch", F.lit(p)).alias(name) for name, p in TAIL_LEVELS.items()]
-    return merged.select("grain", POINT, "year_month", "basis_rows", *tails).fillna("", [POINT, "year_month"])
 
 
 def mean_hub_prices(prices: DataFrame, hub: str | Column, by: Sequence[str] = ()) -> DataFrame:
@@ -166,6 +182,16 @@ def mean_basis(prices: DataFrame, hub_means: DataFrame, by: Sequence[str] = ())
     return paired.selectExpr(*by, POINT, "ts", "price - hub_price AS basis")
 
 
+def _at_every_grain(rows: DataFrame) -> DataFrame:
+    """Each row once per ``grain``, with an empty point or month where the grain sums over it."""
+    return rows.withColumn("grain", F.explode(F.lit(["point_month", "point", "month", "all"]))).withColumns(
+        {
+            POINT: F.expr(f"IF(startswith(grain, 'point'), {POINT}, '')"),
+            "year_month": F.expr("IF(endswith(grain, 'month'), year_month, '')"),
+        }
+    )
+
+
 def _total(condition: str, amount: str) -> Column:
     return F.expr(f"sum(IF({condition}, {amount}, 0))")
 

@@ -36,6 +36,7 @@ _DIRECT_BATCH = 256
 class BasisChunks:
     """Each point's mean basis per time, as one array of ``cells`` per ``chunk`` of times.
 
+    A cell's ``time`` is the 64-bit hash of its timestamp, which is different for every timestamp.
     ``tiles`` is the number of groups into which the points of a chunk must be cut.
     """
 
@@ -52,7 +53,7 @@ def basis_chunks(prices: DataFrame, hub: str | Column = DEFAULT_HUB, by: Sequenc
     rows = stage(
         mean_basis(prices, hub_means, by)
         .groupBy(*by, POINT, _part("ts", chunks).alias("chunk"))
-        .agg(F.collect_list(F.struct("ts", "basis")).alias("cells"))
+        .agg(F.collect_list(F.struct(F.xxhash64("ts").alias("time"), "basis")).alias("cells"))
     )
     return BasisChunks(rows, tuple(by), math.ceil((size_of(rows).rows or 1) / chunks / setting(spark, TILE_POINTS)))
 
@@ -173,7 +174,7 @@ def _tile_moments(table: pa.Table, by: Sequence[str]) -> pa.Table:
     """The moments of all pairs between two tiles, or inside one, for one chunk of times."""
     table = table.sort_by(POINT).combine_chunks()
     cells = pc.list_flatten(table["cells"])
-    times, columns = np.unique(pc.struct_field(cells, "ts").to_numpy(), return_inverse=True)
+    times, columns = np.unique(pc.struct_field(cells, "time").to_numpy(), return_inverse=True)
     grid = np.full((table.num_rows, times.size), np.nan)
     grid[pc.list_parent_indices(table["cells"]).to_numpy(), columns] = pc.struct_field(cells, "basis").to_numpy()
 

@@ -71,11 +71,11 @@ def spike_episodes(panel: OrderedSeries, thresholds: Sequence[int] = SPIKE_THRES
 
     The rows of a run are those that follow the same number of calm prices, ``calm_before``.
     """
-    for level in thresholds:
-        panel = panel.with_running_total(f"calm_le{level}", (F.col("price") <= level).cast("long"))
+    is_calm = {f"calm_le{level}": (F.col("price") <= level).cast("long") for level in thresholds}
     levels = ", ".join(f"{level}L, calm_le{level}" for level in thresholds)
     spikes = (
-        panel.rows.where(F.col("price") > min(thresholds))
+        panel.with_running_totals(is_calm)
+        .rows.where(F.col("price") > min(thresholds))
         .selectExpr("*", f"stack({len(thresholds)}, {levels}) AS (threshold, calm_before)")
         .where("price > threshold")
     )

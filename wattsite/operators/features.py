@@ -47,11 +47,11 @@ def assemble_features(of_prices: DataFrame, of_basis: DataFrame, keys: Sequence[
 
 
 def approx_node_features(panel: OrderedSeries, hub: str = DEFAULT_HUB) -> DataFrame:
-    """The features with estimated basis percentiles, for which no series is held in memory."""
+    """The features, with the basis percentiles of very long series estimated, which saves passes over them."""
     of_prices, of_basis = in_parallel(
         panel.rows.sparkSession,
         lambda: stage(price_features(point_days(panel), panel.keys)),
-        lambda: stage(basis.basis_features(basis.basis_series(panel, hub), exact=False)),
+        lambda: stage(basis.basis_features(basis.basis_series(panel, hub), basis.RANK_ERROR)),
     )
     return assemble_features(of_prices, of_basis, panel.keys)
 

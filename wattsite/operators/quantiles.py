@@ -6,7 +6,7 @@ the wanted rank; the next pass looks only inside that bucket. Two passes are the
 further one narrows a crowded bucket about a thousandfold.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,38 +18,40 @@ from wattsite.session import TASK_ROWS, setting
 _LOG_SCALE = 32
 _EVEN_BUCKETS = 1024
 
-# Five times finer than the rank error of 0.001 that estimates promise.
-_ESTIMATE_ACCURACY = 5000
 
-
-def exact_quantiles(
+def group_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     value: Column,
     levels: Mapping[str, float],
     weight: Column | int = 1,
+    rank_error: float = 0.0,
 ) -> DataFrame:
     """One row per key with ``value_count`` and a column for each entry of ``levels``.
 
     Level ``p`` is interpolated linearly at position ``p * (value_count - 1)`` of the sorted
     values. A row counts ``weight`` times. Null values are skipped, and a key without values has
     no row. ``rows`` is read several times, so it should be cached or staged.
+
+    The result is exact unless ``rank_error`` allows it to be off by that share of the values.
+    For a large group, one pass is then usually enough.
     """
     values = _weighted_values(rows, keys, value, weight)
     if is_tiny(rows):
-        return _summarise(values, keys, F.percentile("value", list(levels.values()), F.col("weight")), levels)
+        return _in_one_task(values, keys, levels)
 
     each_level = F.explode(F.lit(sorted({float(level) for level in levels.values()})))
-    brackets = stage(_first_brackets(values, keys, each_level))
+    brackets = stage(_first_brackets(values, keys, each_level, max(_LOG_SCALE, rank_error and 1 / rank_error)))
     task_rows = setting(rows.sparkSession, TASK_ROWS)
     probes = values if keys else values.withColumn("level", each_level)
-    while crowd := brackets.where("low < high").agg(F.max("inside")).first()[0]:
+    is_open = f"low < high AND inside > {rank_error} * total"
+    while crowd := brackets.where(is_open).agg(F.max("inside")).first()[0]:
         brackets = _narrow(probes, brackets, keys, task_rows)
         if crowd <= task_rows:
             break
         brackets = stage(brackets)
 
-    # Each bracket now holds one value. The position may lie between it and the next one.
+    # Each bracket now stands for one value. The position may lie between it and the next one.
     beyond = F.expr("level * (total - 1) - (below + inside - 1)")
     quantile = F.when(beyond > 0, F.col("low") + beyond * F.expr("above - low")).otherwise(F.col("low"))
     return brackets.groupBy(*keys, F.col("total").alias("value_count")).agg(
@@ -57,19 +59,6 @@ def exact_quantiles(
     )
 
 
-def estimated_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: Column,
-    levels: Mapping[str, float],
-    weight: Column | int = 1,
-) -> DataFrame:
-    """Like ``exact_quantiles``, in one pass, with a rank error of at most 0.001."""
-    copies = F.explode(F.array_repeat(value.cast("double"), F.lit(weight).cast("int")))
-    values = rows.select(*keys, copies.alias("value"), F.lit(1).alias("weight")).where("value IS NOT NULL")
-    return _summarise(values, keys, F.percentile_approx("value", list(levels.values()), _ESTIMATE_ACCURACY), levels)
-
-
 def quantile_floor(
     rows: DataFrame, keys: Sequence[str], value: Column, level: float, weight: Column | int = 1
 ) -> DataFrame:
@@ -83,8 +72,8 @@ def _weighted_values(rows: DataFrame, keys: Sequence[str], value: Column, weight
     return values.where("value IS NOT NULL")
 
 
-def _first_brackets(values: DataFrame, keys: Sequence[str], level: Column) -> DataFrame:
-    log_bucket = F.expr(f"signum(value) * floor(log1p(abs(value)) * {_LOG_SCALE})")
+def _first_brackets(values: DataFrame, keys: Sequence[str], level: Column, scale: float = _LOG_SCALE) -> DataFrame:
+    log_bucket = F.expr(f"signum(value) * floor(log1p(abs(value)) * {scale})")
     total = F.sum("inside").over(Window.partitionBy(*keys, "level"))
     histogram = (
         _histogram(values, keys, log_bucket)
@@ -94,10 +83,10 @@ def _first_brackets(values: DataFrame, keys: Sequence[str], level: Column) -> Da
     return _bucket_of_rank(histogram, keys)
 
 
-def _summarise(values: DataFrame, keys: Sequence[str], quantiles: Column, names: Iterable[str]) -> DataFrame:
-    """Apply an aggregate that gives an array of quantiles, and name its elements."""
+def _in_one_task(values: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+    quantiles = F.percentile("value", list(levels.values()), F.col("weight"))
     summary = values.groupBy(*keys).agg(F.sum("weight").alias("value_count"), quantiles.alias("quantiles"))
-    named = [f"quantiles[{at}] AS {name}" for at, name in enumerate(names)]
+    named = [f"quantiles[{at}] AS {name}" for at, name in enumerate(levels)]
     return summary.where("value_count > 0").selectExpr(*keys, "value_count", *named)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattsite.functions.clock import year_month
 from wattsite.market import POINT, TOLERANCE
-from wattsite.operators.quantiles import exact_quantiles
+from wattsite.operators.quantiles import group_quantiles
 
 # The share of all point-months that lies below the default hurdle.
 HURDLE_LEVEL = 0.25
@@ -33,7 +33,7 @@ def revenue_hurdle(
     monthly: DataFrame, by: Sequence[str] = (), levels: Mapping[str, float] | None = None
 ) -> DataFrame:
     """Per study, ``hurdle``, or one column per entry of ``levels``: percentiles of all months."""
-    hurdles = exact_quantiles(monthly, by, F.col("r_i_m"), levels or {"hurdle": HURDLE_LEVEL})
+    hurdles = group_quantiles(monthly, by, F.col("r_i_m"), levels or {"hurdle": HURDLE_LEVEL})
     return hurdles.drop("value_count")
 
 

@@ -12,11 +12,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattsite.operators.quantiles import exact_quantiles
+from wattsite.functions.parsing import computed_once
+from wattsite.operators.quantiles import group_quantiles
 from wattsite.operators.staging import broadcast_if_small, persisted, size_of, stage
 from wattsite.session import TASK_ROWS, parallelism, setting
 
@@ -31,18 +33,26 @@ _PROBES_PER_SERIES = 128
 _PROBES_PER_BLOCK = 32
 
 
-@dataclass(frozen=True)
+class _Cuts(NamedTuple):
+    """The condition for rows of a long series, and a constant, sorted array of ``count`` cuts."""
+
+    applies: Column
+    positions: Column
+    count: int
+
+
+@dataclass(frozen=True, eq=False)
 class OrderedSeries:
     """Rows that form one series per value of ``keys``, each in ascending ``order``.
 
-    The rows carry a ``block`` column, which rises along a series that was cut and is null for
-    all others. ``is_split`` tells whether any series was cut.
+    If any series was cut, ``was_cut`` is the condition that its rows meet. They then carry a
+    ``block`` column, which rises along such a series and is null for all others.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_split: bool
+    was_cut: Column | None = None
     is_cached: bool = False
 
     @classmethod
@@ -53,9 +63,17 @@ class OrderedSeries:
 
         An ``outline`` is scanned instead if given. It needs only roughly the same keys and order.
         """
-        block = _block_number(rows if outline is None else outline, keys, order)
-        numbered = rows.withColumn(BLOCK, F.lit(block).cast("int"))
-        return cls(numbered, tuple(keys), tuple(order), is_split=block is not None)
+        series = F.xxhash64(*keys)
+        cuts = _find_cuts(rows if outline is None else outline, series, order)
+        if cuts is None:
+            return cls(rows, tuple(keys), tuple(order))
+        numbered = _number_blocks(rows, F.struct(series.alias("series"), *order), cuts)
+        # The first condition can be pushed down to a scan, and the second skips batches of a cache.
+        return cls(numbered, tuple(keys), tuple(order), was_cut=cuts.applies & F.isnotnull(BLOCK))
+
+    @property
+    def is_split(self) -> bool:
+        return self.was_cut is not None
 
     @property
     def block_keys(self) -> tuple[str, ...]:
@@ -100,13 +118,14 @@ class OrderedSeries:
         rows = self._with_carry(closing, lambda name: F.last(name, True))
         return self.with_rows(rows.withColumns({name: F.coalesce(found[name], name) for name in found}))
 
-    def with_running_total(self, name: str, value: Column) -> OrderedSeries:
-        """Add the sum of ``value`` from the start of the series up to and including each row."""
-        total = F.sum(value).over(self.window.rowsBetween(Window.unboundedPreceding, 0))
+    def with_running_totals(self, values: Mapping[str, Column]) -> OrderedSeries:
+        """Add, under each name, the sum of a value from the start of the series through each row."""
+        so_far = self.window.rowsBetween(Window.unboundedPreceding, 0)
+        sums = {name: F.sum(value) for name, value in values.items()}
         if not self.is_split:
-            return self.with_rows(self.rows.withColumn(name, total))
-        rows = self._with_carry({name: F.sum(value)}, F.sum)
-        return self.with_rows(rows.withColumn(name, total + F.coalesce(name, F.lit(0))))
+            return self.with_rows(self.rows.withColumns({name: sums[name].over(so_far) for name in sums}))
+        totals = {name: sums[name].over(so_far) + F.coalesce(name, F.lit(0)) for name in sums}
+        return self.with_rows(self._with_carry(sums, F.sum).withColumns(totals))
 
     def with_lookback(self, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]) -> OrderedSeries:
         """Add window expressions that look at most ``reach`` rows back from each row."""
@@ -115,12 +134,11 @@ class OrderedSeries:
 
         # The rows that open a block look back into earlier blocks. They get their values from a
         # second window, which sees only the opening and closing rows of each block.
-        was_cut = F.isnotnull(BLOCK)
-        opens = was_cut & (F.row_number().over(self.window) <= reach)
+        opens = F.isnotnull(BLOCK) & (F.row_number().over(self.window) <= reach)
         closes = F.lead(BLOCK, reach).over(self.window).isNull()
         inner = self.rows.withColumns({"opens": opens, **columns(self.window)})
         seams = (
-            self.rows.where(was_cut)
+            self.rows.where(self.was_cut)
             .withColumns({"opens": opens, "closes": closes})
             .where("opens OR closes")
             .drop("closes")
@@ -128,26 +146,27 @@ class OrderedSeries:
         )
         return self.with_rows(inner.where("NOT opens").unionByName(seams.where("opens")).drop("opens"))
 
-    def with_quantiles(self, source: str, levels: Mapping[str, float], weight: Column | int = 1) -> OrderedSeries:
-        """Add exact percentiles of each row's whole series, as in ``exact_quantiles``.
+    def with_quantiles(
+        self, value: Column, levels: Mapping[str, float], weight: Column | int = 1, rank_error: float = 0.0
+    ) -> OrderedSeries:
+        """Add percentiles of each row's whole series, as in ``group_quantiles``.
 
         A series that fits one task gets them there. Only those that were cut need further passes.
         """
-        uncut = F.when(F.isnull(BLOCK), F.col(source))
-        in_task = F.percentile(uncut, list(levels.values()), weight).over(
-            self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        )
         rows, found = self.rows, {name: F.get("in_task", at) for at, name in enumerate(levels)}
         if self.is_split:
-            of_cut = exact_quantiles(rows.where(F.isnotnull(BLOCK)), self.keys, F.col(source), levels, weight)
+            of_cut = group_quantiles(rows.where(self.was_cut), self.keys, value, levels, weight, rank_error)
             rows = rows.join(broadcast_if_small(of_cut.drop("value_count")), list(self.keys), "left")
-            found = {name: F.coalesce(name, value) for name, value in found.items()}
+            found = {name: F.coalesce(name, in_task) for name, in_task in found.items()}
+            value = F.when(F.isnull(BLOCK), value)
+        whole_block = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        in_task = F.percentile(value, list(levels.values()), weight).over(whole_block)
         return self.with_rows(rows.withColumn("in_task", in_task).withColumns(found).drop("in_task"))
 
     def _with_carry(self, summaries: dict[str, Column], combine: Callable[[str], Column]) -> DataFrame:
         """The rows, each with the combined summaries of all earlier blocks of its series."""
         blocks = (
-            self.rows.where(F.isnotnull(BLOCK))
+            self.rows.where(self.was_cut)
             .groupBy(*self.block_keys)
             .agg(*(summary.alias(name) for name, summary in summaries.items()))
         )
@@ -159,11 +178,11 @@ class OrderedSeries:
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Number each key's rows from 1, like ``row_number``, but for keys of any size."""
-    return OrderedSeries.of(rows, keys, order).with_running_total(name, F.lit(1)).rows.drop(BLOCK)
+    return OrderedSeries.of(rows, keys, order).with_running_totals({name: F.lit(1)}).rows.drop(BLOCK)
 
 
-def _block_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """An expression for each row's block, or None if no series needs cutting.
+def _find_cuts(rows: DataFrame, series: Column, order: Sequence[str]) -> _Cuts | None:
+    """Where to cut the long series, or None if there are none.
 
     Cuts are placed by probing a small share of the rows. The probes only balance the work: any
     set of cuts gives the same results.
@@ -173,8 +192,7 @@ def _block_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     blocks = min(_BLOCKS_PER_TASK * parallelism(spark), _MAX_BLOCKS)
     probe_rate = min(1.0, _PROBES_PER_SERIES / task_rows)
 
-    series = F.xxhash64(*keys).alias("series")
-    probes = stage(rows.sample(probe_rate, seed=0).select(series, *order))
+    probes = stage(rows.sample(probe_rate, seed=0).select(series.alias("series"), *order))
     total = size_of(probes).rows
     limit = max(task_rows * probe_rate, total * _MIN_BLOCKS_PER_SERIES / blocks)
     if total <= limit:
@@ -186,22 +204,22 @@ def _block_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     kept = min(total, _PROBES_PER_BLOCK * blocks)
     place = F.row_number().over(Window.partitionBy("series").orderBy(*order))
-    cut_rows = (
+    cuts = (
         probes.sample(kept / total, seed=1)
         .where(F.col("series").isin(long_series))
         .withColumn("place", place)
         .where(F.col("place") % max(1, kept // blocks) == 0)
         .drop("place")
     )
-    text = cut_rows.agg(F.to_json(F.collect_list(F.struct("*")))).first()[0]
-    cuts = F.sort_array(F.from_json(F.lit(text), f"array<{cut_rows.schema.simpleString()}>"))
-
-    # A row's block is the number of cuts at or before it, found by binary search.
-    position = F.struct(series, *order)
-    strides = F.lit([2**power for power in range(blocks.bit_length() + 1, -1, -1)])
-    cuts_passed = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda at, stride: F.when(F.get(cuts, at + stride - 1) <= position, at + stride).otherwise(at),
-    )
-    return F.when(F.xxhash64(*keys).isin(long_series), cuts_passed)
+    text, count = cuts.agg(F.to_json(F.collect_list(F.struct("*"))), F.count("*")).first()
+    positions = F.sort_array(F.from_json(F.lit(text), f"array<{cuts.schema.simpleString()}>"))
+    return _Cuts(series.isin(long_series), positions, count)
+
+
+def _number_blocks(rows: DataFrame, position: Column, cuts: _Cuts) -> DataFrame:
+    """Add ``block``: the number of cuts at or before each row of a cut series, by binary search."""
+    rows = rows.withColumns({"position": F.when(cuts.applies, position), BLOCK: F.when(cuts.applies, 0)})
+    for power in reversed(range(cuts.count.bit_length())):
+        is_passed = F.get(cuts.positions, F.col(BLOCK) + (2**power - 1)) <= F.col("position")
+        rows = rows.withColumn(BLOCK, F.col(BLOCK) + F.when(is_passed, 2**power).otherwise(0))
+    return rows.withColumn(BLOCK, computed_once(F.col(BLOCK))).drop("position")

@@ -61,79 +61,67 @@ def approx_correlated_pairs(
     Random hyperplanes (Charikar, 2002) put similar series into the same buckets, so the work
     grows little faster than the number of points. Every pair found is then correlated exactly.
     """
-    cells = basis.rows.select(POINT, F.inline("cells"))
-    profiles = stage(
-        cells.groupBy(POINT)
-        .agg(F.count("*").alias("own_times"), F.percentile_approx("basis", [0.05, 0.95], 200).alias("usual"))
-        .where(F.col("own_times") >= min_shared_times)
-    )
-    sketches = _sketches(cells.join(broadcast_if_small(profiles), POINT), seed)
+    points = stage(_sketches(basis.rows, seed).where(F.col("own_times") >= min_shared_times))
 
     # Times that only one point has can shrink the cosine of a pair to about this product.
     differing_bits = math.acos(min_rho * min_overlap) / math.pi
-    band_bits = size_of(profiles).rows.bit_length() + 2
+    band_bits = size_of(points).rows.bit_length() + 2
     bands = math.ceil(-math.log(_MISS_RATE) / (1 - differing_bits) ** band_bits)
-    buckets = stage(_buckets(sketches, bands, band_bits, seed))
-    suspects = stage(_bucket_mates(buckets, differing_bits + _SIGNATURE_SLACK))
+    suspects = stage(_bucket_mates(_buckets(points, bands, band_bits, seed), differing_bits + _SIGNATURE_SLACK))
 
     involved = suspects.select(F.explode(F.array(*PAIR)).alias(POINT)).distinct()
     pairs = correlate(replace(basis, rows=basis.rows.join(broadcast_if_small(involved), POINT, "left_semi")), suspects)
     found = pairs.where((F.col("rho") >= min_rho) & (F.col("shared_times") >= min_shared_times))
+    own_times = broadcast_if_small(points.select(POINT, "own_times"))
     for side in PAIR:
-        with_times = found.join(profiles.select(F.col(POINT).alias(side), "own_times"), side)
+        with_times = found.join(own_times.withColumnRenamed(POINT, side), side)
         found = with_times.where(F.expr("shared_times / own_times") >= min_overlap).select(pairs.columns)
     return found
 
 
-def _sketches(cells: DataFrame, seed: int) -> DataFrame:
-    """Fold each centred series into a few signed bins, which keeps the angles between series.
+def _sketches(chunks: DataFrame, seed: int) -> DataFrame:
+    """Per point, its ``own_times`` and one of its ``sketches`` for each chunk.
 
-    There are two views of a series. The plain one finds pairs whose spikes coincide. The clipped
+    A sketch folds the centred series into a few signed bins, which keeps the angles between
+    series. It does so for two views. The plain one finds pairs whose spikes coincide. The clipped
     one finds those that a spike at a time only one of them has would hide.
     """
-    sign = F.when(F.xxhash64("ts", F.lit(seed + 1)) < 0, -1).otherwise(1)
-    views = "stack(2, 'plain', basis, 'clipped', least(greatest(basis, usual[0]), usual[1])) AS (view, value)"
-    bins = (
-        cells.selectExpr(POINT, "ts", views)
-        .groupBy(POINT, "view", F.pmod(F.xxhash64("ts", F.lit(seed)), F.lit(_SKETCH_BINS)).alias("bin"))
-        .agg(
-            F.sum(sign * F.col("value")).alias("signed_sum"),
-            F.sum(sign).alias("signs"),
-            F.sum("value").alias("total"),
-            F.count("*").alias("times"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-        )
-    )
-    return (
-        bins.groupBy(POINT, "view")
-        .agg(
-            F.collect_list(F.struct("bin", "signed_sum", "signs")).alias("bins"),
-            F.expr("sum(total) / sum(times) AS mean"),
-            F.expr(f"max(high) - min(low) > {TOLERANCE} AS varies"),
-        )
-        .where("varies")
-        .selectExpr(POINT, "view", "bins.bin AS bins", "transform(bins, b -> b.signed_sum - mean * b.signs) AS sums")
-    )
 
+    @F.pandas_udf("array<double>")
+    def sketch(times: pd.Series, basis: pd.Series) -> pd.Series:
+        return pd.Series([_fold(*series, seed) for series in zip(times, basis)])
+
+    sketched = chunks.select(POINT, F.size("cells").alias("times"), sketch("cells.time", "cells.basis").alias("sketch"))
+    return sketched.groupBy(POINT).agg(F.sum("times").alias("own_times"), F.collect_list("sketch").alias("sketches"))
 
-def _buckets(sketches: DataFrame, bands: int, band_bits: int, seed: int) -> DataFrame:
-    """One row per sketch and band, with the band's ``bucket`` and the sketch's whole ``signature``."""
+
+def _fold(times: np.ndarray, basis: np.ndarray, seed: int) -> np.ndarray:
+    coin, bins = np.divmod((pd.util.hash_array(times + seed) % (2 * _SKETCH_BINS)).astype(int), _SKETCH_BINS)
+    clipped = basis.clip(np.quantile(basis, 0.05, method="higher"), np.quantile(basis, 0.95, method="lower"))
+    views = [(view - view.mean()) * (np.ptp(view) > TOLERANCE) for view in (basis, clipped)]
+    return np.concatenate([np.bincount(bins, (2 * coin - 1) * view, _SKETCH_BINS) for view in views])
+
+
+def _buckets(points: DataFrame, bands: int, band_bits: int, seed: int) -> DataFrame:
+    """One row per point, view and band, with its ``bucket`` and the view's whole ``signature``."""
     signature_bits = 64 * _SIGNATURE_WORDS
 
-    @F.pandas_udf("signature array<bigint>, codes array<bigint>")
-    def hash_sketches(bins: pd.Series, sums: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("array<struct<view int, signature array<bigint>, codes array<bigint>>>")
+    def hash_views(sketches: pd.Series) -> pd.Series:
         planes = np.random.default_rng(seed).standard_normal((_SKETCH_BINS, signature_bits + bands * band_bits))
-        hashed = []
-        for at, values in zip(bins, sums):
-            signature, coded = np.split(values @ planes[at] > 0, [signature_bits])
+
+        def hashed(view: int, bins: np.ndarray) -> dict:
+            signature, coded = np.split(bins @ planes > 0, [signature_bits])
             codes = coded.reshape(bands, band_bits) @ (1 << np.arange(band_bits))
-            hashed.append((np.packbits(signature).view(np.int64), codes))
-        return pd.DataFrame(hashed, columns=["signature", "codes"])
+            return {"view": view, "signature": np.packbits(signature).view(np.int64), "codes": codes}
+
+        totals = (sum(chunks).reshape(-1, _SKETCH_BINS) for chunks in sketches)
+        return pd.Series([[hashed(view, bins) for view, bins in enumerate(views) if bins.any()] for views in totals])
 
     return (
-        sketches.select(POINT, "view", hash_sketches("bins", "sums").alias("hashed"))
-        .selectExpr(POINT, "view", "hashed.signature", "posexplode(hashed.codes) AS (band, code)")
+        stage(points.select(POINT, hash_views(F.sort_array("sketches")).alias("views")))
+        .selectExpr(POINT, "inline(views)")
+        .selectExpr(POINT, "view", "signature", "posexplode(codes) AS (band, code)")
         .select(POINT, "signature", F.xxhash64("view", "band", "code").alias("bucket"))
     )
 

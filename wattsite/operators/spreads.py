@@ -12,7 +12,7 @@ from wattsite.errors import ZeroCadenceError
 from wattsite.functions.clock import price_date, seconds_between
 from wattsite.market import BATTERY_MINUTES, INTERVAL_MINUTES, POINT
 from wattsite.operators.panel import studies_of
-from wattsite.operators.quantiles import exact_quantiles
+from wattsite.operators.quantiles import group_quantiles
 from wattsite.operators.series import OrderedSeries
 from wattsite.operators.staging import stage
 
@@ -30,7 +30,7 @@ def infer_cadence(panel: OrderedSeries) -> DataFrame:
     """
     by = studies_of(panel)
     gaps = stage(interval_gaps(panel).groupBy(*by, "gap_seconds").count())
-    medians = exact_quantiles(gaps, by, F.col("gap_seconds"), {"median_seconds": 0.5}, F.col("count"))
+    medians = group_quantiles(gaps, by, F.col("gap_seconds"), {"median_seconds": 0.5}, F.col("count"))
     every_study = medians.unionByName(gaps.select(*by), allowMissingColumns=True)
     minutes = f"coalesce(CAST(bround(median_seconds / 60) AS BIGINT), {INTERVAL_MINUTES})"
     rows = f"greatest(1, CAST(bround({BATTERY_MINUTES} / cadence_minutes) AS BIGINT))"

@@ -12,7 +12,7 @@ from wattsite.functions.clock import price_date
 from wattsite.market import FEATURES, POINT
 from wattsite.operators import basis, features, risk
 from wattsite.operators.portfolio import require_portfolio
-from wattsite.operators.quantiles import exact_quantiles, quantile_floor
+from wattsite.operators.quantiles import group_quantiles, quantile_floor
 from wattsite.operators.series import OrderedSeries
 from wattsite.operators.staging import attach, broadcast_if_small, in_parallel, persisted, stage
 from wattsite.options import SelectionOptions
@@ -76,9 +76,10 @@ def draw_days(days: DataFrame, resamples: int, seed: int) -> DataFrame:
 
 
 def _drawn_prices(prices: DataFrame, draws: DataFrame) -> DataFrame:
-    """Each resample's prices, moved to the dates whose places their days take."""
+    """Each resample's mean prices, moved to the dates whose places their days take."""
     moved = F.timestamp_add("DAY", F.datediff("slot_date", "price_date"), F.col("ts"))
-    return prices.select("*", price_date()).join(broadcast_if_small(draws), "price_date").withColumn("ts", moved)
+    means = prices.groupBy(POINT, "ts").agg(F.avg("price").alias("price"))
+    return means.select("*", price_date()).join(broadcast_if_small(draws), "price_date").withColumn("ts", moved)
 
 
 def _basis_features(series: OrderedSeries, draws: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def _basis_features(series: OrderedSeries, draws: DataFrame) -> DataFrame:
         persisted(_merge_calm_rows(marks, times_drawn)) as merged,
     ):
         drawn, copies = merged.join(times_drawn, "price_date"), "count * times_drawn"
-        levels = exact_quantiles(drawn, _KEYS, F.col("size"), basis.FEATURE_LEVELS, F.expr(f"weight * {copies}"))
+        levels = group_quantiles(drawn, _KEYS, F.col("size"), basis.FEATURE_LEVELS, F.expr(f"weight * {copies}"))
         return stage(basis.summarise_marks(attach(drawn, levels, _KEYS), _KEYS, copies))
 
 

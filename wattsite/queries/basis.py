@@ -34,7 +34,7 @@ def basis_tail_by_hub(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_basis_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated basis tails per point and month, with totals per point, per month and overall."""
-    return basis.approx_basis_tail(basis.hub_basis(inputs.prices(spark, data_dir)))
+    return basis.approx_basis_tail(inputs.prices_with_hub(spark, data_dir))
 
 
 def basis_sign_flip_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """CSV, JSON and text files that lose nothing. Every writer needs a path that does not exist yet."""
 
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ _CSV_DIALECT = {
 }
 # A file whose values may hold line breaks cannot be split for reading, so files are kept short.
 _CSV_ROWS_PER_FILE = 2_000_000
-_MATRIX_CELLS_PER_FILE = 5_000_000
+_MATRIX_CELLS_PER_FILE = 1_000_000
 _MATRIX_MAX_COLUMNS = 1_000_000
 
 
@@ -66,6 +67,7 @@ def write_corr_matrix(correlations: DataFrame, points: DataFrame, path: str) ->
     axis = point_axis(points)
     size = max(1, size_of(axis).rows)
     band_rows = max(1, _MATRIX_CELLS_PER_FILE // size)
+    bands = math.ceil(size / band_rows)
 
     cells = both_ways(correlations).selectExpr("point_a AS row_point", f"point_b AS {POINT}", "rho")
     rows = pivot_points(cells, "row_point", "rho", axis).withColumnRenamed("row_point", POINT).join(axis, POINT)
@@ -77,10 +79,10 @@ def write_corr_matrix(correlations: DataFrame, points: DataFrame, path: str) ->
     )
     names = F.transform(F.sort_array(F.collect_list(POINT)), _quoted)
     headers = axis.agg(F.concat_ws(",", F.lit(POINT), names).alias("line")).selectExpr(
-        f"explode(sequence(0L, {(size - 1) // band_rows})) AS band", "-1 AS position", "line"
+        f"explode(sequence(0L, {bands - 1})) AS band", "-1 AS position", "line"
     )
-    lines = headers.unionByName(body).repartitionByRange("band").sortWithinPartitions("band", "position")
-    lines.select("line").write.option("maxRecordsPerFile", band_rows + 1).text(path)
+    lines = headers.unionByName(body).repartitionById(bands, F.col("band").cast("int"))
+    lines.sortWithinPartitions("position").select("line").write.text(path)
 
     written = Files(points.sparkSession, path)
     for name in written.names():
