@@ -59,6 +59,15 @@ def test_windows_reach_across_blocks(series, skewed):
     assert_same(result.rows.select("n", "previous", "total", "p90", "far_back"), expected)
 
 
+def test_many_long_series_are_not_held_in_memory(spark):
+    table = spark.range(200_000).selectExpr("id % 1000 AS key", "id AS n")
+    with spark_conf(spark, {session.TASK_ROWS: 8}):
+        series = OrderedSeries.of(table, ["key"], ["n"])
+    assert not series.fits_memory and not series.is_split
+    medians = series.with_quantiles(F.col("n"), {"median": 0.5}).rows.select("key", "median").distinct()
+    assert_same(medians, [(key, 99_500.0 + key) for key in range(1000)])
+
+
 def test_cache_is_released_after_an_error(series):
     with pytest.raises(KeyError), series.cached() as cached:
         raise KeyError

@@ -35,10 +35,10 @@ def test_missing_role_is_named(spark, schema, role):
         normalize_prices(frame(spark, [], schema))
 
 
-def test_declared_schema_does_not_hide_a_missing_column(spark, odd_tables, tmp_path):
-    reports = read_table(spark, odd_tables, "price_reports")
+def test_declared_schema_hides_neither_an_alias_nor_a_missing_column(spark, odd_tables, tmp_path):
+    reports = read_table(spark, odd_tables, "price_reports").withColumnRenamed("settlementpoint", "Settlement_Point")
     reports.drop("settlementpointprice").write.parquet(f"{tmp_path}/price_reports.parquet")
-    with pytest.raises(MissingColumnError):
+    with pytest.raises(MissingColumnError, match="No price column"):
         normalize_prices(read_table(spark, str(tmp_path), "price_reports"))
 
 

@@ -72,6 +72,8 @@ def test_a_stopped_transaction_leaves_no_trace(spark, tmp_path):
         tables.upsert(NUMBERS, change, ["n"])
     assert_same(tables.read(NUMBERS), [(1, "old"), (2, "new"), (3, "new"), (11, "old")])
     assert tables.read(NUMBERS, ["1"]).inputFiles() == untouched
+    (abandoned,) = tables.superseded(NUMBERS)
+    assert not any(abandoned in file for file in tables.read(NUMBERS).inputFiles())
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):

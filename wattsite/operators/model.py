@@ -70,7 +70,7 @@ def fit_model(
     elastic net ``SSE / (2 * points) + a * r * sum(|w|) + a * (1 - r) / 2 * sum(w^2)``. An option
     may be an expression of the ``by`` columns.
     """
-    is_ridge, strength, mix = F.lit(model_name) == "ridge", F.lit(reg_alpha), F.lit(l1_ratio)
+    is_ridge, strength, mix = F.lit(model_name).isin("ridge"), F.lit(reg_alpha), F.lit(l1_ratio)
     l1 = F.when(is_ridge, 0.0).otherwise(strength * mix)
     l2 = F.when(is_ridge, strength / F.col("points")).otherwise(strength * (1 - mix))
     fit = F.pandas_udf(_fit_each, _FIT_SCHEMA)("covariances", l1, l2)

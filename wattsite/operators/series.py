@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -31,14 +30,8 @@ _MIN_BLOCKS_PER_SERIES = 4
 # Probed rows that stand for the shortest series worth cutting, and at most for one block.
 _PROBES_PER_SERIES = 128
 _PROBES_PER_BLOCK = 32
-
-
-class _Cuts(NamedTuple):
-    """The condition for rows of a long series, and a constant, sorted array of ``count`` cuts."""
-
-    applies: Column
-    positions: Column
-    count: int
+# A task may hold the values of a series of up to this many times ``taskRows`` in memory.
+_MEMORY_FACTOR = 20
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,12 +40,14 @@ class OrderedSeries:
 
     If any series was cut, ``was_cut`` is the condition that its rows meet. They then carry a
     ``block`` column, which rises along such a series and is null for all others.
+    ``fits_memory`` tells whether a task can hold all values of any one of those others.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     was_cut: Column | None = None
+    fits_memory: bool = True
     is_cached: bool = False
 
     @classmethod
@@ -63,13 +58,15 @@ class OrderedSeries:
 
         An ``outline`` is scanned instead if given. It needs only roughly the same keys and order.
         """
-        series = F.xxhash64(*keys)
-        cuts = _find_cuts(rows if outline is None else outline, series, order)
-        if cuts is None:
-            return cls(rows, tuple(keys), tuple(order))
-        numbered = _number_blocks(rows, F.struct(series.alias("series"), *order), cuts)
+        series = F.xxhash64(*keys).alias("series")
+        probe = _Probe(rows if outline is None else outline, series, order)
+        whole = cls(rows, tuple(keys), tuple(order), fits_memory=probe.uncut_fit_memory)
+        if not probe.long_series:
+            return whole
+        is_long = series.isin(probe.long_series)
+        numbered = _number_blocks(rows, F.when(is_long, F.struct(series, *order)), *probe.cuts())
         # The first condition can be pushed down to a scan, and the second skips batches of a cache.
-        return cls(numbered, tuple(keys), tuple(order), was_cut=cuts.applies & F.isnotnull(BLOCK))
+        return replace(whole, rows=numbered, was_cut=is_long & F.isnotnull(BLOCK))
 
     @property
     def is_split(self) -> bool:
@@ -153,14 +150,19 @@ class OrderedSeries:
 
         A series that fits one task gets them there. Only those that were cut need further passes.
         """
-        rows, found = self.rows, {name: F.get("in_task", at) for at, name in enumerate(levels)}
+
+        def joined_for(searched: DataFrame) -> DataFrame:
+            quantiles = group_quantiles(searched, self.keys, value, levels, weight, rank_error)
+            return self.rows.join(broadcast_if_small(quantiles.drop("value_count")), list(self.keys), "left")
+
+        if not self.fits_memory:
+            return self.with_rows(joined_for(self.rows))
+        rows, uncut, found = self.rows, value, {name: F.get("in_task", at) for at, name in enumerate(levels)}
         if self.is_split:
-            of_cut = group_quantiles(rows.where(self.was_cut), self.keys, value, levels, weight, rank_error)
-            rows = rows.join(broadcast_if_small(of_cut.drop("value_count")), list(self.keys), "left")
+            rows, uncut = joined_for(rows.where(self.was_cut)), F.when(F.isnull(BLOCK), value)
             found = {name: F.coalesce(name, in_task) for name, in_task in found.items()}
-            value = F.when(F.isnull(BLOCK), value)
         whole_block = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        in_task = F.percentile(value, list(levels.values()), weight).over(whole_block)
+        in_task = F.percentile(uncut, list(levels.values()), weight).over(whole_block)
         return self.with_rows(rows.withColumn("in_task", in_task).withColumns(found).drop("in_task"))
 
     def _with_carry(self, summaries: dict[str, Column], combine: Callable[[str], Column]) -> DataFrame:
@@ -181,45 +183,46 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str], keys: Sequence
     return OrderedSeries.of(rows, keys, order).with_running_totals({name: F.lit(1)}).rows.drop(BLOCK)
 
 
-def _find_cuts(rows: DataFrame, series: Column, order: Sequence[str]) -> _Cuts | None:
-    """Where to cut the long series, or None if there are none.
+class _Probe:
+    """A small random share of the rows' positions, which shows the long series and where to cut them.
 
-    Cuts are placed by probing a small share of the rows. The probes only balance the work: any
-    set of cuts gives the same results.
+    It only balances the work: any set of cuts gives the same results.
     """
-    spark = rows.sparkSession
-    task_rows = setting(spark, TASK_ROWS)
-    blocks = min(_BLOCKS_PER_TASK * parallelism(spark), _MAX_BLOCKS)
-    probe_rate = min(1.0, _PROBES_PER_SERIES / task_rows)
-
-    probes = stage(rows.sample(probe_rate, seed=0).select(series.alias("series"), *order))
-    total = size_of(probes).rows
-    limit = max(task_rows * probe_rate, total * _MIN_BLOCKS_PER_SERIES / blocks)
-    if total <= limit:
-        return None
-    # Each long series exceeds a fixed share of the rows, so there are fewer of them than blocks.
-    long_series = [row.series for row in probes.groupBy("series").count().where(F.col("count") > limit).collect()]
-    if not long_series:
-        return None
-
-    kept = min(total, _PROBES_PER_BLOCK * blocks)
-    place = F.row_number().over(Window.partitionBy("series").orderBy(*order))
-    cuts = (
-        probes.sample(kept / total, seed=1)
-        .where(F.col("series").isin(long_series))
-        .withColumn("place", place)
-        .where(F.col("place") % max(1, kept // blocks) == 0)
-        .drop("place")
-    )
-    text, count = cuts.agg(F.to_json(F.collect_list(F.struct("*"))), F.count("*")).first()
-    positions = F.sort_array(F.from_json(F.lit(text), f"array<{cuts.schema.simpleString()}>"))
-    return _Cuts(series.isin(long_series), positions, count)
-
-
-def _number_blocks(rows: DataFrame, position: Column, cuts: _Cuts) -> DataFrame:
-    """Add ``block``: the number of cuts at or before each row of a cut series, by binary search."""
-    rows = rows.withColumns({"position": F.when(cuts.applies, position), BLOCK: F.when(cuts.applies, 0)})
-    for power in reversed(range(cuts.count.bit_length())):
-        is_passed = F.get(cuts.positions, F.col(BLOCK) + (2**power - 1)) <= F.col("position")
+
+    def __init__(self, rows: DataFrame, series: Column, order: Sequence[str]) -> None:
+        task_rows = setting(rows.sparkSession, TASK_ROWS)
+        rate = min(1.0, _PROBES_PER_SERIES / task_rows)
+        self._order = order
+        self._blocks = min(_BLOCKS_PER_TASK * parallelism(rows.sparkSession), _MAX_BLOCKS)
+        self._probes = stage(rows.sample(rate, seed=0).select(series, *order))
+        self._total = size_of(self._probes).rows
+
+        # A long series exceeds a fixed share of the rows, which bounds how many there can be.
+        most_long = self._blocks // _MIN_BLOCKS_PER_SERIES
+        limit = max(task_rows * rate, self._total / most_long)
+        sizes = self._probes.groupBy("series").count().orderBy(F.desc("count"))
+        largest = sizes.take(most_long + 1) if self._total > limit else []
+        self.long_series = [key for key, size in largest if size > limit]
+        self.uncut_fit_memory = not any(_MEMORY_FACTOR * task_rows * rate < size <= limit for _, size in largest)
+
+    def cuts(self) -> tuple[Column, int]:
+        """A constant, sorted array of the positions at which blocks begin, and its length."""
+        kept = min(self._total, _PROBES_PER_BLOCK * self._blocks)
+        cuts = (
+            self._probes.sample(kept / self._total, seed=1)
+            .where(F.col("series").isin(self.long_series))
+            .withColumn("place", F.row_number().over(Window.partitionBy("series").orderBy(*self._order)))
+            .where(F.col("place") % max(1, kept // self._blocks) == 0)
+            .drop("place")
+        )
+        text, count = cuts.agg(F.to_json(F.collect_list(F.struct("*"))), F.count("*")).first()
+        return F.sort_array(F.from_json(F.lit(text), f"array<{cuts.schema.simpleString()}>")), count
+
+
+def _number_blocks(rows: DataFrame, position: Column, cuts: Column, count: int) -> DataFrame:
+    """Add ``block``: by binary search, the number of cuts at or before each non-null position."""
+    rows = rows.withColumn("position", position).withColumn(BLOCK, F.when(F.isnotnull("position"), 0))
+    for power in reversed(range(count.bit_length())):
+        is_passed = F.get(cuts, F.col(BLOCK) + (2**power - 1)) <= F.col("position")
         rows = rows.withColumn(BLOCK, F.col(BLOCK) + F.when(is_passed, 2**power).otherwise(0))
     return rows.withColumn(BLOCK, computed_once(F.col(BLOCK))).drop("position")

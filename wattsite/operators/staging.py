@@ -70,10 +70,12 @@ def is_tiny(rows: DataFrame) -> bool:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Stage one side of a join, and ask for a broadcast only if it is within the size limit.
 
-    Spark joins a larger table by a shuffle, in which adaptive execution splits hot keys.
+    A larger table gets a sort-merge join, in which adaptive execution splits hot keys.
     """
     staged = stage(rows)
-    return F.broadcast(staged) if size_of(staged).bytes <= setting(rows.sparkSession, BROADCAST_BYTES) else staged
+    if size_of(staged).bytes <= setting(rows.sparkSession, BROADCAST_BYTES):
+        return F.broadcast(staged)
+    return staged.hint("merge")
 
 
 def attach(rows: DataFrame, per_study: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -83,7 +85,7 @@ def attach(rows: DataFrame, per_study: DataFrame, by: Sequence[str] = ()) -> Dat
     """
     if by:
         return rows.join(broadcast_if_small(per_study), list(by))
-    values = stage(per_study).select(F.struct("*")).scalar()
+    values = per_study.select(F.struct("*")).scalar()
     return rows.withColumn("attached", values).select("*", "attached.*").drop("attached")
 
 

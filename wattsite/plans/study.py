@@ -15,7 +15,7 @@ from wattsite.operators.correlation import correlate_pairs
 from wattsite.operators.normalize import union_batches
 from wattsite.operators.panel import studies_of
 from wattsite.operators.series import OrderedSeries
-from wattsite.operators.staging import attach, broadcast_if_small, in_parallel, stage
+from wattsite.operators.staging import attach, broadcast_if_small, in_parallel, size_of, stage
 from wattsite.options import SelectionOptions
 
 
@@ -126,9 +126,10 @@ def score_points(points: DataFrame, monthly: DataFrame, studies: Studies = Studi
 
 def rank_candidates(scores: DataFrame, studies: Studies = Studies()) -> DataFrame:
     """Each study's candidates, staged, from a staged table of ``v_i`` and ``d_i``."""
+    most = studies.options.top_m if studies.by else min(studies.options.top_m, size_of(scores).rows)
     scores = scores.select(*studies.by, POINT, "v_i", "d_i")
     adjusted = portfolio.risk_adjusted_score(scores, studies.option("risk_alpha"))
-    ranked = portfolio.top_candidates(adjusted, studies.options.top_m, studies.by)
+    ranked = portfolio.top_candidates(adjusted, most, studies.by)
     return stage(ranked.where(F.col("candidate_rank") <= studies.option("top_m")))
 
 

@@ -35,7 +35,8 @@ def union_payload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rows of all responses as one raw table, and report how full each column is."""
     raw = payloads.raw_rows(inputs.decoded_payloads(spark, data_dir))
     stacked = publish_table(raw, scratch_folder(spark, "raw-rows"))
-    return attach(payloads.column_fill(stacked), stacked.agg(F.count("*").alias("total_rows")))
+    filled = payloads.column_fill(stacked).where("filled_rows > 0")
+    return attach(filled, stacked.agg(F.count("*").alias("total_rows")))
 
 
 def ingest_report_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,7 @@
 Plain files have no transactions, and overwriting them loses the old data before the new is safe.
 So Spark always writes into a new folder, and a small numbered commit file then declares which
 folders are current. Readers follow the last commit and never see half of an update. Nothing is
-deleted; superseded folders are left to the storage's retention rules. One job at a time may
-write under a root.
+deleted here. One job at a time may write under a root.
 """
 
 import json
@@ -17,6 +16,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattsite.operators.staging import parameter_table
 from wattsite.sources.files import Files
@@ -138,6 +138,12 @@ class TableStore:
         kept = self.read_near(table, staged).join(staged, list(key), "left_anti")
         self.replace(table, kept.unionByName(staged.select(kept.columns)))
 
+    def superseded(self, table: Table) -> list[str]:
+        """The table's folders that no longer hold current rows, and that its owner may remove between runs."""
+        current = {folder.rpartition("/")[0] for part in self._folders.get(table.name, {}).values() for folder in part}
+        written = (f"{table.name}/{name}" for name in Files(self.spark, f"{self._root}/{table.name}").names())
+        return [f"{self._root}/{folder}" for folder in written if folder not in current]
+
     def _roll_back(self) -> None:
         self._folders: dict[str, dict[str, list[str]]] = deepcopy(self._log.latest.get("tables", {}))
         self._loads: list[str] = self._log.latest.get("loads", [])
@@ -150,8 +156,9 @@ class TableStore:
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write the rows into a new folder, and return its subfolders by partition."""
         folder = f"{table.name}/{_unique_name('write')}"
-        columns = [F.col(field.name).cast(field.dataType) for field in self._scan(table, []).schema]
-        placed = rows.select(*columns, F.expr(table.partition).cast("string").alias("part"))
+        fields = StructType.fromDDL(table.schema)
+        columns = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields]
+        placed = rows.selectExpr(*columns, f"CAST({table.partition} AS STRING) AS part")
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         placed.hint("rebalance", "part").write.save(f"{self._root}/{folder}", table.file_format, partitionBy="part")
         names = Files(self.spark, f"{self._root}/{folder}").names()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattsite.sources.files import Files
 from wattsite.sources.formats import read_csv
@@ -27,15 +28,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the input tables.
+    """Read one of the input tables, with the declared name and type for each column that has them.
 
-    A declared column that the files lack is left out. Spark would fill it with nulls, and a job
-    would then find no prices instead of reporting the missing column.
+    Which columns there are is taken from the files. Spark would fill a missing one with nulls, and
+    a job would then find no prices instead of using an alias or reporting the missing column.
     """
     path = table_path(data_dir, name)
-    stored = {column.lower() for column in spark.read.parquet(path).columns}
-    declared = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return declared.select([column for column in declared.columns if column in stored])
+    declared = {field.name: field for field in StructType.fromDDL(SCHEMAS[name])}
+    fields = [declared.get(field.name.lower(), field) for field in spark.read.parquet(path).schema]
+    return spark.read.schema(StructType(fields)).parquet(path)
 
 
 def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:

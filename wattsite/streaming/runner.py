@@ -22,9 +22,9 @@ def start_stream(arrivals: DataFrame, root: str, update: Update, every: str | No
     With ``every``, such as ``"1 minute"``, the query runs until it is stopped. Without, it works
     off what has arrived and ends.
     """
+    store = TableStore(arrivals.sparkSession, root)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        store = TableStore(batch.sparkSession, root)
         with store.transaction():
             update(store, batch)
 
