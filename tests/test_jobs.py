@@ -77,12 +77,13 @@ def test_impossible_studies_fail_clearly(spark, caplog, series, minutes, options
     assert "island" not in series or "'island'" in caplog.text + str(raised.value)
 
 
-def test_a_stated_interval_and_fewer_features(spark):
+def test_a_stated_interval_fewer_features_and_a_small_matrix(spark):
     series = {point: [scale * value for value in WAVE] for scale, point in enumerate(["HB_NORTH", "A", "B", "C"])}
-    options = SelectionOptions(interval_minutes=60, features=("spread_mean",))
+    options = SelectionOptions(interval_minutes=60, features=("spread_mean",), top_m=3, full_matrix=False)
     selection = select_sites(panel_of(spark, series, minutes=0), options)
     assert rows(selection.result.select("top3", "window_rows")) == [(["C", "B", "A"], 3)]
     assert rows(selection.weights.select("feature")) == [("spread_mean",)]
+    assert_same(selection.matrix_points.select("settlement_point"), [("A",), ("B",), ("C",)])
 
 
 def test_a_strict_run_refuses_unusable_responses(spark, odd_tables, tmp_path):
@@ -91,10 +92,17 @@ def test_a_strict_run_refuses_unusable_responses(spark, odd_tables, tmp_path):
         run_payload_selection(responses, str(tmp_path), SelectionOptions(strict=True))
 
 
+@pytest.mark.parametrize("condition", ["usable", "shape = 'records'", "size(columns) > 0"])
+def test_a_filter_does_not_decode_responses_again(spark, odd_tables, capsys, condition):
+    payloads.decode_payloads(read_table(spark, odd_tables, "report_payloads")).where(condition).explain("formatted")
+    assert capsys.readouterr().out.count("regexp_replace(") == 1
+
+
 def test_stacked_responses_lose_no_column(spark):
     bodies = [(1, '{"data":[{"a":1,"A":"x"},{"a":{"k":"~v"},"A":true}]}'), (2, '{"data":[{"a":3,"rare":"y"}]}')]
-    raw = payloads.raw_rows(payloads.decode_payloads(frame(spark, bodies, "payload_id bigint, payload string")))
-    stacked = payloads.stack_by_name(raw, max_columns=2)
+    decoded = payloads.decode_payloads(frame(spark, bodies, "payload_id bigint, payload string"))
+    assert (2, 1, [("a", "3"), ("rare", "y")]) in rows(payloads.raw_rows(decoded))
+    stacked = payloads.stack_by_name(decoded, max_columns=2)
     assert stacked.columns == ["payload_id", "row_no", "a", "A", "other_columns"]
     expected = [(1, 1, "1", "x", "{}"), (1, 2, '{"k":"~v"}', "true", "{}"), (2, 1, "3", None, '{"rare":"y"}')]
     assert_same(stacked, expected)

@@ -149,4 +149,7 @@ def _add_selection_options(select: argparse.ArgumentParser) -> None:
     select.add_argument("--hurdle", type=float, help="monthly revenue hurdle (the market's 25th percentile)")
     select.add_argument("--features", nargs="+", choices=FEATURES, metavar="NAME", help="features to model (all)")
     select.add_argument("--interval-minutes", type=int, help="the reporting interval (inferred)")
+    select.add_argument(
+        "--full-matrix", action=argparse.BooleanOptionalAction, help="correlate all points, not just candidates (yes)"
+    )
     select.add_argument("--strict", action="store_true", help="fail on unusable responses and incomplete points")

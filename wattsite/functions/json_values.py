@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MARK = "~"
-_STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+")'
+_REST_OF_STRING = r'(?s)((?:[^"\\]++|\\.)*+")'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -21,7 +21,7 @@ def document(text: Column) -> Column:
     of two array elements, and the second, its own digest, shows that the parser reached the end.
     """
     digest = F.md5(text)
-    marked = F.regexp_replace(text, _STRING_TOKEN, f'"{_MARK}$1')
+    marked = F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_MARK}$1')
     wrapped = F.concat(F.lit("["), marked, F.lit(',"'), digest, F.lit('"]'))
     parsed = F.array(F.from_json(wrapped, "array<string>", _STRICT))
     whole = F.filter(parsed, lambda items: (F.size(items) == 2) & (F.get(items, 1) == digest))
@@ -86,5 +86,5 @@ def as_whole_number(value: Column) -> Column:
 
 def as_plain(value: Column) -> Column:
     """The value for people to read: a string's content, otherwise ordinary JSON."""
-    unmarked = F.regexp_replace(value, _STRING_TOKEN.replace('"(', f'"{_MARK}?(', 1), '"$1')
-    return F.coalesce(as_string(value), unmarked)
+    nested = F.when(is_object(value) | is_array(value), F.regexp_replace(value, f'"{_MARK}?{_REST_OF_STRING}', '"$1'))
+    return F.coalesce(as_string(value), nested, value)

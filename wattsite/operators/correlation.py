@@ -92,6 +92,14 @@ def basis_correlation(prices: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
     return correlate(basis_chunks(prices, hub)).where("point_a < point_b")
 
 
+def correlation_matrix(prices: DataFrame, hub: str = DEFAULT_HUB, points: DataFrame | None = None) -> DataFrame:
+    """``correlate``, staged and with the diagonal, for all points or for the given ones and the hub."""
+    if points is not None:
+        needed = points.select(F.explode(F.array(POINT, F.lit(hub))).alias(POINT))
+        prices = prices.join(broadcast_if_small(needed), POINT, "left_semi")
+    return stage(correlate(basis_chunks(prices, hub)))
+
+
 def correlate_pairs(
     pairs: DataFrame, prices: DataFrame, hub: str | Column = DEFAULT_HUB, by: Sequence[str] = ()
 ) -> DataFrame:

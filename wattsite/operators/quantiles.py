@@ -41,12 +41,13 @@ def group_quantiles(
         return _in_one_task(values, keys, levels)
 
     each_level = F.explode(F.lit(sorted({float(level) for level in levels.values()})))
-    brackets = stage(_first_brackets(values, keys, each_level, max(_LOG_SCALE, rank_error and 1 / rank_error)))
+    brackets = stage(_first_brackets(values, keys, each_level, 1 / rank_error if rank_error else _LOG_SCALE))
     task_rows = setting(rows.sparkSession, TASK_ROWS)
-    probes = values if keys else values.withColumn("level", each_level)
+    # Values find their brackets by key or, if there is none, by level.
+    keyed = values if keys else values.withColumn("level", each_level)
     is_open = f"low < high AND inside > {rank_error} * total"
     while crowd := brackets.where(is_open).agg(F.max("inside")).first()[0]:
-        brackets = _narrow(probes, brackets, keys, task_rows)
+        brackets = _narrow(keyed, brackets, keys, task_rows)
         if crowd <= task_rows:
             break
         brackets = stage(brackets)

@@ -84,7 +84,7 @@ class OrderedSeries:
 
     @contextmanager
     def cached(self) -> Iterator[OrderedSeries]:
-        """Shuffle and sort once, for all windows and aggregates inside the ``with`` block. Blocks may nest."""
+        """Shuffle and sort once, for all windows and aggregates inside a ``with`` statement, which may nest."""
         if self.is_cached:
             yield self
             return
@@ -206,17 +206,16 @@ class _Probe:
         self.uncut_fit_memory = not any(_MEMORY_FACTOR * task_rows * rate < size <= limit for _, size in largest)
 
     def cuts(self) -> tuple[Column, int]:
-        """A constant, sorted array of the positions at which blocks begin, and its length."""
+        """The sorted array of the positions at which blocks begin, as a subquery, and its length."""
         kept = min(self._total, _PROBES_PER_BLOCK * self._blocks)
-        cuts = (
+        cuts = stage(
             self._probes.sample(kept / self._total, seed=1)
             .where(F.col("series").isin(self.long_series))
             .withColumn("place", F.row_number().over(Window.partitionBy("series").orderBy(*self._order)))
             .where(F.col("place") % max(1, kept // self._blocks) == 0)
             .drop("place")
         )
-        text, count = cuts.agg(F.to_json(F.collect_list(F.struct("*"))), F.count("*")).first()
-        return F.sort_array(F.from_json(F.lit(text), f"array<{cuts.schema.simpleString()}>")), count
+        return stage(cuts.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("cuts"))).scalar(), size_of(cuts).rows
 
 
 def _number_blocks(rows: DataFrame, position: Column, cuts: Column, count: int) -> DataFrame:

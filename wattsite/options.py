@@ -27,6 +27,8 @@ class SelectionOptions:
         strict: End the run on an unusable response or a point that lacks a feature, instead of
             reporting it and leaving it out.
         interval_minutes: The reporting interval, if known. It saves a pass over the prices.
+        full_matrix: Publish the correlations of all modelled points, which grow with the square of
+            their number, and not only those of the candidates. The selected sites are the same.
     """
 
     hub: str = DEFAULT_HUB
@@ -40,6 +42,7 @@ class SelectionOptions:
     features: tuple[str, ...] = FEATURES
     strict: bool = False
     interval_minutes: int | None = None
+    full_matrix: bool = True
 
     def __post_init__(self) -> None:
         if self.model_name not in MODEL_NAMES:

@@ -96,6 +96,10 @@ class TableStore:
         finally:
             self._roll_back()
 
+    def partitions(self, table: Table) -> list[str]:
+        """The partitions in which the table has rows."""
+        return list(self._folders.get(table.name, {}))
+
     def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
         """The partitions into which the rows fall. The calendar bounds their number."""
         return [row[0] for row in rows.select(F.expr(table.partition).cast("string")).distinct().collect()]
@@ -108,7 +112,7 @@ class TableStore:
 
     def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those partitions of the table into which ``rows`` fall."""
-        return self.read(table, self.partitions_of(table, rows) if self._folders.get(table.name) else [])
+        return self.read(table, self.partitions_of(table, rows) if self.partitions(table) else [])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table, and return them as they were written."""

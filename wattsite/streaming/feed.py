@@ -9,7 +9,15 @@ from wattsite.operators import basis, exposure
 from wattsite.operators.panel import price_panel
 from wattsite.operators.spreads import rows_per_cycle
 from wattsite.operators.staging import broadcast_if_small, stage
-from wattsite.plans.incremental import DATE_OF_TS, MONTH_OF_DAY, POINT_DAY, PRICES, refresh_daily_spreads
+from wattsite.plans.incremental import (
+    DATE_OF_TS,
+    MONTH_OF_DAY,
+    POINT_DAY,
+    PRICES,
+    first_changes,
+    months_in_reach,
+    refresh_daily_spreads,
+)
 from wattsite.plans.prices import feed_prices
 from wattsite.sources.store import Table, TableStore
 
@@ -37,7 +45,9 @@ DAY_RUNS = Table(
     "day_runs", f"settlement_point string, price_date date, calm_before bigint, first_seq bigint, {_RUN}", MONTH_OF_DAY
 )
 EPISODES = Table(
-    "episodes", f"first_message_id bigint, settlement_point string, {_RUN}, is_open boolean", "trunc(start_ts, 'month')"
+    "episodes",
+    f"first_message_id bigint, settlement_point string, {_RUN}, is_open boolean",
+    "year(start_ts) * 100 + month(start_ts)",
 )
 
 
@@ -117,16 +127,17 @@ def update_episodes(store: TableStore, messages: DataFrame, threshold: int = SPI
     store.upsert(CALM_DAYS, stage(calm), POINT_DAY)
     store.upsert(DAY_RUNS, stage(exposure.spike_episodes(price_panel(prices, ["price_date"]), [threshold])), POINT_DAY)
 
-    points = broadcast_if_small(changed.select(POINT).distinct())
-    calm_days, day_runs, before = (
-        store.read(table).join(points, POINT, "left_semi") for table in (CALM_DAYS, DAY_RUNS, EPISODES)
+    changes = broadcast_if_small(first_changes(changed))
+    months = months_in_reach(store, CALM_DAYS, first_changes(changed), "calm_rows", 1)
+    revised = stage(_join_day_runs(store.read(DAY_RUNS, months), store.read(CALM_DAYS, months).join(changes, POINT)))
+    # An episode that began before the first changed day may have a new end, but keeps its first message.
+    kept = (
+        store.read(EPISODES, months)
+        .join(changes, POINT, "left")
+        .where("since IS NULL OR start_ts < since")
+        .join(revised, "first_message_id", "left_anti")
     )
-    after = stage(_join_day_runs(day_runs, calm_days).select(before.columns))
-    differences = before.union(after).groupBy(before.columns).count().where("count = 1")
-    months = store.partitions_of(EPISODES, differences)
-    others = store.read(EPISODES, months).join(points, POINT, "left_anti")
-    revised = after.where(F.expr(EPISODES.partition).cast("string").isin(months))
-    store.replace(EPISODES, others.unionByName(revised), months)
+    store.replace(EPISODES, kept.unionByName(revised, allowMissingColumns=True), months)
 
 
 def _accept(store: TableStore, messages: DataFrame) -> DataFrame:
@@ -144,16 +155,18 @@ def _new_pairings(store: TableStore, messages: DataFrame, hub: str) -> DataFrame
 
 
 def _join_day_runs(day_runs: DataFrame, calm_days: DataFrame) -> DataFrame:
-    """Merge the runs of different days that no calm price separates."""
+    """Merge the runs of different days that no calm price separates, from the last one before ``since`` on."""
     of_point = Window.partitionBy(POINT)
     offsets = calm_days.select(
         *POINT_DAY,
         (F.sum("calm_rows").over(of_point.orderBy("price_date")) - F.col("calm_rows")).alias("calm_earlier"),
         F.sum("calm_rows").over(of_point).alias("calm_total"),
+        F.sum(F.expr("IF(price_date < since, calm_rows, 0)")).over(of_point).alias("calm_settled"),
     )
     return (
         day_runs.join(offsets, list(POINT_DAY))
         .withColumn("calm_before", F.expr("calm_earlier + calm_before"))
+        .where("calm_before >= calm_settled")
         .groupBy(POINT, "calm_before", F.expr("calm_before = calm_total").alias("is_open"))
         .agg(
             F.min_by("first_seq", "price_date").alias("first_message_id"),
