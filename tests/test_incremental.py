@@ -57,29 +57,28 @@ def test_a_late_price_revises_only_the_days_that_its_window_reaches(spark, tmp_p
     assert_same(stored, list(market.daily["A"].items()))
 
 
-def test_old_months_are_read_only_for_a_point_that_needs_them(spark, tmp_path, monkeypatch):
+def test_old_months_are_read_only_for_a_point_that_needs_them(spark, tmp_path):
     spikes = [600 + n if n % 4 else 1 for n in range(20)]
     series = {"A": spikes, "dormant": [1, 700], "always high": [800] * 20}
     history = price_rows(series, minutes=10 * 24 * 60)
     late = [("A", datetime(2025, 7, 1), 100, 2.0), ("A", datetime(2025, 7, 20), 101, 900.0)]
     awakening = [("dormant", datetime(2025, 7, 20), 102, 900.0), ("always high", datetime(2025, 7, 20), 103, 3.0)]
 
-    store, read, months_read = TableStore(spark, f"{tmp_path}/tables"), TableStore.read, []
+    class WatchedStore(TableStore):
+        def read(self, table, partitions=None):
+            if table in (incremental.DAILY_SPREADS, feed.CALM_DAYS):
+                months_read[-1].update(partitions)
+            return super().read(table, partitions)
 
-    def noting_read(self, table, partitions=None):
-        if table in (incremental.DAILY_SPREADS, feed.CALM_DAYS):
-            months_read[-1].update(partitions)
-        return read(self, table, partitions)
-
-    with monkeypatch.context() as patch:
-        patch.setattr(TableStore, "read", noting_read)
-        for prices in (history, late, awakening):
-            months_read.append(set())
-            with store.transaction():
-                feed.update_episodes(store, frame(spark, as_messages(prices), SCHEMAS["price_feed"]))
-                incremental.refresh_daily_spreads(store, frame(spark, prices, PRICE_SCHEMA), window_rows=3)
+    store, months_read = WatchedStore(spark, f"{tmp_path}/tables"), []
+    for prices in (history, late, awakening):
+        months_read.append(set())
+        with store.transaction():
+            feed.update_episodes(store, frame(spark, as_messages(prices), SCHEMAS["price_feed"]))
+            incremental.refresh_daily_spreads(store, frame(spark, prices, PRICE_SCHEMA), window_rows=3)
     assert months_read[1] == {"202506", "202507"} and "202501" in months_read[2]
 
+    store = TableStore(spark, f"{tmp_path}/tables")
     folder = odd_market.write_tables(tmp_path, price_feed=as_messages(history + late + awakening))
     assert_same(store.read(feed.EPISODES), rows(run_sql(folder, streams_sql.STREAM_SPIKE_EPISODES)))
     market = slow.Market(history + late + awakening)

@@ -61,9 +61,8 @@ def test_elastic_net_meets_the_optimality_conditions(spark, points):
         assert np.all(np.abs(slope[weights == 0]) <= l1 + 1e-8)
 
 
-def test_a_fit_that_does_not_converge_is_reported(spark, points, monkeypatch, caplog):
-    monkeypatch.setattr(model, "MAX_ITERATIONS", 0)
-    assert not model.fit_model(training(spark, *points), "elasticnet").first().converged
+def test_a_fit_that_does_not_converge_is_reported(spark, points, caplog):
+    assert not model.fit_model(training(spark, *points), "elasticnet", max_iterations=0).first().converged
     assert "did not converge" in caplog.text
 
 

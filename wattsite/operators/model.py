@@ -63,6 +63,7 @@ def fit_model(
     l1_ratio: float | Column = 0.2,
     features: Sequence[str] = FEATURES,
     by: Sequence[str] = (),
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Fit ``y`` on the z-scores, with an unpenalised intercept, and stage the model frame.
 
@@ -73,7 +74,7 @@ def fit_model(
     is_ridge, strength, mix = F.lit(model_name).isin("ridge"), F.lit(reg_alpha), F.lit(l1_ratio)
     l1 = F.when(is_ridge, 0.0).otherwise(strength * mix)
     l2 = F.when(is_ridge, strength / F.col("points")).otherwise(strength * (1 - mix))
-    fit = F.pandas_udf(_fit_each, _FIT_SCHEMA)("covariances", l1, l2)
+    fit = F.pandas_udf(_fit_each, _FIT_SCHEMA)("covariances", l1, l2, F.lit(max_iterations))
     count = len(features)
     models = stage(
         feature_moments(training, [*features, "y"], by)
@@ -89,7 +90,7 @@ def fit_model(
         )
     )
     if stalled := models.where("NOT converged").count():
-        log.warning("%d model(s) did not converge within %d iterations.", stalled, MAX_ITERATIONS)
+        log.warning("%d model(s) did not converge within %d iterations.", stalled, max_iterations)
     return models
 
 
@@ -135,11 +136,11 @@ def with_predictions(scored: DataFrame) -> DataFrame:
     )
 
 
-def _fit_each(covariances: pd.Series, l1: pd.Series, l2: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(map(_fit, covariances, l1, l2), columns=["weights", "converged", "inverse"])
+def _fit_each(covariances: pd.Series, l1: pd.Series, l2: pd.Series, iterations: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame(map(_fit, covariances, l1, l2, iterations), columns=["weights", "converged", "inverse"])
 
 
-def _fit(covariances: np.ndarray, l1: float, l2: float) -> tuple[np.ndarray, bool, list | None]:
+def _fit(covariances: np.ndarray, l1: float, l2: float, iterations: int) -> tuple[np.ndarray, bool, list | None]:
     """Weights for the z-scores, from the covariances of the features and, last, the target."""
     matrix = covariances.reshape(int(np.sqrt(covariances.size)), -1)
     deviations = np.sqrt(matrix.diagonal()[:-1])
@@ -149,14 +150,14 @@ def _fit(covariances: np.ndarray, l1: float, l2: float) -> tuple[np.ndarray, boo
     target = matrix[:-1, -1] * scale
     if l1 == 0:
         return np.linalg.solve(gram, target) + 0.0, True, np.linalg.inv(gram).tolist()
-    return *_coordinate_descent(gram, target, l1), None
+    return *_coordinate_descent(gram, target, l1, iterations), None
 
 
-def _coordinate_descent(gram: np.ndarray, target: np.ndarray, l1: float) -> tuple[np.ndarray, bool]:
+def _coordinate_descent(gram: np.ndarray, target: np.ndarray, l1: float, iterations: int) -> tuple[np.ndarray, bool]:
     """Minimise ``w'Gw / 2 - target'w + l1 * sum(|w|)``, and tell whether the minimum was reached."""
     weights = np.zeros_like(target)
     slack = 1e-12 * max(1.0, np.abs(target).max())
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(iterations):
         for k, row in enumerate(gram):
             pull = target[k] - row @ weights + row[k] * weights[k]
             weights[k] = (pull - np.clip(pull, -l1, l1)) / row[k]
