@@ -16,7 +16,6 @@ from wattsite.sources.tables import SCHEMAS, table_path
 STRAINED = {
     session.TASK_ROWS: 8,
     session.BROADCAST_BYTES: -1,
-    session.SINGLE_TASK_BYTES: -1,
     session.TILE_POINTS: 7,
     session.TILE_TIMES: 150,
     "spark.sql.autoBroadcastJoinThreshold": -1,

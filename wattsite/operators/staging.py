@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattsite.session import BROADCAST_BYTES, SINGLE_TASK_BYTES, setting, shared_folder
+from wattsite.session import BROADCAST_BYTES, setting, shared_folder
 
 _WORD_BYTES = 8
 
@@ -30,8 +30,7 @@ _staged_sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from lost executors.
 
-    The same job measures them. A table of a few megabytes comes back as one partition, which
-    spares the steps after it their shuffles.
+    The same job measures them, so ``size_of`` the result is free.
     """
     if rows in _staged_sizes:
         return rows
@@ -42,8 +41,6 @@ def stage(rows: DataFrame) -> DataFrame:
     # An ``Observation`` would wait for a listener event, which a busy cluster may drop.
     metrics = observed._jdf.queryExecution().observedMetrics().apply("size")
     size = Size(metrics.getLong(0), metrics.getLong(1))
-    if size.bytes <= setting(spark, SINGLE_TASK_BYTES):
-        staged = staged.coalesce(1)
     _staged_sizes[staged] = size
     return staged
 
@@ -62,9 +59,9 @@ def size_of(rows: DataFrame) -> Size:
     return _staged_sizes.get(rows) or Size(*rows.agg(*_size_aggregates(rows)).first())
 
 
-def is_tiny(rows: DataFrame) -> bool:
-    """Whether ``stage`` found this table small enough for a single task."""
-    return rows in _staged_sizes and size_of(rows).bytes <= setting(rows.sparkSession, SINGLE_TASK_BYTES)
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table's measured size is within the limit for broadcasts."""
+    return size_of(rows).bytes <= setting(rows.sparkSession, BROADCAST_BYTES)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -73,9 +70,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     A larger table gets a sort-merge join, in which adaptive execution splits hot keys.
     """
     staged = stage(rows)
-    if size_of(staged).bytes <= setting(rows.sparkSession, BROADCAST_BYTES):
-        return F.broadcast(staged)
-    return staged.hint("merge")
+    return F.broadcast(staged) if fits_broadcast(staged) else staged.hint("merge")
 
 
 def attach(rows: DataFrame, per_study: DataFrame, by: Sequence[str] = ()) -> DataFrame:

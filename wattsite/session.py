@@ -13,16 +13,13 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 TASK_ROWS = "spark.wattsite.taskRows"
 # Measured size up to which a table is broadcast; larger ones are joined by a shuffle.
 BROADCAST_BYTES = "spark.wattsite.broadcastBytes"
-# Measured size up to which an intermediate table is handled by a single task.
-SINGLE_TASK_BYTES = "spark.wattsite.singleTaskBytes"
 # Points and times on one side of a tile of the correlation matrix.
 TILE_POINTS = "spark.wattsite.tilePoints"
 TILE_TIMES = "spark.wattsite.tileTimes"
 
 _DEFAULTS = {
     TASK_ROWS: 200_000,
-    BROADCAST_BYTES: 64 * 1024 * 1024,
-    SINGLE_TASK_BYTES: 2 * 1024 * 1024,
+    BROADCAST_BYTES: 32 * 1024 * 1024,
     TILE_POINTS: 512,
     TILE_TIMES: 4096,
 }
@@ -65,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise SitingError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="wattsite-")
     if not context.getCheckpointDir():
