@@ -37,7 +37,8 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     shared_folder(spark)
     observed = rows.observe("size", *_size_aggregates(rows))
-    staged = observed.checkpoint()
+    # New names for the same columns let the result be joined back to the rows that it came from.
+    staged = observed.checkpoint().toDF(*rows.columns)
     # An ``Observation`` would wait for a listener event, which a busy cluster may drop.
     metrics = observed._jdf.queryExecution().observedMetrics().apply("size")
     size = Size(metrics.getLong(0), metrics.getLong(1))
@@ -54,6 +55,21 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each job's shuffle files when it ends, not when the JVM next collects garbage.
+
+    For steps whose result is staged or collected, this bounds the disk by the largest step.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def size_of(rows: DataFrame) -> Size:
     """The size of a table, which costs a job unless it is the result of ``stage``."""
     return _staged_sizes.get(rows) or Size(*rows.agg(*_size_aggregates(rows)).first())
