@@ -7,17 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattsite.llm.bpe import encode_and_decode
-from wattsite.llm.corpus import read_corpus_table
+from wattsite.llm.corpus import in_fold, read_corpus_table
+from wattsite.llm.decontamination import contamination_report
+from wattsite.llm.language_model import score_texts
+from wattsite.llm.near_dedup import near_duplicate_groups
 from wattsite.llm.pii import pseudonymize
 from wattsite.llm.quality import judge_quality, learn_quality_rules
 from wattsite.llm.sentence_dedup import remove_repeated_sentences
+from wattsite.llm.suffix_dedup import remove_repeated_bytes
 from wattsite.llm.tokenizer_file import BpeTokenizer, load_tokenizer
+from wattsite.llm.toxicity import score_toxicity, train_toxicity_model
 from wattsite.llm.url_filter import ALLOW, BLOCK, judge_urls
 from wattsite.operators.staging import parameter_table
 
 # Spark hides settings with "secret" in their name from its logs.
 PSEUDONYM_SECRET = "spark.wattsite.pseudonymSecret"
 TOKENIZER_FILE = "word_bpe_49k.json"
+TOXIC_SCORE = 0.7
 
 URL_RULES = [
     {"verdict": ALLOW, "host": "org", "path": "/"},
@@ -56,6 +62,15 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. A third of them is held out of training, so that the scores can be checked."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(3, 1)
+    scores = score_toxicity(docs, train_toxicity_model(docs.where(~held_out), labels.where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's basic counts, whether it is kept, and the learned rule that rejects it."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -64,6 +79,36 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in 400 bytes that also occur elsewhere, and a digest of the rest."""
+    return remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"), window=400).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the benchmark items that it holds, verbatim or with up to a fifth of the words edited."""
+    return contamination_report(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by four-word shingles and a similarity of 0.8."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a trigram model of six sevenths of the documents."""
+    scores, mixture = score_texts(read_corpus_table(spark, data_dir, "documents"), held_out=in_fold(7, 2))
+    train_tokens = F.lit(mixture.train_tokens).cast("long").alias("train_tokens")
+    return scores.select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "deleted_score", "perplexity"
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host and path, with the longest rule that fits and the verdict."""
     rules = parameter_table(spark, URL_RULES, "host string, path string, verdict string")
