@@ -1,8 +1,8 @@
 """Removing runs of sentences that have occurred before, anywhere in the corpus.
 
-A span slides over the sentences of each document. Only its 128-bit hash is shuffled, and a hash
-is combined within each task first, so a passage that a third of all documents share costs no
-more than any other.
+A span slides over the sentences of each document. Only its 128-bit hash is shuffled, once. Repeats
+inside a batch of documents are settled before that, so a passage that a third of all documents
+share sends one row per batch to its task.
 """
 
 import re
@@ -10,19 +10,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsite.errors import InvalidOptionsError
-from wattsite.llm.batches import columns_of, map_batches, merge_ranges, offsets_of, rows_of
+from wattsite.llm.batches import columns_of, map_batches, merge_ranges, offsets_of, ranges, rows_of, run_starts
 from wattsite.llm.corpus import unique_texts
-from wattsite.operators.joins import lookup
-from wattsite.operators.staging import broadcast_if_small, stage
+from wattsite.operators.staging import broadcast_if_small, shuffles_released
 
 # A sentence ends at a line break, at a full-width stop, or at a stop and closing quotes before white space.
 _SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]{0,3}\s+|[\n。！？]\s*""")
-_SPAN = np.dtype([("high", ">i8"), ("low", ">i8")])
 
 
 @dataclass(frozen=True)
@@ -61,26 +60,26 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     ``removed`` ranges of characters. Sentences compare without regard to case or white space, and
     take the white space after them along. What stays is not altered.
 
-    A null text is empty. Rows that share an id are one document, with the text that sorts last.
-    A row without an id is compared with nothing and comes back whole.
+    Texts of any length count whole, and a null one is empty. Rows that share an id are one document,
+    with the text that sorts last. A row without an id is compared with nothing and comes back whole.
+    An empty table gives no rows, and other columns are ignored.
     """
     rows = unique_texts(docs)
-    hashed = map_batches(
-        rows.where("doc_id IS NOT NULL"),
-        lambda batch: _hash_spans(batch, rule),
-        "doc_id long, spans array<struct<high long, low long>>, echoes array<int>",
+    schema = "high long, low long, doc_id long, number int, is_echo boolean"
+    spans = map_batches(rows.where("doc_id IS NOT NULL"), lambda batch: _hash_spans(batch, rule), schema)
+    occurrence = F.row_number().over(Window.partitionBy("high", "low").orderBy("doc_id"))
+    repeats = spans.withColumn("occurrence", occurrence).where("is_echo OR occurrence > 1")
+    # The repeated spans of a document mostly follow each other, so only the ends of their runs are kept.
+    runs = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("numbers")).selectExpr(
+        "doc_id",
+        "filter(numbers, (number, at) -> NOT get(numbers, at - 1) <=> number - 1) AS firsts",
+        "filter(numbers, (number, at) -> NOT get(numbers, at + 1) <=> number + 1) AS lasts",
     )
-    hashed = stage(hashed.selectExpr("doc_id", "spans.high", "spans.low", "echoes"))
-    spans = hashed.select("doc_id", F.posexplode(F.arrays_zip("high", "low")).alias("number", "span"))
-    spans = spans.select("doc_id", "number", "span.*")
-
-    shared = spans.groupBy("high", "low").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"))
-    copies = lookup(spans, shared.where("copies > 1"), ["high", "low"], frequency="copies").where("doc_id > first_doc")
-    repeats = copies.select("doc_id", "number").union(hashed.select("doc_id", F.explode("echoes")))
-    per_document = repeats.groupBy("doc_id").agg(F.collect_set("number").alias("repeats"))
+    with shuffles_released(docs.sparkSession):
+        per_document = broadcast_if_small(runs)
     return map_batches(
-        rows.join(broadcast_if_small(per_document), "doc_id", "left"),
-        lambda batch: columns_of((doc_id, *_cut(text, repeats, rule)) for doc_id, text, repeats in rows_of(batch)),
+        rows.join(per_document, "doc_id", "left"),
+        lambda batch: columns_of((doc_id, *_cut(*marked, rule)) for doc_id, *marked in rows_of(batch)),
         "doc_id long, text string, n_sentences long, n_removed long, removed array<struct<start int, end int>>",
     )
 
@@ -97,28 +96,29 @@ def _sentence_words(text: str, bounds: list[int]) -> list[list[str]]:
 
 
 def _hash_spans(batch: pa.RecordBatch, rule: SpanRule) -> list:
-    """Per document, the hashes of its spans in order, and the numbers of those that echo an earlier one of its own."""
-    digests, counts, echoes = [], [], []
+    """A row per span. An echo, which repeats an earlier span of the batch, has its own place instead of a hash."""
+    batch = batch.sort_by("doc_id")
+    digests, counts = [], []
     for text in batch["text"].to_pylist():
         words = _sentence_words(text, sentence_bounds(text))
-        sentences = [" ".join(sentence).encode() for sentence in words]
-        own = [xxhash.xxh3_128_digest(b"\n".join(sentences[a:b])) for a, b in rule.spans([*map(len, words)])]
-        first = {}
-        echoes.append([number for number, digest in enumerate(own) if first.setdefault(digest, number) < number])
-        counts.append(len(own))
-        digests += own
-    halves = np.frombuffer(b"".join(digests), _SPAN)
-    spans = pa.StructArray.from_arrays([halves[name].astype(np.int64) for name in _SPAN.names], _SPAN.names)
-    return [batch["doc_id"], pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), spans), echoes]
-
-
-def _cut(text: str, repeats: list[int] | None, rule: SpanRule) -> tuple[str, int, int, list[tuple[int, int]]]:
+        sentences, spans = [" ".join(sentence).encode() for sentence in words], rule.spans([*map(len, words)])
+        digests += [xxhash.xxh3_128_digest(b"\n".join(sentences[start:end])) for start, end in spans]
+        counts.append(len(spans))
+    doc_ids, numbers = batch["doc_id"].to_numpy().repeat(counts), ranges(np.zeros(len(counts), np.int64), counts)
+    high, low = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
+    codes = pc.dictionary_encode(pa.array(digests, pa.binary())).indices.to_numpy()
+    is_echo = ~run_starts(np.maximum.accumulate(codes))
+    return [np.where(is_echo, doc_ids, high), np.where(is_echo, numbers, low), doc_ids, numbers, is_echo]
+
+
+def _cut(text: str, firsts: list[int] | None, lasts: list[int] | None, rule: SpanRule) -> tuple:
+    """The text without the sentences of these runs of spans, its counts of sentences, and the removed ranges."""
     bounds = sentence_bounds(text)
-    if not repeats:
+    if not firsts:
         return text, len(bounds) - 1, 0, []
     spans = np.array(rule.spans([*map(len, _sentence_words(text, bounds))]))
-    firsts, lasts = merge_ranges(*spans[repeats].T)
-    removed = [(bounds[first], bounds[last]) for first, last in zip(firsts, lasts)]
+    starts, ends = merge_ranges(*spans[ranges(np.array(firsts), np.subtract(lasts, firsts) + 1)].T)
+    removed = [(bounds[start], bounds[end]) for start, end in zip(starts, ends)]
     edges = [0, *(edge for cut in removed for edge in cut), len(text)]
     kept = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-    return kept, len(bounds) - 1, int((lasts - firsts).sum()), removed
+    return kept, len(bounds) - 1, int((ends - starts).sum()), removed
