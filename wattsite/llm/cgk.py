@@ -7,7 +7,6 @@ says so. After an edit two walks drift until they meet again, so a small edit di
 small Hamming distance. A key samples a few coordinates of the embedding.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,35 +16,46 @@ from wattsite.llm.batches import mix
 
 # Symbol that fills a walk once it has left its window.
 PAD = 0
+_STEPS_PER_SYMBOL = 2
 _KEYS_PER_WALK = 8
 _MAX_WALKS = 256
 _TRIALS = 2000
+# Symbols of windows, times walks, that are embedded at once.
+_SYMBOLS_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
 class WindowHasher:
-    """Keys of windows of ``size`` symbols, from ``walks`` independent embeddings."""
+    """Keys of windows of ``size`` symbols, from the independent embeddings that ``walks`` numbers."""
 
     size: int
-    walks: int
+    walks: range
 
-    def keys(self, windows: np.ndarray) -> Iterator[np.ndarray]:
-        """For each walk, a row of keys per window. A window is a row of 64-bit symbols."""
-        steps, sampled = 2 * self.size, min(6, max(2, self.size // 2))
+    def embed(self, windows: np.ndarray) -> np.ndarray:
+        """The symbol that each walk writes down, by step, walk and window. A window is a row of 64-bit symbols."""
         padded = np.pad(windows, ((0, 0), (0, 1)), constant_values=PAD).ravel()
-        starts = np.arange(len(windows)) * (self.size + 1)
-        for walk in range(self.walks):
-            seeds = mix(np.arange(steps * (_KEYS_PER_WALK + 1), dtype=np.uint64) + (walk + 1 << 32))
-            coins, draws = seeds[:steps] | 1, seeds[steps:].reshape(_KEYS_PER_WALK, steps)
-            embedded = np.empty((steps, len(windows)), np.uint64)
-            at = starts.copy()
-            for step, coin in enumerate(coins):
-                symbols = embedded[step] = padded[at]
-                # The padding is 0, so its coin never moves the walk past it.
-                at += (symbols * coin >> 63).view(np.int64)
-            coordinates = np.argsort(draws, axis=1)[:, :sampled]
-            weights = np.take_along_axis(draws, coordinates, axis=1) | 1
-            yield (embedded[coordinates] * weights[:, :, None]).sum(axis=1).T
+        at = np.tile(np.arange(len(windows)) * (self.size + 1), (len(self.walks), 1))
+        embedded = np.empty((_STEPS_PER_SYMBOL * self.size, *at.shape), np.uint64)
+        for symbols, coins in zip(embedded, self._seeds()[:, 0].T):
+            padded.take(at, out=symbols)
+            # The padding is 0, so its coin never moves the walk past it.
+            at += (symbols * coins[:, None] >> 63).view(np.int64)
+        return embedded
+
+    def keys(self, windows: np.ndarray) -> np.ndarray:
+        """A row of keys per window, those of the first walk first."""
+        draws = self._seeds()[:, 1:]
+        coordinates = np.argsort(draws, axis=2)[:, :, : min(6, max(2, self.size // 2))]
+        weights, walks = np.take_along_axis(draws, coordinates, axis=2), np.arange(len(self.walks))[:, None, None]
+        parts = np.array_split(windows, min(windows.size * len(self.walks) // _SYMBOLS_AT_ONCE, len(windows) - 1) + 1)
+        keys = [(self.embed(part)[coordinates, walks] * weights[..., None]).sum(axis=2) for part in parts]
+        return np.concatenate(keys, axis=2).reshape(-1, len(windows)).T
+
+    def _seeds(self) -> np.ndarray:
+        """Odd random numbers by walk, use and step. The first use is the coin, and each other one a key."""
+        numbers = np.arange((_KEYS_PER_WALK + 1) * _STEPS_PER_SYMBOL * self.size, dtype=np.uint64)
+        walks = np.array(self.walks, np.uint64)[:, None, None]
+        return mix(numbers.reshape(_KEYS_PER_WALK + 1, -1) + (walks + 1 << 32)) | 1
 
 
 def calibrated_hasher(size: int, edits: int, recall: float) -> WindowHasher:
@@ -56,12 +66,12 @@ def calibrated_hasher(size: int, edits: int, recall: float) -> WindowHasher:
     for _ in range(edits):
         copies = _edited(copies, random)
 
-    most = WindowHasher(size, _MAX_WALKS)
-    met = np.zeros(_TRIALS, bool)
-    for walks, (one, other) in enumerate(zip(most.keys(originals[:, :size]), most.keys(copies[:, :size])), 1):
-        met |= (one == other).any(axis=1)
-        if met.mean() >= recall:
-            return WindowHasher(size, walks)
+    for walk in range(_MAX_WALKS):
+        single = WindowHasher(size, range(walk, walk + 1))
+        missed = (single.keys(originals[:, :size]) != single.keys(copies[:, :size])).all(axis=1)
+        originals, copies = originals[missed], copies[missed]
+        if len(originals) <= (1 - recall) * _TRIALS:
+            return WindowHasher(size, range(walk + 1))
     raise InvalidOptionsError(f"A recall of {recall} is out of reach with {edits} edits in {size} words.")
 
 

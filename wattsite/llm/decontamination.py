@@ -3,7 +3,7 @@
 Items are grouped by length. For each group, a window of about the items' size starts at every
 word of every document. Windows are embedded and hashed (see ``cgk``), and where one shares a key
 with an item, the exact edit distance decides. A window is not embedded if it has too few of the
-benchmark's word pairs to be near any item; that test is cheap and cannot lose a match.
+group's pairs and triples of words to be near any item; that test is cheap and cannot lose a match.
 
 The benchmark is indexed in blocks of bounded size, each of which is broadcast for one pass over
 the documents. The documents are never shuffled.
@@ -29,8 +29,7 @@ from wattsite.operators.staging import broadcast_if_small, size_of, stage
 _LEAKS = "doc_id long, item_id long, edits int, first_word long, last_word long"
 # The longest item of a group is at most this many times as long as the group's window.
 _GROUP_SPREAD = 1.2
-# Words in the windows that are embedded at once.
-_EMBED_WORDS = 500_000
+_WINDOWS_AT_ONCE = 2000
 # What the keys of one item take in an index, at most about.
 _ITEM_KEY_BYTES = 4096
 
@@ -66,7 +65,8 @@ def find_leaks(
     and digits, in lower case. An index takes about ``block_bytes`` at most.
 
     Null and empty texts match nothing. Repeated rows of the benchmark count once. Every row of
-    ``docs`` is searched on its own, also if it is repeated or has no id.
+    ``docs`` is searched whole and on its own, also if it is repeated or has no id. If either table
+    is empty there are no leaks, and other columns are ignored.
     """
     items = stage(texts(benchmark.select(F.col("item_id").alias("doc_id"), "text")).distinct())
     size = size_of(items)
@@ -110,32 +110,47 @@ def closest_passage(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]
     return *divmod(int(cells[end]), scale), end
 
 
-def _pair_hashes(words: np.ndarray) -> np.ndarray:
-    return extend_hashes(words[:-1], words[1:])
+def _run_hashes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all pairs and of all triples of neighbouring words."""
+    pairs = extend_hashes(words[:-1], words[1:])
+    return pairs, extend_hashes(pairs[:-1], words[2:])
 
 
 class _LengthGroup:
-    """The sorted keys of items of similar length, whose windows have the size of the shortest."""
+    """The short runs of words and the sorted keys of items of similar length, whose windows have the size of the shortest."""
 
     def __init__(self, items: dict[int, np.ndarray], rule: LeakRule) -> None:
         lengths = [len(words) for words in items.values()]
-        self.size, self.max_edits = min(lengths), rule.max_edits(max(lengths))
-        self._hasher = calibrated_hasher(self.size, self.max_edits, rule.recall)
-        keys = np.hstack(list(self._hasher.keys(np.array([words[: self.size] for words in items.values()]))))
+        self.size, self._max_edits = min(lengths), rule.max_edits(max(lengths))
+        windows = np.array([words[: self.size] for words in items.values()])
+        self._shift = 64 - (32 * windows.size).bit_length()
+        self._has_run = np.zeros(1 << (64 - self._shift), bool)
+        self._has_run[np.vstack(_run_hashes(windows.T)) >> self._shift] = True
+
+        self._hasher = calibrated_hasher(self.size, self._max_edits, rule.recall)
+        keys = self._hasher.keys(windows)
         order = np.argsort(keys, axis=None)
         self._keys, self._items = keys.ravel()[order], np.array(list(items), np.int32)[order // keys.shape[1]]
 
+    def within_reach(self, runs: tuple[np.ndarray, np.ndarray], words: int) -> np.ndarray:
+        """The starts of the windows that have enough of the group's pairs and triples. An edit breaks two and three."""
+        enough = np.ones(words, bool)
+        for length, hashes in enumerate(runs, 2):
+            known_before = offsets_of(self._has_run[(hashes >> self._shift).view(np.int64)])
+            in_window = self.size - length + 1
+            enough &= known_before[in_window:][:words] - known_before[:words] >= in_window - length * self._max_edits
+        return np.flatnonzero(enough)
+
     def collisions(self, padded: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
         """The distinct pairs of item and window start that share a key."""
-        for part in np.array_split(starts, len(starts) * self.size // _EMBED_WORDS + 1):
-            met = set()
-            for keys in self._hasher.keys(padded[part[:, None] + np.arange(self.size)]) if len(part) else ():
-                first = self._keys.searchsorted(keys)
-                hit = self._keys.take(first, mode="clip") == keys
-                counts = self._keys.searchsorted(keys[hit], "right") - first[hit]
-                windows = np.repeat(part[np.nonzero(hit)[0]], counts)
-                met.update(zip(self._items[ranges(first[hit], counts)].tolist(), windows.tolist()))
-            yield from met
+        for skip in range(0, len(starts), _WINDOWS_AT_ONCE):
+            part = starts[skip : skip + _WINDOWS_AT_ONCE]
+            keys = self._hasher.keys(padded[part[:, None] + np.arange(self.size)])
+            first = self._keys.searchsorted(keys)
+            hit = self._keys.take(first, mode="clip") == keys
+            counts = self._keys.searchsorted(keys[hit], "right") - first[hit]
+            windows = np.repeat(part[np.nonzero(hit)[0]], counts)
+            yield from set(zip(self._items[ranges(first[hit], counts)].tolist(), windows.tolist()))
 
 
 class _Index:
@@ -147,10 +162,6 @@ class _Index:
         self._rule, self._ids = rule, [item_id for item_id, _ in rows]
         self._items = np.split(hashes, words.offsets[1:-1])
 
-        self._pair_shift = 64 - (16 * len(hashes) + 1).bit_length()
-        self._has_pair = np.zeros(1 << (64 - self._pair_shift), bool)
-        self._has_pair[_pair_hashes(hashes) >> self._pair_shift] = True
-
         groups, window = [], 0
         for number, item in sorted(enumerate(self._items), key=lambda numbered: len(numbered[1])):
             if len(item) >= rule.min_words:
@@ -179,12 +190,8 @@ class _Index:
         """For each document and item, the starts of the windows that collide with the item."""
         reach = max((group.size for group in self._groups), default=1)
         padded = np.pad(hashes, (0, reach), constant_values=PAD)
-        pairs_before = offsets_of(self._has_pair[_pair_hashes(padded) >> self._pair_shift]).astype(np.int32)
-        candidates = defaultdict(list)
+        runs, candidates = _run_hashes(padded), defaultdict(list)
         for group in self._groups:
-            # An edit breaks at most two of the pairs of neighbouring words in a window.
-            known_pairs = pairs_before[group.size - 1 :][: len(hashes)] - pairs_before[: len(hashes)]
-            starts = np.flatnonzero(known_pairs >= group.size - 1 - 2 * group.max_edits)
-            for number, start in group.collisions(padded, starts):
+            for number, start in group.collisions(padded, group.within_reach(runs, len(hashes))):
                 candidates[int(owners[start]), number].append(start)
         return candidates
