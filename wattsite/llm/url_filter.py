@@ -24,13 +24,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case and any
     port left in. The path follows it up to ``?`` or ``#``. Both are empty for a null URL or one
-    without ``://``. Repeated rows and rows without an id each get their own result.
+    without ``://``. Repeated rows and rows without an id each get their own result. URLs of any
+    length count whole, an empty table gives no rows, and other columns are ignored.
 
     A row of ``rules`` (``host``, ``path``, ``verdict``) fits its host and all subdomains if the
     URL's path starts with its own. The ``rule`` that wins is the longest, written as host and
-    path; of equally long ones that with the longer host; and block wins over allow. Without one,
-    ``rule`` is null and the verdict is ``default``. A rule without a path fits every path. One
-    without a host or a verdict is ignored, and a verdict other than allow or block raises.
+    path; of equally long ones that with the longer host; and block wins over allow. A rule without
+    a path fits every path. One without a host or a verdict is ignored, and a verdict other than
+    allow or block raises.
+
+    If no rule fits the URL as it is written, ``rule`` is null and the last column, ``canonical_rule``,
+    decides. That is the rule for the URL without user, port, escapes and dot segments, so that no
+    other spelling slips past a block. Failing that too, the verdict is ``default``, or block
+    without a host.
     """
     rules = _checked(rules, default)
     url = F.coalesce("url", F.lit(""))
@@ -39,26 +45,37 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         _lower(F.regexp_extract(url, _URL_PARTS, 1)).alias("host"),
         F.regexp_extract(url, _URL_PARTS, 2).alias("path"),
     )
+    canonical = F.struct(_canonical_host(F.col("host")).alias("host"), _canonical_path(F.col("path")).alias("path"))
+    spellings = F.posexplode(F.array_distinct(F.array(F.struct("host", "path"), canonical))).alias("spelling", "url")
     # Staging fixes the numbers, which tell repeated rows apart.
-    numbered = stage(parsed.withColumn("number", F.monotonically_increasing_id()))
+    numbered = parsed.withColumn("number", F.monotonically_increasing_id()).select("number", "page_id", spellings)
+    fits = _fitting_rules(stage(numbered.select("number", "page_id", "spelling", "url.*")), rules)
 
+    def of_spelling(spelling: int, name: str) -> Column:
+        return F.max(F.when(F.col("spelling") == spelling, F.col(name)))
+
+    written = [of_spelling(0, name).alias(name) for name in ("host", "path", "fit")]
+    judged = fits.groupBy("number", "page_id").agg(*written, of_spelling(1, "fit").alias("canonical"))
+    verdict = F.coalesce("fit.label", "canonical.label", F.when(F.col("host") == "", BLOCK).otherwise(default))
+    canonical_rule = F.when(F.isnull("fit"), F.col("canonical.rule")).alias("canonical_rule")
+    return judged.select("page_id", "host", "path", "fit.rule", verdict.alias("verdict"), canonical_rule)
+
+
+def _fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each URL at least once, with the ``fit`` of the longest rule under each of its domains. The greatest fit wins."""
     under_domains = prefix_join(
-        numbered.select(_host_key(F.col("host")).alias("key"), F.struct("*").alias("row")),
+        urls.select(_host_key(F.col("host")).alias("key"), F.struct("*").alias("row")),
         rules.select(F.col("domain").alias("prefix"), F.lit("").alias("label")),
     )
-    domains = under_domains.select("row", "key", F.explode_outer("stack.length").alias("domain_length"))
-    domain = F.expr("left(key, coalesce(domain_length, 0))")
+    domains = under_domains.select("row.*", "key", F.explode_outer("stack.length").alias("domain_length"))
+    key = _path_key(F.expr("left(key, coalesce(domain_length, 0))"), F.col("path"))
     under_paths = prefix_join(
-        domains.select(_path_key(domain, F.col("row.path")).alias("key"), F.struct("row.*", "domain_length").alias("row")),
+        stage(domains.select(key.alias("key"), F.struct(*urls.columns, "domain_length").alias("row"))),
         rules.select(_path_key(F.col("domain"), F.col("path")).alias("prefix"), F.col("verdict").alias("label")),
     )
-
     innermost = under_paths.select("row.*", F.try_element_at("stack", F.lit(-1)).alias("top"))
-    best = F.max(F.when(F.col("top").isNotNull(), F.struct("top.length", "domain_length", "top.label")))
-    judged = innermost.groupBy("number", "page_id", "host", "path").agg(best.alias("best"))
-    rule = F.expr("concat(right(host, best.domain_length - 1), left(path, best.length - best.domain_length - 1))")
-    verdict = F.coalesce("best.label", F.lit(default))
-    return judged.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"))
+    rule = F.expr("concat(right(host, domain_length - 1), left(path, top.length - domain_length - 1))").alias("rule")
+    return innermost.withColumn("fit", F.when(F.isnotnull("top"), F.struct("top.length", "domain_length", "top.label", rule)))
 
 
 def _checked(rules: DataFrame, default: str) -> DataFrame:
@@ -73,6 +90,22 @@ def _lower(text: Column) -> Column:
     return F.translate(text, _CAPITALS, _CAPITALS.lower())
 
 
+def _canonical_host(host: Column) -> Column:
+    return F.rtrim(F.regexp_replace(F.substring_index(host, "@", -1), r":[0-9]*+\z", ""), F.lit("."))
+
+
+def _canonical_path(path: Column) -> Column:
+    def enter(parent: Column, segment: Column) -> Column:
+        up = F.left(parent, F.length(parent) - F.length(F.substring_index(parent, "/", -1)) - 1)
+        down = F.concat(parent, F.lit("/"), segment)
+        return F.when(segment.isin("", "."), parent).when(segment == "..", up).otherwise(down)
+
+    decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
+    closing = F.when(decoded.rlike(r"(?:\A|/)\.{0,2}\z"), "/").otherwise("")
+    resolved = F.concat(F.aggregate(F.split(decoded, "/"), F.lit(""), enter), closing)
+    return F.when(path.rlike(r"\A\z|%|/[/.]"), resolved).otherwise(path)
+
+
 def _host_key(host: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
