@@ -41,9 +41,10 @@ def test_accuracies_and_a_correlation_are_recovered_without_labels():
 
 def test_documents_outside_the_training_set_are_classified(spark):
     data = corpus(1500)
-    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(400)] + [(0, 0), (0, 1), (1, None), (None, 1), (9999, 1)]
+    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(400)]
+    labels += [(0, 0), (0, 1), (1, None), (None, 1), (9999, 1)]
     model = train_toxicity_model(documents(spark, data[:1000] + odd_rows()), labels_of(spark, labels))
-    assert {"zorgwit", "blaxnak", "grufflop"} <= {term for terms in model.lexicons.values() for term in terms}
+    assert {"zorgwit", "blaxnak", "grufflop"} <= {term for terms in model.voters.lexicons.values() for term in terms}
 
     scores = rows(score_toxicity(documents(spark, data[1000:]), model))
     assert np.mean([(score >= 0.7) == (doc_id % 5 == 0) for doc_id, score in scores]) >= 0.98

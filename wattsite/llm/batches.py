@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 BATCH_BYTES = 2 * 1024 * 1024
 
 
-def arrow_schema(ddl: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(ddl))
+def arrow_schema(schema: StructType | str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
 def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
@@ -28,7 +28,10 @@ def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def map_batches(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: str, batch_bytes: int = BATCH_BYTES
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], Sequence],
+    schema: StructType | str,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Turn batches of about ``batch_bytes`` into the columns of ``schema``.
 
@@ -46,6 +49,38 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def map_groups(
+    rows: DataFrame, key: str, work: Callable[[pa.RecordBatch, np.ndarray], Sequence], schema: str
+) -> DataFrame:
+    """``map_batches`` after a shuffle that brings all rows with the same integer ``key`` into one batch.
+
+    ``work`` also gets the ``offsets_of`` the batch's groups, which the caller must keep small.
+    """
+    target = arrow_schema(schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in _whole_groups((part for batch in batches for part in _bounded(batch, BATCH_BYTES)), key):
+            bounds = np.append(np.flatnonzero(run_starts(groups[key].to_numpy())), len(groups))
+            if columns := work(groups, bounds):
+                yield record_batch(columns, target)
+
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The sorted rows again, with the last group of each batch held back until it is complete."""
+    held = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        last_group = int(keys.searchsorted(keys[-1]))
+        if last_group or (held and held[0][key][0] != batch[key][0]):
+            yield pa.concat_batches([*held, batch.slice(0, last_group)])
+            held = []
+        held.append(batch.slice(last_group))
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _bounded(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
     if len(batch) > 1 and batch.nbytes > limit:
         half = len(batch) // 2

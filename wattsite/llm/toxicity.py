@@ -10,18 +10,20 @@ Scoring reads nothing but the text, in one pass and without a shuffle.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wattsite.llm.batches import hash_strings, map_batches, offsets_of, run_starts
 from wattsite.llm.corpus import labelled_sample, sample_by_id, texts
 from wattsite.llm.label_model import LabelModel, fit_label_model
-from wattsite.llm.toxicity_voters import LEXICONS, PATTERNS, count_hits, mine_lexicons, votes
+from wattsite.llm.toxicity_voters import LEXICONS, Reading, Voters, mine_lexicons
 from wattsite.operators.staging import broadcast_if_small, size_of, stage
 
 _WORD_FEATURES = 2**15
@@ -31,12 +33,21 @@ _TASK_EXAMPLES = 8000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The classifier, with the lexicons that it reads and the label model, over ``voters``, that taught it."""
+    """The classifier's ``weights`` and ``bias``, with its voters and the label model that taught it."""
 
-    lexicons: dict[str, list[str]]
-    voters: list[str]
+    voters: Voters
     label_model: LabelModel
-    classifier: LogisticRegressionModel | None
+    weights: np.ndarray | None
+    bias: float
+
+
+class _Features(NamedTuple):
+    """The non-zero cells of a matrix with a row per text, row by row."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    width: int
 
 
 def train_toxicity_model(
@@ -49,81 +60,85 @@ def train_toxicity_model(
     as many with posterior labels. Null labels are ignored; of several under one id, 1 wins.
     """
     rows = texts(docs)
-    lexicons = LEXICONS | mine_lexicons(labelled_sample(rows, labels, "toxic", max_examples))
-    fired = votes(F.col("hits"), lexicons)
-    ballot = F.array(*(vote.cast("tinyint") for vote in fired.values()))
+    voters = Voters(LEXICONS | mine_lexicons(labelled_sample(rows, labels, "toxic", max_examples)))
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).cast("double").alias("known"))
     known = broadcast_if_small(known)
 
-    def voted(some: DataFrame) -> DataFrame:
-        return some.withColumn("hits", count_hits(F.col("text"), lexicons)).withColumn("votes", ballot)
+    def ballots(batch: pa.RecordBatch) -> list:
+        return [batch["doc_id"], [ballot.tobytes() for ballot in voters.votes(voters.read(batch["text"]))]]
+
+    voted = map_batches(rows, ballots, "doc_id long, votes binary").join(known, "doc_id", "left")
+    label_model = _fit_on_patterns(voted, len(voters.names))
 
-    ballots = voted(rows).select("doc_id", "votes").join(known, "doc_id", "left")
-    label_model = _fit_on_patterns(ballots, len(fired))
+    def examples(batch: pa.RecordBatch) -> list:
+        reading = voters.read(batch["text"])
+        posterior = pa.array(label_model.posterior(voters.votes(reading)))
+        return [_as_vectors(_features(reading), len(batch)), batch["known"].fill_null(posterior)]
 
     drawn = broadcast_if_small(sample_by_id(rows.select("doc_id"), max_examples))
     sample = rows.join(drawn, "doc_id", "semi").groupBy("doc_id").agg(F.max("text").alias("text"))
-    belief = F.coalesce("known", _posterior(F.col("votes"), label_model)).alias("belief")
-    examples = stage(_with_features(voted(sample).join(known, "doc_id", "left"), lexicons).select("features", belief))
-    return ToxicityModel(lexicons, list(fired), label_model, _fit_classifier(examples, penalty))
+    schema = StructType().add("features", VectorUDT()).add("belief", "double")
+    training = stage(map_batches(sample.join(known, "doc_id", "left"), examples, schema))
+    return ToxicityModel(voters, label_model, *_fit_classifier(training, penalty))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and the ``score``, from 0 to 1, of each whole text.
 
-    Every input row gives one output row, also if it is repeated or has no id. A null text scores
-    like an empty one. A model that was trained on no documents scores everything 0.
+    Every input row gives one output row, also if it is repeated, very long or has no id, and equal
+    texts score alike. A null text scores like an empty one. An empty table gives no rows, and other
+    columns are ignored. A model that was trained on no documents scores everything 0.
     """
-    rows = texts(docs)
-    if model.classifier is None:
-        return rows.select("doc_id", F.lit(0.0).alias("score"))
-    featured = _with_features(rows.withColumn("hits", count_hits(F.col("text"), model.lexicons)), model.lexicons)
-    return model.classifier.transform(featured).select("doc_id", vector_to_array("probability")[1].alias("score"))
+    if model.weights is None:
+        return texts(docs).select("doc_id", F.lit(0.0).alias("score"))
+
+    def score(batch: pa.RecordBatch) -> list:
+        rows, columns, values, _ = _features(model.voters.read(batch["text"]))
+        log_odds = model.bias + np.bincount(rows, model.weights[columns] * values, len(batch))
+        return [batch["doc_id"], (1 + np.tanh(log_odds / 2)) / 2]
+
+    return map_batches(texts(docs), score, "doc_id long, score double")
 
 
 def _fit_on_patterns(ballots: DataFrame, voters: int) -> LabelModel:
     """The number of patterns depends on the voters, not on the number of documents."""
-    patterns = ballots.groupBy("votes", F.coalesce("known", F.lit(-1.0)).alias("known")).count().collect()
-    patterns.sort()
-    matrix = np.array([row.votes for row in patterns], np.int64).reshape(-1, voters)
+    patterns = sorted(ballots.groupBy("votes", F.coalesce("known", F.lit(-1.0)).alias("known")).count().collect())
+    matrix = np.array([list(row.votes) for row in patterns], np.int64).reshape(-1, voters)
     labels = np.array([row.known if row.known >= 0 else np.nan for row in patterns])
     return fit_label_model(matrix, np.array([row["count"] for row in patterns], float), labels)
 
 
-def _posterior(ballot: Column, model: LabelModel) -> Column:
-    @F.arrow_udf("double")
-    def posterior(batch: pa.Array) -> pa.Array:
-        return pa.array(model.posterior(batch.flatten().to_numpy().reshape(-1, len(model.parents))))
+def _features(reading: Reading) -> _Features:
+    """The hashed set of words at unit length, then how often and how densely each lexicon and pattern is hit."""
+    hashed = (hash_strings(reading.spellings) % _WORD_FEATURES).astype(np.int64)
+    cells = np.sort(reading.owners * _WORD_FEATURES + hashed[reading.words])
+    rows, columns = np.divmod(cells[run_starts(cells)], _WORD_FEATURES)
+    values = 1 / np.sqrt(np.bincount(rows)[rows])
 
-    return posterior(ballot)
+    counts = np.column_stack([reading.lexicon_hits, reading.pattern_hits, reading.lexicon_hits.sum(axis=1)])
+    density = 100 * counts / np.maximum(reading.lengths, 1)[:, None]
+    measures = np.hstack([*(np.minimum(counts, most) for most in (1, 2, 4)), np.minimum(density, 1)])
+    hit_rows, hit_columns = hits = np.nonzero(measures)
+    after_words = rows.searchsorted(hit_rows, "right")
+    both = zip((rows, columns, values), (hit_rows, _WORD_FEATURES + hit_columns, measures[hits]))
+    return _Features(*(np.insert(own, after_words, more) for own, more in both), _WORD_FEATURES + measures.shape[1])
 
 
-def _with_features(rows: DataFrame, lexicons: dict[str, list[str]]) -> DataFrame:
-    """Add ``features``: the set of words at unit length, and how often and how densely the lexicons are hit."""
-    hits = F.col("hits")
-    words, counts = F.greatest(hits[0], F.lit(1)), F.slice(hits, 2, F.size(hits))
-    any_lexicon = sum(hits[place] for place in range(1, len(lexicons) + 1))
-    counts = F.array_append(counts, any_lexicon)
-    measures = F.concat(
-        F.transform(counts, lambda count: F.least(count, F.lit(1.0))),
-        F.transform(counts, lambda count: F.least(count, F.lit(2.0))),
-        F.transform(counts, lambda count: F.least(count, F.lit(4.0))),
-        F.transform(counts, lambda count: F.least(100 * count / words, F.lit(1.0))),
-    )
-    rows = rows.withColumns({"measures": array_to_vector(measures), "words": F.split(F.lower("text"), r"[\s.,!?]+")})
-    size = 4 * (len(lexicons) + len(PATTERNS) + 1)
-    rows = VectorSizeHint(inputCol="measures", size=size, handleInvalid="optimistic").transform(rows)
-    rows = HashingTF(inputCol="words", outputCol="word_set", numFeatures=_WORD_FEATURES, binary=True).transform(rows)
-    rows = Normalizer(inputCol="word_set", outputCol="unit_words").transform(rows)
-    return VectorAssembler(inputCols=["measures", "unit_words"], outputCol="features").transform(rows)
+def _as_vectors(features: _Features, count: int) -> pa.StructArray:
+    """The rows in the layout of MLlib's sparse vectors."""
+    offsets = offsets_of(np.bincount(features.rows, minlength=count)).astype(np.int32)
+    lists = (pa.ListArray.from_arrays(offsets, cells) for cells in (features.columns, features.values))
+    fields = [np.zeros(count, np.int8), np.full(count, features.width), *lists]
+    return pa.StructArray.from_arrays(fields, VectorUDT.sqlType().names)
 
 
-def _fit_classifier(examples: DataFrame, penalty: float) -> LogisticRegressionModel | None:
+def _fit_classifier(examples: DataFrame, penalty: float) -> tuple[np.ndarray | None, float]:
     """Each example counts for both classes, weighted by its ``belief``: the expected loss under the label model."""
     if not (count := size_of(examples).rows):
-        return None
+        return None, 0.0
     both_ways = examples.selectExpr("features", "stack(2, 1D, belief, 0D, 1 - belief) AS (label, weight)")
     regression = LogisticRegression(
         family="binomial", weightCol="weight", regParam=penalty, elasticNetParam=0.9, standardization=False, maxIter=60
     )
-    return regression.fit(both_ways.coalesce(count // _TASK_EXAMPLES + 1))
+    fitted = regression.fit(both_ways.coalesce(count // _TASK_EXAMPLES + 1))
+    return fitted.coefficients.toArray(), fitted.intercept

@@ -6,6 +6,8 @@ a stem, and matches every word that starts with it.
 
 from collections import defaultdict
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,52 +43,50 @@ _TIERS = {"sure": (36, 0.85), "likely": (24, 0.7)}
 _FAMILY_KEYS = 4
 
 
-def count_hits(text: Column, lexicons: Mapping[str, Collection[str]]) -> Column:
-    """An array with a non-null text's number of words, then its hits in each lexicon, then in each pattern."""
-    matchers = [_matcher(terms) for terms in lexicons.values()]
+class Reading(NamedTuple):
+    """A batch of texts: each word as its number among the ``spellings`` and that of its text, then counts per text."""
 
-    def count(batch: pa.Array) -> np.ndarray:
-        words = split_letters(batch)
-        encoded, owners = pc.dictionary_encode(words.flat), words.owners()
-        spellings = encoded.indices.to_numpy()
-        columns = [np.diff(words.offsets)]
-        for matches in matchers:
-            columns.append(np.bincount(owners[matches(encoded.dictionary)[spellings]], minlength=len(batch)))
-        columns += [pc.match_substring_regex(batch, form).to_numpy(zero_copy_only=False) for form in PATTERNS.values()]
-        return np.column_stack(columns).astype(np.int32).ravel()
+    spellings: pa.StringArray
+    words: np.ndarray
+    owners: np.ndarray
+    lengths: np.ndarray
+    lexicon_hits: np.ndarray
+    pattern_hits: np.ndarray
 
-    @F.arrow_udf("array<int>")
-    def hits(batch: pa.Array) -> pa.Array:
-        counts = np.concatenate([count(batch.slice(start, 512)) for start in range(0, max(len(batch), 1), 512)])
-        return pa.FixedSizeListArray.from_arrays(counts, 1 + len(matchers) + len(PATTERNS)).cast(pa.list_(pa.int32()))
 
-    return hits(text)
+@dataclass(frozen=True)
+class Voters:
+    """Three voters for each lexicon, which fire on one hit, on two and on dense hits, and one for each pattern."""
 
+    lexicons: Mapping[str, Collection[str]]
 
-def votes(hits: Column, lexicons: Collection[str]) -> dict[str, Column]:
-    """Whether each voter fires, by name, given the result of ``count_hits``."""
-    fired = {}
-    for place, name in enumerate(lexicons, 1):
-        fired[name] = hits[place] >= 1
-        fired[f"{name}_twice"] = hits[place] >= 2
-        fired[f"{name}_dense"] = hits[place] > _DENSE * hits[0]
-    return fired | {name: hits[place] >= 1 for place, name in enumerate(PATTERNS, 1 + len(lexicons))}
+    @property
+    def names(self) -> list[str]:
+        return [*(name + kind for kind in ("", "_twice", "_dense") for name in self.lexicons), *PATTERNS]
 
+    def read(self, texts: pa.Array) -> Reading:
+        """Count the hits in texts, none of them null."""
+        split = split_letters(texts)
+        encoded, owners = pc.dictionary_encode(split.flat), split.owners()
+        spellings, words = encoded.dictionary, encoded.indices.to_numpy()
+        listed = (_is_listed(spellings, terms)[words] for terms in self.lexicons.values())
+        hits = np.column_stack([np.bincount(owners[is_hit], minlength=len(texts)) for is_hit in listed])
+        matches = np.column_stack([pc.match_substring_regex(texts, form) for form in PATTERNS.values()])
+        return Reading(spellings, words, owners, np.diff(split.offsets), hits, matches)
 
-def _matcher(terms: Collection[str]):
-    """A function from distinct words to the mask of those that are in the lexicon."""
-    whole = pa.array([term for term in terms if not term.endswith("*")], pa.string())
-    stems = defaultdict(list)
-    for stem in (term[:-1].encode() for term in terms if term.endswith("*")):
-        stems[len(stem)].append(stem)
+    def votes(self, reading: Reading) -> np.ndarray:
+        """A row of 0/1 votes per text, in the order of ``names``."""
+        hits, lengths = reading.lexicon_hits, reading.lengths[:, None]
+        return np.hstack([hits >= 1, hits >= 2, hits > _DENSE * lengths, reading.pattern_hits]).astype(np.int8)
 
-    def matches(words: pa.Array) -> np.ndarray:
-        found = pc.is_in(words, whole)
-        for length, starts in stems.items():
-            found = pc.or_(found, pc.is_in(pc.binary_slice(words.cast(pa.binary()), 0, length), pa.array(starts)))
-        return found.to_numpy(zero_copy_only=False)
 
-    return matches
+def _is_listed(words: pa.Array, terms: Collection[str]) -> np.ndarray:
+    found = pc.is_in(words, pa.array([term for term in terms if not term.endswith("*")], pa.string()))
+    stems = [term[:-1].encode() for term in terms if term.endswith("*")]
+    for length in {len(stem) for stem in stems}:
+        starts = pc.binary_slice(words.cast(pa.binary()), 0, length)
+        found = pc.or_(found, pc.is_in(starts, pa.array([stem for stem in stems if len(stem) == length])))
+    return found.to_numpy(zero_copy_only=False)
 
 
 def mine_lexicons(examples: DataFrame, max_terms: int = 5000) -> dict[str, list[str]]:
@@ -111,7 +111,10 @@ def mine_lexicons(examples: DataFrame, max_terms: int = 5000) -> dict[str, list[
     usual = everything.toxic_uses / everything.uses
     sides = [("toxic_uses", usual), ("(uses - toxic_uses)", 1 - usual)]
     surprise = " + ".join(f"2 * {seen} * ln(greatest({seen}, 1) / (uses * {share}D))" for seen, share in sides)
-    tier = " ".join(f"WHEN surprise >= {g} AND toxic_docs >= {p} * docs THEN '{name}'" for name, (g, p) in _TIERS.items())
+    tier = " ".join(
+        f"WHEN surprise >= {least} AND toxic_docs >= {share} * docs THEN '{name}'"
+        for name, (least, share) in _TIERS.items()
+    )
     rated = counts.where(f"toxic_uses > uses * {usual}D").withColumn("surprise", F.expr(surprise))
     telling = rated.withColumn("tier", F.expr(f"CASE {tier} END")).where("tier IS NOT NULL")
 
@@ -155,7 +158,8 @@ def _count_terms(batch: pa.RecordBatch) -> list:
 
     views = [(encoded.dictionary, 0)]
     for length in (0, *_STEM_LENGTHS):
-        views.append((pc.binary_join_element_wise(pc.utf8_slice_codeunits(encoded.dictionary, 0, length), "*", ""), length))
+        stems = pc.utf8_slice_codeunits(encoded.dictionary, 0, length)
+        views.append((pc.binary_join_element_wise(stems, "*", ""), length))
 
     parts = []
     for spelled, least_length in views:
