@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 
 from tests.helpers import assert_same, rows
 from tests.llm.documents import Prose, by_id, documents, odd_rows, without_id
-from wattsite.llm import spilling
 from wattsite.llm.induced_sort import sort_suffixes
 from wattsite.llm.spilling import Memory
 from wattsite.llm.suffix_dedup import remove_repeated_bytes
@@ -47,11 +46,11 @@ def test_suffixes_and_common_prefixes(unit, repeats, depth, block):
     assert_sorted(unit * repeats, depth, Memory(block=block))
 
 
-def test_a_text_far_larger_than_memory_is_sorted_on_disk(monkeypatch):
-    opened, open_file = [], spilling.spill_file
-    monkeypatch.setattr(spilling, "spill_file", lambda: opened.append(open_file()) or opened[-1])
+def test_a_text_far_larger_than_memory_is_sorted_on_disk(monkeypatch, tmp_path):
+    opened, open_file = [], Memory.spill_file
+    monkeypatch.setattr(Memory, "spill_file", lambda memory: opened.append(open_file(memory)) or opened[-1])
     half = np.random.default_rng(8).integers(1, 5, 4000).tolist()
-    assert_sorted(half + [1] * 700 + half, 400, Memory(block=128, resident_bytes=512))
+    assert_sorted(half + [1] * 700 + half, 400, Memory(block=128, resident_bytes=512, folder=str(tmp_path)))
     assert len(opened) > 10 and all(file.closed for file in opened)
 
 
@@ -75,5 +74,10 @@ def test_a_passage_in_very_many_documents_is_spread_and_still_exact(spark, strai
     assert_removed(spark, data, 100, shard_bytes=8000, memory=Memory(block=2048, resident_bytes=4096))
 
 
+def test_nothing_is_spilled_if_the_shared_folder_is_not_mounted(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: "hdfs://cluster/checkpoints")
+    assert_removed(spark, odd_rows(50), 9, memory=Memory(resident_bytes=0))
+
+
 def test_empty_table(spark):
     assert rows(remove_repeated_bytes(documents(spark, []))) == []

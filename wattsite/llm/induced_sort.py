@@ -243,7 +243,9 @@ class _PrefixTracker:
         # For each length, the number of the last popped tuple whose prefix was no longer.
         self._last_at_most = np.full(depth + 1, -1)
 
-    def induced_prefixes(self, run: np.ndarray, sources: np.ndarray, codes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    def induced_prefixes(
+        self, run: np.ndarray, sources: np.ndarray, codes: np.ndarray, firsts: np.ndarray
+    ) -> np.ndarray:
         """The prefixes of what the ``sources`` in a popped run induce; each of the ``codes`` starts at its first."""
         ends, since = sources + 1, self._after_source[codes]
         starts = np.concatenate([ends[-1:], ends[:-1]])

@@ -1,9 +1,10 @@
 """Arrays and priority queues that a task keeps on disk once they outgrow its memory.
 
-They spill where Spark's own sorts do, into the executor's ``spark.local.dir``. The files have no
-name, vanish with the task and are never read by another, so a retry simply starts again.
+The files have no name, vanish with the task and are never read by another, so a retry simply
+starts again.
 """
 
+import io
 import os
 import tempfile
 from collections import defaultdict
@@ -18,26 +19,35 @@ from wattsite.llm.batches import run_starts
 
 @dataclass(frozen=True)
 class Memory:
-    """Work proceeds ``block`` elements at a time. An array or queue of more than ``resident_bytes`` goes to disk."""
+    """Work proceeds ``block`` elements at a time. An array or queue of more than ``resident_bytes`` goes to disk.
+
+    ``folder`` is a path that every executor has mounted. Without one, nothing goes to disk.
+    """
 
     block: int = 2**17
     resident_bytes: int = 2**24
+    folder: str | None = None
+
+    def holds(self, size: int) -> bool:
+        return size <= self.resident_bytes or self.folder is None
+
+    def spill_file(self) -> BinaryIO:
+        return tempfile.TemporaryFile(dir=self.folder) if self.folder else io.BytesIO()
+
+    def content(self, file: BinaryIO, kind: np.dtype) -> np.ndarray:
+        """What was written to a ``spill_file``, as an array that outlives it."""
+        return np.asarray(np.memmap(file, kind, "r")) if self.folder else np.frombuffer(file.getvalue(), kind)
 
     def zeros(self, size: int, kind: np.dtype) -> np.ndarray:
-        if size * np.dtype(kind).itemsize <= self.resident_bytes:
+        if self.holds(size * np.dtype(kind).itemsize):
             return np.zeros(size, kind)
-        with spill_file() as file:
+        with self.spill_file() as file:
             return np.asarray(np.memmap(file, kind, "w+", shape=size))
 
     def blocks(self, size: int) -> Iterator[slice]:
         return (slice(start, min(start + self.block, size)) for start in range(0, size, self.block))
 
 
-def spill_file() -> BinaryIO:
-    folders = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")
-    return tempfile.TemporaryFile(dir=folders[os.getpid() % len(folders)] or None)
-
-
 class SlotQueue:
     """A disk-backed priority queue whose keys are the slots ``0 .. size - 1``, each pushed once.
 
@@ -95,11 +105,11 @@ class SlotQueue:
         for start, end in zip(bounds, bounds[1:]):
             self._resident[int(lanes[start])].append((places[start:end].copy(), entries[start:end].copy()))
         self._resident_bytes += places.nbytes + entries.nbytes
-        if self._resident_bytes > self._memory.resident_bytes:
+        if not self._memory.holds(self._resident_bytes):
             self._spill()
 
     def _spill(self) -> None:
-        self._file = self._file or spill_file()
+        self._file = self._file or self._memory.spill_file()
         self._file.seek(0, os.SEEK_END)
         for lane, parts in self._resident.items():
             places, entries = map(np.concatenate, zip(*parts))

@@ -16,6 +16,8 @@ not sent to one shard. Its segments are cut again by longer anchors, which sprea
 
 import math
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +29,10 @@ from wattsite.errors import InvalidOptionsError
 from wattsite.llm.batches import arrow_schema, columns_of, map_batches, merge_ranges, record_batch, rows_of, run_starts
 from wattsite.llm.corpus import unique_texts
 from wattsite.llm.induced_sort import MAX_DEPTH, sort_suffixes
-from wattsite.llm.spilling import Memory, spill_file
+from wattsite.llm.spilling import Memory
 from wattsite.operators.joins import lookup
 from wattsite.operators.staging import broadcast_if_small, shuffles_released, stage
-from wattsite.session import parallelism
+from wattsite.session import parallelism, shared_folder
 
 _SPANS = "doc_id long, start int, end int"
 # Windows whose anchors are found at once; their numbers fill the low bits of a hash.
@@ -51,11 +53,17 @@ def remove_repeated_bytes(
     ``n_bytes``, the maximal ``removed`` ranges of bytes, and the bytes that are ``kept``. Those
     are binary, because a range may end inside a character.
 
+    Tasks spill to ``memory.folder``, by default ``spark.checkpoint.dir`` if that is a mounted path. With
+    neither, they take about 30 times ``shard_bytes`` of memory instead.
+
     A null text is empty. Rows that share an id are one document, with the text that sorts last.
     A row without an id is compared with nothing and comes back whole.
     """
     if not 1 <= window <= MAX_DEPTH:
         raise InvalidOptionsError(f"The window must be 1 to {MAX_DEPTH} bytes.")
+    shared = urlsplit(shared_folder(docs.sparkSession))
+    if memory.folder is None and urlsplit(docs.sparkSession.sparkContext.getCheckpointDir()).scheme == "file":
+        memory = replace(memory, folder=shared.path)
     rows = unique_texts(docs).selectExpr("doc_id", "0 AS start", "binary(text) AS data")
     with shuffles_released(docs.sparkSession):
         spans = _repeats(rows.where("doc_id IS NOT NULL"), window, math.ceil(window / 4), shard_bytes, memory)
@@ -145,7 +153,7 @@ def _sort_shard(
     batches: Iterable[pa.RecordBatch], window: int, memory: Memory, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """The spans of the windows that occur twice among one shard's segments."""
-    with spill_file() as text_file, spill_file() as placement_file:
+    with memory.spill_file() as text_file, memory.spill_file() as placement_file:
         for batch in batches:
             for doc_id, start, data, _ in rows_of(batch):
                 text_file.write(np.append(np.frombuffer(data, np.uint8) + np.uint16(_FIRST_BYTE), np.uint16(_GAP)))
@@ -153,7 +161,7 @@ def _sort_shard(
         if not text_file.tell():
             return
         text_file.write(bytes(2))
-        text, placements = np.asarray(np.memmap(text_file, np.uint16, "r")), np.memmap(placement_file, _PLACEMENT, "r")
+        text, placements = memory.content(text_file, np.uint16), memory.content(placement_file, _PLACEMENT)
 
     suffixes, prefixes = sort_suffixes(text, _FIRST_BYTE + 256, window, memory)
     repeats = memory.zeros(len(text), bool)
