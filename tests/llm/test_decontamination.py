@@ -45,22 +45,33 @@ def test_recall_against_comparing_everything(spark, block_bytes):
         for n, item in enumerate(items)
         for percent in (0, 10, 20, 20, 35)
     ]
-    pairs = ((doc, number, slow_distance(item, words)) for doc, words in enumerate(texts) for number, item in enumerate(items))
+    pairs = ((doc, n, slow_distance(item, words)) for doc, words in enumerate(texts) for n, item in enumerate(items))
     expected = {pair for pair in pairs if pair[2] <= len(items[pair[1]]) // 5}
 
-    docs, benchmark = documents(spark, enumerate(map(" ".join, texts))), benchmark_of(spark, enumerate(map(" ".join, items)))
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    benchmark = benchmark_of(spark, enumerate(map(" ".join, items)))
     found = {row[:3] for row in rows(find_leaks(docs, benchmark, block_bytes=block_bytes // 4))}
     assert found <= expected and len(found) >= 0.97 * len(expected) >= 97
     assert {pair for pair in expected if pair[2] == 0} <= found
 
 
+def test_a_very_long_item_is_judged_whole(spark):
+    prose = Prose(22)
+    item = prose.words(3000)
+    texts = [["before"] * 70 + item, ["changed"] * 600 + item[600:], item[:2399]]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = find_leaks(docs, benchmark_of(spark, [(1, " ".join(item))])).select("doc_id", "edits", "last_word")
+    assert_same(found, [(0, 0, 3069), (1, 600, 2999)])
+
+
 def test_odd_rows_case_and_punctuation(spark):
     prose = Prose(14)
     item, filler = prose.words(20), prose.words(50_000)
     shouted = ", ".join(item).upper()
-    data = [(1, shouted), (1, shouted), (2, " ".join(filler + item + item)), (3, " ".join(item[:10])), (4, " ".join(item[10:]))]
+    data = [(1, shouted), (1, shouted), (2, " ".join(filler + item + item))]
+    data += [(3, " ".join(item[:10])), (4, " ".join(item[10:]))]
     docs = documents(spark, data + odd_rows())
-    benchmark = benchmark_of(spark, [(7, " ".join(item)), (7, " ".join(item)), (None, prose.text(4)), (8, None), (9, ""), (10, "x")])
+    benchmark = benchmark_of(spark, [(7, " ".join(item))] * 2 + [(None, prose.text(4)), (8, None), (9, ""), (10, "x")])
 
     report = rows(contamination_report(docs, benchmark))
     leak = {"item_id": 7, "edits": 0, "first_word": 0, "last_word": 19}
@@ -72,7 +83,7 @@ def test_odd_rows_case_and_punctuation(spark):
     assert_same(kept.select("doc_id", "text"), data[3:] + odd_rows())
 
 
-@pytest.mark.parametrize(("data", "items"), [([], [(1, "a b c d e f g h")]), ([(1, None)], [(1, "a b c d e f g h")]), ([(1, "a")], [])])
+@pytest.mark.parametrize(("data", "items"), [([], [(1, "a " * 9)]), ([(1, None)], [(1, "a " * 9)]), ([(1, "a")], [])])
 def test_nothing_to_search(spark, data, items):
     report = contamination_report(documents(spark, data), benchmark_of(spark, items))
     assert rows(report) == [(1, False, 0, [])] * len(data)

@@ -5,6 +5,9 @@ word of every document. Windows are embedded and hashed (see ``cgk``), and where
 with an item, the exact edit distance decides. A window is not embedded if it has too few of the
 group's pairs and triples of words to be near any item; that test is cheap and cannot lose a match.
 
+A long item is looked for by its pieces, one of which has at most its share of the edits. The exact
+check is always on the whole item.
+
 The benchmark is indexed in blocks of bounded size, each of which is broadcast for one pass over
 the documents. The documents are never shuffled.
 """
@@ -29,6 +32,7 @@ from wattsite.operators.staging import broadcast_if_small, size_of, stage
 _LEAKS = "doc_id long, item_id long, edits int, first_word long, last_word long"
 # The longest item of a group is at most this many times as long as the group's window.
 _GROUP_SPREAD = 1.2
+_MAX_PIECE_WORDS = 64
 _WINDOWS_AT_ONCE = 2000
 # What the keys of one item take in an index, at most about.
 _ITEM_KEY_BYTES = 4096
@@ -70,7 +74,7 @@ def find_leaks(
     """
     items = stage(texts(benchmark.select(F.col("item_id").alias("doc_id"), "text")).distinct())
     size = size_of(items)
-    blocks = max(1, math.ceil((size.rows * _ITEM_KEY_BYTES + 16 * size.bytes) / block_bytes))
+    blocks = max(1, math.ceil((size.rows * _ITEM_KEY_BYTES + 32 * size.bytes) / block_bytes))
 
     def search(block: int) -> DataFrame:
         index = _Index(items.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)) == block).collect(), rule)
@@ -117,7 +121,7 @@ def _run_hashes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _LengthGroup:
-    """The short runs of words and the sorted keys of items of similar length, whose windows have the size of the shortest."""
+    """The short runs of words and the sorted keys of items of similar length. Windows are as long as the shortest."""
 
     def __init__(self, items: dict[int, np.ndarray], rule: LeakRule) -> None:
         lengths = [len(words) for words in items.values()]
@@ -162,13 +166,19 @@ class _Index:
         self._rule, self._ids = rule, [item_id for item_id, _ in rows]
         self._items = np.split(hashes, words.offsets[1:-1])
 
-        groups, window = [], 0
-        for number, item in sorted(enumerate(self._items), key=lambda numbered: len(numbered[1])):
+        pieces, self._origins = [], []
+        for number, item in enumerate(self._items):
             if len(item) >= rule.min_words:
-                if len(item) > window * _GROUP_SPREAD:
-                    groups.append({})
-                    window = len(item)
-                groups[-1][number] = item
+                parts = np.array_split(item, math.ceil(len(item) / _MAX_PIECE_WORDS))
+                pieces += parts
+                self._origins += [(number, offset) for offset in offsets_of([*map(len, parts)])[:-1].tolist()]
+
+        groups, window = [], 0
+        for number, piece in sorted(enumerate(pieces), key=lambda numbered: len(numbered[1])):
+            if len(piece) > window * _GROUP_SPREAD:
+                groups.append({})
+                window = len(piece)
+            groups[-1][number] = piece
         self._groups = [_LengthGroup(items, rule) for items in groups]
 
     def search(self, batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -187,11 +197,12 @@ class _Index:
                 yield doc_ids[doc], self._ids[number], *min(passages)
 
     def _candidates(self, hashes: np.ndarray, owners: np.ndarray) -> dict[tuple[int, int], list[int]]:
-        """For each document and item, the starts of the windows that collide with the item."""
+        """For each document and item, where the item would start by each window that collides with it."""
         reach = max((group.size for group in self._groups), default=1)
         padded = np.pad(hashes, (0, reach), constant_values=PAD)
         runs, candidates = _run_hashes(padded), defaultdict(list)
         for group in self._groups:
-            for number, start in group.collisions(padded, group.within_reach(runs, len(hashes))):
-                candidates[int(owners[start]), number].append(start)
+            for piece, start in group.collisions(padded, group.within_reach(runs, len(hashes))):
+                number, offset = self._origins[piece]
+                candidates[int(owners[start]), number].append(start - offset)
         return candidates
