@@ -2,8 +2,15 @@
 
 Each stage works on all that its predecessor kept. Its result is written as Parquet and read
 again, so no stage repeats another's work when an executor is lost.
+
+Every stage reads whole texts, however long, and turns an empty table into an empty one. All but the
+last pass on every column, whatever its name, nulls included. Null and empty texts go in the first
+stage and would pass the others. Rows that share an id become one in the second, where the smallest
+id wins among copies. A row without an id can be dropped only by the first.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +21,7 @@ from wattsite.llm.near_dedup import drop_near_duplicates
 from wattsite.llm.pii import with_pseudonyms
 from wattsite.llm.quality import keep_good_documents, learn_quality_rules
 from wattsite.llm.queries import pseudonym_key, word_tokenizer
-from wattsite.session import scratch_folder
+from wattsite.session import scratch_folder, session_builder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(f"{output_dir}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--input", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the table of each stage")
+    arguments = parser.parse_args()
+    tokens = run(session_builder("corpus-pipeline").getOrCreate(), arguments.input, arguments.output)
+    tokens.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()

@@ -13,7 +13,8 @@ from wattsite.llm.tokenizer_file import load_tokenizer
 
 # Pieces of deliberately garbled text, made up to strain splitting and normalising.
 PIECES = [
-    *"a aa aaaa The THE 's 'S 'll ' 12 ² ½ ٣ . ... !? _ é e\u0301 \u0301 ß ſ İ Σ ΟΔΟΣ ǅ 中文 한글 🔋 👩‍👧 \U0001fae8 \ua7c0".split(" "),
+    *"a aa aaaa The THE 's 'S 'll ' 12 ² ½ ٣ . ... !? _".split(" "),
+    *"é e\u0301 \u0301 ß ſ İ Σ ΟΔΟΣ ǅ 中文 한글 🔋 👩‍👧 \U0001fae8 \ua7c0".split(" "),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "</w>"),
     *(" ", " ", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "\x00", "\u200b", "\ufeff"),
 ]
@@ -22,7 +23,8 @@ PIECES = [
 def garbled(count):
     rng = random.Random(5)
     characters = [chr(point) for point in rng.sample([*range(0xD800), *range(0xE000, 0x20000)], 3000)]
-    return ["".join(rng.choices(rng.choice([PIECES, PIECES * 40 + characters]), k=rng.randint(1, 30))) for _ in range(count)]
+    pools = rng.choices([PIECES, PIECES * 40 + characters], k=count)
+    return ["".join(rng.choices(pool, k=rng.randint(1, 30))) for pool in pools]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -38,14 +40,16 @@ def test_agrees_with_the_tokenizers_library(spark, tokenizer_dir, name):
 
 def test_bytes_survive_a_round_trip_even_if_nothing_is_remembered(spark, tokenizer_dir, monkeypatch):
     monkeypatch.setattr(bpe, "_CACHE_BYTES", 0)
-    tokenizer, data = load_tokenizer(f"{tokenizer_dir}/byte_bpe_50k.json"), [*enumerate(garbled(300)), *odd_rows(40_000)]
+    tokenizer = load_tokenizer(f"{tokenizer_dir}/byte_bpe_50k.json")
+    data = [*enumerate(garbled(300)), *odd_rows(40_000)]
     decoded = bpe.decode(bpe.encode(documents(spark, data), tokenizer), tokenizer)
     assert_same(decoded, [(doc_id, text or "") for doc_id, text in data])
 
 
 def test_null_and_unknown_ids_are_skipped(spark, tokenizer_dir):
     encoded = frame(spark, [(1, None), (2, []), (None, [64, None, -1, 10**6, 65])], "doc_id long, token_ids array<int>")
-    assert_same(bpe.decode(encoded, load_tokenizer(f"{tokenizer_dir}/byte_bpe_50k.json")), [(1, ""), (2, ""), (None, "ab")])
+    decoded = bpe.decode(encoded, load_tokenizer(f"{tokenizer_dir}/byte_bpe_50k.json"))
+    assert_same(decoded, [(1, ""), (2, ""), (None, "ab")])
 
 
 @pytest.mark.parametrize("data", [[], [(1, None)]])

@@ -39,7 +39,8 @@ def shape(text):
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
 def test_the_network_is_a_permutation_that_the_key_undoes(size):
     image = [Feistel(KEY).number(value, size, "tweak") for value in range(size)]
-    assert sorted(image) == [Feistel(KEY, inverse=True).number(value, size, "tweak") for value in image] == [*range(size)]
+    restored = [Feistel(KEY, inverse=True).number(value, size, "tweak") for value in image]
+    assert sorted(image) == restored == [*range(size)]
     assert size < 10 or image != [Feistel(b"other").number(value, size, "tweak") for value in range(size)]
 
 
@@ -58,9 +59,9 @@ def test_every_format_is_kept_and_stays_valid(spark):
 
 
 def test_a_day_is_linked_across_spellings_but_not_across_keys(spark):
-    spellings = {"1984-11-23": "%Y-%m-%d", "11/23/1984": "%m/%d/%Y", "23.11.1984": "%d.%m.%Y", "November 23, 1984": "%B %d, %Y"}
+    spellings = {f"{datetime(1984, 11, 23):{form}}": form for form in ("%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y", "%B %d, %Y")}
     one, other = (
-        {datetime.strptime(row["text"], form) for row, form in zip(rewritten(spark, spellings, key), spellings.values())}
+        set(map(datetime.strptime, (row["text"] for row in rewritten(spark, spellings, key)), spellings.values()))
         for key in (KEY, b"another made-up key")
     )
     assert len(one) == len(other) == 1 and len(one | other | {datetime(1984, 11, 23)}) == 3

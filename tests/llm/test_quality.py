@@ -37,7 +37,8 @@ def test_counts_agree_with_plain_python(spark):
     pieces = ["a ", "a ", "a ", "b ", "\n", "a\r\n", " \n", "#<", "🔋", "\xa0", "\x0b", "1 2 3 4 5 6 7 8 "]
     texts = ["".join(prose.random.choices(pieces, k=prose.random.randint(0, 90))) for _ in range(400)]
     distinct = [f"w{n}" for n in range(60)]
-    texts += [" ".join(distinct[:size] + distinct[:9]) for size in (10, 11, 50, 51)] + ["a " * size for size in (7, 8, 9)]
+    texts += [" ".join(distinct[:size] + distinct[:9]) for size in (10, 11, 50, 51)]
+    texts += ["a " * size for size in (7, 8, 9)]
     data = [*enumerate(texts), *odd_rows()]
     judged = judge_quality(documents(spark, data), [])
     assert_same(judged.select("doc_id", *COUNTS), [(doc_id, *slow_counts(text)) for doc_id, text in data])
@@ -60,7 +61,8 @@ def test_covering_finds_conjunctions_and_prunes_away_noise():
 
 
 def test_the_first_rule_that_fires_is_named(spark):
-    rules = [Rule((Condition("id", True, 2.5),), 1, 1.0), Rule((Condition("id", True, 0.5), Condition("id", False, 9.0)), 1, 1.0)]
+    large, middle = (Condition("id", True, 2.5),), (Condition("id", True, 0.5), Condition("id", False, 9.0))
+    rules = [Rule(conditions, support=1, precision=1.0) for conditions in (large, middle)]
     assert rows(spark.range(0, 5, 2).select(first_rule(rules))) == [(None,), ("id > 0.5 AND id <= 9.0",), ("id > 2.5",)]
 
 

@@ -57,7 +57,8 @@ def test_only_the_first_copy_of_a_very_common_passage_stays(spark):
 
 def test_a_repeat_at_the_end_of_a_very_long_text(spark):
     text = Prose(3).text(30_000) + " "
-    ((_, kept, *counts, _),) = rows(remove_repeated_sentences(documents(spark, [(1, text + "".join(sentences_of(text)[:9]))])))
+    docs = documents(spark, [(1, text + "".join(sentences_of(text)[:9]))])
+    ((_, kept, *counts, _),) = rows(remove_repeated_sentences(docs))
     assert kept == text and counts == [30_009, 9]
 
 

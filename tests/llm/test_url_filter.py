@@ -37,11 +37,13 @@ def test_agrees_with_trying_every_rule(spark, either_path):
 
     rules = [(host(), path(), rng.choice(["allow", "block"])) for _ in range(400)]
     rules += [*rules[:20], ("b", None, "allow"), (None, "/", "block"), ("a", "/", None)]
-    urls = [f"https://{host()}{path()}{rng.choice(['', '?q=/a', '#x://b/'])}" for _ in range(900)] + ["http://b/a"] * 500
+    urls = [f"https://{host()}{path()}{rng.choice(['', '?q=/a', '#x://b/'])}" for _ in range(900)]
+    urls += ["http://b/a"] * 500
     urls += [None, "", "a.b/a", "://", "http://?a.b", "http://b/" + "x" * 100_000, "http://a\n.b/a\n"]
     pages = [*enumerate(urls), (0, urls[0]), (0, urls[1]), (None, urls[2]), (None, urls[2])]
     with spark_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        result = judged(spark, pages, rules).selectExpr("page_id", "host", "path", "rule", "IF(rule IS NULL, NULL, verdict)")
+        ruled = "IF(rule IS NULL, NULL, verdict)"
+        result = judged(spark, pages, rules).selectExpr("page_id", "host", "path", "rule", ruled)
         assert_same(result, [(page_id, *slow_rule(url, rules)) for page_id, url in pages])
 
 

@@ -5,8 +5,9 @@ pair of every word, by binary search over the sorted pair keys, and merges it wh
 in that word. Finished words leave the array. Nothing is shuffled.
 
 Every input row gives one output row, also if it is repeated or has no id. A null text or token
-list counts as empty. Texts are never truncated or padded and no special token is added, but one
-that is spelled out in a text gets its own id.
+list counts as empty. Texts of any length are never truncated or padded and no special token is
+added, but one that is spelled out in a text gets its own id. Of equal pairs that overlap, the left
+one merges. An empty table gives no rows, and other columns are ignored.
 """
 
 import re

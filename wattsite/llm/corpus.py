@@ -22,18 +22,23 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
 
 
-def unique_texts(docs: DataFrame) -> DataFrame:
-    """``texts`` with one row per id, for operators that compare documents with each other.
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs``, with all columns, in which rows that share an id are one document: the row whose text sorts last.
 
-    Rows that share an id are one document, whose text is the one that sorts last. Rows without an
-    id stay as they are. Only the texts of repeated ids are shuffled.
+    Rows without an id stay as they are. Only the rows of repeated ids are shuffled.
     """
-    rows = texts(docs)
-    repeated = stage(rows.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL"))
+    repeated = stage(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL"))
     if not size_of(repeated).rows:
-        return rows
-    merged = lookup(rows, repeated, ["doc_id"], "semi", "count").groupBy("doc_id").agg(F.max("text").alias("text"))
-    return lookup(rows, repeated, ["doc_id"], "anti", "count").unionByName(merged)
+        return docs
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    last = F.max_by("row", F.struct("row.text", F.xxhash64(F.col("row").cast("string")))).alias("row")
+    merged = lookup(rows, repeated, ["doc_id"], "semi", "count").groupBy("doc_id").agg(last)
+    return lookup(rows, repeated, ["doc_id"], "anti", "count").union(merged).select("row.*")
+
+
+def unique_texts(docs: DataFrame) -> DataFrame:
+    """``texts`` with ``one_row_per_id``, for operators that compare documents with each other."""
+    return one_row_per_id(texts(docs))
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

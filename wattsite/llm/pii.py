@@ -32,7 +32,8 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = tuple(FOR
     Every input row gives one output row, also if it is repeated or has no id. A null text stays
     null and has no findings. A value that fails validation, such as a wrong check digit or the
     30th of February, is left alone. With ``undo`` the same key restores the original values; only
-    the leading zeros of a date's day and month may differ.
+    the leading zeros of a date's day and month may differ. Texts of any length are searched whole,
+    and of overlapping values the first wins. An empty table gives no rows, and other columns are ignored.
     """
     result = F.inline(F.array(pseudonyms(F.col("text"), key, kinds, undo)))
     return docs.select("doc_id", "text").select("doc_id", result)

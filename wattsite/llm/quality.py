@@ -1,8 +1,9 @@
 """Rejecting junk by fixed limits and by a decision list that is learned from labels.
 
 Judging is a single pass of built-in functions: no Python runs in tasks and nothing is shuffled.
-Every input row is judged on its own, also if it is repeated or has no id. A null or empty text
-has no words and so fails the fixed limits.
+Every input row is judged whole and on its own, also if it is very long, repeated or has no id. A
+null or empty text has no words and so fails the fixed limits. An empty table gives no rows, and
+other columns have no effect, whatever their names.
 """
 
 from collections.abc import Sequence
@@ -23,7 +24,8 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
     """Ordered rules that fire on documents whose ``quality`` label is 0.
 
     They are learned from the statistics of at most ``max_examples`` labelled documents, which
-    Spark computes over their whole texts. Without such documents there are no rules.
+    Spark computes over their whole texts. Null labels are ignored, and of several under one id the
+    greatest counts. Without labelled documents there are no rules.
     """
     sample = labelled_sample(docs, labels, "quality", max_examples)
     measured = _measured(sample, F.struct(F.xxhash64("doc_id"), "label"))

@@ -75,7 +75,8 @@ def _fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     )
     innermost = under_paths.select("row.*", F.try_element_at("stack", F.lit(-1)).alias("top"))
     rule = F.expr("concat(right(host, domain_length - 1), left(path, top.length - domain_length - 1))").alias("rule")
-    return innermost.withColumn("fit", F.when(F.isnotnull("top"), F.struct("top.length", "domain_length", "top.label", rule)))
+    fit = F.struct("top.length", "domain_length", "top.label", rule)
+    return innermost.withColumn("fit", F.when(F.isnotnull("top"), fit))
 
 
 def _checked(rules: DataFrame, default: str) -> DataFrame:
