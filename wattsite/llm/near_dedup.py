@@ -1,17 +1,22 @@
 """Grouping near copies by MinHash bands, odd sketches and an exact check of every link.
 
 1. Documents with the same set of shingles become one representative, however many there are.
-2. Representatives that share a band share a bucket. Large buckets are cut into blocks.
-3. In its block, each document proposes only its nearest neighbours by odd sketch. The proposals
-   that hold on the full sets join most of each group, with work linear in the group's size.
-4. Buckets that still span several components are searched completely, tile by tile, for pairs
-   from different components. The bucket's largest component is never compared with itself.
-
-No bucket is capped, and no link rests on an estimate.
+2. Representatives that share a band share a bucket. Large buckets are cut into blocks, and a task
+   compares the odd sketches in one *tile*, a pair of blocks, at a time.
+3. A first pass looks only inside two blocks per document. That joins most of each group of near
+   copies, with work linear in the group's size.
+4. A second pass searches all buckets that still span several components, completely, for pairs
+   from different components. A bucket's largest component is never compared with itself.
+
+Pairs never become rows. Each document has one block as its *home*, and its text travels once to
+each home in which it has a close sketch. There the full sets decide, and only links that join two
+components are returned. No bucket is capped, and no link rests on an estimate.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,55 +25,56 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattsite.llm.batches import columns_of, extend_hashes, map_batches, offsets_of, rows_of, run_starts, split_words
-from wattsite.llm.corpus import unique_texts, without_documents
+from wattsite.errors import InvalidOptionsError
+from wattsite.llm.batches import columns_of, map_batches, map_groups, offsets_of, rows_of
+from wattsite.llm.corpus import one_row_per_id, unique_texts, without_documents
 from wattsite.llm.odd_sketch import SketchPlan, distances
+from wattsite.llm.shingles import hashed_shingles, numbered_shingles
 from wattsite.operators.components import connected_components
 from wattsite.operators.joins import lookup
-from wattsite.operators.staging import broadcast_if_small, size_of, stage
+from wattsite.operators.staging import broadcast_if_small, shuffles_released, size_of, stage
 from wattsite.session import TASK_ROWS, parallelism, setting
 
+# In a block, a document takes one place, and another for each so many bytes of its text.
+_PLACE_BYTES = 8192
+_MEMBER = ["doc_id", "home", "component", "n_shingles", "sketch"]
+
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 5, plan: SketchPlan = SketchPlan(), block_docs: int = 512
+    docs: DataFrame, shingle_words: int = 5, plan: SketchPlan = SketchPlan(), block_places: int = 512
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     A document's set holds its distinct runs of ``shingle_words`` words, with A-Z in lower case; a
     shorter text is a single shingle. Documents are linked if their sets have a Jaccard similarity
     of at least ``plan.percent``. ``component_id`` is the smallest id that links reach, and that
-    document is kept. A task compares at most ``block_docs`` sketches with as many at a time.
+    document is kept. A block holds about ``block_places`` documents, or fewer long ones.
 
-    A text that is null or has no words is linked with nothing. Rows that share an id are one
-    document, with the text that sorts last. A row without an id has no component and is kept.
+    Texts of any length count whole. One that is null or has no words is linked with nothing. Rows
+    that share an id are one document, with the text that sorts last. A row without an id has no
+    component and is kept. An empty table gives no rows, and other columns are ignored.
     """
+    if min(shingle_words, block_places) < 1:
+        raise InvalidOptionsError("A shingle needs at least one word, and a block at least one place.")
     rows = unique_texts(docs)
-    signed = stage(
-        map_batches(
-            rows,
-            lambda batch: _signatures(batch, shingle_words, plan),
-            "doc_id long, n_shingles long, set_hash binary, bands array<long>, sketch binary",
-        )
-    )
-    comparable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
-    equal_sets = comparable.groupBy("set_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    represented = lookup(signed, equal_sets.where("copies > 1"), ["set_hash"], "left", "copies").withColumn(
-        "node", F.expr("IF(first_id < doc_id, first_id, doc_id)")
-    )
-    members = _bucket_members(represented.where("node = doc_id AND n_shingles > 0"))
-
-    involved = broadcast_if_small(members.select("doc_id").distinct())
-    sketches = stage(signed.join(involved, "doc_id", "semi").select("doc_id", "n_shingles", "sketch"))
-    full_texts = stage(rows.join(involved, "doc_id", "semi"))
 
-    def confirmed(tiles: DataFrame, nearest_only: bool) -> DataFrame:
-        pairs = _similar_sketches(tiles.join(broadcast_if_small(sketches), "doc_id"), plan, nearest_only)
-        return stage(_exact_links(pairs, full_texts, shingle_words, plan.percent))
-
-    roots = _components(confirmed(_blocks(members, block_docs), nearest_only=True))
-    more_links = confirmed(_unsettled_tiles(members, roots, block_docs), nearest_only=False)
-    if size_of(more_links).rows:
-        roots = _components(stage(roots.union(more_links)))
+    def links_in(tiles: DataFrame) -> DataFrame:
+        guests = rows.join(broadcast_if_small(_partner_homes(tiles, plan)), "doc_id")
+        meetings = _seated(guests.withColumn("other", F.explode("partner_homes")), "0", "home", "text")
+        confirm = partial(_exact_links, plan=plan, width=shingle_words)
+        return map_groups(meetings, "tile", confirm, "node long, root long")
+
+    with shuffles_released(docs.sparkSession):
+        schema = "doc_id long, places int, n_shingles long, set_hash binary, bands array<long>, sketch binary"
+        signed = stage(map_batches(rows, partial(_signatures, plan=plan, width=shingle_words), schema))
+        equal_sets = signed.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("set_hash")
+        equal_sets = equal_sets.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
+        represented = lookup(signed, equal_sets, ["set_hash"], "left", "copies").withColumn(
+            "node", F.expr("IF(first_id < doc_id, first_id, doc_id)")
+        )
+        members = _bucket_members(represented.where("node = doc_id AND n_shingles > 0"), block_places)
+        roots = _components(links_in(_first_tiles(members)))
+        roots = _components(roots.union(links_in(_unsettled_tiles(members, roots, block_places))))
 
     grouped = lookup(represented.select("doc_id", "n_shingles", "node"), roots, ["node"], "left")
     return grouped.selectExpr(
@@ -77,16 +83,17 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, plan: SketchPlan = SketchPlan()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose document ``near_duplicate_groups`` keeps."""
-    return without_documents(docs, near_duplicate_groups(docs, shingle_words, plan).where("NOT kept"))
+    """One row, with all its columns, for each document that ``near_duplicate_groups`` keeps."""
+    return without_documents(one_row_per_id(docs), near_duplicate_groups(docs, shingle_words, plan).where("NOT kept"))
 
 
-def _signatures(batch: pa.RecordBatch, width: int, plan: SketchPlan) -> list:
-    sets = _shingle_hashes(batch["text"], width)
+def _signatures(batch: pa.RecordBatch, plan: SketchPlan, width: int) -> list:
+    sets = hashed_shingles(batch["text"], width)
     samples = plan.minhash(sets)
     bands = plan.band_keys(samples)
     return [
         batch["doc_id"],
+        1 + pc.binary_length(batch["text"]).to_numpy() // _PLACE_BYTES,
         [len(shingles) for shingles in sets],
         [xxhash.xxh3_128_digest(shingles) for shingles in sets],
         pa.FixedSizeListArray.from_arrays(bands.ravel(), bands.shape[1]),
@@ -94,129 +101,124 @@ def _signatures(batch: pa.RecordBatch, width: int, plan: SketchPlan) -> list:
     ]
 
 
-def _shingle_hashes(batch: pa.Array, width: int) -> list[np.ndarray]:
-    """Each text's distinct shingles as sorted 64-bit hashes."""
-    words = split_words(pc.ascii_lower(batch))
-    # Entry k holds, for each word, the hash of the k + 1 words that start there.
-    runs = [words.hashes()]
-    for extra in range(1, width):
-        runs.append(extend_hashes(runs[-1][:-1], runs[0][extra:]))
-    sets = []
-    for start, end in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist()):
-        extra = max(min(end - start, width) - 1, 0)
-        shingles = np.sort(runs[extra][start : end - extra])
-        sets.append(shingles[run_starts(shingles)])
-    return sets
+def _bucket_members(representatives: DataFrame, block_places: int) -> DataFrame:
+    """The documents that share a bucket, with those ``buckets``, largest first. Equal buckets count once."""
+    banded = representatives.select("doc_id", "places", F.explode("bands").alias("bucket"))
+    buckets = banded.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.sum("places").alias("load"), F.bit_xor(F.xxhash64("doc_id")).alias("members")
+    )
+    different = buckets.where("size > 1").groupBy("size", "load", "members").agg(F.min("bucket").alias("bucket"))
+    entry = F.struct("size", "bucket", F.ceil(F.col("load") / block_places).alias("blocks"))
+    shared = lookup(banded, different.drop("members"), ["bucket"], frequency="size").groupBy("doc_id")
+    shared = shared.agg(F.sort_array(F.collect_list(entry), asc=False).alias("buckets"))
+    return stage(representatives.select("doc_id", "n_shingles", "sketch").join(broadcast_if_small(shared), "doc_id"))
 
 
-def _bucket_members(representatives: DataFrame) -> DataFrame:
-    """``bucket``, its ``size`` and ``doc_id``, for buckets of two or more. Buckets with equal members count once."""
-    banded = representatives.select("doc_id", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
-    different = buckets.where("size > 1").groupBy("size", "members").agg(F.min("bucket").alias("bucket"))
-    return stage(lookup(banded, different.select("bucket", "size"), ["bucket"], frequency="size"))
+def _random_block(bucket: str, draw: int) -> str:
+    """SQL for the id of a document's block in a bucket. A bucket of several blocks is dealt anew in each draw."""
+    number = f"IF({bucket}.blocks > 1, 2 * pmod(xxhash64(doc_id, {draw}), {bucket}.blocks) + {draw}, 0)"
+    return f"xxhash64({bucket}.bucket, {number})"
 
 
-def _blocks(members: DataFrame, block_docs: int) -> DataFrame:
-    """Deal each bucket at random into blocks, each of which is a tile with itself."""
-    dealt = members.withColumn("block", F.expr(f"pmod(xxhash64(doc_id, bucket), ceil(size / {block_docs}))"))
-    return dealt.selectExpr("bucket", "block AS low", "block AS high", "block", "doc_id", "doc_id AS component")
+def _first_tiles(members: DataFrame) -> DataFrame:
+    """Each document in a block of its largest bucket and in one of its second largest, each a tile with itself."""
+    blocks = _random_block("buckets[0]", 0), _random_block("buckets[least(1, size(buckets) - 1)]", 1)
+    homes = members.withColumn("home", F.expr(f"explode(array_distinct(array({', '.join(blocks)})))"))
+    return _seated(homes.withColumns({"component": F.col("doc_id"), "other": F.col("home")}), "0", "home")
 
 
-def _unsettled_tiles(members: DataFrame, roots: DataFrame, block_docs: int) -> DataFrame:
-    """Tiles, each a pair of blocks, in which all members of a bucket from different components meet.
+def _unsettled_tiles(members: DataFrame, roots: DataFrame, block_places: int) -> DataFrame:
+    """Tiles in which all members of a bucket from different components meet.
 
     The documents outside the bucket's largest component fill the first blocks, and only tiles
     with one of those blocks are made.
     """
-    placed = members.join(broadcast_if_small(roots), F.expr("doc_id = node"), "left")
-    placed = placed.selectExpr("bucket", "doc_id", "coalesce(root, doc_id) AS component")
-    parts = placed.groupBy("bucket", "component").count()
-    shapes = parts.groupBy("bucket").agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("main"))
+    placed = members.join(broadcast_if_small(roots), F.expr("doc_id = node"), "left").withColumns(
+        {"home": F.expr(_random_block("buckets[0]", 0)), "component": F.coalesce("root", "doc_id")}
+    )
+    placed = placed.select(*_MEMBER, F.explode("buckets.bucket").alias("bucket"))
+    parts = placed.groupBy("bucket", "component").count().groupBy("bucket")
+    shapes = parts.agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("main"))
     unsettled = shapes.where("main.count < size").selectExpr(
         "bucket",
         "size",
         "main.component AS main",
-        f"ceil((size - main.count) / {block_docs}) AS outer_blocks",
-        f"ceil(main.count / {block_docs}) AS main_blocks",
+        f"ceil((size - main.count) / {block_places}) AS outer_blocks",
+        f"ceil(main.count / {block_places}) AS main_blocks",
     )
-    block = "IF(component = main, outer_blocks + pmod(xxhash64(doc_id), main_blocks), pmod(xxhash64(doc_id), outer_blocks))"
-    partners = "explode(sequence(0, outer_blocks + IF(component = main, 0, main_blocks) - 1))"
-    met = lookup(placed, unsettled, ["bucket"], frequency="size").selectExpr("*", f"{block} AS block", f"{partners} AS other")
-    return met.selectExpr("bucket", "least(block, other) AS low", "greatest(block, other) AS high", "block", "doc_id", "component")
-
-
-def _similar_sketches(tiles: DataFrame, plan: SketchPlan, nearest_only: bool) -> DataFrame:
-    """Distinct pairs of ``earlier`` and ``later`` ids, from different components, that the sketches let through."""
-    member = F.struct(F.expr("block = high").alias("is_high"), "doc_id", "component", "n_shingles", "sketch")
-    gathered = tiles.groupBy("bucket", "low", "high").agg(F.collect_list(member).alias("members"))
-    close = map_batches(
-        gathered.select(F.expr("low = high").alias("is_square"), "members"),
-        lambda batch: _compare_tiles(batch, plan, nearest_only),
-        "doc_id long, partner long, distance int",
+    ticket = "xxhash64(doc_id)"
+    met = lookup(placed, unsettled, ["bucket"], frequency="size").selectExpr(
+        "*",
+        f"IF(component = main, outer_blocks + pmod({ticket}, main_blocks), pmod({ticket}, outer_blocks)) AS block",
+        "explode(sequence(0, outer_blocks + IF(component = main, 0, main_blocks) - 1)) AS other",
+    )
+    return _seated(met, "bucket", "block")
+
+
+def _seated(rows: DataFrame, scope: str, own: str, *keep: str) -> DataFrame:
+    """The ``tile`` in which each row's ``own`` block meets the ``other`` one, and the sides on which the row sits."""
+    tile = f"xxhash64({scope}, least({own}, other), greatest({own}, other))"
+    sides = f"{own} <= other AS is_left", f"{own} >= other AS is_right"
+    return rows.selectExpr(f"{tile} AS tile", *sides, *_MEMBER, *keep)
+
+
+def _close_sketches(batch: pa.RecordBatch, bounds: np.ndarray, plan: SketchPlan) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per tile: the rows on its left and right, and which pairs of them, from different components, may be links."""
+    is_left, is_right, components, sizes = (
+        batch[name].to_numpy(zero_copy_only=False) for name in ("is_left", "is_right", "component", "n_shingles")
     )
-    if nearest_only:
-        per_side = close.groupBy("doc_id", F.expr("partner < doc_id"))
-        close = per_side.agg(F.min(F.struct("distance", "partner"))["partner"].alias("partner"))
-    return close.selectExpr("least(doc_id, partner) AS earlier", "greatest(doc_id, partner) AS later").distinct()
-
-
-def _compare_tiles(batch: pa.RecordBatch, plan: SketchPlan, nearest_only: bool) -> list:
-    """All close pairs of each tile, or only each document's nearest earlier and nearest later partner."""
-    members = batch["members"].flatten()
-    is_high, ids, components, sizes = (field.to_numpy(zero_copy_only=False) for field in members.flatten()[:4])
-    sketches = np.frombuffer(b"".join(members.field("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
-    bounds, limit = offsets_of(batch["members"].value_lengths().to_numpy()), plan.max_distance()
-
-    found = []
-    for is_square, start, end in zip(batch["is_square"].to_pylist(), bounds, bounds[1:]):
-        tile = start + np.argsort(ids[start:end])
-        left, right = (tile, tile) if is_square else (tile[~is_high[tile]], tile[is_high[tile]])
-        apart = distances(sketches[left], sketches[right])
+    sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint64).reshape(len(batch), -1)
+    limit = plan.max_distance()
+    for start, end in pairwise(bounds):
+        left, right = start + np.flatnonzero(is_left[start:end]), start + np.flatnonzero(is_right[start:end])
+        close = (distances(sketches[left], sketches[right]) <= limit) & (components[left, None] != components[right])
         # Sets cannot be more similar than their sizes are.
         smaller, larger = np.minimum.outer(sizes[left], sizes[right]), np.maximum.outer(sizes[left], sizes[right])
-        close = (apart <= limit) & (100 * smaller >= plan.percent * larger)
-        close &= components[left, None] != components[right]
-        if nearest_only:
-            close = _row_minima(apart, np.tril(close)) | _row_minima(apart, np.triu(close))
-        elif is_square:
-            close = np.triu(close)
-        rows, columns = np.nonzero(close)
-        found.append((ids[left[rows]], ids[right[columns]], apart[rows, columns]))
-    return [np.concatenate(column) for column in zip(*found)]
-
-
-def _row_minima(values: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-    best = np.where(allowed, values, np.iinfo(values.dtype).max).argmin(axis=1)
-    return allowed & (np.arange(values.shape[1]) == best[:, None])
-
-
-def _exact_links(pairs: DataFrame, full_texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs that are similar enough by their shingles themselves, with no hashing."""
-    # One original may be the partner of very many copies, on either side of the pair.
-    both = stage(pairs)
-    for side in ("earlier", "later"):
-        both = lookup(both.withColumnRenamed(side, "doc_id"), full_texts, ["doc_id"])
-        both = both.withColumnsRenamed({"doc_id": side, "text": f"{side}_text"})
-
-    def shingles(text: str) -> set[tuple[bytes, ...]]:
-        words = text.encode().lower().split()
-        return set(zip(*(words[skip:] for skip in range(width)))) or {tuple(words)}
-
-    def is_link(one: set, other: set) -> bool:
-        shared = len(one & other)
-        return 100 * shared >= percent * (len(one) + len(other) - shared)
-
-    return map_batches(
-        both.select("earlier", "later", "earlier_text", "later_text"),
-        lambda batch: columns_of(row[:2] for row in rows_of(batch) if is_link(*map(shingles, row[2:]))),
-        "earlier long, later long",
-    )
+        yield left, right, close & (100 * smaller >= plan.percent * larger)
+
+
+def _partner_homes(tiles: DataFrame, plan: SketchPlan) -> DataFrame:
+    """The members that have a close sketch in some tile, each with the distinct homes of those partners."""
+
+    def compare(batch: pa.RecordBatch, bounds: np.ndarray) -> list:
+        homes, found = batch["home"].to_numpy(), {}
+        for left, right, close in _close_sketches(batch, bounds, plan):
+            for own, others, marks in ((left, right, close), (right, left, close.T)):
+                for at in np.flatnonzero(marks.any(axis=1)):
+                    found.setdefault(int(own[at]), set()).update(homes[others[marks[at]]].tolist())
+        return [*batch.select(_MEMBER).take(list(found)).columns, list(map(list, found.values()))] if found else []
+
+    schema = "doc_id long, home long, component long, n_shingles long, sketch binary, homes array<long>"
+    partners = map_groups(tiles, "tile", compare, schema).groupBy(_MEMBER)
+    return partners.agg(F.array_distinct(F.flatten(F.collect_set("homes"))).alias("partner_homes"))
+
+
+def _exact_links(batch: pa.RecordBatch, bounds: np.ndarray, plan: SketchPlan, width: int) -> list:
+    """Check close sketches on the shingles themselves. Documents that are already joined are not compared."""
+    ids, components = batch["doc_id"].to_pylist(), batch["component"].to_numpy().copy()
+    sets = numbered_shingles(batch["text"], width)
+    sizes = np.array([len(shingles) for shingles in sets])
+    is_own, links = np.zeros(max(shingles[-1] for shingles in sets) + 1, bool), []
+    for (start, end), (left, right, close) in zip(pairwise(bounds), _close_sketches(batch, bounds, plan)):
+        in_tile = components[start:end]
+        for row, marks in zip(left, close):
+            others = right[marks & (components[right] != components[row])]
+            if not len(others):
+                continue
+            is_own[sets[row]] = True
+            hits = is_own[np.concatenate([sets[other] for other in others])]
+            is_own[sets[row]] = False
+            shared = np.add.reduceat(hits, offsets_of(sizes[others])[:-1], dtype=np.int64)
+            for other in others[100 * shared >= plan.percent * (sizes[row] + sizes[others] - shared)]:
+                if components[other] != components[row]:
+                    in_tile[in_tile == components[other]] = components[row]
+                    links.append((ids[row], ids[other]))
+    return columns_of(links)
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """``node`` and ``root`` for staged links. Each task first contracts its share, which saves most global passes."""
-    spark = links.sparkSession
+    """``node`` and ``root`` for links. Each task first contracts its share, which saves most global passes."""
+    spark, links = links.sparkSession, stage(links)
     tasks = max(1, math.ceil(size_of(links).rows / setting(spark, TASK_ROWS)))
     shares = links.repartition(min(tasks, parallelism(spark)))
     return connected_components(shares.mapInArrow(_contract, "node long, root long"))
