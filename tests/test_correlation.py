@@ -1,6 +1,8 @@
 from itertools import combinations
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import Market
 from tests.helpers import assert_same, frame, price_frame, price_rows, rows
@@ -46,7 +48,51 @@ def test_planted_duplicates_are_found_despite_unshared_spikes(spark, strained):
 
     market = Market(price_rows(series))
     qualifying = {pair for pair in combinations(sorted(series), 2) if market.rho(*pair) >= 0.95}
-    found = rows(similarity.approx_correlated_pairs(correlation.basis_chunks(price_frame(spark, series))))
+    found = rows(similarity.near_duplicate_pairs(correlation.basis_chunks(price_frame(spark, series))))
     pairs = {row[:2] for row in found}
     assert len(pairs) == len(found) and pairs <= qualifying
     assert len(qualifying) == 230 and len(qualifying - pairs) <= 2
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_pairs_that_share_only_a_few_spikes_are_found(spark, seed):
+    rng, times = np.random.default_rng(seed), 960
+    series = {"HB_NORTH": [0] * times}
+    for n in range(20):
+        *shared, only_a, only_b = rng.choice(times, 5, replace=False)
+        a, b = (rng.normal(0, 2, (2, times)) + 600 * np.isin(np.arange(times), shared)).tolist()
+        a[only_a], b[only_a], a[only_b], b[only_b] = 3000, None, None, 3000
+        series |= {f"{n}a": a, f"{n}b": b}
+    found = similarity.near_duplicate_pairs(correlation.basis_chunks(price_frame(spark, series)))
+    assert_same(found.drop("rho"), [(f"{n}a", f"{n}b", times - 2) for n in range(20)])
+
+
+def test_many_points_with_few_times_are_finished_in_several_tasks(spark, capsys):
+    prices = spark.range(2500 * 24).selectExpr(
+        "IF(id < 24, 'HB_NORTH', string(id DIV 24)) AS settlement_point",
+        "timestampadd(HOUR, id % 24, TIMESTAMP_NTZ '2025-01-01 00:00:00') AS ts",
+        "hash(id) / 1e7 AS price",
+    )
+    pairs = correlation.basis_correlation(prices)
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Window" not in plan
+    per_task = [count for _, count in rows(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 2500 * 2499 // 2 and max(per_task) < sum(per_task) / 4
+
+
+def test_a_crowd_of_equal_points_gives_few_pairs(spark, monkeypatch):
+    signal = np.random.default_rng(11).normal(size=100)
+    series = {f"P{n:03}": signal for n in range(300)} | {"HB_NORTH": [0] * 100}
+    basis, returned = correlation.basis_chunks(price_frame(spark, series)), []
+
+    def counted(*arguments, **options):
+        returned.append(correlation.correlate(*arguments, **options))
+        return returned[-1]
+
+    monkeypatch.setattr(similarity, "correlate", counted)
+    peers = similarity.most_correlated_peers(basis).where("settlement_point = 'P002'")
+    assert_same(peers.select("peer_rank", "peer"), enumerate(["P000", "P001", "P003", "P004", "P005"], 1))
+    groups = similarity.redundant_site_groups(basis).drop("settlement_point").distinct()
+    assert_same(groups, [("P000", 300), ("HB_NORTH", 1)])
+    assert all(pairs.count() < 300 * 299 / 2 / 4 for pairs in returned)

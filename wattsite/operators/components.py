@@ -8,6 +8,7 @@ ever takes minima over neighbours, so no node's neighbours are gathered in one t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattsite.operators.joins import lookup
 from wattsite.operators.staging import stage
 
 
@@ -30,13 +31,13 @@ def _smallest_neighbour(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours on to its smallest neighbour."""
     onward = _smallest_neighbour(links).withColumnRenamed("node", "root")
-    moved = links.join(onward, "root", "left")
+    moved = lookup(links, onward, ["root"], "left")
     return moved.selectExpr("node", "coalesce(smallest, root) AS root").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all its smaller neighbours, to the smallest of them."""
-    moved = links.join(_smallest_neighbour(links), "node")
+    moved = lookup(links, _smallest_neighbour(links), ["node"])
     return moved.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root").distinct()
 
 

@@ -1,35 +1,37 @@
 """Pearson correlation of points' basis, over the times that both points of a pair have.
 
-A self-join on time would form one row per pair and time. Instead the point-by-time matrix is cut
-into tiles of bounded size. A task multiplies two tiles of the same times and returns one row of
-moments per pair, and an aggregation combines the moments of all times.
+A self-join on time would form one row per pair and time. Instead the points are dealt into tiles
+of bounded size. One task per pair of tiles reads their basis a chunk of times at a time, multiplies
+the two, and returns finished pairs. It can choose among them, so that pairs which a job does not
+want never become rows.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattsite.functions.vectors import dense_vector
 from wattsite.market import DEFAULT_HUB, POINT, TOLERANCE
 from wattsite.operators.basis import mean_basis, mean_hub_prices
-from wattsite.operators.staging import broadcast_if_small, size_of, stage
-from wattsite.session import TILE_POINTS, TILE_TIMES, setting
+from wattsite.operators.series import number_rows
+from wattsite.operators.staging import attach, broadcast_if_small, size_of, stage
+from wattsite.operators.tile_moments import MOMENTS, Series, TileMoments, TilePairs
+from wattsite.session import TILE_POINTS, TILE_TIMES, parallelism, setting
 
 PAIR = ("point_a", "point_b")
 
-# What a tile reports about each of a pair's two series, over their shared times.
-_SERIES_MOMENTS = ("mean", "squares", "low", "high")
-_MOMENTS = ("times", "products", *(f"{name}_{side}" for side in "ab" for name in _SERIES_MOMENTS))
+# Marks the pairs to return. A pair counts if it is marked in either direction.
+PairChoice = Callable[[TilePairs], np.ndarray]
 
-# A variance this small next to the raw squares has lost digits and is computed again directly.
-_CANCELLATION = 1e-4
-_DIRECT_BATCH = 256
+# Tiles are not made smaller than this just to keep more tasks busy.
+_MIN_TILE_POINTS = 16
 
 
 @dataclass(frozen=True)
@@ -37,11 +39,12 @@ class BasisChunks:
     """Each point's mean basis per time, as one array of ``cells`` per ``chunk`` of times.
 
     A cell's ``time`` is the 64-bit hash of its timestamp, which is different for every timestamp.
-    ``tiles`` is the number of groups into which the points of a chunk must be cut.
+    ``tiles`` is the number of groups into which the points of each of the ``studies`` are dealt.
     """
 
     rows: DataFrame
     by: tuple[str, ...]
+    studies: int
     tiles: int
 
 
@@ -49,42 +52,75 @@ def basis_chunks(prices: DataFrame, hub: str | Column = DEFAULT_HUB, by: Sequenc
     """Pack and stage the basis. Times go to chunks by hash, so chunks are even however times are spread."""
     spark, hub_means = prices.sparkSession, mean_hub_prices(prices, hub, by)
     times = hub_means.groupBy(*by).count().agg(F.max("count")).first()[0] if by else size_of(hub_means).rows
-    chunks = math.ceil((times or 1) / setting(spark, TILE_TIMES))
     rows = stage(
         mean_basis(prices, hub_means, by)
-        .groupBy(*by, POINT, _part("ts", chunks).alias("chunk"))
+        .groupBy(*by, POINT, _part("ts", math.ceil((times or 1) / setting(spark, TILE_TIMES))).alias("chunk"))
         .agg(F.collect_list(F.struct(F.xxhash64("ts").alias("time"), "basis")).alias("cells"))
     )
-    return BasisChunks(rows, tuple(by), math.ceil((size_of(rows).rows or 1) / chunks / setting(spark, TILE_POINTS)))
+    per_study = rows.select(*by, POINT).distinct().groupBy(*by).count()
+    studies, points = (number or 1 for number in per_study.agg(F.count("*"), F.max("count")).first())
+    for_all_cores = min(math.isqrt(2 * spark.sparkContext.defaultParallelism // studies), points // _MIN_TILE_POINTS)
+    return BasisChunks(rows, tuple(by), studies, max(math.ceil(points / setting(spark, TILE_POINTS)), for_all_cores))
 
 
-def correlate(basis: BasisChunks, pairs: DataFrame | None = None) -> DataFrame:
+def correlate(
+    basis: BasisChunks, pairs: DataFrame | None = None, choose: PairChoice | None = None, with_moments: bool = False
+) -> DataFrame:
     """``shared_times`` and ``rho`` for points that share a time, with ``point_a <= point_b``.
 
     ``rho`` is null if either series is constant over the shared times. Given staged ``pairs``,
-    only those are returned, and a point travels only to the tiles that hold its partners.
+    only those are returned, and a point travels only to the tiles that hold its partners. Pairs
+    that lack a study column hold for all its values. ``with_moments`` adds what ``pool`` needs.
     """
     chunks, by, tiles = basis.rows, basis.by, basis.tiles
+    shared_by = [name for name in by if pairs is not None and name in pairs.columns]
     if pairs is None or tiles == 1:
         routed = chunks.withColumn("partner_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
     else:
-        partners = pairs.selectExpr(*by, f"stack(2, point_a, point_b, point_b, point_a) AS ({POINT}, partner)")
-        routes = partners.select(*by, POINT, _part("partner", tiles).alias("partner_tile")).distinct()
-        routed = chunks.join(routes, [*by, POINT])
-    routed = routed.withColumn("tile", _part(POINT, tiles)).selectExpr(
-        *chunks.columns, "tile", "least(tile, partner_tile) AS tile_a", "greatest(tile, partner_tile) AS tile_b"
+        partners = pairs.selectExpr(*shared_by, f"stack(2, point_a, point_b, point_b, point_a) AS ({POINT}, partner)")
+        routes = partners.select(*shared_by, POINT, _part("partner", tiles).alias("partner_tile")).distinct()
+        routed = chunks.join(routes, [*shared_by, POINT])
+    routed = routed.withColumn("tile", _part(POINT, tiles)).withColumn("later", F.greatest("tile", "partner_tile"))
+    routed = routed.selectExpr(
+        *chunks.columns,
+        "later * (later + 1) DIV 2 + least(tile, partner_tile) AS tile_pair",
+        "array(tile <= partner_tile, tile >= partner_tile) AS sides",
     )
+
+    # Few bytes may stand for very many pairs, so the tasks are set here and not by the size of the shuffle.
+    tasks = min(parallelism(chunks.sparkSession), basis.studies * tiles * (tiles + 1) // 2)
+    task = F.pmod(F.col("tile_pair") + (F.hash(*by) if by else 0), F.lit(tasks)).cast("int")
+    in_order = routed.repartitionById(tasks, task).sortWithinPartitions(*by, "tile_pair", "chunk", POINT)
+    numbers = {"shared_times": "BIGINT", "rho": "DOUBLE"} | dict.fromkeys(MOMENTS if with_moments else (), "DOUBLE")
     schema = chunks.selectExpr(
-        *by, *(f"{POINT} AS {name}" for name in PAIR), *(f"CAST(NULL AS DOUBLE) AS {name}" for name in _MOMENTS)
+        *by,
+        *(f"{POINT} AS {name}" for name in PAIR),
+        *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in numbers.items()),
     ).schema
+    found = in_order.mapInArrow(lambda batches: _finished_pairs(batches, by, choose, schema.names), schema)
+    return found if pairs is None else found.join(broadcast_if_small(pairs), [*shared_by, *PAIR], "left_semi")
 
-    def tile_moments(table: pa.Table) -> pa.Table:
-        return _tile_moments(table, by)
 
-    moments = routed.groupBy(*by, "chunk", "tile_a", "tile_b").applyInArrow(tile_moments, schema)
-    if pairs is not None:
-        moments = moments.join(broadcast_if_small(pairs), [*by, *PAIR], "left_semi")
-    return _combine(moments, by)
+def pool(parts: DataFrame, copies: str, by: Sequence[str] = ()) -> DataFrame:
+    """``shared_times`` and ``rho`` from the moments of several parts of the times, each counted ``copies`` times."""
+    keys = [*by, *PAIR]
+
+    def total(term: str) -> str:
+        return f"sum({copies} * ({term}))"
+
+    centres = [F.expr(f"{total(f'times * mean_{side}')} / {total('times')} AS centre_{side}") for side in "ab"]
+    shift_a, shift_b = (f"(mean_{side} - centre_{side})" for side in "ab")
+    squares = total(f"squares_a + times * pow({shift_a}, 2)"), total(f"squares_b + times * pow({shift_b}, 2)")
+    rho = f"{total(f'products + times * {shift_a} * {shift_b}')} / sqrt({' * '.join(squares)})"
+    varies = f"least(max(high_a) - min(low_a), max(high_b) - min(low_b)) > {TOLERANCE}"
+    return (
+        attach(parts, parts.groupBy(*keys).agg(*centres), keys)
+        .groupBy(*keys)
+        .agg(
+            F.expr(f"{total('shared_times')} AS shared_times"),
+            F.expr(f"IF({varies}, greatest(-1D, least(1D, {rho})), NULL) AS rho"),
+        )
+    )
 
 
 def basis_correlation(prices: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
@@ -101,16 +137,23 @@ def correlation_matrix(prices: DataFrame, hub: str = DEFAULT_HUB, points: DataFr
 
 
 def correlate_pairs(
-    pairs: DataFrame, prices: DataFrame, hub: str | Column = DEFAULT_HUB, by: Sequence[str] = ()
+    pairs: DataFrame,
+    prices: DataFrame,
+    hub: str | Column = DEFAULT_HUB,
+    by: Sequence[str] = (),
+    parts: Sequence[str] = (),
 ) -> DataFrame:
-    """``correlate`` for the given pairs alone, whose points may come in either order."""
+    """``correlate`` for the given pairs alone, whose points may come in either order.
+
+    If ``parts`` names columns of the prices, such as the date, there is a row with moments for each of their values.
+    """
     wanted = stage(in_name_order(pairs).select(*by, *PAIR).distinct())
     needed = wanted.select(*by, F.explode(F.array(*PAIR, F.lit(hub))).alias(POINT)).distinct()
     if by:
         # On the point alone, Spark can push this below the step that copies prices into studies.
         prices = prices.join(broadcast_if_small(needed.select(POINT).distinct()), POINT, "left_semi")
     own_prices = prices.join(broadcast_if_small(needed), [*by, POINT], "left_semi")
-    return correlate(basis_chunks(own_prices, hub, by), wanted)
+    return correlate(basis_chunks(own_prices, hub, [*by, *parts]), wanted, with_moments=bool(parts))
 
 
 def in_name_order(pairs: DataFrame) -> DataFrame:
@@ -137,103 +180,45 @@ def pivot_points(cells: DataFrame, row_key: str, value: str, axis: DataFrame) ->
 
 
 def point_axis(points: DataFrame) -> DataFrame:
-    """Each distinct point's ``position``, from 0, in code-point order: the header of a matrix.
-
-    The header is formed as one row, as is every other row of such a matrix.
-    """
-    header = points.select(POINT).distinct().agg(F.sort_array(F.collect_list(POINT)).alias("names"))
-    return stage(header.select(F.posexplode("names").alias("position", POINT)))
+    """Each distinct point's ``position``, from 0, in code-point order: the header of a matrix."""
+    names = stage(points.select(POINT, F.lit(0).alias("axis")).distinct())
+    return stage(number_rows(names, "number", [POINT], ["axis"]).selectExpr("int(number - 1) AS position", POINT))
 
 
 def basis_pivot(prices: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
     """The time-by-point matrix of mean basis, with null where a point has no price."""
-    cells = mean_basis(prices, mean_hub_prices(prices, hub))
-    cells = cells.withColumn("basis", F.expr(f"IF(abs(basis) <= {TOLERANCE}, 0D, basis)"))
-    return pivot_points(cells, "ts", "basis", point_axis(cells)).withColumnRenamed("values", "basis_values")
+    hub_means = mean_hub_prices(prices, hub)
+    axis = point_axis(prices.join(broadcast_if_small(hub_means), "ts", "left_semi"))
+    cells = mean_basis(prices, hub_means).withColumn("basis", F.expr(f"IF(abs(basis) <= {TOLERANCE}, 0D, basis)"))
+    return pivot_points(cells, "ts", "basis", axis).withColumnRenamed("values", "basis_values")
 
 
 def _part(column: str, parts: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(parts))
 
 
-def _combine(moments: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Pool each pair's chunks: variation inside the chunks plus that between their means."""
-    pair = Window.partitionBy(*by, *PAIR)
-    shifts = {
-        f"shift_{side}": F.col(f"mean_{side}")
-        - F.sum(F.expr(f"times * mean_{side}")).over(pair) / F.sum("times").over(pair)
-        for side in "ab"
-    }
-    rho = f"""
-        CASE WHEN least(max(high_a) - min(low_a), max(high_b) - min(low_b)) <= {TOLERANCE} THEN NULL
-             WHEN point_a = point_b THEN 1D
-             ELSE greatest(-1D, least(1D,
-                 sum(products + times * shift_a * shift_b)
-                 / sqrt(sum(squares_a + times * shift_a * shift_a) * sum(squares_b + times * shift_b * shift_b))))
-        END"""
-    return (
-        moments.withColumns(shifts)
-        .groupBy(*by, *PAIR)
-        .agg(F.sum("times").cast("long").alias("shared_times"), F.expr(rho).alias("rho"))
-    )
-
-
-def _tile_moments(table: pa.Table, by: Sequence[str]) -> pa.Table:
-    """The moments of all pairs between two tiles, or inside one, for one chunk of times."""
-    table = table.sort_by(POINT).combine_chunks()
-    cells = pc.list_flatten(table["cells"])
-    times, columns = np.unique(pc.struct_field(cells, "time").to_numpy(), return_inverse=True)
-    grid = np.full((table.num_rows, times.size), np.nan)
-    grid[pc.list_parent_indices(table["cells"]).to_numpy(), columns] = pc.struct_field(cells, "basis").to_numpy()
-
-    tile, tile_a, tile_b = (table[name].to_numpy() for name in ("tile", "tile_a", "tile_b"))
-    left, right = np.flatnonzero(tile == tile_a), np.flatnonzero(tile == tile_b)
-    blocks = [_block_moments(grid, left, right)]
-    if tile_a[0] != tile_b[0]:
-        blocks.append(_block_moments(grid, right, left))
-    first, second, moments = (np.concatenate(part, axis=-1) for part in zip(*blocks))
-    names = [table[key].take(first) for key in (*by, POINT)] + [table[POINT].take(second)]
-    return pa.table([*names, *moments], names=[*by, *PAIR, *_MOMENTS])
-
-
-def _block_moments(grid: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row numbers and moments of the pairs whose ``left`` row comes first, by matrix products."""
-    present = 1.0 - np.isnan(grid)
-    centre = np.nanmean(grid, axis=1)
-    centred = np.nan_to_num(grid - centre[:, None])
-    has_a, has_b, a, b = present[left], present[right], centred[left], centred[right]
-    shared = has_a @ has_b.T
-    at = np.nonzero((shared > 0) & (left[:, None] <= right))
-    first, second, times = left[at[0]], right[at[1]], shared[at]
-
-    sums = (a @ has_b.T)[at], (has_a @ b.T)[at]
-    raw_squares = ((a * a) @ has_b.T)[at], (has_a @ (b * b).T)[at]
-    moments = [times, (a @ b.T)[at] - sums[0] * sums[1] / times]
-    nearly_flat = np.zeros(times.size, bool)
-    unbounded = np.full(times.size, np.inf)
-    for rows, total, raw in zip((first, second), sums, raw_squares):
-        squares = raw - total * total / times
-        # The span of a series that clearly varies is not needed and is left unbounded.
-        moments += [centre[rows] + total / times, squares, -unbounded, unbounded]
-        nearly_flat |= squares <= _CANCELLATION * raw + times * TOLERANCE**2
-
-    moments = np.array(moments)
-    doubtful = np.flatnonzero(nearly_flat)
-    for start in range(0, doubtful.size, _DIRECT_BATCH):
-        batch = doubtful[start : start + _DIRECT_BATCH]
-        moments[:, batch] = _direct_moments(grid[first[batch]], grid[second[batch]])
-    return first, second, moments
-
-
-def _direct_moments(a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
-    """The moments of row ``k`` of ``a`` with row ``k`` of ``b``, centred on their shared times."""
-    shared = ~(np.isnan(a) | np.isnan(b))
-    deviations, described = [], []
-    for series in (a, b):
-        mean = series.mean(axis=1, where=shared)
-        deviation = np.where(shared, series - mean[:, None], 0)
-        low = series.min(axis=1, where=shared, initial=np.inf)
-        high = series.max(axis=1, where=shared, initial=-np.inf)
-        deviations.append(deviation)
-        described += [mean, (deviation**2).sum(axis=1), low, high]
-    return [shared.sum(axis=1), (deviations[0] * deviations[1]).sum(axis=1), *described]
+def _finished_pairs(
+    batches: Iterable[pa.RecordBatch], by: Sequence[str], choose: PairChoice | None, names: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """The columns ``names`` for each pair of tiles in a sorted partition."""
+    for (*study, _), rows in groupby(_series(batches, by), key=itemgetter(0)):
+        moments = TileMoments()
+        for _, chunk in groupby(rows, key=itemgetter(1)):
+            moments.add([series for *_, series in chunk])
+        tile = moments.pairs()
+        chosen = (tile.shared_times > 0) & (choose(tile) if choose else True)
+        first, second = at = np.nonzero(np.triu(chosen | chosen.T))
+        if len(first):
+            points, rho = pa.array(tile.points), pa.array(tile.rho[at], from_pandas=True)
+            columns = [*(pa.repeat(key, len(first)) for key in study), points.take(first), points.take(second)]
+            columns += [tile.shared_times[at], rho, *(moments.of(*at) if MOMENTS[0] in names else ())]
+            yield pa.record_batch(columns, names=names)
+
+
+def _series(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iterator[tuple[tuple, int, Series]]:
+    """Each row's study and pair of tiles, its chunk, and its series."""
+    for batch in batches:
+        bounds = np.cumsum(batch["cells"].value_lengths().to_numpy())[:-1]
+        times, basis = (np.split(field.to_numpy(), bounds) for field in batch["cells"].flatten().flatten())
+        series = map(Series, batch[POINT].to_pylist(), map(tuple, batch["sides"].to_pylist()), times, basis)
+        yield from zip(zip(*(batch[name] for name in (*by, "tile_pair"))), batch["chunk"].to_pylist(), series)

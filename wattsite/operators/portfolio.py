@@ -63,8 +63,9 @@ def candidate_pairs(candidates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             *by, f"{POINT} AS point_{name}", f"candidate_rank AS rank_{name}", f"base AS base_{name}"
         )
 
-    worse = side("b").where("rank_b > 1").withColumn("rank_a", F.expr("explode(sequence(1, rank_b - 1))"))
-    return worse.join(side("a"), [*by, "rank_a"])
+    # A candidate takes little space but expands to many pairs, so the tasks are not left to the size of the shuffle.
+    worse = side("b").where("rank_b > 1").repartition(parallelism(candidates.sparkSession), *by, "rank_b")
+    return worse.withColumn("rank_a", F.expr("explode(sequence(1, rank_b - 1))")).join(side("a"), [*by, "rank_a"])
 
 
 def with_correlation(pairs: DataFrame, correlations: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,39 +1,35 @@
-"""Points whose basis moves alike: stand-ins for a site, and sites that duplicate each other."""
+"""Points whose basis moves alike: stand-ins for a site, and sites that duplicate each other.
 
-import math
-from dataclasses import replace
+Each task that correlates two tiles returns only the few pairs that can matter to the job, so the
+full matrix is never shuffled or stored.
+"""
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattsite.market import POINT, TOLERANCE
 from wattsite.operators.components import connected_components
 from wattsite.operators.correlation import PAIR, BasisChunks, both_ways, correlate
+from wattsite.operators.joins import lookup
 from wattsite.operators.ranking import top_ranked
-from wattsite.operators.staging import broadcast_if_small, size_of, stage
-from wattsite.session import TILE_POINTS, setting
+from wattsite.operators.staging import stage
+from wattsite.operators.tile_moments import TilePairs
 
 # A correlation says little unless it rests on at least a day's worth of 15-minute intervals.
 MIN_SHARED_TIMES = 96
 # From this correlation on, two points count as one location.
 DUPLICATE_RHO = 0.95
 
-_SKETCH_BINS = 256
-_SIGNATURE_WORDS = 4
-# Chance that one view of the series misses a pair at the very limit of qualifying.
-_MISS_RATE = 0.02
-# Signatures may differ in this share of their bits more than those of such a pair are expected to.
-_SIGNATURE_SLACK = 0.12
 
-
-def most_correlated_peers(
-    correlations: DataFrame, peers: int = 5, min_shared_times: int = MIN_SHARED_TIMES
-) -> DataFrame:
+def most_correlated_peers(basis: BasisChunks, peers: int = 5, min_shared_times: int = MIN_SHARED_TIMES) -> DataFrame:
     """For each point, the ``peers`` others of highest signed ``rho``; ties go by name."""
-    sound = correlations.where(f"point_a < point_b AND rho IS NOT NULL AND shared_times >= {min_shared_times}")
-    directed = both_ways(stage(sound)).withColumnsRenamed({"point_a": POINT, "point_b": "peer"})
+
+    def leaders(tile: TilePairs) -> np.ndarray:
+        sound = (tile.shared_times >= min_shared_times) & ~np.isnan(tile.rho) & ~np.eye(len(tile.points), dtype=bool)
+        return np.array([_may_lead(row, peers) for row in np.where(sound, tile.rho, -np.inf)])
+
+    directed = both_ways(stage(correlate(basis, choose=leaders))).withColumnsRenamed(dict(zip(PAIR, (POINT, "peer"))))
     return top_ranked(directed, peers, "rho", ["peer"], "peer_rank", [POINT])
 
 
@@ -41,108 +37,51 @@ def redundant_site_groups(
     basis: BasisChunks, min_rho: float = DUPLICATE_RHO, min_shared_times: int = MIN_SHARED_TIMES
 ) -> DataFrame:
     """Group the points that chains of near-duplicates join, under the first name."""
-    links = correlate(basis).where((F.col("rho") >= min_rho) & (F.col("shared_times") >= min_shared_times))
-    roots = connected_components(links.select(*PAIR)).withColumnRenamed("node", POINT)
-    members = basis.rows.select(POINT).distinct().join(roots, POINT, "left")
+
+    def joining_links(tile: TilePairs) -> np.ndarray:
+        return _spanning_forest((tile.rho >= min_rho) & (tile.shared_times >= min_shared_times))
+
+    roots = connected_components(correlate(basis, choose=joining_links).select(*PAIR))
+    members = basis.rows.select(POINT).distinct().join(roots.withColumnRenamed("node", POINT), POINT, "left")
     members = stage(members.select(POINT, F.coalesce("root", POINT).alias("group_name")))
     sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
-    return members.join(broadcast_if_small(sizes), "group_name").select(POINT, "group_name", "group_size")
+    return lookup(members, sizes, ["group_name"], frequency="group_size").select(POINT, "group_name", "group_size")
 
 
-def approx_correlated_pairs(
+def near_duplicate_pairs(
     basis: BasisChunks,
     min_rho: float = DUPLICATE_RHO,
     min_overlap: float = 0.9,
     min_shared_times: int = MIN_SHARED_TIMES,
-    seed: int = 7,
 ) -> DataFrame:
-    """Nearly all pairs of near-duplicates that share ``min_overlap`` of both points' times.
+    """All pairs of near-duplicates that share ``min_overlap`` of both points' times.
 
-    Random hyperplanes (Charikar, 2002) put similar series into the same buckets, so the work
-    grows little faster than the number of points. Every pair found is then correlated exactly.
+    No hash of a single series could promise to find them: spikes at a few times that the partner
+    lacks may hold nearly all of its variance.
     """
-    points = stage(_sketches(basis.rows, seed).where(F.col("own_times") >= min_shared_times))
-
-    # Times that only one point has can shrink the cosine of a pair to about this product.
-    differing_bits = math.acos(min_rho * min_overlap) / math.pi
-    band_bits = size_of(points).rows.bit_length() + 2
-    bands = math.ceil(-math.log(_MISS_RATE) / (1 - differing_bits) ** band_bits)
-    suspects = stage(_bucket_mates(_buckets(points, bands, band_bits, seed), differing_bits + _SIGNATURE_SLACK))
-
-    involved = suspects.select(F.explode(F.array(*PAIR)).alias(POINT)).distinct()
-    pairs = correlate(replace(basis, rows=basis.rows.join(broadcast_if_small(involved), POINT, "left_semi")), suspects)
-    found = pairs.where((F.col("rho") >= min_rho) & (F.col("shared_times") >= min_shared_times))
-    own_times = broadcast_if_small(points.select(POINT, "own_times"))
-    for side in PAIR:
-        with_times = found.join(own_times.withColumnRenamed(POINT, side), side)
-        found = with_times.where(F.expr("shared_times / own_times") >= min_overlap).select(pairs.columns)
-    return found
-
-
-def _sketches(chunks: DataFrame, seed: int) -> DataFrame:
-    """Per point, its ``own_times`` and one of its ``sketches`` for each chunk.
-
-    A sketch folds the centred series into a few signed bins, which keeps the angles between
-    series. It does so for two views. The plain one finds pairs whose spikes coincide. The clipped
-    one finds those that a spike at a time only one of them has would hide.
-    """
-
-    @F.pandas_udf("array<double>")
-    def sketch(times: pd.Series, basis: pd.Series) -> pd.Series:
-        return pd.Series([_fold(*series, seed) for series in zip(times, basis)])
 
-    sketched = chunks.select(POINT, F.size("cells").alias("times"), sketch("cells.time", "cells.basis").alias("sketch"))
-    return sketched.groupBy(POINT).agg(F.sum("times").alias("own_times"), F.collect_list("sketch").alias("sketches"))
+    def qualifying(tile: TilePairs) -> np.ndarray:
+        overlap = tile.shared_times / np.maximum.outer(tile.own_times, tile.own_times)
+        return np.triu((tile.rho >= min_rho) & (tile.shared_times >= min_shared_times) & (overlap >= min_overlap), 1)
 
+    return correlate(basis, choose=qualifying)
 
-def _fold(times: np.ndarray, basis: np.ndarray, seed: int) -> np.ndarray:
-    coin, bins = np.divmod((pd.util.hash_array(times + seed) % (2 * _SKETCH_BINS)).astype(int), _SKETCH_BINS)
-    clipped = basis.clip(np.quantile(basis, 0.05, method="higher"), np.quantile(basis, 0.95, method="lower"))
-    views = [(view - view.mean()) * (np.ptp(view) > TOLERANCE) for view in (basis, clipped)]
-    return np.concatenate([np.bincount(bins, (2 * coin - 1) * view, _SKETCH_BINS) for view in views])
 
+def _may_lead(rho: np.ndarray, count: int) -> np.ndarray:
+    """Of peers in name order, those that can be among the best ``count`` whatever other tiles hold."""
+    close = np.flatnonzero(np.isfinite(rho) & (rho + TOLERANCE >= np.sort(rho)[-count:][0]))
+    earlier_and_no_worse = np.tril(rho[close] >= rho[close, None], -1).sum(axis=1)
+    return np.isin(np.arange(len(rho)), close[earlier_and_no_worse < count])
 
-def _buckets(points: DataFrame, bands: int, band_bits: int, seed: int) -> DataFrame:
-    """One row per point, view and band, with its ``bucket`` and the view's whole ``signature``."""
-    signature_bits = 64 * _SIGNATURE_WORDS
 
-    @F.pandas_udf("array<struct<view int, signature array<bigint>, codes array<bigint>>>")
-    def hash_views(sketches: pd.Series) -> pd.Series:
-        planes = np.random.default_rng(seed).standard_normal((_SKETCH_BINS, signature_bits + bands * band_bits))
-
-        def hashed(view: int, bins: np.ndarray) -> dict:
-            signature, coded = np.split(bins @ planes > 0, [signature_bits])
-            codes = coded.reshape(bands, band_bits) @ (1 << np.arange(band_bits))
-            return {"view": view, "signature": np.packbits(signature).view(np.int64), "codes": codes}
-
-        totals = (sum(chunks).reshape(-1, _SKETCH_BINS) for chunks in sketches)
-        return pd.Series([[hashed(view, bins) for view, bins in enumerate(views) if bins.any()] for views in totals])
-
-    return (
-        stage(points.select(POINT, hash_views(F.sort_array("sketches")).alias("views")))
-        .selectExpr(POINT, "inline(views)")
-        .selectExpr(POINT, "view", "signature", "posexplode(codes) AS (band, code)")
-        .select(POINT, "signature", F.xxhash64("view", "band", "code").alias("bucket"))
-    )
-
-
-def _bucket_mates(buckets: DataFrame, max_differing: float) -> DataFrame:
-    """The distinct pairs that share a bucket and have close signatures.
-
-    A crowded bucket is salted into parts, and each pair of parts is compared under its own key.
-    """
-    part_size = setting(buckets.sparkSession, TILE_POINTS)
-    crowds = buckets.groupBy("bucket").count().where("count > 1")
-    parts = f"ceil(count / {part_size})"
-    salted = buckets.join(crowds, "bucket").selectExpr(
-        "bucket", POINT, "signature", f"pmod(xxhash64({POINT}), {parts})", f"explode(sequence(0, {parts} - 1))"
-    )
-    left = salted.toDF("bucket", "point_a", "signature_a", "part_a", "part_b")
-    right = salted.toDF("bucket", "point_b", "signature_b", "part_b", "part_a")
-    differing = " + ".join(f"bit_count(signature_a[{k}] ^ signature_b[{k}])" for k in range(_SIGNATURE_WORDS))
-    return (
-        left.join(right, ["bucket", "part_a", "part_b"])
-        .where(f"point_a < point_b AND {differing} <= {max_differing * 64 * _SIGNATURE_WORDS}")
-        .select(*PAIR)
-        .distinct()
-    )
+def _spanning_forest(linked: np.ndarray) -> np.ndarray:
+    """At most one link per point that together join the same groups as all the links."""
+    forest, unseen = np.zeros_like(linked), np.ones(len(linked), bool)
+    for root in range(len(linked)):
+        reached = [root] if unseen[root] else []
+        unseen[root] = False
+        for point in reached:
+            forest[point] = linked[point] & unseen
+            unseen &= ~forest[point]
+            reached += np.flatnonzero(forest[point]).tolist()
+    return forest

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattsite.market import POINT
 from wattsite.operators import features, model, risk, spreads
+from wattsite.operators.joins import lookup
 from wattsite.operators.normalize import normalize_prices, row_positions
 from wattsite.operators.panel import price_panel
 from wattsite.operators.point_lists import read_lines
@@ -36,7 +37,7 @@ def selection_per_list(
     with panel.cached() as panel:
         measures = study.measure_study(panel, options)
         members = stage(listed.unionByName(measures.features.selectExpr("'all' AS study", POINT)))
-        points, monthly = (stage(members.join(table, POINT)) for table in (measures.features, measures.monthly))
+        points, monthly = (stage(lookup(members, table, [POINT])) for table in (measures.features, measures.monthly))
         scores = study.score_points(points, monthly, studies)
         winners = study.choose_sites(scores.scorecard, study.rho_from_prices(panel.rows, options.hub), studies)
 

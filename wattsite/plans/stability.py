@@ -5,13 +5,15 @@ the calendar. A drawn day brings along its spread and the runs and sign changes
 So the prices are sorted once, and a resample is only a set of weights on the days.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattsite.functions.clock import price_date
 from wattsite.market import FEATURES, POINT
-from wattsite.operators import basis, features, risk
-from wattsite.operators.portfolio import require_portfolio
+from wattsite.operators import basis, correlation, features, risk
+from wattsite.operators.portfolio import require_portfolio, with_correlation
 from wattsite.operators.quantiles import group_quantiles, quantile_floor
 from wattsite.operators.series import OrderedSeries
 from wattsite.operators.staging import attach, broadcast_if_small, in_parallel, persisted, stage
@@ -36,18 +38,19 @@ def selection_stability(
         basis.require_hub(panel.rows, options.hub)
         days = stage(features.point_days(panel, study.window_rows_for(panel, options)))
         draws = stage(draw_days(days, resamples, seed))
+        times_drawn = broadcast_if_small(draws.groupBy(*_BY, "price_date").agg(F.count("*").alias("times_drawn")))
         drawn_days = days.repartition(parallelism(spark), POINT).join(broadcast_if_small(draws), "price_date")
         drawn_days = drawn_days.withColumn("price_date", F.col("slot_date"))
         of_prices, of_basis, monthly = in_parallel(
             spark,
             lambda: stage(features.price_features(drawn_days, _KEYS)),
-            lambda: _basis_features(basis.basis_series(panel, options.hub), draws),
+            lambda: _basis_features(basis.basis_series(panel, options.hub), times_drawn),
             lambda: stage(risk.monthly_revenue_proxy(drawn_days, _BY)),
         )
         points = stage(features.assemble_features(of_prices, of_basis, _KEYS).select(*_KEYS, *FEATURES))
         scores = study.score_points(points, monthly, studies)
         require_portfolio(min(scores.models.agg(F.max("points")).first()[0] or 0, options.top_m))
-        add_rho = study.rho_from_prices(_drawn_prices(panel.rows, draws), options.hub, _BY)
+        add_rho = partial(_with_drawn_rho, prices=panel.rows, hub=options.hub, times_drawn=times_drawn)
         winners = study.choose_sites(scores.scorecard, add_rho, studies)
 
     wins = winners.select(*_BY, F.explode("top3").alias(POINT), F.lit(True).alias("won"))
@@ -75,16 +78,15 @@ def draw_days(days: DataFrame, resamples: int, seed: int) -> DataFrame:
     return each.selectExpr("resample", f"inline({draws})")
 
 
-def _drawn_prices(prices: DataFrame, draws: DataFrame) -> DataFrame:
-    """Each resample's mean prices, moved to the dates whose places their days take."""
-    moved = F.timestamp_add("DAY", F.datediff("slot_date", "price_date"), F.col("ts"))
-    means = prices.groupBy(POINT, "ts").agg(F.avg("price").alias("price"))
-    return means.select("*", price_date()).join(broadcast_if_small(draws), "price_date").withColumn("ts", moved)
+def _with_drawn_rho(pairs: DataFrame, prices: DataFrame, hub: str, times_drawn: DataFrame) -> DataFrame:
+    """Add ``rho`` to each resample's pairs. A pair's moments are computed once per day, and weighted by the draws."""
+    daily = correlation.correlate_pairs(pairs, prices.select("*", price_date()), hub, parts=["price_date"])
+    pooled = correlation.pool(stage(daily).join(times_drawn, "price_date"), "times_drawn", _BY)
+    return with_correlation(pairs, pooled, _BY)
 
 
-def _basis_features(series: OrderedSeries, draws: DataFrame) -> DataFrame:
+def _basis_features(series: OrderedSeries, times_drawn: DataFrame) -> DataFrame:
     """The staged basis features of each resample and point."""
-    times_drawn = broadcast_if_small(draws.groupBy(*_BY, "price_date").agg(F.count("*").alias("times_drawn")))
     with (
         persisted(basis.basis_marks(series).select(POINT, price_date(), *basis.MARKS)) as marks,
         persisted(_merge_calm_rows(marks, times_drawn)) as merged,

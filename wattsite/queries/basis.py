@@ -64,7 +64,7 @@ def basis_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each point, the five others that could best stand in for it."""
-    peers = similarity.most_correlated_peers(basis_correlation(spark, data_dir))
+    peers = similarity.most_correlated_peers(correlation.basis_chunks(inputs.prices_with_hub(spark, data_dir)))
     return peers.select(POINT, "peer_rank", "peer", "shared_times", "rho")
 
 
@@ -74,5 +74,5 @@ def redundant_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all pairs of near-duplicate sites, found without the full correlation matrix."""
-    return similarity.approx_correlated_pairs(correlation.basis_chunks(inputs.prices_with_hub(spark, data_dir)))
+    """The pairs of near-duplicate sites, found without forming the full correlation matrix."""
+    return similarity.near_duplicate_pairs(correlation.basis_chunks(inputs.prices_with_hub(spark, data_dir)))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattsite.functions.parsing import computed_once
 from wattsite.market import POINT
 from wattsite.operators.correlation import PAIR, both_ways, pivot_points, point_axis
 from wattsite.operators.staging import size_of
@@ -23,7 +24,8 @@ _CSV_DIALECT = {
 # A file whose values may hold line breaks cannot be split for reading, so files are kept short.
 _CSV_ROWS_PER_FILE = 2_000_000
 _MATRIX_CELLS_PER_FILE = 1_000_000
-_MATRIX_MAX_COLUMNS = 1_000_000
+_QUOTED = r'"((?:[^"]++|"")*+)"'
+_RECORD = rf'(?:{_QUOTED}|[^"\n]++)++'
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -91,17 +93,24 @@ def write_corr_matrix(correlations: DataFrame, points: DataFrame, path: str) ->
 
 
 def read_corr_matrix(spark: SparkSession, path: str) -> DataFrame:
-    """The cells of a written matrix, as ``point_a``, ``point_b`` and ``rho``."""
-    lines = read_csv(spark, path, header=False, maxColumns=_MATRIX_MAX_COLUMNS, lineSep="\n")
-    records = lines.select(F.array("*").alias("fields"))
-    header = records.limit(1).scalar()
-    cells = "arrays_zip(slice(header, 2, size(header)), slice(fields, 2, size(fields)))"
-    return (
-        records.withColumn("header", header)
-        .where("fields <> header")
-        .selectExpr("fields[0] AS point_a", f"inline({cells}) AS (point_b, rho)")
-        .select(*PAIR, F.col("rho").cast("double"))
-    )
+    """The cells of a written matrix, as ``point_a``, ``point_b`` and ``rho``.
+
+    A file holds a bounded number of cells. It is read whole, and each of its records becomes an array.
+    """
+    records = F.regexp_extract_all("value", F.lit(_RECORD), 0)
+    files = spark.read.text(path, wholetext=True).select(records.alias("records"))
+    names = F.transform(F.regexp_extract_all(F.get("records", 0), F.lit(_QUOTED), 1), _unquoted)
+    bands = files.select(computed_once(names).alias("names"), "records")
+    rows = bands.select("names", F.posexplode("records").alias("number", "record")).where("number > 0")
+    numbers = F.split(F.regexp_replace("record", rf"\A{_QUOTED},", ""), ",")
+    own_name = _unquoted(F.regexp_extract("record", _QUOTED, 1))
+    named = rows.select(own_name.alias("point_a"), "names", numbers.alias("numbers"))
+    cells = named.selectExpr("point_a", "inline(arrays_zip(names, numbers)) AS (point_b, rho)")
+    return cells.select(*PAIR, F.nullif("rho", F.lit("")).cast("double").alias("rho"))
+
+
+def _unquoted(content: Column) -> Column:
+    return F.replace(content, F.lit('""'), F.lit('"'))
 
 
 def _quoted(text: Column) -> Column:
