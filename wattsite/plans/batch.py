@@ -6,9 +6,12 @@ together, so a job that stops goes on with the open runs.
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, replace
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,7 +19,6 @@ from pyspark.sql import functions as F
 from wattsite.errors import InvalidOptionsError
 from wattsite.market import POINT
 from wattsite.operators.normalize import normalize_prices, row_positions, scan_price_report
-from wattsite.operators.panel import price_panel
 from wattsite.operators.point_lists import read_lines
 from wattsite.operators.series import OrderedSeries
 from wattsite.operators.spreads import infer_cadence
@@ -120,7 +122,7 @@ def _carry_out(runs: Sequence[Run], reports: DataFrame, names: DataFrame) -> Dat
         varying={name: F.col(f"run.{name}") for name in _SCORING_OPTIONS},
     )
 
-    with _panel_by_scope(scopes, reports, names).cached() as panel:
+    with _panel_by_scope(scopes, reports, names) as panel:
         cadence = stage(infer_cadence(panel))
         with_hub = stage(panel.rows.where(F.col(POINT) == hub).groupBy("scope").agg(F.lit(True).alias("has_hub")))
         measures = study.measure_studies(panel, hub, cadence)
@@ -144,12 +146,16 @@ def _carry_out(runs: Sequence[Run], reports: DataFrame, names: DataFrame) -> Dat
     )
 
 
-def _panel_by_scope(scopes: Sequence[Scope], reports: DataFrame, names: DataFrame) -> OrderedSeries:
-    """Each price once for every ``scope`` that holds it, from a single scan of the report."""
+@contextmanager
+def _panel_by_scope(scopes: Sequence[Scope], reports: DataFrame, names: DataFrame) -> Iterator[OrderedSeries]:
+    """Each price once for every ``scope`` that holds it.
+
+    A price is scanned, shuffled and cached only once. Its copies arise in the task that has its point.
+    """
     first, last = min(scope.start_date for scope in scopes), max(scope.end_date for scope in scopes)
     raw = scan_price_report(reports, first, last)
     asked = names.where(F.col("list_name").isin([scope.list_name for scope in scopes]))
-    memberships = asked.groupBy(POINT).agg(F.collect_set("list_name").alias("lists"))
+    memberships = broadcast_if_small(asked.groupBy(POINT).agg(F.collect_set("list_name").alias("lists")))
 
     def holds(scope: Scope) -> Column:
         on_dates = F.col("deliverydate").between(scope.start_date, scope.end_date)
@@ -158,10 +164,8 @@ def _panel_by_scope(scopes: Sequence[Scope], reports: DataFrame, names: DataFram
         return on_dates & ((F.col(POINT) == scope.hub) | F.array_contains("lists", scope.list_name))
 
     numbers = F.array(*(F.when(holds(scope), number) for number, scope in enumerate(scopes)))
-    prices = (
-        normalize_prices(raw, keep=["deliverydate"])
-        .join(broadcast_if_small(memberships), POINT, "left")
-        .withColumn("scope", F.explode(numbers))
-        .dropna(subset="scope")
-    )
-    return price_panel(prices, ["scope"], row_positions(raw))
+    prices = normalize_prices(raw, keep=["deliverydate"])
+    studied = prices.join(memberships, POINT, "left").where(reduce(or_, map(holds, scopes))).select(prices.columns)
+    with OrderedSeries.of(studied, [POINT], ["ts", "seq"], row_positions(raw)).cached() as panel:
+        copies = panel.rows.join(memberships, POINT, "left").withColumn("scope", F.explode(numbers))
+        yield replace(panel, rows=copies.dropna(subset="scope").drop("lists", "deliverydate"), keys=(POINT, "scope"))
