@@ -6,10 +6,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import PRICE_SCHEMA, assert_same, assert_within_rank_error, frame, panel_of, price_rows, rows
-from wattsite import price_panel
+from tests.helpers import (
+    PRICE_SCHEMA,
+    assert_same,
+    assert_within_rank_error,
+    frame,
+    panel_of,
+    price_rows,
+    rows,
+    spark_conf,
+)
+from wattsite import price_panel, session
 from wattsite.errors import NoHubPricesError, ZeroCadenceError
 from wattsite.operators import basis, exposure, risk, spreads
+from wattsite.operators.features import approx_node_features
 from wattsite.operators.staging import stage
 from wattsite.plans import study
 
@@ -113,3 +123,16 @@ def test_the_tail_holds_two_months_from_twenty_one_on(spark):
     monthly = frame(spark, months, "settlement_point string, r_i_m double").withColumn("hurdle", F.lit(100.0))
     downside = risk.cvar_shortfall(risk.monthly_shortfall(monthly)).select("settlement_point", "tail_months", "d_i")
     assert_same(downside, [("twenty", 1, 20.0), ("twenty-one", 2, 20.5), ("none", 2, 0.0)])
+
+
+def test_estimated_features_do_not_depend_on_where_series_are_cut(spark):
+    sizes = np.random.default_rng(5).lognormal(4, 0.1, 6000).tolist()
+
+    def estimate():
+        panel = panel_of(spark, {"HB_NORTH": [0] * len(sizes), "A": sizes})
+        return approx_node_features(panel).where("settlement_point = 'A'").first().basis_abs_p95
+
+    whole = estimate()
+    with spark_conf(spark, {session.TASK_ROWS: 100}):
+        assert estimate() == whole != pytest.approx(np.quantile(sizes, 0.95), abs=1e-9)
+    assert_within_rank_error(whole, sizes, 0.95)

@@ -17,7 +17,7 @@ from wattsite.operators.exposure import mean_run_length
 from wattsite.operators.panel import studies_of
 from wattsite.operators.quantiles import group_quantiles
 from wattsite.operators.series import OrderedSeries
-from wattsite.operators.staging import broadcast_if_small, stage
+from wattsite.operators.staging import broadcast_if_small, persisted, stage
 
 # A basis smaller than this has no sign.
 SIGN_DEAD_BAND = 1e-6
@@ -32,9 +32,6 @@ MARKS = ("size", "previous_size", "sign", "previous_sign", "weight")
 # The share of the values by which an estimated percentile may be off.
 RANK_ERROR = 0.001
 
-# A sketch of this size errs by about a fifth of that.
-_SKETCH_SIZE = 16_384
-_MAX_SKETCHED_COPIES = 4
 _GRAIN = ("grain", POINT, "year_month")
 
 
@@ -141,30 +138,13 @@ def basis_tails(prices: DataFrame, hubs: Sequence[str] = TRADING_HUBS) -> DataFr
 def approx_basis_tail(prices: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
     """Tails within ``RANK_ERROR`` per point and month, per point, per month and overall, by ``grain``.
 
-    The prices are read once, into a sketch per point and month, and totals merge those sketches.
-    A sketch takes no weights, so if hub prices come in many copies, histograms are searched instead.
+    Only histograms are shuffled, and copies of a hub price are a weight in them.
     """
-    quotes = hub_quotes(prices, [hub])
-    rows = against(prices, quotes).select(POINT, year_month("ts"), F.abs("basis").alias("size"), "weight")
-    usual_copies = quotes.selectExpr("sum(pow(weight, 2)) / sum(weight)").first()[0] or 1
-    if usual_copies > _MAX_SKETCHED_COPIES:
+    paired = against(prices, hub_quotes(prices, [hub]))
+    with persisted(paired.select(POINT, year_month("ts"), F.abs("basis").alias("size"), "weight")) as rows:
         tails = group_quantiles(_at_every_grain(rows), _GRAIN, F.col("size"), TAIL_LEVELS, F.col("weight"), RANK_ERROR)
         return tails.withColumnRenamed("value_count", "basis_rows")
 
-    sketches = (
-        rows.withColumn("copy", F.expr("explode(array_repeat(0, CAST(weight AS INT)))"))
-        .groupBy(POINT, "year_month")
-        .agg(F.count("*").alias("basis_rows"), F.kll_sketch_agg_double("size", _SKETCH_SIZE).alias("sketch"))
-    )
-    tails = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(level)) for name, level in TAIL_LEVELS.items()}
-    return (
-        _at_every_grain(sketches)
-        .groupBy(*_GRAIN)
-        .agg(F.sum("basis_rows").alias("basis_rows"), F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
-        .withColumns(tails)
-        .drop("sketch")
-    )
-
 
 def mean_hub_prices(prices: DataFrame, hub: str | Column, by: Sequence[str] = ()) -> DataFrame:
     """The hub's mean price at each of its times, staged."""

@@ -1,22 +1,16 @@
 """The twelve battery-relevant features of a point."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wattsite.errors import IncompleteFeaturesError
 from wattsite.functions.clock import price_date, year_month
-from wattsite.market import DEFAULT_HUB, FEATURES, POINT
+from wattsite.market import DEFAULT_HUB, FEATURES
 from wattsite.operators import basis, exposure, spreads
 from wattsite.operators.series import OrderedSeries
 from wattsite.operators.staging import in_parallel, stage
 
-log = logging.getLogger(__name__)
-
-_NAMES_IN_MESSAGE = 20
-
 
 def point_days(panel: OrderedSeries, window_rows: int | None = None) -> DataFrame:
     """One row per point and date with its spread and exposure counts, from one window pass.
@@ -47,7 +41,7 @@ def assemble_features(of_prices: DataFrame, of_basis: DataFrame, keys: Sequence[
 
 
 def approx_node_features(panel: OrderedSeries, hub: str = DEFAULT_HUB) -> DataFrame:
-    """The features, with the basis percentiles of very long series estimated, which saves passes over them."""
+    """The features, with the basis percentiles estimated from histograms, so that no task holds a series' values."""
     of_prices, of_basis = in_parallel(
         panel.rows.sparkSession,
         lambda: stage(price_features(point_days(panel), panel.keys)),
@@ -74,14 +68,6 @@ def modelled_points(features: DataFrame, names: Sequence[str] = FEATURES) -> Dat
     return features.dropna(subset=list(names))
 
 
-def report_incomplete(features: DataFrame, names: Sequence[str] = FEATURES, fail: bool = False) -> None:
-    """Name the points that ``modelled_points`` leaves out, in a warning or in an error."""
-    incomplete = features.where(" OR ".join(f"{name} IS NULL" for name in names))
-    examples = [row[0] for row in incomplete.select(POINT).orderBy(POINT).take(_NAMES_IN_MESSAGE)]
-    if not examples:
-        return
-    count = len(examples) if len(examples) < _NAMES_IN_MESSAGE else incomplete.count()
-    message = f"{count} point(s) share no time with the hub and cannot be modelled, such as {examples}."
-    if fail:
-        raise IncompleteFeaturesError(message)
-    log.warning(message)
+def left_out_points(features: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
+    """The rows that ``modelled_points`` leaves out."""
+    return features.where(" OR ".join(f"{name} IS NULL" for name in names))

@@ -33,18 +33,19 @@ def group_quantiles(
     values. A row counts ``weight`` times. Null values are skipped, and a key without values has
     no row. ``rows`` is read several times, so it should be cached or staged.
 
-    The result is exact unless ``rank_error`` allows it to be off by that share of the values.
-    For a large group, one pass is then usually enough.
+    The result is exact unless ``rank_error`` allows it to be off by that share of the values. The
+    estimate is then the least value of the first bucket that is narrow enough. Nothing is sorted,
+    and it depends only on the group's own values, never on a setting or on other groups.
     """
     values = _weighted_values(rows, keys, value, weight)
     each_level = F.explode(F.lit(sorted({float(level) for level in levels.values()})))
     brackets = stage(_first_brackets(values, keys, each_level, 1 / rank_error if rank_error else _LOG_SCALE))
-    task_rows = setting(rows.sparkSession, TASK_ROWS)
+    task_rows = 0 if rank_error else setting(rows.sparkSession, TASK_ROWS)
     # Values find their brackets by key or, if there is none, by level.
     keyed = values if keys else values.withColumn("level", each_level)
-    is_open = f"low < high AND inside > {rank_error} * total"
+    is_open = f"low < high AND inside > {rank_error} * total + 1"
     while crowd := brackets.where(is_open).agg(F.max("inside")).first()[0]:
-        brackets = _narrow(keyed, brackets, keys, task_rows)
+        brackets = _narrow(keyed, brackets, keys, is_open, task_rows)
         if crowd <= task_rows:
             break
         brackets = stage(brackets)
@@ -103,11 +104,11 @@ def _bucket_of_rank(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     return placed.where("floor(level * (total - 1)) BETWEEN below AND below + inside - 1").drop("bucket")
 
 
-def _narrow(values: DataFrame, brackets: DataFrame, keys: Sequence[str], task_rows: int) -> DataFrame:
-    """Replace each bracket by a single value or, if it is too crowded to sort, a finer bucket."""
+def _narrow(values: DataFrame, brackets: DataFrame, keys: Sequence[str], is_open: str, task_rows: int) -> DataFrame:
+    """Replace each open bracket by a single value or, if it is too crowded to sort, a finer bucket."""
     bracketed = values.join(broadcast_if_small(brackets), list(keys) or ["level"])
     even_bucket = f"floor((value - low) / (high - low) * {_EVEN_BUCKETS})"
-    bucket = F.expr(f"IF(inside > {task_rows} AND low < high, {even_bucket}, value)")
+    bucket = F.expr(f"CASE WHEN NOT ({is_open}) THEN low WHEN inside > {task_rows} THEN {even_bucket} ELSE value END")
     histogram = _histogram(
         bracketed.where("value BETWEEN low AND high"), [*keys, "level", "total", "below", "above"], bucket
     )

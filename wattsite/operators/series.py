@@ -148,14 +148,15 @@ class OrderedSeries:
     ) -> OrderedSeries:
         """Add percentiles of each row's whole series, as in ``group_quantiles``.
 
-        A series that fits one task gets them there. Only those that were cut need further passes.
+        A series that fits one task gets exact ones there, and only those that were cut need further
+        passes. Estimates are made in the same way for all.
         """
 
         def joined_for(searched: DataFrame) -> DataFrame:
             quantiles = group_quantiles(searched, self.keys, value, levels, weight, rank_error)
             return self.rows.join(broadcast_if_small(quantiles.drop("value_count")), list(self.keys), "left")
 
-        if not self.fits_memory:
+        if rank_error or not self.fits_memory:
             return self.with_rows(joined_for(self.rows))
         rows, uncut, found = self.rows, value, {name: F.get("in_task", at) for at, name in enumerate(levels)}
         if self.is_split:

@@ -3,12 +3,14 @@
 The last two work alike for one study and for thousands, which then share every Spark job.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattsite.errors import IncompleteFeaturesError
 from wattsite.market import FEATURES, POINT
 from wattsite.operators import basis, features, model, portfolio, risk, spreads
 from wattsite.operators.correlation import correlate_pairs
@@ -17,6 +19,10 @@ from wattsite.operators.panel import studies_of
 from wattsite.operators.series import OrderedSeries
 from wattsite.operators.staging import attach, broadcast_if_small, in_parallel, size_of, stage
 from wattsite.options import SelectionOptions
+from wattsite.session import scratch_folder
+from wattsite.sources.formats import write_csv
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -59,12 +65,18 @@ def window_rows_for(panel: OrderedSeries, options: SelectionOptions) -> int:
     return spreads.infer_window_rows(panel)
 
 
-def measure_study(panel: OrderedSeries, options: SelectionOptions = SelectionOptions()) -> Measures:
-    """Measure the points of a panel that holds a single study, and report the incomplete ones."""
+def measure_study(
+    panel: OrderedSeries, options: SelectionOptions = SelectionOptions(), folder: str | None = None
+) -> Measures:
+    """Measure the points of a panel that holds a single study.
+
+    If some lack a feature, all of them are written as the CSV table ``left_out_points`` in ``folder``,
+    or else in a new one. A warning, or the error of a strict study, says where.
+    """
     with panel.cached() as panel:
         basis.require_hub(panel.rows, options.hub)
         measures = _measures(panel, lambda: features.point_days(panel, window_rows_for(panel, options)), options.hub)
-    features.report_incomplete(measures.features, options.features, fail=options.strict)
+    _report_left_out(features.left_out_points(measures.features, options.features), folder, options.strict)
     return measures
 
 
@@ -152,6 +164,18 @@ def choose_sites(
     return attach(winners, scores.groupBy(*by).agg(F.first("hurdle").alias("hurdle")), by)
 
 
+def _report_left_out(points: DataFrame, folder: str | None, fail: bool) -> None:
+    count, first = points.agg(F.count("*"), F.min(POINT)).first()
+    if not count:
+        return
+    path = f"{folder or scratch_folder(points.sparkSession, 'study')}/left_out_points"
+    write_csv(points, path)
+    message = f"{count} point(s), such as {first!r}, share no time with the hub and cannot be modelled. See {path}"
+    if fail:
+        raise IncompleteFeaturesError(message)
+    log.warning(message)
+
+
 def _measures(panel: OrderedSeries, point_days: Callable[[], DataFrame], hub: str | Column) -> Measures:
     def without_hub() -> tuple[DataFrame, DataFrame]:
         days = stage(point_days())
