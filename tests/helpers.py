@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
@@ -74,6 +75,20 @@ def rows(result):
     return list(zip(*(column.to_pylist() for column in _as_arrow(result).columns)))
 
 
+def scanned_rows(spark, work):
+    """How many rows the Spark jobs of ``work`` read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def stored(folder, name):
     """An input table's rows as dicts, read without Spark."""
     return pq.read_table(table_path(folder, name)).to_pylist()

@@ -1,19 +1,22 @@
 """Stored tables end up the same however their input is cut, repeated or interrupted."""
 
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
 from functools import partial
 
 import pytest
 
 from tests import brute_force as slow
 from tests import odd_market
-from tests.helpers import PRICE_SCHEMA, assert_same, frame, price_rows, records, rows, run_sql
+from tests.helpers import PRICE_SCHEMA, assert_same, frame, price_rows, records, rows, run_sql, scanned_rows
 from wattsite import normalize_prices
 from wattsite.plans import incremental, ingest
+from wattsite.plans.history import add_prices
 from wattsite.queries import prices_sql, risk_sql, streams_sql
 from wattsite.sources.store import TableStore
 from wattsite.sources.tables import SCHEMAS, read_table, stream_table
 from wattsite.streaming import feed
+from wattsite.streaming.episodes import EPISODES, RUN_DAYS, refresh_episodes
 from wattsite.streaming.runner import drain_stream
 
 REPORT_VIEWS = {
@@ -35,12 +38,20 @@ def test_loading_resumes_after_a_stop(spark, odd_tables, tmp_path, view):
 
     with pytest.raises(InterruptedError):
         incremental.catch_up(TableStore(spark, str(tmp_path)), reports, stop_in_second_load, loads=2)
-    store = TableStore(spark, str(tmp_path))
-    incremental.catch_up(store, reports, stop_in_second_load, loads=2)
-    assert len(started) == 3
+
+    # One row lands before the job resumes, and another after it has finished.
+    store, landed = TableStore(spark, str(tmp_path)), odd_market.reports()
+    for row_id in (10**9, 10**9 + 1):
+        landed = [*landed, (row_id, datetime(2026, 1, 1), date(2025, 12, 1 + row_id % 2), 5, 1, "N", "RN", "7", False)]
+        before = dict(store.notes)
+        incremental.catch_up(store, frame(spark, landed, SCHEMAS["price_reports"]), stop_in_second_load, loads=1)
+    assert len(started) == 4 and started[2].count() == started[1].count() + 1
+    written = {key.partition("/")[2] for key, folders in store.notes.items() if folders != before.get(key)}
+    assert "2025-12-02" in written and written <= {"2025-12-02", "2025-12", "all", ""}
+
     with store.transaction():
         apply(store, started[0])
-    assert_same(store.read(table), rows(run_sql(odd_tables, statement)))
+    assert_same(store.read(table), rows(run_sql(odd_market.write_tables(tmp_path, price_reports=landed), statement)))
 
 
 def test_a_late_price_revises_only_the_days_that_its_window_reaches(spark, tmp_path):
@@ -48,7 +59,7 @@ def test_a_late_price_revises_only_the_days_that_its_window_reaches(spark, tmp_p
     history = price_rows({"A": [n * n for n in range(20)]}, minutes=12 * 60)
     for load in (history, [("A", datetime(2025, 1, 4, 23), 0, 99.0)]):
         with store.transaction():
-            fresh = store.append(incremental.PRICES, frame(spark, load, PRICE_SCHEMA))
+            fresh = add_prices(store, frame(spark, load, PRICE_SCHEMA))
             revised = incremental.refresh_daily_spreads(store, fresh, window_rows=4)
     assert_same(revised.select("price_date"), [(date(2025, 1, day),) for day in (4, 5, 6)])
     market = slow.Market(history + load)
@@ -57,34 +68,81 @@ def test_a_late_price_revises_only_the_days_that_its_window_reaches(spark, tmp_p
     assert_same(stored, list(market.daily["A"].items()))
 
 
+def apply_in_turn(spark, store, deliveries, window_rows):
+    """Update episodes and daily spreads for each delivery, and give the partitions that it wrote."""
+    for prices in deliveries:
+        with store.transaction():
+            fresh = add_prices(store, frame(spark, prices, PRICE_SCHEMA))
+            refresh_episodes(store, fresh, threshold=500)
+            incremental.refresh_daily_spreads(store, fresh, window_rows)
+            written = set(store.notes.maps[0])
+        yield written
+
+
+def assert_like_one_delivery(store, prices, window_rows, folder):
+    folder = odd_market.write_tables(folder, price_feed=as_messages(prices))
+    assert_same(store.read(EPISODES), rows(run_sql(folder, streams_sql.STREAM_SPIKE_EPISODES)))
+    market = slow.Market(prices)
+    market.window = window_rows
+    expected = [(point, *day) for point, days in market.daily.items() for day in days.items()]
+    assert_same(store.read(incremental.DAILY_SPREADS).drop("price_rows", "hours").dropna(), expected)
+
+
 def test_old_months_are_read_only_for_a_point_that_needs_them(spark, tmp_path):
     spikes = [600 + n if n % 4 else 1 for n in range(20)]
     series = {"A": spikes, "dormant": [1, 700], "always high": [800] * 20}
     history = price_rows(series, minutes=10 * 24 * 60)
     late = [("A", datetime(2025, 7, 1), 100, 2.0), ("A", datetime(2025, 7, 20), 101, 900.0)]
+    newcomer = [("new", datetime(2025, 7, 20), 104, 3.0)]
     awakening = [("dormant", datetime(2025, 7, 20), 102, 900.0), ("always high", datetime(2025, 7, 20), 103, 3.0)]
 
     class WatchedStore(TableStore):
         def read(self, table, partitions=None):
-            if table in (incremental.DAILY_SPREADS, feed.CALM_DAYS):
-                months_read[-1].update(partitions)
+            if table in (incremental.DAILY_SPREADS, RUN_DAYS):
+                months_read[-1].update(partition[:7] for partition in partitions)
             return super().read(table, partitions)
 
-    store, months_read = WatchedStore(spark, f"{tmp_path}/tables"), []
-    for prices in (history, late, awakening):
+    store, months_read, written = WatchedStore(spark, f"{tmp_path}/tables"), [set()], []
+    for partitions in apply_in_turn(spark, store, (history, late, newcomer, awakening), window_rows=3):
         months_read.append(set())
+        written.append(partitions)
+    assert min(months_read[1]) > "2025-03" and months_read[2] == {"2025-07"} and "2025-01" in months_read[3]
+    assert {key.partition("/")[2] for key in written[2]} == {"2025-07-20", "all"}
+    assert not any(key.startswith(EPISODES.name) for key in written[2])
+    reopened = TableStore(spark, f"{tmp_path}/tables")
+    assert_like_one_delivery(reopened, history + late + newcomer + awakening, 3, tmp_path)
+
+
+def test_sparse_and_tied_prices_in_any_order(spark, tmp_path):
+    rng, prices = random.Random(8), []
+    for point in range(40):
+        ts, calm_share = datetime(2025, 3, 7), rng.random()
+        for _ in range(30):
+            ts += timedelta(minutes=rng.choice([0, 0, 5, 5, 20, 60, 200, 2000]))
+            price = rng.randint(0, 500) + 501.0 * (rng.random() > calm_share)
+            prices.append((f"P{point}", ts, rng.randrange(10**12), price))
+    rng.shuffle(prices)
+    store = TableStore(spark, f"{tmp_path}/tables")
+    list(apply_in_turn(spark, store, [prices[:700], prices[700:1140], prices[1140:]], window_rows=5))
+    assert_like_one_delivery(store, prices, 5, tmp_path)
+
+
+@pytest.mark.parametrize("view", ["exposure", "spreads", "episodes", "basis"])
+def test_a_batch_reads_no_more_late_in_the_day(spark, tmp_path, view):
+    day = as_messages(price_rows({point: range(288) for point in ["HB_NORTH", *"ABCDEFGHI"]}, minutes=5))
+    store, costs = TableStore(spark, str(tmp_path)), []
+    for start, end in [(0, 60), (60, 61), (61, 216), (216, 276), (276, 277)]:
+        messages = frame(spark, [message for message in day if start <= message[0] % 288 < end], SCHEMAS["price_feed"])
         with store.transaction():
-            feed.update_episodes(store, frame(spark, as_messages(prices), SCHEMAS["price_feed"]))
-            incremental.refresh_daily_spreads(store, frame(spark, prices, PRICE_SCHEMA), window_rows=3)
-    assert months_read[1] == {"202506", "202507"} and "202501" in months_read[2]
+            costs.append(scanned_rows(spark, partial(FEED_VIEWS[view][0], store, messages)))
+    assert 0 < costs[4] <= 1.5 * costs[1]
 
-    store = TableStore(spark, f"{tmp_path}/tables")
-    folder = odd_market.write_tables(tmp_path, price_feed=as_messages(history + late + awakening))
-    assert_same(store.read(feed.EPISODES), rows(run_sql(folder, streams_sql.STREAM_SPIKE_EPISODES)))
-    market = slow.Market(history + late + awakening)
-    market.window = 3
-    expected = [(point, *day) for point, days in market.daily.items() for day in days.items()]
-    assert_same(store.read(incremental.DAILY_SPREADS).drop("price_rows").dropna(), expected)
+
+def test_a_history_without_the_hub_raises_no_alerts(spark, tmp_path, caplog):
+    thresholds = feed.alert_thresholds(frame(spark, price_rows({"A": [1, 2]}), PRICE_SCHEMA))
+    store, messages = TableStore(spark, str(tmp_path)), as_messages(price_rows({"A": [900], "HB_NORTH": [1]}))
+    feed.update_alerts(store, frame(spark, messages, SCHEMAS["price_feed"]), thresholds)
+    assert store.read(feed.ALERTS).isEmpty() and "no point can raise an alert" in caplog.text
 
 
 def as_messages(prices):
@@ -92,16 +150,25 @@ def as_messages(prices):
 
 
 def run_with_restart(spark, folder, name, deliveries, update):
-    """Stream each delivery in a run of its own. The first run stops before Spark notes its progress."""
+    """Stream each delivery in a run that resumes from the last one's checkpoint.
+
+    The first one's batch is a replay: it was applied before, but Spark had not yet noted that.
+    """
     (folder / "arrivals").mkdir()
+    batches = []
+
+    def counted(store, batch):
+        batches.append(batch.count())
+        update(store, batch)
+
     for number, delivered in enumerate(deliveries):
         odd_market.write_table(f"{folder}/arrivals/{number}.parquet", name, delivered)
-        if number:
-            tables = drain_stream(stream_table(spark, f"{folder}/arrivals", name, 1), f"{folder}/tables", update)
-            continue
-        tables = TableStore(spark, f"{folder}/tables")
-        with tables.transaction():
-            update(tables, spark.read.parquet(f"{folder}/arrivals"))
+        if not number:
+            tables = TableStore(spark, f"{folder}/tables")
+            with tables.transaction():
+                update(tables, spark.read.parquet(f"{folder}/arrivals"))
+        tables = drain_stream(stream_table(spark, f"{folder}/arrivals", name, 1), f"{folder}/tables", counted)
+    assert batches == [len(delivered) for delivered in deliveries]
     return tables
 
 
@@ -109,7 +176,7 @@ FEED_VIEWS = {
     "board": (feed.update_board, feed.BOARD, streams_sql.STREAM_LATEST_PRICES),
     "exposure": (feed.update_exposure, feed.EXPOSURE, streams_sql.STREAM_PRICE_EXPOSURE),
     "spreads": (feed.update_daily_spreads, incremental.DAILY_SPREADS, streams_sql.STREAM_DAILY_SPREAD),
-    "episodes": (feed.update_episodes, feed.EPISODES, streams_sql.STREAM_SPIKE_EPISODES),
+    "episodes": (feed.update_episodes, EPISODES, streams_sql.STREAM_SPIKE_EPISODES),
     "basis": (feed.update_basis, feed.BASIS, streams_sql.STREAM_HUB_BASIS),
     "alerts": (feed.update_alerts, feed.ALERTS, streams_sql.STREAM_EXTREME_BASIS_ALERTS),
 }

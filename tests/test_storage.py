@@ -1,6 +1,7 @@
 """File formats lose nothing, and stored tables change all at once or not at all."""
 
 import csv
+import json
 import random
 from datetime import datetime
 from pathlib import Path
@@ -42,6 +43,14 @@ def test_matrix_is_square_csv_with_unaltered_names(spark, tmp_path, monkeypatch,
     assert_same(formats.read_corr_matrix(spark, path), cells)
 
 
+def test_a_wide_matrix_is_read_without_a_column_per_point(spark, tmp_path):
+    names = [f"point {n}" for n in range(30_000)] + ['two\nlines, "quoted"']
+    header = ",".join('"' + name.replace('"', '""') + '"' for name in names)
+    (tmp_path / "band.csv").write_text(f'settlement_point,{header}\n"a\nb"{"," * len(names)}0.5\n')
+    cells = rows(formats.read_corr_matrix(spark, str(tmp_path)))
+    assert cells == [("a\nb", name, 0.5 if name == names[-1] else None) for name in names]
+
+
 def test_only_a_finished_run_replaces_the_outputs(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         published(spark, str(tmp_path))
@@ -57,25 +66,37 @@ def test_only_a_finished_run_replaces_the_outputs(spark, tmp_path):
 
 def test_a_stopped_transaction_leaves_no_trace(spark, tmp_path):
     tables = TableStore(spark, str(tmp_path))
-    with tables.transaction("first"):
+    with tables.transaction():
         tables.append(NUMBERS, frame(spark, [(1, "old"), (2, "old"), (11, "old")], NUMBERS.schema))
+        tables.notes["load"] = "first"
     untouched = tables.read(NUMBERS, ["1"]).inputFiles()
-    change = frame(spark, [(2, "new"), (3, "new")], NUMBERS.schema)
-    with pytest.raises(InterruptedError), tables.transaction("second"):
-        tables.upsert(NUMBERS, change, ["n"])
+    change = frame(spark, [(1, "old"), (2, "new"), (3, "new")], NUMBERS.schema)
+    with pytest.raises(InterruptedError), tables.transaction():
+        tables.replace(NUMBERS, change)
+        tables.notes["load"] = "second"
         raise InterruptedError
     for view in (tables, TableStore(spark, str(tmp_path))):
-        assert view.has_load("first") and not view.has_load("second")
+        assert view.notes["load"] == "first"
         assert_same(view.read(NUMBERS), [(1, "old"), (2, "old"), (11, "old")])
 
-    with tables.transaction("second"):
-        tables.upsert(NUMBERS, change, ["n"])
+    with tables.transaction():
+        tables.replace(NUMBERS, change)
     assert_same(tables.read(NUMBERS), [(1, "old"), (2, "new"), (3, "new"), (11, "old")])
     assert tables.read(NUMBERS, ["1"]).inputFiles() == untouched
     (abandoned,) = tables.superseded(NUMBERS)
     assert not any(abandoned in file for file in tables.read(NUMBERS).inputFiles())
 
 
+def test_most_commits_hold_only_their_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "_COMMITS_PER_SNAPSHOT", 3)
+    for number in range(8):
+        log = store.CommitLog(spark, str(tmp_path))
+        assert log.entries == {str(earlier): earlier for earlier in range(number)}
+        log.commit({str(number): number})
+    commits = [json.loads(file.read_text()) for file in sorted(tmp_path.glob("_commits/*.json"))]
+    assert [len(entries) for entries in commits] == [1, 1, 1, 4, 1, 1, 7, 1]
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     one, other = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     with one.transaction():
@@ -84,11 +105,11 @@ def test_a_second_writer_is_refused(spark, tmp_path):
         pass
 
 
-def test_many_appends_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "_MAX_FOLDERS_PER_PARTITION", 2)
+def test_many_appends_are_merged_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "_APPENDS_PER_MERGE", 2)
     tables = TableStore(spark, str(tmp_path))
     for n in range(5):
         with tables.transaction():
             assert rows(tables.append(NUMBERS, frame(spark, [(n, None)], NUMBERS.schema))) == [(n, None)]
     assert_same(tables.read(NUMBERS), [(n, None) for n in range(5)])
-    assert len(tables.read(NUMBERS).inputFiles()) == 2
+    assert_same(tables.read(NUMBERS).groupBy("_metadata.file_path").count().select("count"), [(2,), (2,), (1,)])

@@ -14,6 +14,11 @@ def add_minutes(ts: Column, minutes: Column | int) -> Column:
     return F.timestamp_add("MINUTE", F.lit(minutes), ts)
 
 
+def epoch_minute(ts: str) -> Column:
+    """The minute, counted from the start of 1970, in which a time lies."""
+    return (F.unix_date(F.col(ts).cast("date")).cast("long") * 24 + F.hour(ts)) * 60 + F.minute(ts)
+
+
 def interval_timestamp(date: Column, hour: Column | int = 0, interval: Column | int = 1) -> Column:
     """Midnight of ``date``, plus the hours, plus a quarter for each interval after the first.
 

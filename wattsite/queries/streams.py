@@ -10,6 +10,7 @@ from wattsite.session import scratch_folder
 from wattsite.sources.store import TableStore
 from wattsite.sources.tables import stream_table, table_path
 from wattsite.streaming import feed
+from wattsite.streaming.episodes import EPISODES
 from wattsite.streaming.runner import Update, drain_stream
 
 
@@ -31,12 +32,12 @@ def stream_price_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's daily spread from the live feed, revised when late prices come."""
     days = _drain(spark, data_dir, feed.update_daily_spreads).read(incremental.DAILY_SPREADS)
-    return days.where("daily_3h_spread IS NOT NULL").drop("price_rows")
+    return days.where("daily_3h_spread IS NOT NULL").drop("price_rows", "hours")
 
 
 def stream_spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spikes above 500 as they happen, and whether each is still running."""
-    return _drain(spark, data_dir, feed.update_episodes).read(feed.EPISODES)
+    return _drain(spark, data_dir, feed.update_episodes).read(EPISODES)
 
 
 def stream_hub_basis(spark: SparkSession, data_dir: str) -> DataFrame:

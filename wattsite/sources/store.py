@@ -8,9 +8,9 @@ deleted here. One job at a time may write under a root.
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections import ChainMap
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from copy import deepcopy
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -21,32 +21,36 @@ from pyspark.sql.types import StructType
 from wattsite.operators.staging import parameter_table
 from wattsite.sources.files import Files
 
-# A partition with this many appended folders is rewritten as one by the next append.
-_MAX_FOLDERS_PER_PARTITION = 16
+# So many appended folders of a partition are merged into one, which is then left alone.
+_APPENDS_PER_MERGE = 16
+# One commit in so many repeats all entries. The others hold only their changes.
+_COMMITS_PER_SNAPSHOT = 64
 
 
 class CommitLog:
-    """The numbered commit files under a root folder."""
+    """A dictionary that is kept in the numbered commit files under a root folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._files = Files(spark, f"{root}/_commits")
         names = [name for name in self._files.names() if name.endswith(".json")]
         self._number = int(names[-1].removesuffix(".json")) if names else 0
-        self.latest: dict = json.loads(self._files.read(names[-1])) if names else {}
+        self.entries: dict = {}
+        for name in names[-1 - (self._number - 1) % _COMMITS_PER_SNAPSHOT :]:
+            self.entries |= json.loads(self._files.read(name))
 
-    def append(self, entry: dict) -> None:
-        self._files.create(f"{self._number + 1:010d}.json", json.dumps(entry))
+    def commit(self, changes: dict) -> None:
+        written = changes if self._number % _COMMITS_PER_SNAPSHOT else self.entries | changes
+        self._files.create(f"{self._number + 1:010d}.json", json.dumps(written))
         self._number += 1
-        self.latest = deepcopy(entry)
+        self.entries |= changes
 
 
 @contextmanager
 def publish(spark: SparkSession, root: str) -> Iterator[str]:
     """Give a new folder for a run's outputs. It replaces the current one if the block succeeds."""
-    log = CommitLog(spark, root)
     name = _unique_name("run")
     yield f"{root}/{name}"
-    log.append({"folder": name})
+    CommitLog(spark, root).commit({"folder": name})
 
 
 def publish_table(rows: DataFrame, root: str) -> DataFrame:
@@ -58,47 +62,47 @@ def publish_table(rows: DataFrame, root: str) -> DataFrame:
 
 def published(spark: SparkSession, root: str) -> str:
     """The folder with the outputs of the last run that finished under ``root``."""
-    latest = CommitLog(spark, root).latest
-    if not latest:
-        raise FileNotFoundError(f"No run has finished under {root}.")
-    return f"{root}/{latest['folder']}"
+    if name := CommitLog(spark, root).entries.get("folder"):
+        return f"{root}/{name}"
+    raise FileNotFoundError(f"No run has finished under {root}.")
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``partition`` is a SQL expression that gives a row's date or month."""
+    """A stored table. ``partition`` is SQL for a row's date or month, and files are sorted by ``order``."""
 
     name: str
     schema: str
     partition: str = "'all'"
     file_format: str = "parquet"
+    order: tuple[str, ...] = ()
 
 
 class TableStore:
-    """A job's stored tables, which change together. An update writes only the partitions it touches."""
+    """A job's stored tables, which change together. An update writes only the partitions it touches.
+
+    ``notes`` lists the folders of each ``table/partition``. A job may note its progress under other keys.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self._root = root
         self._log = CommitLog(spark, root)
-        self._roll_back()
-
-    def has_load(self, load: str) -> bool:
-        """Whether a transaction of this name has been committed."""
-        return load in self._loads
+        self.notes = ChainMap({}, self._log.entries)
 
     @contextmanager
-    def transaction(self, load: str | None = None) -> Iterator[None]:
+    def transaction(self) -> Iterator[None]:
         """Commit all changes made in the block at once, or none. The block reads its own changes."""
         try:
             yield
-            self._log.append({"tables": self._folders, "loads": self._loads + ([load] if load else [])})
+            self._log.commit(self.notes.maps[0])
         finally:
-            self._roll_back()
+            self.notes.maps[0] = {}
 
     def partitions(self, table: Table) -> list[str]:
         """The partitions in which the table has rows."""
-        return list(self._folders.get(table.name, {}))
+        prefix = f"{table.name}/"
+        return [key.removeprefix(prefix) for key in self.notes if key.startswith(prefix) and self.notes[key]]
 
     def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
         """The partitions into which the rows fall. The calendar bounds their number."""
@@ -106,9 +110,7 @@ class TableStore:
 
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table as it is now, whole or only the given partitions."""
-        stored = self._folders.get(table.name, {})
-        chosen = stored if partitions is None else partitions
-        return self._scan(table, [folder for name in chosen for folder in stored.get(name, [])])
+        return self._scan(table, self._folders(table, self.partitions(table) if partitions is None else partitions))
 
     def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those partitions of the table into which ``rows`` fall."""
@@ -116,55 +118,46 @@ class TableStore:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table, and return them as they were written."""
-        stored = self._folders.setdefault(table.name, {})
-        written = self._write(table, rows)
-        crowded = [name for name in written if len(stored.get(name, [])) >= _MAX_FOLDERS_PER_PARTITION]
+        written = self._write(table, rows, "append")
+        crowded = [name for name in written if len(self._folders(table, [name], "append")) >= _APPENDS_PER_MERGE]
         if crowded:
-            self.replace(table, self.read(table, crowded), crowded)
+            merged = self._write(table, self._scan(table, self._folders(table, crowded, "append")), "write")
+            for name, folder in merged.items():
+                self.notes[f"{table.name}/{name}"] = [*self._folders(table, [name], "write"), folder]
         for name, folder in written.items():
-            stored.setdefault(name, []).append(folder)
+            self.notes[f"{table.name}/{name}"] = [*self._folders(table, [name]), folder]
         return self._scan(table, list(written.values()))
 
-    def append_new(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """``append`` the rows whose key is not stored yet. A key's rows must share one partition."""
-        return self.append(table, rows.join(self.read_near(table, rows), list(key), "left_anti"))
-
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
         """Make ``rows`` the content of the partitions they fall into, and empty the other given ones."""
-        stored = self._folders.setdefault(table.name, {})
-        written = self._write(table, rows)
-        for name in partitions:
-            stored.pop(name, None)
-        stored.update({name: [folder] for name, folder in written.items()})
-
-    def upsert(self, table: Table, staged: DataFrame, key: Sequence[str]) -> None:
-        """Insert the staged rows in place of all stored rows that have their key."""
-        kept = self.read_near(table, staged).join(staged, list(key), "left_anti")
-        self.replace(table, kept.unionByName(staged.select(kept.columns)))
+        written = self._write(table, rows, "write")
+        for name in {*partitions, *written}:
+            self.notes[f"{table.name}/{name}"] = [written[name]] if name in written else []
 
     def superseded(self, table: Table) -> list[str]:
         """The table's folders that no longer hold current rows, and that its owner may remove between runs."""
-        current = {folder.rpartition("/")[0] for part in self._folders.get(table.name, {}).values() for folder in part}
+        current = {folder.rpartition("/")[0] for folder in self._folders(table, self.partitions(table))}
         written = (f"{table.name}/{name}" for name in Files(self.spark, f"{self._root}/{table.name}").names())
         return [f"{self._root}/{folder}" for folder in written if folder not in current]
 
-    def _roll_back(self) -> None:
-        self._folders: dict[str, dict[str, list[str]]] = deepcopy(self._log.latest.get("tables", {}))
-        self._loads: list[str] = self._log.latest.get("loads", [])
+    def _folders(self, table: Table, partitions: Iterable[str], kind: str = "") -> list[str]:
+        listed = (folder for name in partitions for folder in self.notes.get(f"{table.name}/{name}", []))
+        return [folder for folder in listed if folder.startswith(f"{table.name}/{kind}")]
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return parameter_table(self.spark, [], table.schema).limit(0)
         return self.spark.read.load([f"{self._root}/{folder}" for folder in folders], table.file_format, table.schema)
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+    def _write(self, table: Table, rows: DataFrame, kind: str) -> dict[str, str]:
         """Write the rows into a new folder, and return its subfolders by partition."""
-        folder = f"{table.name}/{_unique_name('write')}"
+        folder = f"{table.name}/{_unique_name(kind)}"
         fields = StructType.fromDDL(table.schema)
         columns = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields]
         placed = rows.selectExpr(*columns, f"CAST({table.partition} AS STRING) AS part")
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        placed.hint("rebalance", "part").write.save(f"{self._root}/{folder}", table.file_format, partitionBy="part")
+        arranged = placed.hint("rebalance", "part").sortWithinPartitions("part", *table.order)
+        arranged.write.save(f"{self._root}/{folder}", table.file_format, partitionBy="part")
         names = Files(self.spark, f"{self._root}/{folder}").names()
         return {name.removeprefix("part="): f"{folder}/{name}" for name in names if name.startswith("part=")}
 

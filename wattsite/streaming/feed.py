@@ -1,31 +1,27 @@
 """Live views of the five-minute price feed. Each function updates one view for a batch of messages."""
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsite.functions.clock import price_date
 from wattsite.market import DEFAULT_HUB, POINT, SPIKE_THRESHOLDS, TOLERANCE
-from wattsite.operators import basis, exposure
-from wattsite.operators.panel import price_panel
+from wattsite.operators import basis
 from wattsite.operators.spreads import rows_per_cycle
-from wattsite.operators.staging import broadcast_if_small, stage
-from wattsite.plans.incremental import (
-    DATE_OF_TS,
-    MONTH_OF_DAY,
-    POINT_DAY,
-    PRICES,
-    first_changes,
-    months_in_reach,
-    refresh_daily_spreads,
-)
+from wattsite.operators.staging import broadcast_if_small, size_of, stage
+from wattsite.plans.history import DATE_OF_TS, POINT_DAY, add_prices, prices_near
+from wattsite.plans.incremental import refresh_daily_spreads
 from wattsite.plans.prices import feed_prices
 from wattsite.sources.store import Table, TableStore
+from wattsite.streaming.episodes import refresh_episodes
+
+log = logging.getLogger(__name__)
 
 FEED_MINUTES = 5
 WINDOW_ROWS = rows_per_cycle(FEED_MINUTES)
 
 _PAIRING = "message_id bigint, hub_message_id bigint, settlement_point string, ts timestamp_ntz, basis double"
-_RUN = "start_ts timestamp_ntz, end_ts timestamp_ntz, length_rows bigint, peak_price double"
 
 BOARD = Table(
     "board",
@@ -40,15 +36,6 @@ EXPOSURE = Table(
 )
 BASIS = Table("basis", _PAIRING, DATE_OF_TS)
 ALERTS = Table("alerts", f"{_PAIRING}, threshold double", DATE_OF_TS)
-CALM_DAYS = Table("calm_days", "settlement_point string, price_date date, calm_rows bigint", MONTH_OF_DAY)
-DAY_RUNS = Table(
-    "day_runs", f"settlement_point string, price_date date, calm_before bigint, first_seq bigint, {_RUN}", MONTH_OF_DAY
-)
-EPISODES = Table(
-    "episodes",
-    f"first_message_id bigint, settlement_point string, {_RUN}, is_open boolean",
-    "year(start_ts) * 100 + month(start_ts)",
-)
 
 
 def update_board(store: TableStore, messages: DataFrame, window_rows: int = WINDOW_ROWS) -> None:
@@ -103,8 +90,10 @@ def update_basis(store: TableStore, messages: DataFrame, hub: str = DEFAULT_HUB)
 
 def alert_thresholds(history: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
     """Each point's ``threshold``, staged: the 99th percentile of its absolute basis in a price frame."""
-    basis.require_hub(history, hub)
-    return stage(basis.basis_tails(history, [hub]).selectExpr(POINT, "basis_abs_p99 AS threshold"))
+    thresholds = stage(basis.basis_tails(history, [hub]).selectExpr(POINT, "basis_abs_p99 AS threshold"))
+    if not size_of(thresholds).rows:
+        log.warning("The history has no usable prices of the hub %r, so no point can raise an alert.", hub)
+    return thresholds
 
 
 def update_alerts(store: TableStore, messages: DataFrame, thresholds: DataFrame, hub: str = DEFAULT_HUB) -> None:
@@ -114,65 +103,19 @@ def update_alerts(store: TableStore, messages: DataFrame, thresholds: DataFrame,
 
 
 def update_episodes(store: TableStore, messages: DataFrame, threshold: int = SPIKE_THRESHOLDS[0]) -> None:
-    """Keep ``episodes`` current. A late price may extend an episode or split it.
-
-    Prices are read again only for the days that changed. The runs inside each day are stored,
-    and episodes are put together from those.
-    """
-    fresh = _accept(store, messages)
-    changed = stage(fresh.select(POINT, price_date()).distinct())
-    stored = store.read_near(PRICES, fresh).select("*", price_date())
-    prices = stored.join(broadcast_if_small(changed), list(POINT_DAY), "left_semi")
-    calm = prices.groupBy(*POINT_DAY).agg(F.count_if(F.col("price") <= threshold).alias("calm_rows"))
-    store.upsert(CALM_DAYS, stage(calm), POINT_DAY)
-    store.upsert(DAY_RUNS, stage(exposure.spike_episodes(price_panel(prices, ["price_date"]), [threshold])), POINT_DAY)
-
-    changes = broadcast_if_small(first_changes(changed))
-    months = months_in_reach(store, CALM_DAYS, first_changes(changed), "calm_rows", 1)
-    revised = stage(_join_day_runs(store.read(DAY_RUNS, months), store.read(CALM_DAYS, months).join(changes, POINT)))
-    # An episode that began before the first changed day may have a new end, but keeps its first message.
-    kept = (
-        store.read(EPISODES, months)
-        .join(changes, POINT, "left")
-        .where("since IS NULL OR start_ts < since")
-        .join(revised, "first_message_id", "left_anti")
-    )
-    store.replace(EPISODES, kept.unionByName(revised, allowMissingColumns=True), months)
+    """Keep ``episodes`` current, extending or splitting earlier ones when late prices come."""
+    refresh_episodes(store, _accept(store, messages), threshold)
 
 
 def _accept(store: TableStore, messages: DataFrame) -> DataFrame:
     """Add the prices that have not been seen before to ``prices``, and return them."""
-    return store.append_new(PRICES, feed_prices(messages), ["seq"])
+    return add_prices(store, feed_prices(messages))
 
 
 def _new_pairings(store: TableStore, messages: DataFrame, hub: str) -> DataFrame:
     """The pairings with a new message on either side, whichever side came first."""
-    earlier = store.read_near(PRICES, feed_prices(messages))
+    earlier = prices_near(store, feed_prices(messages).select("ts"))
     fresh = _accept(store, messages)
     new_price = basis.against(fresh, basis.hub_series(earlier.unionByName(fresh), hub))
     new_hub_price = basis.against(earlier, basis.hub_series(fresh, hub))
     return new_price.unionByName(new_hub_price).withColumnsRenamed({"seq": "message_id", "hub_seq": "hub_message_id"})
-
-
-def _join_day_runs(day_runs: DataFrame, calm_days: DataFrame) -> DataFrame:
-    """Merge the runs of different days that no calm price separates, from the last one before ``since`` on."""
-    of_point = Window.partitionBy(POINT)
-    offsets = calm_days.select(
-        *POINT_DAY,
-        (F.sum("calm_rows").over(of_point.orderBy("price_date")) - F.col("calm_rows")).alias("calm_earlier"),
-        F.sum("calm_rows").over(of_point).alias("calm_total"),
-        F.sum(F.expr("IF(price_date < since, calm_rows, 0)")).over(of_point).alias("calm_settled"),
-    )
-    return (
-        day_runs.join(offsets, list(POINT_DAY))
-        .withColumn("calm_before", F.expr("calm_earlier + calm_before"))
-        .where("calm_before >= calm_settled")
-        .groupBy(POINT, "calm_before", F.expr("calm_before = calm_total").alias("is_open"))
-        .agg(
-            F.min_by("first_seq", "price_date").alias("first_message_id"),
-            F.min("start_ts").alias("start_ts"),
-            F.max("end_ts").alias("end_ts"),
-            F.sum("length_rows").alias("length_rows"),
-            F.max("peak_price").alias("peak_price"),
-        )
-    )

@@ -1,7 +1,7 @@
 """Running an update of stored tables for every micro-batch of a stream.
 
 A price counts however late it comes, so no watermark could ever retire Spark's streaming state.
-The jobs therefore keep their state in date-partitioned tables and read only the dates that a
+The jobs therefore keep their state in date-partitioned tables and read only the times that a
 batch touches. Each update ignores what those tables already hold and commits all its changes at
 once, so a batch that is replayed after a stop has no further effect.
 """
