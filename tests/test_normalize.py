@@ -95,3 +95,24 @@ def test_batches_are_stacked_by_name(spark):
     tables = {"a int, b int": (1, 2), "b int, a int": (3, 4), "c int": (5,)}
     batches = [frame(spark, [row], schema) for schema, row in tables.items()]
     assert_same(normalize.union_batches(batches), [(1, 2, None), (4, 3, None), (None, None, 5)])
+
+
+def test_the_usual_spellings_of_times_and_dates_are_read(spark):
+    good = {
+        "2025-01-02T00:30:00.000": (0, 30),
+        "2025-01-02 00:45": (0, 45),
+        "01/02/2025 01:00:00": (1, 0),
+        " 1/2/2025 1:05 pm ": (13, 5),
+        "2025/1/2 12:10 AM": (0, 10),
+        "2025-01-02T23:00:00-06:00": (23, 0),
+        "2025-01-02T02:00Z": (2, 0),
+        "2025-01-02": (0, 0),
+    }
+    bad = ["2025", "2025-02-30 00:00", "13/01/2025", "2025-01-02 24:00", "2025-01-02 13:00 PM", "2025-01-02-03"]
+    bad += ["now", ""]
+    raw = frame(spark, [(text, "A", 1) for text in [*good, *bad]], "timestamp string, settlementPoint string, spp int")
+    assert column(normalize_prices(raw), "ts") == [datetime(2025, 1, 2, *time) for time in good.values()]
+    assert column(normalize.rejected_rows(raw), "timestamp") == bad
+    as_dates = normalize_prices(raw.withColumnRenamed("timestamp", "date"))
+    assert column(as_dates, "ts") == [datetime(2025, 1, 2)] * len(good)
+    assert normalize_prices(raw, ReportFormat(iso_times=True)).isEmpty()

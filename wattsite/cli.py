@@ -41,17 +41,15 @@ def _select(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options, output = _from_arguments(SelectionOptions, arguments), arguments.output
     report_format = _from_arguments(ReportFormat, arguments)
     rows = read_report(spark, arguments.input, arguments.format)
-    if arguments.source == "report":
-        points = listed_points(read_point_list(spark, arguments.points)) if arguments.points else None
-        result = selection.run_report_selection(
-            rows, output, options, arguments.start, arguments.end, points, report_format
-        )
-    elif arguments.start or arguments.end or arguments.points or report_format != ReportFormat():
-        raise InvalidOptionsError("Dates, a point list and the report format apply only to --source report.")
-    elif arguments.source == "payloads":
-        result = selection.run_payload_selection(rows, output, options)
-    else:
-        result = selection.run_feed_selection(rows, output, options)
+    points = listed_points(read_point_list(spark, arguments.points)) if arguments.points else None
+    if arguments.source != "report" and report_format != ReportFormat():
+        raise InvalidOptionsError("The report format applies only to --source report.")
+    run = {
+        "report": partial(selection.run_report_selection, report_format=report_format),
+        "payloads": selection.run_payload_selection,
+        "feed": selection.run_feed_selection,
+    }[arguments.source]
+    result = run(rows, output, options, arguments.start, arguments.end, points)
     print(json.dumps(result.first().asDict() | {"outputs": published(spark, output)}, indent=2))
 
 
@@ -138,7 +136,8 @@ def _add_selection_options(select: argparse.ArgumentParser) -> None:
     select.add_argument("--points", help="a text file that names one point per line")
     select.add_argument("--row-number", help="the column that orders repeats of a time (row_id)")
     select.add_argument("--hour-ending", action="store_true", help="keep hours 1 to 24 on their own date")
-    select.add_argument("--time-format", help="a Spark datetime pattern, for times that are not in ISO form")
+    select.add_argument("--time-format", help="a Spark datetime pattern, for times in an unusual spelling")
+    select.add_argument("--iso-times", action="store_true", help="accept timestamps only as yyyy-MM-dd HH:mm:ss")
     select.add_argument("--hub", help=f"the point against which basis is measured ({DEFAULT_HUB})")
     select.add_argument("--model", dest="model_name", choices=MODEL_NAMES)
     select.add_argument("--reg-alpha", type=float, help="strength of the model's penalty (1)")
@@ -152,4 +151,4 @@ def _add_selection_options(select: argparse.ArgumentParser) -> None:
     select.add_argument(
         "--full-matrix", action=argparse.BooleanOptionalAction, help="correlate all points, not just candidates (yes)"
     )
-    select.add_argument("--strict", action="store_true", help="fail on unusable responses and incomplete points")
+    select.add_argument("--strict", action="store_true", help="fail on bad times, bad responses and incomplete points")

@@ -21,6 +21,10 @@ class UnusablePayloadError(SitingError):
     """A stored response holds no price table, and the caller asked for strict loading."""
 
 
+class UnreadableTimeError(SitingError):
+    """Some rows have no readable time, and the caller asked for strict loading."""
+
+
 class NoHubPricesError(SitingError):
     """Basis cannot be measured because the hub has no usable price."""
 

@@ -15,17 +15,22 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def document(text: Column) -> Column:
-    """An array that holds the text's value, or null unless it is exactly one valid JSON value.
+    """The ``members`` of the text's object, or null unless it is exactly one valid JSON value.
 
-    The parser ignores whatever follows a complete value. The text is therefore read as the first
-    of two array elements, and the second, its own digest, shows that the parser reached the end.
+    Any other value becomes a single member that no key finds. The parser ignores whatever follows
+    a complete value. The text is therefore read as the first of two array elements, and the second,
+    which holds its own digest, shows that the parser reached the end.
     """
-    digest = F.md5(text)
+    digest, has_members = F.xxhash64(text).cast("string"), text.rlike(r"\A\s*+\{")
     marked = F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_MARK}$1')
-    wrapped = F.concat(F.lit("["), marked, F.lit(',"'), digest, F.lit('"]'))
-    parsed = F.array(F.from_json(wrapped, "array<string>", _STRICT))
-    whole = F.filter(parsed, lambda items: (F.size(items) == 2) & (F.get(items, 1) == digest))
-    return F.slice(F.get(whole, 0), 1, 1)
+    before, after = F.when(has_members, "[").otherwise('[{"":'), F.when(has_members, "").otherwise("}")
+    wrapped = F.concat(before, marked, after, F.lit(',{"":"'), digest, F.lit('"}]'))
+
+    def is_whole(items: Column) -> Column:
+        reached_end = (F.size(items) == 2) & (F.try_element_at(F.get(items, 1), F.lit("")) == digest)
+        return reached_end & (has_members | (F.size(F.get(items, 0)) == 1))
+
+    return F.get(F.get(F.filter(F.array(F.from_json(wrapped, "array<map<string,string>>", _STRICT)), is_whole), 0), 0)
 
 
 def is_object(value: Column) -> Column:

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 _DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _DATE_AND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+_MONTH_FIRST = r"\A\s*+(\d\d?)/(\d\d?)/(\d{4})"
+_COMMON_TIME = (
+    r"\A\s*+((?!0000)\d{4}[-/]\d\d?[-/]\d\d?(?:[ T]\d\d?:\d\d(?::\d\d(?:\.\d++)?+)?+|(?=\s*+\z)))"
+    r" ?(?i:([AP])M|Z|UTC|[+-]\d\d(?::?\d\d)?+)?+\s*+\z"
+)
 _OUTER_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
 
 
@@ -45,6 +50,20 @@ def parse_timestamp(text: Column, time_format: str | None = None) -> Column:
     return F.when(text.rlike(_DATE_AND_TIME), text.try_cast("timestamp_ntz"))
 
 
+def parse_common_timestamp(text: Column) -> Column:
+    """A wall-clock time in one of the usual spellings.
+
+    The date is ``2025-01-31``, ``2025/1/31`` or ``1/31/2025``. A time of day may follow, with or
+    without seconds and their fraction, and then AM, PM or a zone. The zone is ignored.
+    """
+    year_first = F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2")
+    written, half_day = (F.regexp_extract(year_first, _COMMON_TIME, group) for group in (1, 2))
+    ts = F.translate(written, "/", "-").try_cast("timestamp_ntz")
+    half_days = (F.upper(half_day) == "P").cast("int") - (F.hour(ts) == 12).cast("int")
+    loose = F.when(half_day == "", ts).when(F.hour(ts).between(1, 12), F.timestamp_add("HOUR", 12 * half_days, ts))
+    return F.coalesce(parse_timestamp(text), loose)
+
+
 def strip_space(text: Column) -> Column:
     """The text without leading and trailing Unicode white space."""
     return F.regexp_replace(text, _OUTER_SPACE, "")

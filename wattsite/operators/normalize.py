@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from wattsite.errors import MissingColumnError
 from wattsite.functions.clock import add_minutes, has_interval_timestamp, interval_timestamp
-from wattsite.functions.parsing import computed_once, is_finite, parse_date, parse_decimal, parse_timestamp
+from wattsite.functions.parsing import (
+    computed_once,
+    is_finite,
+    parse_common_timestamp,
+    parse_date,
+    parse_decimal,
+    parse_timestamp,
+)
 from wattsite.market import POINT
 from wattsite.operators.staging import broadcast_if_small, size_of, stage
 
@@ -54,12 +61,15 @@ class ReportFormat:
         row_number: The column that orders prices of equal point and time. If the report has no
             such column, they go by price.
         hour_ending: Move all times one hour back, so that hours 1 to 24 stay on their own date.
-        time_format: A Spark datetime pattern for times or dates that are not in ISO form.
+        time_format: A Spark datetime pattern for times or dates. Without one, the usual spellings
+            are read, as in ``parse_common_timestamp``.
+        iso_times: Of those, accept only ``yyyy-MM-dd HH:mm:ss``, with a space or ``T``, as a timestamp.
     """
 
     row_number: str = "row_id"
     hour_ending: bool = False
     time_format: str | None = None
+    iso_times: bool = False
 
 
 def normalize_prices(
@@ -108,15 +118,18 @@ def scan_price_report(
     end: date | None = None,
     points: DataFrame | None = None,
     time_format: str | None = None,
+    keep_undated: bool = False,
 ) -> DataFrame:
     """The raw rows delivered from ``start`` to ``end``, both inclusive, for the listed points.
 
     ``points`` has a ``settlement_point`` column. No list, or an empty one, means all points.
+    ``keep_undated`` also keeps the rows whose date cannot be read, so that they can be reported.
     """
     if start or end:
         delivered = _as_date(raw, require_column(raw, "date", "ts"), time_format)
-        raw = raw.where(delivered >= start) if start else raw
-        raw = raw.where(delivered <= end) if end else raw
+        undated = delivered.isNull() & keep_undated
+        raw = raw.where((delivered >= start) | undated) if start else raw
+        raw = raw.where((delivered <= end) | undated) if end else raw
     if points is None:
         return raw
     point = require_column(raw, "point")
@@ -163,7 +176,7 @@ class _RowReading:
 
 def _read_row(raw: DataFrame, report_format: ReportFormat) -> _RowReading:
     point, price = require_column(raw, "point"), require_column(raw, "price")
-    has_time, ts = _read_time(raw, report_format.time_format)
+    has_time, ts = _read_time(raw, report_format)
     number = parse_decimal(F.col(price)) if _is_text(raw, price) else F.col(price).try_cast("double")
     is_numbered = report_format.row_number in raw.columns
     return _RowReading(
@@ -176,22 +189,28 @@ def _read_row(raw: DataFrame, report_format: ReportFormat) -> _RowReading:
     )
 
 
-def _read_time(raw: DataFrame, time_format: str | None) -> tuple[Column, Column]:
+def _read_time(raw: DataFrame, report_format: ReportFormat) -> tuple[Column, Column]:
     """Whether a row has a time, and that time."""
     time, roles = require_column(raw, "ts", "date"), resolve_columns(raw.columns)
     if "ts" in roles:
-        ts = parse_timestamp(F.col(time), time_format) if _is_text(raw, time) else F.col(time).cast("timestamp_ntz")
+        ts = _parse_time(F.col(time), report_format) if _is_text(raw, time) else F.col(time).cast("timestamp_ntz")
         return ts.isNotNull(), ts
-    day = _as_date(raw, time, time_format)
+    day = _as_date(raw, time, report_format.time_format)
     parts = {role: F.col(roles[role]).try_cast("int") for role in ("hour", "interval") if role in roles}
     return has_interval_timestamp(day, **parts), interval_timestamp(day, **parts)
 
 
+def _parse_time(text: Column, report_format: ReportFormat) -> Column:
+    if report_format.time_format or report_format.iso_times:
+        return parse_timestamp(text, report_format.time_format)
+    return parse_common_timestamp(text)
+
+
 def _as_date(raw: DataFrame, column: str, time_format: str | None) -> Column:
     value = F.col(column)
     if not _is_text(raw, column):
         return value.cast("date")
-    with_time = parse_timestamp(value, time_format).cast("date")
+    with_time = _parse_time(value, ReportFormat(time_format=time_format)).cast("date")
     return with_time if time_format else F.coalesce(parse_date(value), with_time)
 
 

@@ -24,7 +24,7 @@ class SelectionOptions:
         hurdle: Monthly revenue below which a month is a loss. By default, the 25th percentile
             of all points' months.
         features: The features that the model may use.
-        strict: End the run on an unusable response or a point that lacks a feature, instead of
+        strict: End the run on a bad time, an unusable response or a point that lacks a feature, instead of
             reporting it and leaving it out.
         interval_minutes: The reporting interval, if known. It saves a pass over the prices.
         full_matrix: Publish the correlations of all modelled points, which grow with the square of

@@ -7,7 +7,7 @@ from wattsite.operators.normalize import ReportFormat, normalize_prices, rejecte
 from wattsite.operators.panel import price_panel
 from wattsite.operators.series import OrderedSeries
 
-FEED_FORMAT = ReportFormat(row_number="message_id")
+FEED_FORMAT = ReportFormat(row_number="message_id", iso_times=True)
 
 
 def feed_prices(messages: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def feed_panel(messages: DataFrame) -> OrderedSeries:
 
 def feed_rejects(messages: DataFrame) -> DataFrame:
     """The messages that give no price, each once, with the reason."""
-    return rejected_rows(messages).distinct()
+    return rejected_rows(messages, FEED_FORMAT).distinct()
 
 
 def union_price_sources(of_reports: DataFrame, of_payloads: DataFrame, of_feed: DataFrame) -> DataFrame:
