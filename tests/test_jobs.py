@@ -3,7 +3,7 @@
 import csv
 import json
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 from statistics import fmean, pstdev
 
@@ -11,14 +11,21 @@ import numpy as np
 import pytest
 
 from tests import brute_force as slow
-from tests.helpers import assert_same, frame, panel_of, price_rows, rows
-from wattsite import SelectionOptions, cli, run_payload_selection, select_sites
+from tests import odd_market
+from tests.helpers import assert_same, frame, panel_of, price_rows, rows, run_sql
+from wattsite import SelectionOptions, cli, published, run_payload_selection, run_report_selection, select_sites
 from wattsite import errors as E
 from wattsite.market import FEATURES
-from wattsite.operators import payloads
+from wattsite.operators import features, payloads
+from wattsite.operators.point_lists import read_lines
 from wattsite.plans import batch, stability
+from wattsite.plans.incremental import LATEST_PRICES
+from wattsite.plans.study import measure_study
+from wattsite.queries import prices_sql, streams_sql
+from wattsite.queries.prices import write_raw_snapshot
 from wattsite.sources.store import TableStore
 from wattsite.sources.tables import read_table
+from wattsite.streaming.feed import EXPOSURE
 
 WAVE = [float(n % 7) for n in range(30)]
 
@@ -90,6 +97,19 @@ def test_a_strict_run_refuses_unusable_responses(spark, odd_tables, tmp_path):
     responses = read_table(spark, odd_tables, "report_payloads")
     with pytest.raises(E.UnusablePayloadError):
         run_payload_selection(responses, str(tmp_path), SelectionOptions(strict=True))
+    refused = spark.read.parquet(f"{tmp_path}/run-*/quarantine").where("row_no IS NULL").select("payload_id")
+    assert_same(refused, [(key,) for key, response in slow.responses(odd_tables).items() if not response.usable])
+
+
+def test_a_strict_run_quarantines_bad_times_and_then_fails(spark, tmp_path):
+    data = [("2025-01-01 00:15", "A", "1"), ("soon", "A", "2"), ("1/1/2025", "A", "n/a"), ("2024-01-01", "A", "n/a")]
+    report = frame(spark, data, "timestamp string, settlementPoint string, price string")
+    with pytest.raises(E.UnreadableTimeError):
+        run_report_selection(report, str(tmp_path), SelectionOptions(strict=True), start=date(2025, 1, 1))
+    (outputs,) = tmp_path.glob("run-*")
+    assert_same(spark.read.parquet(f"{outputs}/quarantine"), [(*data[1], "no_time"), (*data[2], "bad_price")])
+    counts = {row["reason"]: row["count"] for row in read_csv(outputs / "quarantine_counts")}
+    assert counts == {"no_time": "1", "bad_price": "1"}
 
 
 @pytest.mark.parametrize("condition", ["usable", "shape = 'records'", "size(columns) > 0"])
@@ -98,14 +118,88 @@ def test_a_filter_does_not_decode_responses_again(spark, odd_tables, capsys, con
     assert capsys.readouterr().out.count("regexp_replace(") == 1
 
 
-def test_stacked_responses_lose_no_column(spark):
-    bodies = [(1, '{"data":[{"a":1,"A":"x"},{"a":{"k":"~v"},"A":true}]}'), (2, '{"data":[{"a":3,"rare":"y"}]}')]
+def test_responses_are_shuffled_once(spark, odd_tables, capsys):
+    payloads.decode_payloads(read_table(spark, odd_tables, "report_payloads")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_only_one_whole_json_value_is_readable(spark):
+    bodies = ["1", ' "a" ', "[{}]", "null", " {} ", "", "1,2", '1,"a":2', '1,"":2', '1},{"a":2', "{},{}", "{}]", "{} x"]
+    decoded = payloads.decode_payloads(frame(spark, enumerate(bodies), "payload_id bigint, payload string"))
+    assert_same(decoded.select("payload_id", "shape"), enumerate(slow.Response(body).shape for body in bodies))
+
+
+def test_raw_responses_keep_every_cell_in_one_layout(spark):
+    bodies = [(1, '{"data":[{"a":1,"A":"x"},{"a":{"k":"~v"},"A":true},7]}'), (2, '{"data":[{"a":3,"rare":"y"}]}')]
+    wide = {f"name {n}": str(n) for n in range(250)}
+    bodies.append((3, json.dumps({"data": [wide]})))
     decoded = payloads.decode_payloads(frame(spark, bodies, "payload_id bigint, payload string"))
     assert (2, 1, [("a", "3"), ("rare", "y")]) in rows(payloads.raw_rows(decoded))
-    stacked = payloads.stack_by_name(decoded, max_columns=2)
-    assert stacked.columns == ["payload_id", "row_no", "a", "A", "other_columns"]
-    expected = [(1, 1, "1", "x", "{}"), (1, 2, '{"k":"~v"}', "true", "{}"), (2, 1, "3", None, '{"rare":"y"}')]
-    assert_same(stacked, expected)
+    expected = [(1, 1, "a", "1"), (1, 1, "A", "x"), (1, 2, "a", '{"k":"~v"}'), (1, 2, "A", "true")]
+    expected += [(1, 3, "a", None), (1, 3, "A", None), (2, 1, "a", "3"), (2, 1, "rare", "y")]
+    expected += [(3, 1, *cell) for cell in wide.items()]
+    assert_same(payloads.raw_cells(decoded), expected)
+
+
+def test_every_point_that_is_left_out_is_written(spark, tmp_path, caplog):
+    islands = {f"island {n}": [None] * 30 + WAVE for n in range(25)}
+    measure_study(panel_of(spark, {"HB_NORTH": WAVE} | islands), folder=str(tmp_path))
+    assert {row["settlement_point"] for row in read_csv(tmp_path / "left_out_points")} == set(islands)
+    assert f"{tmp_path}/left_out_points" in caplog.text
+
+
+def test_a_second_snapshot_supersedes_the_first(spark, odd_tables, tmp_path):
+    smaller = odd_market.write_tables(tmp_path, price_reports=odd_market.reports()[:5])
+    for tables in (odd_tables, smaller):
+        write_raw_snapshot(spark, tables, f"{tmp_path}/snapshot")
+    assert len(read_csv(f"{published(spark, f'{tmp_path}/snapshot')}/raw_rows")) == 5
+
+
+@pytest.mark.parametrize(("source", "table"), [("payloads", "report_payloads"), ("feed", "price_feed")])
+def test_dates_a_list_and_the_hub_apply_to_every_source(spark, tmp_path, capsys, source, table):
+    rng = np.random.default_rng(14)
+    prices = price_rows({point: rng.normal(30, 9, 96).round(2) for point in ["HB_NORTH", *"ABCDE"]}, minutes=60)
+    cells = [(seq, ts, {"timestamp": str(ts), "settlementPoint": point, "spp": spp}) for point, ts, seq, spp in prices]
+    tables = odd_market.write_tables(
+        tmp_path,
+        report_payloads=[(seq, ts, None, json.dumps({"data": [row]})) for seq, ts, row in cells],
+        price_feed=[(seq, ts, str(ts), point, price) for point, ts, seq, price in prices],
+    )
+    (tmp_path / "points.txt").write_text("A\nB\nC\nD\n")
+    scope = ["--start", "2025-01-02", "--end", "2025-01-03", "--points", f"{tmp_path}/points.txt"]
+    files = ["--input", f"{tables}/{table}.parquet", "--output", f"{tmp_path}/out"]
+    cli.main(["select", "--source", source, *files, *scope])
+
+    result = json.loads(capsys.readouterr().out)
+    expected = slow.Study(slow.Market([price for price in prices if price[0] != "E" and price[1].day in (2, 3)]))
+    assert_same([(result["top3"], result["objective"], result["hurdle"])], [expected.outcome])
+    assert result["hub_backfilled"] and result["price_rows"] == 5 * 48
+
+
+def test_the_other_commands(spark, odd_tables, tmp_path, capsys):
+    def run(*job, source="/price_reports.parquet"):
+        cli.main([*job, "--input", odd_tables + source, "--output", f"{tmp_path}/{job[0]}"])
+        return capsys.readouterr().out.strip(), TableStore(spark, f"{tmp_path}/{job[0]}")
+
+    path, _ = run("universe", "--size", "6")
+    assert spark.read.text(path).count() == 6
+    _, tables = run("refresh", "latest-prices")
+    assert_same(tables.read(LATEST_PRICES), rows(run_sql(odd_tables, prices_sql.UPSERT_LATEST_PRICES)))
+    _, tables = run("stream", "exposure", source="/price_feed.parquet")
+    assert_same(tables.read(EXPOSURE), rows(run_sql(odd_tables, streams_sql.STREAM_PRICE_EXPOSURE)))
+
+    refused = odd_market.write_tables(tmp_path, run_options=odd_market.run_options()[-2:])
+    cli.main(["batch", "--input", refused, "--output", f"{tmp_path}/batch"])
+    assert json.loads(capsys.readouterr().out) == {"bad_options": 2}
+
+
+def test_prices_are_copied_into_scopes_only_after_their_shuffle(spark, odd_tables, capsys):
+    reports, lines = (read_table(spark, odd_tables, name) for name in ("price_reports", "point_lists"))
+    scopes = [batch.Scope(odd_market.DATES[0], end, "HB_NORTH", None) for end in odd_market.DATES[-3:]]
+    with batch._panel_by_scope(scopes, reports, read_lines(lines)) as panel:
+        features.point_days(panel, 12).explain()
+    after_the_cache = capsys.readouterr().out.partition("InMemoryTableScan")[0]
+    assert "Generate explode" in after_the_cache and "Exchange hashpartitioning" not in after_the_cache
 
 
 def test_a_batch_finishes_only_its_open_runs(spark, odd_tables, tmp_path):

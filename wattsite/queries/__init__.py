@@ -1,5 +1,6 @@
 """Ready-made reports. Each is a function of a Spark session and the folder with the input tables.
 
-Reports that also store something write it to a new folder under ``spark.checkpoint.dir``. Where
+Reports that publish files take an ``output`` folder, which is ``inputs.default_output`` unless
+given. Reports that replay a load or a stream start from empty tables in a new scratch folder. Where
 SQL can state a result, the ``*_sql`` module beside the report states it for DuckDB, as a check.
 """

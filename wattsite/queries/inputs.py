@@ -1,5 +1,6 @@
 """The steps with which most reports begin."""
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from wattsite.operators.panel import report_panel
 from wattsite.operators.point_lists import listed_points
 from wattsite.operators.series import OrderedSeries
 from wattsite.plans import study
+from wattsite.session import shared_folder
 from wattsite.sources.tables import read_table
 
 # The delivery dates and the point list of the standing study.
@@ -20,6 +22,12 @@ STUDY_START, STUDY_END = date(2025, 1, 1), date(2025, 12, 31)
 STUDY_LIST = "candidates"
 
 
+def default_output(spark: SparkSession, data_dir: str, report: str) -> str:
+    """Where a report publishes its files unless told otherwise. A rerun on the same tables replaces them."""
+    tables = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_folder(spark)}/wattsite/outputs-{tables}/{report}"
+
+
 def reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_reports")
 
@@ -39,8 +47,8 @@ def panel(spark: SparkSession, data_dir: str) -> OrderedSeries:
     return report_panel(reports(spark, data_dir))
 
 
-def measures(spark: SparkSession, data_dir: str) -> study.Measures:
-    return study.measure_study(panel(spark, data_dir))
+def measures(spark: SparkSession, data_dir: str, folder: str | None = None) -> study.Measures:
+    return study.measure_study(panel(spark, data_dir), folder=folder)
 
 
 def decoded_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

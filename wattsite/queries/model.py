@@ -13,8 +13,8 @@ from wattsite.operators.staging import in_parallel, stage
 from wattsite.options import SelectionOptions
 from wattsite.plans import study, validation
 from wattsite.queries import inputs
-from wattsite.session import scratch_folder
 from wattsite.sources import formats
+from wattsite.sources.store import publish
 
 
 def node_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,21 +47,25 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.standardize_features(features.modelled_points(node_features(spark, data_dir)))
 
 
-def ridge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def ridge_weights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How much each feature adds to expected revenue, learned by ridge regression and saved as CSV."""
-    return _saved_weights(spark, data_dir, "ridge")
+    output = output or inputs.default_output(spark, data_dir, "ridge_weights")
+    return _saved_weights(spark, data_dir, "ridge", output)
 
 
-def elastic_net_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def elastic_net_weights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sparse feature weights, learned with an elastic-net penalty and saved as CSV."""
-    return _saved_weights(spark, data_dir, "elasticnet")
+    output = output or inputs.default_output(spark, data_dir, "elastic_net_weights")
+    return _saved_weights(spark, data_dir, "elasticnet", output)
 
 
-def node_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_scorecard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each modelled point's attractiveness, downside risk and features, also saved as CSV."""
-    measures = inputs.measures(spark, data_dir)
-    scorecard = study.score_points(measures.features, measures.monthly).scorecard.drop("hurdle")
-    formats.write_scorecard(scorecard, scratch_folder(spark, "scorecard"))
+    output = output or inputs.default_output(spark, data_dir, "node_scorecard")
+    with publish(spark, output) as folder:
+        measures = inputs.measures(spark, data_dir, folder)
+        scorecard = study.score_points(measures.features, measures.monthly).scorecard.drop("hurdle")
+        formats.write_scorecard(scorecard, f"{folder}/scorecard")
     return scorecard
 
 
@@ -91,9 +95,9 @@ def forward_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.ridge_predictions(study.training_set(past.features, monthly))
 
 
-def score_new_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_new_pull(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score the points of the stored responses with a model saved from the historical report."""
-    output = scratch_folder(spark, "model")
+    output = output or inputs.default_output(spark, data_dir, "score_new_pull")
     training, pulled = in_parallel(
         spark,
         lambda: stage(modelled_points(spark, data_dir)),
@@ -103,9 +107,10 @@ def score_new_pull(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.score_with_saved_model(spark, output, pulled.features)
 
 
-def _saved_weights(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
-    measures = inputs.measures(spark, data_dir)
-    studies = study.Studies(SelectionOptions(model_name=model_name))
-    weights = model.model_weights(study.fit_models(measures.features, measures.monthly, studies))
-    formats.write_weights(weights, scratch_folder(spark, "weights"))
+def _saved_weights(spark: SparkSession, data_dir: str, model_name: str, output: str) -> DataFrame:
+    with publish(spark, output) as folder:
+        measures = inputs.measures(spark, data_dir, folder)
+        studies = study.Studies(SelectionOptions(model_name=model_name))
+        weights = model.model_weights(study.fit_models(measures.features, measures.monthly, studies))
+        formats.write_weights(weights, f"{folder}/weights")
     return weights

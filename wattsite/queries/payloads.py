@@ -31,10 +31,11 @@ def resolve_payload_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.where("has_table").select("payload_id", *payloads.ROLE_COLUMNS, "usable")
 
 
-def union_payload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_payload_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the rows of all responses as one raw table, and report how full each column is."""
+    output = output or inputs.default_output(spark, data_dir, "union_payload_batches")
     raw = payloads.raw_rows(inputs.decoded_payloads(spark, data_dir))
-    stacked = publish_table(raw, scratch_folder(spark, "raw-rows"))
+    stacked = publish_table(raw, output)
     return attach(payloads.column_fill(stacked), stacked.agg(F.count("*").alias("total_rows")))
 
 

@@ -6,7 +6,6 @@ from wattsite.market import POINT
 from wattsite.operators import point_lists, universe
 from wattsite.plans.universe import checked_catalog, run_universe, saved_list
 from wattsite.queries import inputs
-from wattsite.session import scratch_folder
 from wattsite.sources.tables import read_table
 
 
@@ -25,14 +24,15 @@ def point_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return universe.point_catalog(inputs.reports(spark, data_dir))
 
 
-def candidate_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_universe(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Draw and save the list of points to study: the core, then a seeded sample of resource nodes."""
-    return run_universe(inputs.reports(spark, data_dir), scratch_folder(spark, "universe"))
+    output = output or inputs.default_output(spark, data_dir, "candidate_universe")
+    return run_universe(inputs.reports(spark, data_dir), output)
 
 
-def write_point_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_point_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the candidate list as text, and return the names that a later run would read from it."""
-    output = scratch_folder(spark, "universe")
+    output = output or inputs.default_output(spark, data_dir, "write_point_list")
     run_universe(inputs.reports(spark, data_dir), output)
     return point_lists.ordered_points(saved_list(spark, output)).select("list_position", POINT)
 

@@ -38,21 +38,23 @@ def ordered_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.selectExpr(*_PRICE_COLUMNS, "series_position")
 
 
-def normalize_feed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_feed_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The feed's clean prices. Messages that give none are quarantined with the reason."""
+    output = output or inputs.default_output(spark, data_dir, "normalize_feed_prices")
     messages = read_table(spark, data_dir, "price_feed")
-    publish_table(sources.feed_rejects(messages), scratch_folder(spark, "feed-quarantine"))
+    publish_table(sources.feed_rejects(messages), output)
     return sources.feed_prices(messages).selectExpr("seq AS message_id", POINT, "ts", "price")
 
 
-def union_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_price_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One stored table of the prices of reports, responses and the feed, each with its origin."""
+    output = output or inputs.default_output(spark, data_dir, "union_price_sources")
     combined = sources.union_price_sources(
         inputs.prices(spark, data_dir),
         inputs.payload_prices(spark, data_dir),
         sources.feed_prices(read_table(spark, data_dir, "price_feed")),
     )
-    return publish_table(combined, scratch_folder(spark, "all-prices"))
+    return publish_table(combined, output)
 
 
 def backfill_hub(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,18 +65,20 @@ def backfill_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.selectExpr(*_PRICE_COLUMNS, "backfilled")
 
 
-def write_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the uncleaned report as CSV, and return what the files hold."""
+def write_raw_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive the uncleaned report as CSV in place of the last snapshot, and return what the files hold."""
+    output = output or inputs.default_output(spark, data_dir, "write_raw_snapshot")
     raw = inputs.reports(spark, data_dir)
-    with publish(spark, scratch_folder(spark, "raw-snapshot")) as folder:
+    with publish(spark, output) as folder:
         formats.write_csv(raw, f"{folder}/raw_rows")
     return formats.read_csv(spark, f"{folder}/raw_rows", raw.schema).drop("landed_at")
 
 
-def rejected_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_report_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the report rows that cleaning drops, each with its reason."""
+    output = output or inputs.default_output(spark, data_dir, "rejected_report_rows")
     rejected = normalize.rejected_rows(inputs.reports(spark, data_dir))
-    stored = publish_table(rejected, scratch_folder(spark, "report-quarantine"))
+    stored = publish_table(rejected, output)
     return stored.select("row_id", "settlementpoint", "settlementpointprice", "reason")
 
 
