@@ -15,10 +15,19 @@ from statistics import fmean, median
 import numpy as np
 
 from tests.helpers import stored
-from wattsite.operators.normalize import ROLE_ALIASES
 
 NOISE = 1e-9
 
+# The column names that fill each role, most preferred first.
+ROLE_ALIASES = {
+    "ts": ("deliverydatetime", "delivery_datetime", "timestamp"),
+    "point": ("settlementpoint", "settlement_point", "settlement_point_name"),
+    "price": ("settlementpointprice", "price", "spp"),
+    "date": ("deliverydate", "delivery_date", "date"),
+    "hour": ("deliveryhour", "hour"),
+    "interval": ("deliveryinterval", "interval"),
+}
+
 
 def grouped(pairs):
     groups = defaultdict(list)

@@ -7,10 +7,12 @@ from tests import odd_market
 from tests.helpers import STRAINED, spark_conf
 from wattsite import session_builder
 
-ODD_ROWS = "odd-rows"
+ODD_ROWS, STRAINED_ROWS = "odd-rows", "odd-rows-strained"
 
 # Every report is checked on tables full of odd rows, and these also on the smallest real tables.
 HEADLINE_REPORTS = {"site_selection", "node_features", "ingest_report_payloads", "stream_daily_spread"}
+# These also run with limits so low that they take the paths meant for huge tables.
+STRAINED_REPORTS = {"site_selection", "node_features", "most_correlated_peers", "redundant_site_groups"}
 
 
 def pytest_addoption(parser):
@@ -21,15 +23,20 @@ def pytest_addoption(parser):
 def pytest_generate_tests(metafunc):
     if "result" in metafunc.fixturenames:
         chosen = metafunc.config.getoption("--tables")
-        metafunc.parametrize("dataset", [chosen] if chosen else [ODD_ROWS, "sf0.001"])
+        metafunc.parametrize("dataset", [chosen] if chosen else [ODD_ROWS, STRAINED_ROWS, "sf0.001"])
 
 
 def pytest_collection_modifyitems(config, items):
     def is_wanted(item):
         report, dataset = _report_of(item)
-        return not report or dataset in (ODD_ROWS, config.getoption("--tables")) or report.__name__ in HEADLINE_REPORTS
+        if not report or dataset in (ODD_ROWS, config.getoption("--tables")):
+            return True
+        return report.__name__ in (STRAINED_REPORTS if dataset == STRAINED_ROWS else HEADLINE_REPORTS)
 
     items[:] = sorted(filter(is_wanted, items), key=lambda item: "result" in item.fixturenames)
+    for item in items:
+        if _report_of(item)[1] not in (None, ODD_ROWS, STRAINED_ROWS) and not os.environ.get("TEST_DATA_DIR"):
+            item.add_marker(pytest.mark.skip(reason="TEST_DATA_DIR is not set"))
 
 
 def _report_of(item):
@@ -75,21 +82,24 @@ def odd_tables(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def locate(odd_tables):
-    return lambda dataset: odd_tables if dataset == ODD_ROWS else os.path.join(os.environ["TEST_DATA_DIR"], dataset)
+def locate(odd_tables, tmp_path_factory):
+    built = {ODD_ROWS: odd_tables, STRAINED_ROWS: odd_market.write_tables(tmp_path_factory.mktemp("strained"))}
+    return lambda dataset: built.get(dataset) or os.path.join(os.environ["TEST_DATA_DIR"], dataset)
 
 
 @pytest.fixture(scope="session", autouse=True)
 def running_reports(request, spark, locate):
-    """Compute the reports under test a few at a time, in a session of their own, while other tests run."""
-    session = spark.newSession()
+    """Compute the reports under test a few at a time, in sessions of their own, while other tests run."""
+    relaxed, strained = spark.newSession(), spark.newSession()
 
     def compute(report, dataset):
+        session = strained if dataset == STRAINED_ROWS or request.config.getoption("--strained") else relaxed
         return report(session, locate(dataset)).toArrow()
 
-    wanted = dict.fromkeys(_report_of(item) for item in request.session.items if "result" in item.fixturenames)
-    with spark_conf(session, STRAINED if request.config.getoption("--strained") else {}), ThreadPoolExecutor(4) as pool:
-        yield {key: pool.submit(compute, *key) for key in wanted}
+    checked = [item for item in request.session.items if "result" in item.fixturenames]
+    running = [item for item in checked if not item.get_closest_marker("skip")]
+    with spark_conf(strained, STRAINED), ThreadPoolExecutor(4) as pool:
+        yield {key: pool.submit(compute, *key) for key in dict.fromkeys(map(_report_of, running))}
         pool.shutdown(cancel_futures=True)
 
 
