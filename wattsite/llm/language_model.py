@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wattsite.errors import InvalidOptionsError
 from wattsite.llm.batches import extend_hashes, map_batches, offsets_of, run_starts, split_words
-from wattsite.llm.shared_counts import TABLES, pack, pack_sorted, total_counts, unpack, unpack_sorted
+from wattsite.llm.shared_counts import CountTable, pack, pack_sorted, total_counts, unpack, unpack_sorted
 from wattsite.operators.staging import shuffles_released, size_of, stage
 from wattsite.session import parallelism
 
@@ -60,22 +60,26 @@ def score_texts(
     ``deleted_score`` is the score without the document's own counts, by which training documents
     compare fairly with held-out ones.
 
-    Every input row is a document, also if it is repeated or has no id. A null text is empty and
-    has only its end. With nothing to learn from, every score is 0.
+    Every input row is a document, also if it is repeated or has no id. Texts of any length count
+    whole; a null one is empty and has only its end. With nothing to learn from, every score is 0.
+    An empty table gives no rows, and other columns are ignored.
     """
     if not 1 <= order <= 4:
         raise InvalidOptionsError("The order of the language model must be 1 to 4.")
     rows = docs.select(
-        F.col("doc_id").cast("long"), held_out.eqNullSafe(True).alias("held_out"), F.nvl("text", F.lit("")).alias("text")
+        F.col("doc_id").cast("long"),
+        held_out.eqNullSafe(True).alias("held_out"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
     with shuffles_released(docs.sparkSession):
         # Staging fixes the blocks and their numbers, so the answers fit them even after a retry.
         packed = map_batches(rows, _pack_block, _BLOCKS, block_bytes)
-        blocks = stage(packed.withColumn("member", F.monotonically_increasing_id()))
-        tables = _per_block(blocks, lambda block: block.table(), order, TABLES)
-        totals = stage(total_counts(tables, size_of(blocks).rows, fan_out).drop("scope"))
-        tasks = parallelism(docs.sparkSession)
-        answered = blocks.repartition(tasks, "member").join(totals.hint("merge"), "member")
+        blocks = stage(packed.withColumns({"scope": F.lit(0), "member": F.monotonically_increasing_id()}))
+        answered = blocks.repartition(parallelism(docs.sparkSession), "member")
+        # Each order has a shuffle of its own, which is freed before the next one is written.
+        for n in range(1, order + 1):
+            totals = total_counts(blocks, lambda row, n=n: _Block(row, n).table(), size_of(blocks).rows, fan_out)
+            answered = answered.join(stage(totals.selectExpr("member", f"totals AS totals{n}")).hint("merge"), "member")
         mixture = _fit_mixture(answered, order)
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
@@ -159,26 +163,27 @@ class _Block:
             longer[self._starts] = extend_hashes(shorter[self._starts], _START)
         return grams
 
-    def table(self) -> list:
-        """All n-grams of the block, with their counts in its training documents."""
-        grams = self._grams()
-        keys = np.sort(grams, axis=None)
-        keys = keys[run_starts(keys)]
-        counts = np.diff(np.sort(grams[:, self._trains], axis=None).searchsorted(keys, "right"), prepend=0)
-        return [[0], [self._row["member"]], [pack_sorted(keys)], [pack(counts)]]
+    def table(self) -> CountTable:
+        """The block's n-grams of the highest order, with their counts in its training documents."""
+        grams = self._grams()[-1]
+        keys, counts = np.unique(grams, return_counts=True)
+        held_out = np.bincount(keys.searchsorted(np.sort(grams[~self._trains])), minlength=len(keys))
+        return CountTable(keys, counts - held_out)
 
     def _counts(self) -> tuple[np.ndarray, np.ndarray]:
         """By order and position, the n-gram's count in all training documents, and in those but its own."""
-        grams = self._grams()
-        order = np.argsort(grams, axis=None, kind="stable").astype(np.int32)
-        is_new = run_starts(grams.ravel()[order])
-        total = grams.view(np.int64)
-        total.ravel()[order] = unpack(self._row["totals"])[np.cumsum(is_new, dtype=np.int32) - 1]
-
-        groups = np.cumsum(is_new | run_starts(self._owners[order % len(self._owners)]), dtype=np.int32)
-        own = np.empty(grams.shape, np.int32)
-        own.ravel()[order] = np.bincount(groups).astype(np.int32)[groups]
-        return total, total - own * self._trains
+        all_grams = self._grams()
+        total, deleted = all_grams.view(np.int64), np.empty(all_grams.shape, np.int64)
+        for n, grams in enumerate(all_grams):
+            order = grams.argsort()
+            ranks = np.cumsum(run_starts(grams[order])) - 1
+            # With equal n-grams in the order of their positions, those of one document stand together.
+            order = np.sort(ranks << 32 | order) & 0xFFFFFFFF
+            in_document = np.cumsum(run_starts(ranks) | run_starts(self._owners[order]))
+            told = unpack(self._row[f"totals{n + 1}"]).view(np.int64)[ranks]
+            total[n, order] = told
+            deleted[n, order] = told - np.bincount(in_document)[in_document] * self._trains[order]
+        return total, deleted
 
     def _estimates(self, counts: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """The bucket of the tokens ``at``, and per order their estimate. That of order 1 is still a count."""
@@ -207,7 +212,8 @@ class _Block:
 
         def score(counts: np.ndarray) -> np.ndarray:
             buckets, (word_count, *higher) = self._estimates(counts, self._tokens)
-            estimates = [1 / (mixture.vocabulary + 1), word_count / max(mixture.train_tokens, 1), *higher]
+            uniform = 1 / (mixture.vocabulary + 1)
+            estimates = [uniform, word_count / mixture.train_tokens if mixture.train_tokens else uniform, *higher]
             return per_document(np.log10(sum(w[buckets] * p for w, p in zip(mixture.weights.T, estimates))))
 
         seen = total[0, self._tokens]

@@ -1,6 +1,6 @@
 """Telling many tables of counts the total that each of their keys has over all tables.
 
-A table is one row with packed, sorted 64-bit keys. It sends each range of its keys to that
+A table is made from one row and has sorted 64-bit keys. It sends each range of its keys to that
 range's task, which adds up what it gets and answers in the order in which it was asked. A key
 therefore travels once per table however often it occurs, in about six bytes, and never comes back.
 
@@ -8,19 +8,30 @@ With more tables than ``fan_out``, teams of tables first merge their ranges, and
 ask in turn. So messages stay large and no task holds more than about one table, at any scale.
 """
 
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattsite.llm.batches import arrow_schema, columns_of, map_batches, offsets_of, record_batch, rows_of, run_starts
+from wattsite.llm.batches import arrow_schema, columns_of, map_batches, offsets_of, record_batch, run_starts
 from wattsite.operators.staging import stage
 
-TABLES = "scope long, member long, keys binary, counts binary"
+_TABLES = "scope long, member long, keys binary, counts binary"
 _ANSWERS = "scope long, member long, totals binary"
 
 
+class CountTable(NamedTuple):
+    """Distinct 64-bit keys in ascending order, and a count for each."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """Compress non-negative integers. Their bytes of equal significance go together, so small ones cost little."""
     width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
@@ -43,15 +54,21 @@ def unpack_sorted(packed: bytes) -> np.ndarray:
     return np.cumsum(unpack(packed))
 
 
-def total_counts(tables: DataFrame, members: int, fan_out: int = 1024, used_bits: int = 0) -> DataFrame:
-    """For each row of ``TABLES``: ``scope``, ``member`` and the packed ``totals`` of its keys over its scope.
+def total_counts(
+    rows: DataFrame, table_of: Callable[[dict], CountTable], members: int, fan_out: int = 1024, used_bits: int = 0
+) -> DataFrame:
+    """For each row: its ``scope`` and ``member``, and the packed ``totals`` of its table's keys over the scope.
 
-    ``members`` is about how many tables a scope has. Keys must be evenly spread hashes, of which
+    ``members`` is about how many rows a scope has. Keys must be evenly spread hashes, of which
     the first ``used_bits`` are the same throughout a scope. ``fan_out`` is a power of two.
     """
     bits = (min(max(members, 2), fan_out) - 1).bit_length()
     teams = -(-members // fan_out)
-    requests = map_batches(tables, lambda batch: _split_by_range(batch, bits, used_bits), TABLES)
+
+    def split(batch: pa.RecordBatch) -> list:
+        return columns_of(part for row in batch.to_pylist() for part in _by_range(row, table_of(row), bits, used_bits))
+
+    requests = map_batches(rows, split, _TABLES)
     if teams <= 1:
         schema = arrow_schema(_ANSWERS)
         answers = requests.groupBy("scope").applyInArrow(lambda asked: _answer(asked, None, schema), _ANSWERS)
@@ -64,7 +81,7 @@ def total_counts(tables: DataFrame, members: int, fan_out: int = 1024, used_bits
 
 
 def _ask_other_teams(requests: DataFrame, teams: int, fan_out: int, used_bits: int) -> DataFrame:
-    table_schema, answer_schema = arrow_schema(TABLES), arrow_schema(_ANSWERS)
+    table_schema, answer_schema = arrow_schema(_TABLES), arrow_schema(_ANSWERS)
 
     def merge(asked: pa.Table) -> pa.Table:
         keys, counts, _ = _add_up(asked)
@@ -72,21 +89,22 @@ def _ask_other_teams(requests: DataFrame, teams: int, fan_out: int, used_bits: i
         return pa.Table.from_batches([record_batch(columns_of([row]), table_schema)])
 
     by_team = stage(requests.withColumn("team", F.pmod(F.xxhash64("member"), F.lit(teams)))).groupBy("scope", "team")
-    totals = total_counts(by_team.applyInArrow(merge, TABLES), teams, fan_out, used_bits)
+    totals = total_counts(by_team.applyInArrow(merge, _TABLES), _unpacked, teams, fan_out, used_bits)
     return by_team.cogroup(totals.withColumnRenamed("member", "team").groupBy("scope", "team")).applyInArrow(
         lambda asked, told: _answer(asked, unpack(told["totals"][0].as_py()), answer_schema), _ANSWERS
     )
 
 
-def _split_by_range(batch: pa.RecordBatch, bits: int, used_bits: int) -> list:
-    parts = []
-    for scope, member, keys, counts in rows_of(batch):
-        keys, counts = unpack_sorted(keys), unpack(counts)
-        bounds = (keys << used_bits >> (64 - bits)).searchsorted(np.arange(2**bits + 1, dtype=np.uint64))
-        for part, (start, end) in enumerate(zip(bounds, bounds[1:])):
-            if start < end:
-                parts.append((scope << bits | part, member, pack_sorted(keys[start:end]), pack(counts[start:end])))
-    return columns_of(parts)
+def _unpacked(row: dict) -> CountTable:
+    return CountTable(unpack_sorted(row["keys"]), unpack(row["counts"]))
+
+
+def _by_range(row: dict, table: CountTable, bits: int, used_bits: int) -> Iterator[tuple]:
+    bounds = (table.keys << used_bits >> (64 - bits)).searchsorted(np.arange(2**bits + 1, dtype=np.uint64))
+    for part, (start, end) in enumerate(pairwise(bounds)):
+        if start < end:
+            keys, counts = pack_sorted(table.keys[start:end]), pack(table.counts[start:end])
+            yield row["scope"] << bits | part, row["member"], keys, counts
 
 
 def _add_up(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -105,7 +123,8 @@ def _add_up(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
 def _answer(asked: pa.Table, totals: np.ndarray | None, schema: pa.Schema) -> pa.Table:
     _, sums, places = _add_up(asked)
     answers = [pack((sums if totals is None else totals)[own]) for own in places]
-    return pa.Table.from_batches([record_batch([asked["scope"].to_numpy(), asked["member"].to_numpy(), answers], schema)])
+    askers = asked["scope"].to_numpy(), asked["member"].to_numpy()
+    return pa.Table.from_batches([record_batch([*askers, answers], schema)])
 
 
 def _concatenate(batch: pa.RecordBatch) -> list:
