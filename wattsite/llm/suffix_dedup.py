@@ -7,8 +7,10 @@ equal ones always meet:
    windows mostly have the same one, and form a *segment*. Equal windows have equal anchors.
 2. A segment whose anchor occurs nowhere else holds no repeat, and its bytes never move.
 3. Equal segments, told by a 128-bit digest, are one text with a number of copies.
-4. The different segments of an anchor go to one shard. Each shard is suffix-sorted (see
-   ``induced_sort``), and a window repeats if it shares its whole length with a neighbour.
+4. The different segments of an anchor go to one shard. So do those of anchors that first occur
+   side by side, which lets the overlapping segments of a copied passage travel as one text.
+5. Each shard is suffix-sorted (see ``induced_sort``), and a window repeats if it shares its whole
+   length with a neighbour.
 
 An anchor with too many different segments, such as a line that a third of all documents have, is
 not sent to one shard. Its segments are cut again by longer anchors, which spreads them.
@@ -22,7 +24,7 @@ from urllib.parse import urlsplit
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattsite.errors import InvalidOptionsError
@@ -34,11 +36,14 @@ from wattsite.operators.joins import lookup
 from wattsite.operators.staging import broadcast_if_small, shuffles_released, stage
 from wattsite.session import parallelism, shared_folder
 
+# A span stands for the windows that begin from ``start`` up to, but not at, ``end``.
 _SPANS = "doc_id long, start int, end int"
 # Windows whose anchors are found at once; their numbers fill the low bits of a hash.
 _CHUNK_WINDOWS = 2**16
 _PLACE_BITS = 17
 _HASH_BASE = 0x9E3779B97F4A7C15
+# Anchors share a shard if they first occur in the same stretch, of at most 4 to this power of bytes.
+_STRETCH_POWER = 7
 # Symbols in a shard: its end, the gap between two segments, and then the bytes.
 _GAP, _FIRST_BYTE = 1, 2
 _PLACEMENT = np.dtype([("doc_id", np.int64), ("start", np.int64), ("size", np.int64)])
@@ -56,96 +61,117 @@ def remove_repeated_bytes(
     Tasks spill to ``memory.folder``, by default ``spark.checkpoint.dir`` if that is a mounted path. With
     neither, they take about 30 times ``shard_bytes`` of memory instead.
 
-    A null text is empty. Rows that share an id are one document, with the text that sorts last.
-    A row without an id is compared with nothing and comes back whole.
+    Texts of any length count whole, and a null one is empty. Rows that share an id are one document,
+    with the text that sorts last. A row without an id is compared with nothing and comes back whole.
+    An empty table gives no rows, and other columns are ignored.
     """
     if not 1 <= window <= MAX_DEPTH:
         raise InvalidOptionsError(f"The window must be 1 to {MAX_DEPTH} bytes.")
     shared = urlsplit(shared_folder(docs.sparkSession))
     if memory.folder is None and urlsplit(docs.sparkSession.sparkContext.getCheckpointDir()).scheme == "file":
         memory = replace(memory, folder=shared.path)
-    rows = unique_texts(docs).selectExpr("doc_id", "0 AS start", "binary(text) AS data")
+    rows = unique_texts(docs).selectExpr("doc_id", "binary(text) AS data")
+    pieces = rows.where("doc_id IS NOT NULL").selectExpr("doc_id", "0 AS start", "data")
     with shuffles_released(docs.sparkSession):
-        spans = _repeats(rows.where("doc_id IS NOT NULL"), window, math.ceil(window / 4), shard_bytes, memory)
-        per_document = broadcast_if_small(spans.groupBy("doc_id").agg(F.collect_list(F.array("start", "end"))))
+        spans = _repeats(rows, pieces, _Cutter(window, math.ceil(window / 4)), shard_bytes, memory)
+        per_document = broadcast_if_small(_joined(spans, F.lit(0)).select("doc_id", "firsts.start", "lasts.end"))
     return map_batches(
-        rows.drop("start").join(per_document, "doc_id", "left"),
-        lambda batch: columns_of((doc_id, len(data), *_cut(data, found)) for doc_id, data, found in rows_of(batch)),
+        rows.join(per_document, "doc_id", "left"),
+        lambda batch: columns_of((doc_id, *_cut(*marked, window)) for doc_id, *marked in rows_of(batch)),
         "doc_id long, n_bytes long, removed array<struct<start int, end int>>, kept binary",
     )
 
 
-def _repeats(pieces: DataFrame, window: int, anchor: int, shard_bytes: int, memory: Memory) -> DataFrame:
-    """Spans that cover just the repeated windows of ``pieces``: the ``data`` from ``start`` on in a document."""
-    cutter = _Cutter(window, anchor)
-    schema = "doc_id long, start int, size int, anchor long, digest binary"
-    segments = stage(map_batches(pieces.where(F.length("data") >= window), cutter, schema))
+def _repeats(rows: DataFrame, pieces: DataFrame, cutter: "_Cutter", shard_bytes: int, memory: Memory) -> DataFrame:
+    """The spans of the repeated windows in ``pieces``: the ``data`` from ``start`` on in one of the ``rows``."""
+    spark, window = rows.sparkSession, cutter.window
+    long_enough = pieces.where(F.length("data") >= window)
+    segments = stage(map_batches(long_enough, cutter, f"{_SPANS}, anchor long, digest binary"))
     anchors = segments.groupBy("anchor").count().where("count > 1")
     shared = stage(lookup(segments, anchors, ["anchor"], "semi", "count"))
 
-    texts = shared.groupBy("anchor", "digest", "size").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first")
-    )
-    texts = stage(texts)
-    copied = lookup(shared, texts.where("copies > 1").select("digest", "copies"), ["digest"], "semi", "copies")
-    spans = copied.selectExpr("doc_id", "start", "start + size AS end")
-
-    rivals = texts.groupBy("anchor").agg(F.count("*").alias("rivals"), F.sum("size").alias("anchor_bytes"))
-    contested = lookup(texts, rivals.where("rivals > 1"), ["anchor"], frequency="rivals")
-    is_hot = F.lit(anchor < window) & (F.col("anchor_bytes") > shard_bytes // 8)
-    wanted = stage(contested.select("first.*", "size", "anchor", is_hot.alias("is_hot")))
-    volumes = dict(wanted.groupBy("is_hot").sum("size").collect())
+    first = F.min(F.struct("doc_id", "start", "end")).alias("first")
+    texts = stage(shared.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), first))
+    spans = lookup(shared, texts.where("copies > 1").select("digest", "copies"), ["digest"], "semi", "copies")
+    spans = spans.select("doc_id", "start", "end")
+
+    load = F.sum(F.col("first.end") - F.col("first.start") + window).alias("load")
+    rivals = texts.groupBy("anchor").agg(F.count("*").alias("rivals"), load, F.min("first").alias("origin"))
+    fits_shard = (F.col("load") <= shard_bytes // 8) | F.lit(cutter.anchor == window)
+    route = F.when(fits_shard, _stretch(cutter, shard_bytes))
+    routes = rivals.where("rivals > 1").select("anchor", "rivals", route.alias("route"))
+    contested = lookup(texts, routes, ["anchor"], frequency="rivals").select("first.*", "route")
+    wanted = stage(_joined(contested, F.col("route")))
+
+    size = f"lasts[at].end - first.start + {window - 1}"
+    sizes = wanted.selectExpr(f"inline(transform(firsts, (first, at) -> (isnull(first.route), {size}))) (is_hot, size)")
+    volumes = dict(sizes.groupBy("is_hot").sum("size").collect())
+    cut = f"(first.start, substring(data, first.start + 1, {size}) AS data, first.route)"
+    parts = rows.join(broadcast_if_small(wanted), "doc_id")
+    parts = parts.selectExpr("doc_id", f"inline(transform(firsts, (first, at) -> {cut}))")
     if False in volumes:
-        shards = max(math.ceil(volumes[False] / shard_bytes), pieces.sparkSession.sparkContext.defaultParallelism)
-        dealt = _with_bytes(wanted.where("NOT is_hot"), pieces).repartition(shards, "anchor")
-        target = arrow_schema(_SPANS)
+        shards = max(math.ceil(volumes[False] / shard_bytes), spark.sparkContext.defaultParallelism)
+        dealt, target = parts.where("route IS NOT NULL").repartition(shards, "route"), arrow_schema(_SPANS)
         spans = spans.union(dealt.mapInArrow(lambda batches: _sort_shard(batches, window, memory, target), _SPANS))
     if True in volumes:
-        hot = _with_bytes(wanted.where("is_hot"), pieces).drop("anchor")
-        hot = stage(hot.repartition(parallelism(pieces.sparkSession), "doc_id"))
-        spans = spans.union(_repeats(hot, window, window - (window - anchor) // 8, shard_bytes, memory))
+        hot = stage(parts.where("route IS NULL").drop("route").repartition(parallelism(spark), "doc_id"))
+        finer = _Cutter(window, window - (window - cutter.anchor) // 8)
+        spans = spans.union(_repeats(rows, hot, finer, shard_bytes, memory))
     return spans
 
 
-def _with_bytes(segments: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Cut each segment's ``data`` out of the piece that holds it."""
-    wanted = segments.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "anchor")).alias("wanted"))
-    inside = "filter(wanted, s -> s.start >= start AND s.start + s.size <= start + length(data))"
-    cut = "struct(s.start, substring(data, s.start - start + 1, s.size) AS data, s.anchor)"
-    return pieces.join(broadcast_if_small(wanted), "doc_id").selectExpr("doc_id", f"inline(transform({inside}, s -> {cut}))")
+def _stretch(cutter: "_Cutter", shard_bytes: int) -> Column:
+    """The stretch of text in which an anchor first occurs. The more bytes the anchor brings, the shorter it is."""
+    spacing = (cutter.window - cutter.anchor) / 2 + 1
+    power = f"greatest(0, least({_STRETCH_POWER}, floor(log(4, {spacing * shard_bytes / 16} / load))))"
+    return F.expr(f"xxhash64(origin.doc_id, {power}, shiftright(origin.start, int(2 * {power})))")
+
+
+def _joined(spans: DataFrame, route: Column) -> DataFrame:
+    """Per document, the ``firsts`` and ``lasts`` of its runs of spans that have one route and follow without a gap."""
+    span = F.struct(route.alias("route"), "start", "end")
+    ordered = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+
+    def is_break(at: Column) -> Column:
+        before, after = F.get("spans", at - 1), F.get("spans", at)
+        return ~(before["route"].eqNullSafe(after["route"]) & before["end"].eqNullSafe(after["start"]))
+
+    firsts, lasts = F.filter("spans", lambda _, at: is_break(at)), F.filter("spans", lambda _, at: is_break(at + 1))
+    return ordered.select("doc_id", firsts.alias("firsts"), lasts.alias("lasts"))
 
 
 class _Cutter:
     """Cuts pieces of at least one window into segments, so that each window lies in exactly one."""
 
     def __init__(self, window: int, anchor: int) -> None:
-        self._window, self._anchor, self._powers = window, anchor, None
+        self.window, self.anchor, self._powers = window, anchor, None
 
     def __call__(self, batch: pa.RecordBatch) -> list:
         if self._powers is None:
             bases = np.array([[_HASH_BASE], [pow(_HASH_BASE, -1, 2**64)]], np.uint64)
-            self._powers = np.cumprod(bases.repeat(_CHUNK_WINDOWS + self._window, axis=1), axis=1)
+            self._powers = np.cumprod(bases.repeat(_CHUNK_WINDOWS + self.window, axis=1), axis=1)
         columns, digests = [], []
         for doc_id, offset, data in rows_of(batch):
-            for skip in range(0, len(data) - self._window + 1, _CHUNK_WINDOWS):
-                chunk = data[skip : skip + _CHUNK_WINDOWS + self._window - 1]
+            for skip in range(0, len(data) - self.window + 1, _CHUNK_WINDOWS):
+                chunk = data[skip : skip + _CHUNK_WINDOWS + self.window - 1]
                 starts, ends, anchors = self._segments(np.frombuffer(chunk, np.uint8))
-                columns.append((np.full(len(starts), doc_id), starts + offset + skip, ends - starts, anchors))
-                digests += [xxhash.xxh3_128_digest(chunk[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+                columns.append((np.full(len(starts), doc_id), starts + offset + skip, ends + offset + skip, anchors))
+                covered = zip(starts.tolist(), (ends + self.window - 1).tolist())
+                digests += [xxhash.xxh3_128_digest(chunk[start:end]) for start, end in covered]
         return [*map(np.concatenate, zip(*columns)), digests]
 
     def _segments(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        (powers, inverses), choices = self._powers, self._window - self._anchor + 1
+        (powers, inverses), choices = self._powers, self.window - self.anchor + 1
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(data * powers[: len(data)], out=sums[1:])
-        hashes = (sums[self._anchor :] - sums[: -self._anchor]) * inverses[: len(sums) - self._anchor]
+        hashes = (sums[self.anchor :] - sums[: -self.anchor]) * inverses[: len(sums) - self.anchor]
 
         # The least hash in each window, leftmost of equals, by doubling the stretch that a minimum covers.
         least, covered = hashes >> _PLACE_BITS << _PLACE_BITS | np.arange(len(hashes), dtype=np.uint64), 1
         while step := min(covered, choices - covered):
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         starts = np.flatnonzero(run_starts(least))
-        ends = np.append(starts[1:], len(least)) + self._window - 1
+        ends = np.append(starts[1:], len(least))
         return starts, ends, hashes[least[starts] % 2**_PLACE_BITS].view(np.int64)
 
 
@@ -177,15 +203,16 @@ def _sort_shard(
         owners = origins.searchsorted(at, "right") - 1
         # A match that runs over the gap into the next segment is none.
         at = at[at + window <= (origins + some["size"])[owners]]
-        starts, ends = merge_ranges(at, at + window)
+        starts, ends = merge_ranges(at, at + 1)
         owners = origins.searchsorted(starts, "right") - 1
         shifts = (some["start"] - origins)[owners]
         yield record_batch([some["doc_id"][owners], starts + shifts, ends + shifts], schema)
         done += length
 
 
-def _cut(data: bytes, spans: list[list[int]] | None) -> tuple[list[tuple[int, int]], bytes]:
-    if not spans:
-        return [], data
-    starts, ends = (edges.tolist() for edges in merge_ranges(*np.array(spans).T))
-    return list(zip(starts, ends)), b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)]))
+def _cut(data: bytes, starts: list[int] | None, ends: list[int] | None, window: int) -> tuple[int, list, bytes]:
+    """The number of bytes, the ranges that the spans' windows cover, and the other bytes."""
+    if not starts:
+        return len(data), [], data
+    starts, ends = (edges.tolist() for edges in merge_ranges(np.array(starts), np.array(ends) + window - 1))
+    return len(data), list(zip(starts, ends)), b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)]))
