@@ -79,6 +79,15 @@ def test_learned_rules_reject_unseen_junk_and_keep_clean_documents(spark):
     assert_same(kept.select("doc_id", "text"), clean)
 
 
+def test_long_prose_is_not_mistaken_for_junk_with_few_distinct_words(spark):
+    prose = Prose(23)
+    monotonous = [" ".join(prose.random.choices(prose.words(12), k=120)) for _ in range(60)]
+    texts = monotonous + [" ".join(prose.words(120)) for _ in range(60)] + [" ".join(prose.words(60_000))]
+    docs = documents(spark, enumerate(texts))
+    rules = learn_quality_rules(docs, labels_of(spark, [(n, int(n >= 60)) for n in range(120)]))
+    assert_same(keep_good_documents(docs, rules).select("doc_id"), zip(range(60, 121)))
+
+
 def test_without_documents_or_labels_there_are_no_rules(spark):
     assert learn_quality_rules(documents(spark, odd_rows(5)), labels_of(spark, [])) == []
     assert learn_quality_rules(documents(spark, []), labels_of(spark, [(1, 0)])) == []

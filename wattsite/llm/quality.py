@@ -21,15 +21,15 @@ MAX_REPEAT_PERCENT = 30
 
 
 def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> list[Rule]:
-    """Ordered rules that fire on documents whose ``quality`` label is 0.
+    """Ordered rules that fire on documents whose ``quality`` label is 0 although they pass the fixed limits.
 
     They are learned from the statistics of at most ``max_examples`` labelled documents, which
     Spark computes over their whole texts. Null labels are ignored, and of several under one id the
     greatest counts. Without labelled documents there are no rules.
     """
     sample = labelled_sample(docs, labels, "quality", max_examples)
-    measured = _measured(sample, F.struct(F.xxhash64("doc_id"), "label"))
-    examples = sorted(measured.select("row", *FEATURES).collect())
+    within_limits = _judged(sample, F.struct(F.xxhash64("doc_id"), "label"), []).where("kept")
+    examples = sorted(within_limits.select("row", *FEATURES).collect())
     features = {name: np.array([example[name] for example in examples], float) for name in FEATURES}
     return learn_rules(features, np.array([example.row.label == 0 for example in examples], bool))
 

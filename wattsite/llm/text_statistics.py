@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from wattsite.llm.corpus import WORD
 
 REPEAT_WINDOW = 8
+VARIETY_STRETCH = 50
 
 # The statistics on which rules may set thresholds, as SQL over the counts of ``text_counts``.
+# None may drift with a text's length, as the plain share of distinct words does, or long prose looks like junk.
 FEATURES = {
     "mean_word_length": "word_chars / greatest(n_words, 1)",
     "symbols_per_word": "n_symbols / greatest(n_words, 1)",
     "marks_per_word": "n_marks / greatest(n_words, 1)",
-    "distinct_word_share": "n_distinct_words / greatest(n_words, 1)",
+    "word_variety": "n_varied_words / greatest(n_words, 1)",
     "echo_word_share": "n_echo_words / greatest(n_words, 1)",
     "repeat_word_share": "n_repeat_words / greatest(n_words, 1)",
     "capital_word_share": "n_capital_words / greatest(n_words, 1)",
@@ -27,7 +29,8 @@ FEATURES = {
 def text_counts(text: Column) -> Column:
     """A struct of counts over a whole text, all 0 for a null one.
 
-    * ``n_words``, ``n_distinct_words`` and ``word_chars``, the code points in words
+    * ``n_words`` and ``word_chars``, the code points in words
+    * ``n_varied_words``: the distinct words of each consecutive stretch of fifty, added up
     * ``n_echo_words``: words equal to the word before them
     * ``n_repeat_words``: words in a window of eight that occurs twice or more, the first time included
     * ``n_capital_words``: runs of two or more capital letters
@@ -42,7 +45,7 @@ def text_counts(text: Column) -> Column:
     def count(words: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(words),
-            "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_varied_words": _varied_words(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_echo_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
             "n_repeat_words": _repeat_words(words),
@@ -65,6 +68,13 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _varied_words(words: Column) -> Column:
+    def add_stretch(total: Column, start: Column) -> Column:
+        return total + F.size(F.array_distinct(F.slice(words, start, VARIETY_STRETCH)))
+
+    return F.aggregate(F.sequence(F.lit(1), F.size(words) + 1, F.lit(VARIETY_STRETCH)), F.lit(0), add_stretch)
+
+
 def _repeat_words(words: Column) -> Column:
     starts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
     spelled = F.transform(starts, lambda _, at: F.concat_ws(" ", *(words[at + k] for k in range(REPEAT_WINDOW))))
