@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wattsite.operators import payloads
-from wattsite.operators.staging import persisted
+from wattsite.operators.staging import in_parallel, persisted
 from wattsite.sources.store import Table, TableStore
 
 # Copies of a response repeat its whole row, so they meet in the partition of its fetch date.
@@ -26,6 +26,10 @@ def ingest_payloads(store: TableStore, responses: DataFrame) -> None:
     """
     unseen = responses.join(store.read_near(LEDGER, responses), "payload_id", "left_anti")
     with persisted(payloads.decode_payloads(unseen)) as decoded, persisted(payloads.read_price_rows(decoded)) as rows:
-        store.append(PRICES, payloads.payload_prices(rows))
-        store.append(QUARANTINE, payloads.payload_rejects(decoded, rows))
-        store.append(LEDGER, decoded)
+        rows.count()
+        in_parallel(
+            store.spark,
+            lambda: store.append(PRICES, payloads.payload_prices(rows)),
+            lambda: store.append(QUARANTINE, payloads.payload_rejects(decoded, rows)),
+            lambda: store.append(LEDGER, decoded),
+        )
