@@ -7,12 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 2 * 1024 * 1024
 
+# Spark holds a batch on its way to Python several times over, outside the heap.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 * 1024 * 1024
+
 
 def arrow_schema(schema: StructType | str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
@@ -46,7 +49,7 @@ def map_batches(
                 if columns := work(part):
                     yield record_batch(columns, target)
 
-    return rows.mapInArrow(run, schema)
+    return _in_tasks(rows, run, schema)
 
 
 def map_groups(
@@ -64,7 +67,25 @@ def map_groups(
             if columns := work(groups, bounds):
                 yield record_batch(columns, target)
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+    return _in_tasks(rows.repartition(key).sortWithinPartitions(key), run, schema)
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Have the session send small batches to Python, unless its owner has chosen a size."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
+
+def _in_tasks(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """A Python worker outlives its task, so it gives back to the system what its allocators would keep."""
+
+    def run_and_release(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    limit_transfers(rows.sparkSession)
+    return rows.mapInArrow(run_and_release, schema)
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

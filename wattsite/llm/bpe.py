@@ -23,8 +23,8 @@ from wattsite.llm.corpus import texts
 from wattsite.llm.tokenizer_file import BpeTokenizer, MergeTable
 
 _NO_MERGE = np.iinfo(np.int32).max
-# A task forgets the chunks that it has encoded once they take this much memory, counting the overhead of each.
-_CACHE_BYTES = 96 * 1024 * 1024
+# A task remembers encoded chunks until they take this much memory. The frequent ones come early.
+_CACHE_BYTES = 24 * 1024 * 1024
 _CACHE_ENTRY_BYTES = 160
 # First bytes, in UTF-8, of the white space characters outside ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -118,7 +118,7 @@ def _chunks(batch: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
 
 
 class _Encoder:
-    """Encodes batches of texts. A chunk that the task has met before is not merged again."""
+    """Encodes batches of texts. A chunk that the task remembers is not merged again."""
 
     def __init__(self, tokenizer: BpeTokenizer) -> None:
         self._split, self._merges, self._special_ids = tokenizer.split, tokenizer.merges, tokenizer.special_ids
@@ -128,20 +128,22 @@ class _Encoder:
         self._known_bytes = 0
 
     def __call__(self, batch: pa.Array) -> pa.ListArray:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
         chunks, first_chunks = _chunks(batch)
         encoded = pc.dictionary_encode(chunks)
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        self._learn([chunk for chunk in distinct if chunk not in self._known])
+        new = self._merge([chunk for chunk in distinct if chunk not in self._known])
+        if self._known_bytes < _CACHE_BYTES:
+            self._known |= new
+            self._known_bytes += 2 * sum(map(len, new.values())) + _CACHE_ENTRY_BYTES * len(new)
 
-        packed = pa.array([self._known[chunk] for chunk in distinct], pa.binary()).take(encoded.indices)
+        packed = [new[chunk] if chunk in new else self._known[chunk] for chunk in distinct]
+        packed = pa.array(packed, pa.binary()).take(encoded.indices)
         offsets = offsets_of(pc.binary_length(packed).to_numpy() // 4)
         ids = np.frombuffer(packed.buffers()[2], np.int32, offsets[-1])
         return pa.ListArray.from_arrays(offsets[first_chunks].astype(np.int32), ids)
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Merge the words of all these chunks together, and keep each chunk's ids as packed 32-bit numbers."""
+    def _merge(self, chunks: list[str]) -> dict[str, bytes]:
+        """Merge the words of all these chunks together, and give each chunk's ids as packed 32-bit numbers."""
         words, counts, specials = [], [], []
         for chunk in chunks:
             before = len(words) + len(specials)
@@ -156,8 +158,7 @@ class _Encoder:
         places, special_ids = np.array(specials, np.int64).reshape(-1, 2).T
         packed = np.insert(ids, offsets[places], special_ids).tobytes()
         bounds = (4 * offsets_of(np.insert(np.diff(offsets), places, 1))[offsets_of(counts)]).tolist()
-        self._known.update(zip(chunks, (packed[start:end] for start, end in zip(bounds, bounds[1:]))))
-        self._known_bytes += 2 * len(packed) + _CACHE_ENTRY_BYTES * len(chunks)
+        return dict(zip(chunks, (packed[start:end] for start, end in zip(bounds, bounds[1:]))))
 
 
 class _Decoder:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattsite.errors import InvalidOptionsError
-from wattsite.llm.batches import arrow_schema, merge_ranges
+from wattsite.llm.batches import arrow_schema, limit_transfers, merge_ranges
 from wattsite.llm.feistel import Feistel
 from wattsite.llm.pii_formats import FORMATS, REACH, TRIGGER
 
@@ -35,12 +35,14 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = tuple(FOR
     the leading zeros of a date's day and month may differ. Texts of any length are searched whole,
     and of overlapping values the first wins. An empty table gives no rows, and other columns are ignored.
     """
+    limit_transfers(docs.sparkSession)
     result = F.inline(F.array(pseudonyms(F.col("text"), key, kinds, undo)))
     return docs.select("doc_id", "text").select("doc_id", result)
 
 
 def with_pseudonyms(docs: DataFrame, key: bytes) -> DataFrame:
     """All rows and columns of ``docs``, with pseudonyms in ``text``."""
+    limit_transfers(docs.sparkSession)
     return docs.withColumn("text", pseudonyms(F.col("text"), key)["text"])
 
 
