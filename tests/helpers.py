@@ -1,9 +1,11 @@
 """Building small inputs, and comparing results."""
 
 import math
+import random
 import uuid
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import product
 
 import duckdb
 import pyarrow as pa
@@ -65,6 +67,16 @@ def panel_of(spark, series, **spacing):
     return price_panel(price_frame(spark, series, **spacing))
 
 
+def full_report(points, days):
+    """Made-up report rows: every interval of some days for each point, landed the morning after."""
+    rng, start = random.Random(5), datetime(2025, 1, 1)
+    slots = enumerate(product((start + timedelta(day) for day in range(days)), points, range(1, 25), range(1, 5)))
+    return [
+        (row_id, day + timedelta(hours=30), day.date(), hour, interval, point, "RN", f"{rng.gauss(30, 20):.2f}", False)
+        for row_id, (day, point, hour, interval) in slots
+    ]
+
+
 def records(result):
     """The rows of a DataFrame or an Arrow table, as dicts."""
     return _as_arrow(result).to_pylist()
@@ -77,6 +89,16 @@ def rows(result):
 
 def scanned_rows(spark, work):
     """How many rows the Spark jobs of ``work`` read from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, work))
+
+
+def shuffled_rows(spark, work):
+    """How many rows the Spark jobs of ``work`` write into shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, work))
+
+
+def stages_of(spark, work):
+    """The metrics of each Spark stage that ``work`` runs."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -86,7 +108,7 @@ def scanned_rows(spark, work):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [status.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 def stored(folder, name):
