@@ -7,14 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BATCH_BYTES = 2 * 1024 * 1024
+from wattsite.session import limit_transfers
 
-# Spark holds a batch on its way to Python several times over, outside the heap.
-_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 * 1024 * 1024
+BATCH_BYTES = 2 * 1024 * 1024
 
 
 def arrow_schema(schema: StructType | str) -> pa.Schema:
@@ -70,12 +69,6 @@ def map_groups(
     return _in_tasks(rows.repartition(key).sortWithinPartitions(key), run, schema)
 
 
-def limit_transfers(spark: SparkSession) -> None:
-    """Have the session send small batches to Python, unless its owner has chosen a size."""
-    if spark.conf.get(_TRANSFER_SETTING, None) is None:
-        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
-
-
 def _in_tasks(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
     """A Python worker outlives its task, so it gives back to the system what its allocators would keep."""
 

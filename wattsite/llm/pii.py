@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattsite.errors import InvalidOptionsError
-from wattsite.llm.batches import arrow_schema, limit_transfers, merge_ranges
+from wattsite.llm.batches import arrow_schema, merge_ranges
 from wattsite.llm.feistel import Feistel
 from wattsite.llm.pii_formats import FORMATS, REACH, TRIGGER
+from wattsite.session import limit_transfers
 
 _RESULT = "text string, findings array<struct<kind string, start int, end int>>"
 

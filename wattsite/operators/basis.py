@@ -147,9 +147,9 @@ def approx_basis_tail(prices: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
 
 
 def mean_hub_prices(prices: DataFrame, hub: str | Column, by: Sequence[str] = ()) -> DataFrame:
-    """The hub's mean price at each of its times, staged."""
+    """The hub's name, as ``hub_point``, and its mean price at each of its times, staged."""
     hub_rows = prices.where(F.col(POINT) == hub)
-    return stage(hub_rows.groupBy(*by, "ts").agg(F.avg("price").alias("hub_price")))
+    return stage(hub_rows.groupBy(*by, F.col(POINT).alias("hub_point"), "ts").agg(F.avg("price").alias("hub_price")))
 
 
 def mean_basis(prices: DataFrame, hub_means: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -4,6 +4,9 @@ A self-join on time would form one row per pair and time. Instead the points are
 of bounded size. One task per pair of tiles reads their basis a chunk of times at a time, multiplies
 the two, and returns finished pairs. It can choose among them, so that pairs which a job does not
 want never become rows.
+
+A large basis is stored once, a tile to a partition, and every task reads its two tiles from there.
+So what is shuffled grows with the prices, and not with the number of pairs of tiles.
 """
 
 import math
@@ -16,29 +19,35 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattsite.functions.vectors import dense_vector
 from wattsite.market import DEFAULT_HUB, POINT, TOLERANCE
 from wattsite.operators.basis import mean_basis, mean_hub_prices
 from wattsite.operators.series import number_rows
-from wattsite.operators.staging import attach, broadcast_if_small, size_of, stage
-from wattsite.operators.tile_moments import MOMENTS, Series, TileMoments, TilePairs
-from wattsite.session import TILE_POINTS, TILE_TIMES, parallelism, setting
+from wattsite.operators.staging import attach, broadcast_if_small, fits_broadcast, size_of, stage
+from wattsite.operators.tile_blocks import BLOCK, PIECE, pack_block, pack_pieces, unpack_block
+from wattsite.operators.tile_moments import MOMENTS, Block, TileMoments, TilePairs
+from wattsite.session import TILE_POINTS, TILE_TIMES, limit_transfers, parallelism, setting
 
 PAIR = ("point_a", "point_b")
 
+# One number for ``tile`` and ``partner_tile``, whichever of them is the later.
+_TILE_PAIR = "greatest(tile, partner_tile) * (greatest(tile, partner_tile) + 1) DIV 2 + least(tile, partner_tile)"
+
 # Marks the pairs to return. A pair counts if it is marked in either direction.
 PairChoice = Callable[[TilePairs], np.ndarray]
 
 # Tiles are not made smaller than this just to keep more tasks busy.
 _MIN_TILE_POINTS = 16
+# A task holds one of its tiles, so long histories go into more tiles: one for so many bytes of pieces.
+_TILE_BYTES = 256 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class BasisChunks:
-    """Each point's mean basis per time, as one array of ``cells`` per ``chunk`` of times.
+    """Each point's basis, as pieces of a ``chunk`` of ``width`` consecutive times of the hub.
 
-    A cell's ``time`` is the 64-bit hash of its timestamp, which is different for every timestamp.
     ``tiles`` is the number of groups into which the points of each of the ``studies`` are dealt.
     """
 
@@ -46,21 +55,29 @@ class BasisChunks:
     by: tuple[str, ...]
     studies: int
     tiles: int
+    width: int
 
 
 def basis_chunks(prices: DataFrame, hub: str | Column = DEFAULT_HUB, by: Sequence[str] = ()) -> BasisChunks:
-    """Pack and stage the basis. Times go to chunks by hash, so chunks are even however times are spread."""
-    spark, hub_means = prices.sparkSession, mean_hub_prices(prices, hub, by)
-    times = hub_means.groupBy(*by).count().agg(F.max("count")).first()[0] if by else size_of(hub_means).rows
-    rows = stage(
-        mean_basis(prices, hub_means, by)
-        .groupBy(*by, POINT, _part("ts", math.ceil((times or 1) / setting(spark, TILE_TIMES))).alias("chunk"))
-        .agg(F.collect_list(F.struct(F.xxhash64("ts").alias("time"), "basis")).alias("cells"))
+    """Pack and stage the basis where the prices lie. Chunks are even however the times are spread."""
+    spark, width = prices.sparkSession, setting(prices.sparkSession, TILE_TIMES)
+    limit_transfers(spark)
+    hub_means = number_rows(mean_hub_prices(prices, hub, by), "time_no", ["ts"], [*by, "hub_point"])
+    paired = prices.select(*by, POINT, "ts", "price").join(broadcast_if_small(hub_means), [*by, "ts"])
+    cells = paired.selectExpr(
+        *by,
+        POINT,
+        f"(time_no - 1) DIV {width} AS chunk",
+        f"int((time_no - 1) % {width}) AS slot",
+        f"IF({POINT} = hub_point, 0D, price - hub_price) AS basis",
     )
+    schema = _schema(cells.select(*by, POINT, "chunk"), dict.fromkeys(PIECE, "BINARY"))
+    rows = stage(cells.mapInArrow(pack_pieces, schema))
     per_study = rows.select(*by, POINT).distinct().groupBy(*by).count()
     studies, points = (number or 1 for number in per_study.agg(F.count("*"), F.max("count")).first())
     for_all_cores = min(math.isqrt(2 * spark.sparkContext.defaultParallelism // studies), points // _MIN_TILE_POINTS)
-    return BasisChunks(rows, tuple(by), studies, max(math.ceil(points / setting(spark, TILE_POINTS)), for_all_cores))
+    for_memory = max(points / setting(spark, TILE_POINTS), min(points, size_of(rows).bytes / _TILE_BYTES))
+    return BasisChunks(rows, tuple(by), studies, max(math.ceil(for_memory), for_all_cores), width)
 
 
 def correlate(
@@ -69,35 +86,24 @@ def correlate(
     """``shared_times`` and ``rho`` for points that share a time, with ``point_a <= point_b``.
 
     ``rho`` is null if either series is constant over the shared times. Given staged ``pairs``,
-    only those are returned, and a point travels only to the tiles that hold its partners. Pairs
+    only those are returned, and a point meets only the tiles that hold its partners. Pairs
     that lack a study column hold for all its values. ``with_moments`` adds what ``pool`` needs.
     """
-    chunks, by, tiles = basis.rows, basis.by, basis.tiles
+    by, width, blocks = basis.by, basis.width, _blocks(basis)
     shared_by = [name for name in by if pairs is not None and name in pairs.columns]
-    if pairs is None or tiles == 1:
-        routed = chunks.withColumn("partner_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-    else:
-        partners = pairs.selectExpr(*shared_by, f"stack(2, point_a, point_b, point_b, point_a) AS ({POINT}, partner)")
-        routes = partners.select(*shared_by, POINT, _part("partner", tiles).alias("partner_tile")).distinct()
-        routed = chunks.join(routes, [*shared_by, POINT])
-    routed = routed.withColumn("tile", _part(POINT, tiles)).withColumn("later", F.greatest("tile", "partner_tile"))
-    routed = routed.selectExpr(
-        *chunks.columns,
-        "later * (later + 1) DIV 2 + least(tile, partner_tile) AS tile_pair",
-        "array(tile <= partner_tile, tile >= partner_tile) AS sides",
-    )
+    if pairs is not None and basis.tiles > 1:
+        blocks = blocks.join(broadcast_if_small(_routes(pairs, shared_by, basis.tiles)), [*shared_by, "tile"])
+    pair_up = _copied_to_partners if basis.tiles == 1 or fits_broadcast(basis.rows) else _read_by_partners
+    routed = pair_up(blocks, basis)
+    wanted = "try_element_at(routes, partner_tile)" if "routes" in routed.columns else "points"
+    sides = "array(tile <= partner_tile, tile >= partner_tile) AS sides"
+    in_order = routed.selectExpr(*by, f"{_TILE_PAIR} AS tile_pair", "chunk", *BLOCK, sides, f"{wanted} AS wanted")
 
-    # Few bytes may stand for very many pairs, so the tasks are set here and not by the size of the shuffle.
-    tasks = min(parallelism(chunks.sparkSession), basis.studies * tiles * (tiles + 1) // 2)
-    task = F.pmod(F.col("tile_pair") + (F.hash(*by) if by else 0), F.lit(tasks)).cast("int")
-    in_order = routed.repartitionById(tasks, task).sortWithinPartitions(*by, "tile_pair", "chunk", POINT)
     numbers = {"shared_times": "BIGINT", "rho": "DOUBLE"} | dict.fromkeys(MOMENTS if with_moments else (), "DOUBLE")
-    schema = chunks.selectExpr(
-        *by,
-        *(f"{POINT} AS {name}" for name in PAIR),
-        *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in numbers.items()),
-    ).schema
-    found = in_order.mapInArrow(lambda batches: _finished_pairs(batches, by, choose, schema.names), schema)
+    schema = _schema(basis.rows.selectExpr(*by, *(f"{POINT} AS {name}" for name in PAIR)), numbers)
+    found = in_order.where("size(wanted) > 0").mapInArrow(
+        lambda batches: _finished_pairs(batches, by, width, choose, schema.names), schema
+    )
     return found if pairs is None else found.join(broadcast_if_small(pairs), [*shared_by, *PAIR], "left_semi")
 
 
@@ -197,14 +203,63 @@ def _part(column: str, parts: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(parts))
 
 
+def _schema(keys: DataFrame, kinds: dict[str, str]) -> StructType:
+    return keys.selectExpr("*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in kinds.items())).schema
+
+
+def _each_tile(tiles: int) -> Column:
+    return F.expr(f"explode(sequence(0L, {tiles - 1}L))")
+
+
+def _blocks(basis: BasisChunks) -> DataFrame:
+    """One block per study, ``tile`` and ``chunk``. Empty ones are kept, so that every block has a partner."""
+    by, width = basis.by, basis.width
+    empty = basis.rows.select(*by, "chunk").distinct().withColumn("tile", _each_tile(basis.tiles))
+    pieces = basis.rows.withColumn("tile", _part(POINT, basis.tiles)).unionByName(empty, allowMissingColumns=True)
+    schema = _schema(pieces.select(empty.columns), BLOCK)
+    return pieces.groupBy(empty.columns).applyInArrow(lambda group: pack_block(group, width), schema)
+
+
+def _routes(pairs: DataFrame, by: Sequence[str], tiles: int) -> DataFrame:
+    """Per ``tile``, the map ``routes`` from a tile to its own points that have a partner there."""
+    partners = pairs.selectExpr(*by, f"stack(2, point_a, point_b, point_b, point_a) AS ({POINT}, partner)")
+    return (
+        partners.groupBy(*by, _part(POINT, tiles).alias("tile"), _part("partner", tiles).alias("partner_tile"))
+        .agg(F.collect_set(POINT).alias("wanted"))
+        .groupBy(*by, "tile")
+        .agg(F.map_from_entries(F.collect_list(F.struct("partner_tile", "wanted"))).alias("routes"))
+    )
+
+
+def _copied_to_partners(blocks: DataFrame, basis: BasisChunks) -> DataFrame:
+    """Each block once per ``partner_tile``, shuffled into the order of study, pair of tiles and chunk."""
+    by, tiles, tile_pair = basis.by, basis.tiles, F.expr(_TILE_PAIR)
+    # Few bytes may stand for very many pairs, so the tasks are set here and not by the size of the shuffle.
+    tasks = min(parallelism(blocks.sparkSession), basis.studies * tiles * (tiles + 1) // 2)
+    task = F.pmod(tile_pair + (F.hash(*by) if by else 0), F.lit(tasks)).cast("int")
+    copies = blocks.withColumn("partner_tile", _each_tile(tiles))
+    return copies.repartitionById(tasks, task).sortWithinPartitions(*by, tile_pair, "chunk")
+
+
+def _read_by_partners(blocks: DataFrame, basis: BasisChunks) -> DataFrame:
+    """The rows of ``_copied_to_partners`` without shuffling a copy: a product of partitions that hold a tile each."""
+    keys = [*basis.by, "chunk"]
+    block = F.struct(*(name for name in blocks.columns if name not in keys))
+    stored = stage(blocks.repartitionById(basis.tiles, F.col("tile").cast("int")).sortWithinPartitions(*keys))
+    first, second = (stored.select(*keys, block.alias(side)) for side in "ab")
+    met = first.join(second.hint("shuffle_replicate_nl"), keys).where("a.tile <= b.tile")
+    both = met.selectExpr(*keys, "stack(2, a, b.tile, b, nullif(a.tile, b.tile)) AS (block, partner_tile)")
+    return both.where("partner_tile IS NOT NULL").select(*keys, "block.*", "partner_tile")
+
+
 def _finished_pairs(
-    batches: Iterable[pa.RecordBatch], by: Sequence[str], choose: PairChoice | None, names: list[str]
+    batches: Iterable[pa.RecordBatch], by: Sequence[str], width: int, choose: PairChoice | None, names: list[str]
 ) -> Iterator[pa.RecordBatch]:
     """The columns ``names`` for each pair of tiles in a sorted partition."""
-    for (*study, _), rows in groupby(_series(batches, by), key=itemgetter(0)):
+    for (*study, _), rows in groupby(_unpacked(batches, by, width), key=itemgetter(0)):
         moments = TileMoments()
         for _, chunk in groupby(rows, key=itemgetter(1)):
-            moments.add([series for *_, series in chunk])
+            moments.add([block for *_, block in chunk])
         tile = moments.pairs()
         chosen = (tile.shared_times > 0) & (choose(tile) if choose else True)
         first, second = at = np.nonzero(np.triu(chosen | chosen.T))
@@ -215,10 +270,13 @@ def _finished_pairs(
             yield pa.record_batch(columns, names=names)
 
 
-def _series(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iterator[tuple[tuple, int, Series]]:
-    """Each row's study and pair of tiles, its chunk, and its series."""
+def _unpacked(batches: Iterable[pa.RecordBatch], by: Sequence[str], width: int) -> Iterator[tuple[tuple, int, Block]]:
+    """Each row's study and pair of tiles, its chunk, and its block cut down to the ``wanted`` points, if it has any."""
     for batch in batches:
-        bounds = np.cumsum(batch["cells"].value_lengths().to_numpy())[:-1]
-        times, basis = (np.split(field.to_numpy(), bounds) for field in batch["cells"].flatten().flatten())
-        series = map(Series, batch[POINT].to_pylist(), map(tuple, batch["sides"].to_pylist()), times, basis)
-        yield from zip(zip(*(batch[name] for name in (*by, "tile_pair"))), batch["chunk"].to_pylist(), series)
+        keys = zip(*(batch[name] for name in (*by, "tile_pair")))
+        columns = (batch[name].to_pylist() for name in ("chunk", "sides", "wanted", *BLOCK))
+        for key, chunk, sides, wanted, points, present, basis in zip(keys, *columns):
+            if chosen := set(wanted).intersection(points):
+                kept = [row for row, point in enumerate(points) if point in chosen]
+                grid = unpack_block(present, basis, (len(points), width))[kept]
+                yield key, chunk, Block([points[row] for row in kept], tuple(sides), grid)

@@ -1,6 +1,6 @@
 """What one task does for a pair of tiles: add up the moments of all their pairs of points, chunk by chunk."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,14 +16,15 @@ _SIDES_SWAPPED = [0, 1, 3, 2, 5, 4, 7, 6, 9, 8]
 # A variance this small next to the raw squares has lost digits and is computed again directly.
 _CANCELLATION = 1e-4
 _DIRECT_BATCH = 256
+# Points of the first tile whose pairs are worked out at once.
+_STRIP_POINTS = 128
 
 
-class Series(NamedTuple):
-    """A point's basis in one chunk. ``sides`` tells whether it is in the first tile, and whether in the second."""
+class Block(NamedTuple):
+    """A tile's basis in one chunk, by point and time. ``sides`` tells whether it is the first tile, and the second."""
 
-    point: str
+    points: list[str]
     sides: tuple[bool, bool]
-    times: np.ndarray
     basis: np.ndarray
 
 
@@ -44,19 +45,15 @@ class TileMoments:
         self._own_times: dict[str, int] = {}
         self._moments = np.empty((len(MOMENTS), 0, 0))
 
-    def add(self, chunk: Sequence[Series]) -> None:
-        """Take in the series of one chunk of times, which come in name order."""
-        times, columns = np.unique(np.concatenate([series.times for series in chunk]), return_inverse=True)
-        lengths = [len(series.times) for series in chunk]
-        grid = np.full((len(chunk), len(times)), np.nan)
-        grid[np.repeat(np.arange(len(chunk)), lengths), columns] = np.concatenate([series.basis for series in chunk])
-        left, right = map(np.flatnonzero, np.array([series.sides for series in chunk]).T)
-        first, second, moments = _block_moments(grid, left, right, is_square=chunk[0].sides == (True, True))
-
+    def add(self, chunk: Sequence[Block]) -> None:
+        """Take in the tiles' blocks of one chunk of times. Their points come in name order."""
         self._make_room(chunk)
-        rows, columns = self._places_of([series.point for series in chunk])
-        cells = (slice(None), rows[first], columns[second])
-        self._moments[cells] = _pooled(self._moments[cells], moments)
+        left, right = (next((block for block in chunk if block.sides[side]), None) for side in (0, 1))
+        if left and right:
+            rows, columns = self._places_of(left.points)[0], self._places_of(right.points)[1]
+            for first, second, moments in _block_moments(left.basis, right.basis):
+                cells = (slice(None), rows[first], columns[second])
+                self._moments[cells] = _pooled(self._moments[cells], moments)
 
     def pairs(self) -> TilePairs:
         """The result so far. ``rho`` is NaN where either series is constant over the shared times."""
@@ -81,12 +78,13 @@ class TileMoments:
     def _places_of(self, points: Sequence[str]) -> list[np.ndarray]:
         return [np.array([side.get(point, -1) for point in points]) for side in self._places]
 
-    def _make_room(self, chunk: Sequence[Series]) -> None:
-        for point, sides, times, _ in chunk:
-            self._own_times[point] = self._own_times.get(point, 0) + len(times)
-            for places, is_member in zip(self._places, sides):
-                if is_member:
-                    places.setdefault(point, len(places))
+    def _make_room(self, chunk: Sequence[Block]) -> None:
+        for points, sides, basis in chunk:
+            for point, times in zip(points, (~np.isnan(basis)).sum(axis=1).tolist()):
+                self._own_times[point] = self._own_times.get(point, 0) + times
+                for places, is_member in zip(self._places, sides):
+                    if is_member:
+                        places.setdefault(point, len(places))
         before, shape = self._moments, tuple(map(len, self._places))
         if before.shape[1:] != shape:
             self._moments = np.tile(_WITHOUT_TIMES[:, None, None], shape)
@@ -109,28 +107,35 @@ def _pooled(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     )
 
 
-def _block_moments(grid: np.ndarray, left: np.ndarray, right: np.ndarray, is_square: bool) -> tuple[np.ndarray, ...]:
-    """Row numbers and moments of the pairs that share a time, each pair once, by matrix products."""
-    present = 1.0 - np.isnan(grid)
-    centre = np.nanmean(grid, axis=1)
-    centred = np.nan_to_num(grid - centre[:, None])
-    has_a, has_b, a, b = present[left], present[right], centred[left], centred[right]
-    shared = has_a @ has_b.T
-    at = np.nonzero(np.triu(shared) if is_square else shared)
-    first, second, times = left[at[0]], right[at[1]], shared[at]
-
-    sums = np.array([(a @ has_b.T)[at], (has_a @ b.T)[at]])
-    raw_squares = np.array([((a * a) @ has_b.T)[at], (has_a @ (b * b).T)[at]])
-    means, squares = centre[np.array([first, second])] + sums / times, raw_squares - sums * sums / times
-    # The span of a series that clearly varies is not needed and is left unbounded.
-    unbounded = np.full_like(sums, np.inf)
-    moments = np.vstack([times, (a @ b.T)[at] - sums.prod(axis=0) / times, means, squares, -unbounded, unbounded])
-
-    doubtful = np.flatnonzero((squares <= _CANCELLATION * raw_squares + times * TOLERANCE**2).any(axis=0))
-    for start in range(0, doubtful.size, _DIRECT_BATCH):
-        batch = doubtful[start : start + _DIRECT_BATCH]
-        moments[:, batch] = _direct_moments(grid[np.array([first[batch], second[batch]])])
-    return first, second, moments
+def _block_moments(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Strip by strip, row numbers and moments of the pairs that share a time, each pair once, by matrix products."""
+    has_b, centre_b, b = _centred(right)
+    squared_b = b * b
+    for top in range(0, len(left), _STRIP_POINTS):
+        strip = left[top : top + _STRIP_POINTS]
+        has_a, centre_a, a = _centred(strip)
+        shared = has_a @ has_b.T
+        first, second = at = np.nonzero(np.triu(shared, top) if left is right else shared)
+        times = shared[at]
+
+        sums = np.array([(a @ has_b.T)[at], (has_a @ b.T)[at]])
+        raw_squares = np.array([((a * a) @ has_b.T)[at], (has_a @ squared_b.T)[at]])
+        means, squares = np.array([centre_a[first], centre_b[second]]) + sums / times, raw_squares - sums * sums / times
+        # The span of a series that clearly varies is not needed and is left unbounded.
+        unbounded = np.full_like(sums, np.inf)
+        moments = np.vstack([times, (a @ b.T)[at] - sums.prod(axis=0) / times, means, squares, -unbounded, unbounded])
+
+        doubtful = np.flatnonzero((squares <= _CANCELLATION * raw_squares + times * TOLERANCE**2).any(axis=0))
+        for start in range(0, doubtful.size, _DIRECT_BATCH):
+            batch = doubtful[start : start + _DIRECT_BATCH]
+            moments[:, batch] = _direct_moments(np.array([strip[first[batch]], right[second[batch]]]))
+        yield top + first, second, moments
+
+
+def _centred(grid: np.ndarray) -> tuple[np.ndarray, ...]:
+    """1 where the grid has a value, the mean of each row, and the deviations from it, which are 0 elsewhere."""
+    is_missing, centre = np.isnan(grid), np.nanmean(grid, axis=1)
+    return 1.0 - is_missing, centre, np.where(is_missing, 0, grid - centre[:, None])
 
 
 def _direct_moments(series: np.ndarray) -> np.ndarray:
