@@ -16,6 +16,7 @@ def given_pairs(prices):
 
 JOBS = {
     "matrix": correlation.correlation_matrix,
+    "given pairs": given_pairs,
 }
 
 
