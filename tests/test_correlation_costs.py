@@ -17,6 +17,7 @@ def given_pairs(prices):
 JOBS = {
     "matrix": correlation.correlation_matrix,
     "given pairs": given_pairs,
+    "duplicates": lambda prices: similarity.near_duplicate_pairs(correlation.basis_chunks(prices)),
 }
 
 
