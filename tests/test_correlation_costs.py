@@ -18,6 +18,7 @@ JOBS = {
     "matrix": correlation.correlation_matrix,
     "given pairs": given_pairs,
     "duplicates": lambda prices: similarity.near_duplicate_pairs(correlation.basis_chunks(prices)),
+    "all pairs": correlation.basis_correlation,
 }
 
 
