@@ -19,6 +19,7 @@ JOBS = {
     "given pairs": given_pairs,
     "duplicates": lambda prices: similarity.near_duplicate_pairs(correlation.basis_chunks(prices)),
     "all pairs": correlation.basis_correlation,
+    "peers": lambda prices: similarity.most_correlated_peers(correlation.basis_chunks(prices)),
 }
 
 
