@@ -20,6 +20,7 @@ JOBS = {
     "duplicates": lambda prices: similarity.near_duplicate_pairs(correlation.basis_chunks(prices)),
     "all pairs": correlation.basis_correlation,
     "peers": lambda prices: similarity.most_correlated_peers(correlation.basis_chunks(prices)),
+    "groups": lambda prices: similarity.redundant_site_groups(correlation.basis_chunks(prices)),
 }
 
 
