@@ -38,7 +38,7 @@ _MEMORY_FACTOR = 20
 class OrderedSeries:
     """Rows that form one series per value of ``keys``, each in ascending ``order``.
 
-    If any series was cut, ``was_cut`` is the condition that its rows meet. They then carry a
+    If any series was cut, ``is_long`` is the condition that its keys meet. The rows then carry a
     ``block`` column, which rises along such a series and is null for all others.
     ``fits_memory`` tells whether a task can hold all values of any one of those others.
     """
@@ -46,7 +46,7 @@ class OrderedSeries:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    was_cut: Column | None = None
+    is_long: Column | None = None
     fits_memory: bool = True
     is_cached: bool = False
 
@@ -65,12 +65,17 @@ class OrderedSeries:
             return whole
         is_long = series.isin(probe.long_series)
         numbered = _number_blocks(rows, F.when(is_long, F.struct(series, *order)), *probe.cuts())
-        # The first condition can be pushed down to a scan, and the second skips batches of a cache.
-        return replace(whole, rows=numbered, was_cut=is_long & F.isnotnull(BLOCK))
+        return replace(whole, rows=numbered, is_long=is_long)
 
     @property
     def is_split(self) -> bool:
-        return self.was_cut is not None
+        return self.is_long is not None
+
+    @property
+    def was_cut(self) -> Column | None:
+        """The condition that the rows of the cut series meet, if there are any."""
+        # The first condition can be pushed down to a scan, and the second skips batches of a cache.
+        return self.is_long & F.isnotnull(BLOCK) if self.is_split else None
 
     @property
     def block_keys(self) -> tuple[str, ...]:

@@ -7,12 +7,15 @@ So the prices are sorted once, and a resample is only a set of weights on the da
 
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattsite.functions.clock import price_date
-from wattsite.market import FEATURES, POINT
+from wattsite.market import FEATURES, POINT, TOLERANCE
 from wattsite.operators import basis, correlation, features, risk
+from wattsite.operators.basis import FEATURE_LEVELS, MARKS
 from wattsite.operators.portfolio import require_portfolio, with_correlation
 from wattsite.operators.quantiles import group_quantiles, quantile_floor
 from wattsite.operators.series import OrderedSeries
@@ -23,6 +26,7 @@ from wattsite.session import parallelism
 
 _BY = ("resample",)
 _KEYS = (*_BY, POINT)
+_OF_BASIS = (*FEATURE_LEVELS, "basis_sign_flip_rate", "basis_extreme_avg_runlen")
 
 
 def selection_stability(
@@ -86,13 +90,68 @@ def _with_drawn_rho(pairs: DataFrame, prices: DataFrame, hub: str, times_drawn:
 
 
 def _basis_features(series: OrderedSeries, times_drawn: DataFrame) -> DataFrame:
-    """The staged basis features of each resample and point."""
+    """The staged basis features of each resample and point. Only series too long for one task are copied."""
+    if not series.fits_memory:
+        return _features_of_copies(series, times_drawn)
+    if not series.is_split:
+        return _features_in_task(series, times_drawn)
+    uncut = OrderedSeries(series.rows.where(~series.is_long), series.block_keys, series.order)
+    of_uncut, of_cut = in_parallel(
+        series.rows.sparkSession,
+        lambda: _features_in_task(uncut, times_drawn),
+        lambda: _features_of_copies(series.with_rows(series.rows.where(series.was_cut)), times_drawn),
+    )
+    return of_uncut.unionByName(of_cut.select(of_uncut.columns))
+
+
+def _features_in_task(series: OrderedSeries, times_drawn: DataFrame) -> DataFrame:
+    """``_basis_features`` by weighing each series in the task that holds it. The calendar bounds the weights."""
+    day = F.unix_date("price_date").alias("day")
+    drawn = times_drawn.select(*_BY, day, "times_drawn").toArrow()
+    (resamples, rows), (days, columns) = (np.unique(drawn[name], return_inverse=True) for name in (*_BY, "day"))
+    # The last column stands for the days that were never drawn.
+    weights = np.zeros((len(resamples), len(days) + 1), np.int64)
+    weights[rows, columns] = drawn["times_drawn"].to_numpy()
+
+    marks = basis.basis_marks(series).select("*", price_date()).select(*series.keys, day, *MARKS)
+    schema = ", ".join(["resample int", f"{POINT} string", *(f"{name} double" for name in _OF_BASIS)])
+    return stage(marks.groupBy(*series.keys).applyInArrow(lambda own: _weigh(own, resamples, days, weights), schema))
+
+
+def _weigh(marks: pa.Table, resamples: np.ndarray, days: np.ndarray, weights: np.ndarray) -> pa.Table:
+    """What ``summarise_marks`` gives for one point, for each resample's ``weights`` on the ``days``."""
+    order = np.argsort(marks["size"].to_numpy())
+    day, size, previous_size, sign, previous_sign, weight = (
+        marks[name].to_numpy()[order] for name in ("day", *MARKS)
+    )
+    column = np.where(np.isin(day, days), np.searchsorted(days, day), len(days))
+    amounts = weight, weight * ~np.isnan(sign), sign * previous_sign < 0
+    totals, signed_rows, flips = (weights @ np.bincount(column, amount, len(days) + 1) for amount in amounts)
+
+    measured = np.flatnonzero(totals)
+    found = np.empty((len(_OF_BASIS), len(measured)))
+    for place, resample in enumerate(measured):
+        copies = weights[resample][column]
+        positions = np.array(list(FEATURE_LEVELS.values())) * (totals[resample] - 1)
+        ranks = np.array([np.floor(positions), np.ceil(positions)], np.int64)
+        low, high = size[np.searchsorted(np.cumsum(copies * weight), ranks, "right")]
+        levels = dict(zip(FEATURE_LEVELS, np.where(low < high, low + (positions - ranks[0]) * (high - low), low)))
+        extreme = np.flatnonzero(size - levels["basis_abs_p90"] > TOLERANCE)
+        runs = copies[extreme][~(previous_size[extreme] - levels["basis_abs_p90"] > TOLERANCE)].sum()
+        flip_rate = flips[resample] / max(signed_rows[resample] - 1, 1)
+        found[:, place] = *levels.values(), flip_rate, copies[extreme] @ weight[extreme] / max(runs, 1)
+    keys = resamples[measured].astype(np.int32), pa.repeat(marks[POINT][0], len(measured))
+    return pa.table([*keys, *found], names=[*_KEYS, *_OF_BASIS])
+
+
+def _features_of_copies(series: OrderedSeries, times_drawn: DataFrame) -> DataFrame:
+    """``_basis_features`` for series of any length, by copying their rows into every resample."""
     with (
-        persisted(basis.basis_marks(series).select(POINT, price_date(), *basis.MARKS)) as marks,
+        persisted(basis.basis_marks(series).select(POINT, price_date(), *MARKS)) as marks,
         persisted(_merge_calm_rows(marks, times_drawn)) as merged,
     ):
         drawn, copies = merged.join(times_drawn, "price_date"), "count * times_drawn"
-        levels = group_quantiles(drawn, _KEYS, F.col("size"), basis.FEATURE_LEVELS, F.expr(f"weight * {copies}"))
+        levels = group_quantiles(drawn, _KEYS, F.col("size"), FEATURE_LEVELS, F.expr(f"weight * {copies}"))
         return stage(basis.summarise_marks(attach(drawn, levels, _KEYS), _KEYS, copies))
 
 
@@ -105,7 +164,7 @@ def _merge_calm_rows(marks: DataFrame, times_drawn: DataFrame) -> DataFrame:
     coarse = marks.groupBy(POINT, "price_date", F.expr("floor(log1p(size) * 4) AS band")).agg(
         F.min("size").alias("size"), F.sum("weight").alias("weight")
     )
-    level, weight = min(basis.FEATURE_LEVELS.values()), F.expr("weight * times_drawn")
+    level, weight = min(FEATURE_LEVELS.values()), F.expr("weight * times_drawn")
     floors = quantile_floor(coarse.join(times_drawn, "price_date"), _KEYS, F.col("size"), level, weight)
     floors = floors.groupBy(POINT).agg(F.min("floor").alias("floor"))
     blurred = {name: F.expr(f"IF(size < floor, 0D, {name})") for name in ("size", "previous_size")}
