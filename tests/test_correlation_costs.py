@@ -1,10 +1,14 @@
 """What the correlation of many points moves and holds."""
 
+import tracemalloc
+
+import numpy as np
 import pytest
 
 from tests.helpers import frame, rows, spark_conf, stages_of
 from wattsite import session
 from wattsite.operators import correlation, similarity
+from wattsite.operators.tile_moments import Block, TileMoments
 
 POINTS, TIMES = 48, 2000
 
@@ -34,3 +38,22 @@ def test_a_large_basis_is_not_shuffled_once_per_tile(spark, job):
     with spark_conf(spark, {session.TILE_POINTS: POINTS // 6, session.BROADCAST_BYTES: 500_000}):
         stages = stages_of(spark, lambda: rows(JOBS[job](prices)))
     assert sum(stage.shuffleWriteBytes() for stage in stages) < 4 * 8 * POINTS * TIMES
+
+
+def test_two_full_tiles_take_little_memory(spark):
+    points, times = (session.setting(spark, name) for name in (session.TILE_POINTS, session.TILE_TIMES))
+    basis, names = np.random.default_rng(3).normal(size=(2 * points, times)), [f"{n:05}" for n in range(2 * points)]
+    chunk = [Block(names[:points], (True, False), basis[:points]), Block(names[points:], (False, True), basis[points:])]
+    moments = TileMoments()
+    tracemalloc.start()
+    moments.add(chunk)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 100e6
+    assert np.allclose(moments.pairs().rho[:points, points:], np.corrcoef(basis)[:points, points:])
+
+
+def test_a_tile_of_several_strips_gives_each_pair_once():
+    basis, moments = np.random.default_rng(4).normal(size=(300, 20)), TileMoments()
+    moments.add([Block([f"{n:03}" for n in range(300)], (True, True), basis)])
+    assert (moments.pairs().shared_times == 20).all() and np.allclose(moments.pairs().rho, np.corrcoef(basis))

@@ -27,7 +27,7 @@ _DEFAULTS = {
     TASK_ROWS: 200_000,
     BROADCAST_BYTES: 32 * 1024 * 1024,
     TILE_POINTS: 512,
-    TILE_TIMES: 4096,
+    TILE_TIMES: 1024,
 }
 
 
