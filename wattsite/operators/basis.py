@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsite.errors import NoHubPricesError
-from wattsite.functions.clock import year_month
+from wattsite.functions.clock import price_date, year_month
 from wattsite.market import DEFAULT_HUB, POINT, TOLERANCE, TRADING_HUBS
 from wattsite.operators.exposure import mean_run_length
 from wattsite.operators.panel import studies_of
-from wattsite.operators.quantiles import group_quantiles
+from wattsite.operators.quantiles import group_quantiles, quantile_floor
 from wattsite.operators.series import OrderedSeries
-from wattsite.operators.staging import broadcast_if_small, persisted, stage
+from wattsite.operators.staging import attach, broadcast_if_small, stage
 
 # A basis smaller than this has no sign.
 SIGN_DEAD_BAND = 1e-6
@@ -33,6 +33,8 @@ MARKS = ("size", "previous_size", "sign", "previous_sign", "weight")
 RANK_ERROR = 0.001
 
 _GRAIN = ("grain", POINT, "year_month")
+# So many buckets of an estimate's histogram make one band of the coarse one.
+_BUCKETS_PER_BAND = 125
 
 
 def require_hub(prices: DataFrame, hub: str) -> None:
@@ -141,9 +143,10 @@ def approx_basis_tail(prices: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
     Only histograms are shuffled, and copies of a hub price are a weight in them.
     """
     paired = against(prices, hub_quotes(prices, [hub]))
-    with persisted(paired.select(POINT, year_month("ts"), F.abs("basis").alias("size"), "weight")) as rows:
-        tails = group_quantiles(_at_every_grain(rows), _GRAIN, F.col("size"), TAIL_LEVELS, F.col("weight"), RANK_ERROR)
-        return tails.withColumnRenamed("value_count", "basis_rows")
+    sizes = paired.select(POINT, F.trunc(price_date(), "month").alias("month"), F.abs("basis").alias("size"), "weight")
+    rows = _at_every_grain(stage(_merge_small_sizes(sizes).select(POINT, year_month("month"), "size", "weight")))
+    tails = group_quantiles(rows, _GRAIN, F.col("size"), TAIL_LEVELS, F.col("weight"), RANK_ERROR)
+    return tails.withColumnRenamed("value_count", "basis_rows")
 
 
 def mean_hub_prices(prices: DataFrame, hub: str | Column, by: Sequence[str] = ()) -> DataFrame:
@@ -162,6 +165,23 @@ def mean_basis(prices: DataFrame, hub_means: DataFrame, by: Sequence[str] = ())
     return paired.selectExpr(*by, POINT, "ts", "price - hub_price AS basis")
 
 
+def _merge_small_sizes(sizes: DataFrame) -> DataFrame:
+    """Replace the sizes of a point and ``month`` that lie under the tails of all four grains by one row of size 0.
+
+    A coarse histogram finds them. Its bands end where buckets of the estimate end, so no estimate changes.
+    """
+    keys = [POINT, "month"]
+    banded = sizes.withColumn("band", F.expr(f"floor(log1p(size) * {1 / RANK_ERROR}) DIV {_BUCKETS_PER_BAND}"))
+    coarse = stage(banded.groupBy(*keys, "band").agg(F.sum("weight").alias("weight")))
+    grains = _at_every_grain(coarse.select("*", F.struct(*keys).alias("own"), year_month("month")))
+    of_grains = quantile_floor(grains, _GRAIN, F.col("band"), min(TAIL_LEVELS.values()), F.col("weight"))
+    floors = attach(grains, of_grains, _GRAIN).select("own.*", "floor")
+    floors = stage(floors.groupBy(keys).agg(F.min("floor").alias("floor")))
+    small = attach(coarse, floors, keys).where("band < floor").groupBy(*keys, F.lit(0.0).alias("size"))
+    large = attach(banded, floors, keys).where("band >= floor").select(sizes.columns)
+    return large.unionByName(small.agg(F.sum("weight").alias("weight")))
+
+
 def _at_every_grain(rows: DataFrame) -> DataFrame:
     """Each row once per ``grain``, with an empty point or month where the grain sums over it."""
     return rows.withColumn("grain", F.explode(F.lit(["point_month", "point", "month", "all"]))).withColumns(
