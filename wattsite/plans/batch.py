@@ -122,9 +122,9 @@ def _carry_out(runs: Sequence[Run], reports: DataFrame, names: DataFrame) -> Dat
         varying={name: F.col(f"run.{name}") for name in _SCORING_OPTIONS},
     )
 
-    with _panel_by_scope(scopes, reports, names) as panel:
+    with_hub = _scopes_with_hub(scopes, reports)
+    with _panel_by_scope(scopes, reports, names, with_hub) as panel:
         cadence = stage(infer_cadence(panel))
-        with_hub = stage(panel.rows.where(F.col(POINT) == hub).groupBy("scope").agg(F.lit(True).alias("has_hub")))
         measures = study.measure_studies(panel, hub, cadence)
         # A wave has at most ``runs_per_wave`` rows.
         points, monthly = (table.join(F.broadcast(wave), "scope") for table in (measures.features, measures.monthly))
@@ -132,23 +132,36 @@ def _carry_out(runs: Sequence[Run], reports: DataFrame, names: DataFrame) -> Dat
         winners = study.choose_sites(scores.scorecard, study.rho_from_prices(panel.rows, hub, ("scope",)), studies)
 
     status = (
-        F.when(F.isnull("has_hub"), "no_hub")
+        F.when(~F.col("scope").isin(with_hub), "no_hub")
         .when(F.isnull("window_rows"), "zero_cadence")
         .when(F.isnull("top3"), "too_few")
         .otherwise("ok")
     )
     return (
-        wave.join(with_hub, "scope", "left")
-        .join(cadence, "scope", "left")
+        wave.join(cadence, "scope", "left")
         .join(winners, list(studies.by), "left")
         .withColumn("run", F.col("run").dropFields("hurdle"))
         .select("run.*", status.alias("status"), "top3", "objective", "hurdle")
     )
 
 
+def _scopes_with_hub(scopes: Sequence[Scope], reports: DataFrame) -> list[int]:
+    """The numbers of the scopes whose hub has a price on their dates. Only the hubs' rows are parsed."""
+    first, last = min(scope.start_date for scope in scopes), max(scope.end_date for scope in scopes)
+    prices = normalize_prices(scan_price_report(reports, first, last), keep=["deliverydate"])
+    has_hub = (
+        F.bool_or((F.col(POINT) == scope.hub) & F.col("deliverydate").between(scope.start_date, scope.end_date))
+        for scope in scopes
+    )
+    found = prices.where(F.col(POINT).isin([scope.hub for scope in scopes])).agg(*has_hub).first()
+    return [number for number in range(len(scopes)) if found[number]]
+
+
 @contextmanager
-def _panel_by_scope(scopes: Sequence[Scope], reports: DataFrame, names: DataFrame) -> Iterator[OrderedSeries]:
-    """Each price once for every ``scope`` that holds it.
+def _panel_by_scope(
+    scopes: Sequence[Scope], reports: DataFrame, names: DataFrame, wanted: Sequence[int] | None = None
+) -> Iterator[OrderedSeries]:
+    """Each price once for every ``scope`` that holds it, among all or those with the ``wanted`` numbers.
 
     A price is scanned, shuffled and cached only once. Its copies arise in the task that has its point.
     """
@@ -163,9 +176,10 @@ def _panel_by_scope(scopes: Sequence[Scope], reports: DataFrame, names: DataFram
             return on_dates
         return on_dates & ((F.col(POINT) == scope.hub) | F.array_contains("lists", scope.list_name))
 
-    numbers = F.array(*(F.when(holds(scope), number) for number, scope in enumerate(scopes)))
+    held = [holds(scope) & (wanted is None or number in wanted) for number, scope in enumerate(scopes)]
+    numbers = F.array(*(F.when(is_held, number) for number, is_held in enumerate(held)))
     prices = normalize_prices(raw, keep=["deliverydate"])
-    studied = prices.join(memberships, POINT, "left").where(reduce(or_, map(holds, scopes))).select(prices.columns)
+    studied = prices.join(memberships, POINT, "left").where(reduce(or_, held)).select(prices.columns)
     with OrderedSeries.of(studied, [POINT], ["ts", "seq"], row_positions(raw)).cached() as panel:
         copies = panel.rows.join(memberships, POINT, "left").withColumn("scope", F.explode(numbers))
         yield replace(panel, rows=copies.dropna(subset="scope").drop("lists", "deliverydate"), keys=(POINT, "scope"))
