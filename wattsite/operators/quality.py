@@ -1,5 +1,7 @@
 """How complete a report is, where it repeats itself, and which of its prices are current."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +27,13 @@ def report_quotes(reports: DataFrame) -> DataFrame:
     return normalize_prices(reports, keep=keep).select("row_id", *QUOTE_KEY, "price", "landed_at")
 
 
-def latest_quotes(quotes: DataFrame) -> DataFrame:
-    """Per ``QUOTE_KEY``, the quote that landed last; of those, the one with the greatest ``row_id``."""
-    latest = quotes.groupBy(*QUOTE_KEY).agg(F.max(F.struct("landed_at", "row_id", "price")).alias("latest"))
-    return latest.select(*QUOTE_KEY, "latest.*").select(quotes.columns)
+def latest_quotes(quotes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per ``by`` and ``QUOTE_KEY``, the quote that landed last; of those, the one with the greatest ``row_id``."""
+    # Spark sorts by these keys. Pulls land nearly in the order of time, so that is the fastest one to begin with.
+    keys = list(dict.fromkeys([*by, "ts", *QUOTE_KEY]))
+    ranked = dict.fromkeys(["landed_at", "row_id", "price", *(name for name in quotes.columns if name not in keys)])
+    latest = quotes.groupBy(keys).agg(F.max(F.struct(*ranked)).alias("latest"))
+    return latest.select(*keys, "latest.*").select(quotes.columns)
 
 
 def settled_prices(latest: DataFrame) -> DataFrame:
