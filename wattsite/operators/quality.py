@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from wattsite.functions.clock import add_minutes
 from wattsite.market import DEFAULT_HUB, POINT
 from wattsite.operators.normalize import normalize_prices
+from wattsite.operators.panel import price_panel
 from wattsite.operators.series import OrderedSeries
-from wattsite.operators.spreads import interval_gaps
+from wattsite.operators.spreads import daily_spread, interval_gaps
 from wattsite.operators.staging import broadcast_if_small
 
 # A later pull of the same values of these columns corrects an earlier one.
@@ -42,6 +43,24 @@ def settled_prices(latest: DataFrame) -> DataFrame:
     return means.withColumn("ts", add_minutes(F.col("ts"), -60))
 
 
+def settled_daily_spread(quotes: DataFrame, window_rows: int, outline: DataFrame) -> DataFrame:
+    """The ``daily_spread`` of the ``settled_prices`` of the ``latest_quotes``. ``outline`` is as in ``price_panel``.
+
+    A point of ordinary size is shuffled once, to a task that takes it through all three steps.
+    Only points that are too long for that are spread anew for each step.
+    """
+
+    def settled(rows: DataFrame) -> DataFrame:
+        return settled_prices(latest_quotes(rows))
+
+    panel = price_panel(settled(quotes), outline=outline)
+    ordinary = quotes.where(~panel.is_long) if panel.is_split else quotes
+    daily = daily_spread(OrderedSeries(settled(ordinary.repartition(POINT)), panel.keys, panel.order), window_rows)
+    if not panel.is_split:
+        return daily
+    return daily.unionByName(daily_spread(panel.with_rows(panel.rows.where(panel.is_long)), window_rows))
+
+
 def repeated_intervals(quotes: DataFrame) -> DataFrame:
     """The points and times with several prices, which distort row windows and multiply basis rows."""
     key = [POINT, "ts"]

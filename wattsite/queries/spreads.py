@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wattsite.market import INTERVAL_MINUTES, POINT, TOLERANCE
 from wattsite.operators import exposure, quality, spreads
 from wattsite.operators.normalize import ReportFormat, row_positions
-from wattsite.operators.panel import price_panel
 from wattsite.operators.staging import stage
 from wattsite.queries import inputs
 
@@ -26,9 +25,8 @@ def daily_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def settled_daily_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily spreads of corrected prices on the hour-ending clock, free of repeated pulls."""
     reports = inputs.reports(spark, data_dir)
-    settled = quality.settled_prices(quality.latest_quotes(quality.report_quotes(reports)))
-    panel = price_panel(settled, outline=row_positions(reports, ReportFormat(hour_ending=True)))
-    return spreads.daily_spread(panel, spreads.rows_per_cycle(INTERVAL_MINUTES))
+    quotes, outline = quality.report_quotes(reports), row_positions(reports, ReportFormat(hour_ending=True))
+    return quality.settled_daily_spread(quotes, spreads.rows_per_cycle(INTERVAL_MINUTES), outline)
 
 
 def spread_stats(spark: SparkSession, data_dir: str) -> DataFrame:
