@@ -70,7 +70,7 @@ def write_raw_snapshot(spark: SparkSession, data_dir: str, output: str | None =
     output = output or inputs.default_output(spark, data_dir, "write_raw_snapshot")
     raw = inputs.reports(spark, data_dir)
     with publish(spark, output) as folder:
-        formats.write_csv(raw, f"{folder}/raw_rows")
+        formats.write_archive(raw, f"{folder}/raw_rows")
     return formats.read_csv(spark, f"{folder}/raw_rows", raw.schema).drop("landed_at")
 
 
