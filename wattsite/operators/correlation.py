@@ -237,7 +237,7 @@ def _copied_to_partners(blocks: DataFrame, basis: BasisChunks) -> DataFrame:
     # Few bytes may stand for very many pairs, so the tasks are set here and not by the size of the shuffle.
     tasks = min(parallelism(blocks.sparkSession), basis.studies * tiles * (tiles + 1) // 2)
     task = F.pmod(tile_pair + (F.hash(*by) if by else 0), F.lit(tasks)).cast("int")
-    copies = blocks.withColumn("partner_tile", _each_tile(tiles))
+    copies = stage(blocks).withColumn("partner_tile", _each_tile(tiles))
     return copies.repartitionById(tasks, task).sortWithinPartitions(*by, tile_pair, "chunk")
 
 
