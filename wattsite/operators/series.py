@@ -9,6 +9,7 @@ predecessors is carried across. Results do not depend on where the cuts fall.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from wattsite.functions.parsing import computed_once
 from wattsite.operators.quantiles import group_quantiles
-from wattsite.operators.staging import broadcast_if_small, persisted, size_of, stage
-from wattsite.session import TASK_ROWS, parallelism, setting
+from wattsite.operators.staging import broadcast_if_small, persisted, release_cache_shuffles, size_of, stage
+from wattsite.session import PARTITION_ROWS, TASK_ROWS, parallelism, setting
 
 BLOCK = "block"
 
@@ -41,6 +42,7 @@ class OrderedSeries:
     If any series was cut, ``is_long`` is the condition that its keys meet. The rows then carry a
     ``block`` column, which rises along such a series and is null for all others.
     ``fits_memory`` tells whether a task can hold all values of any one of those others.
+    ``partitions`` is about how many partitions of ``partitionRows`` all rows fill.
     """
 
     rows: DataFrame
@@ -49,6 +51,7 @@ class OrderedSeries:
     is_long: Column | None = None
     fits_memory: bool = True
     is_cached: bool = False
+    partitions: int = 1
 
     @classmethod
     def of(
@@ -60,7 +63,7 @@ class OrderedSeries:
         """
         series = F.xxhash64(*keys).alias("series")
         probe = _Probe(rows if outline is None else outline, series, order)
-        whole = cls(rows, tuple(keys), tuple(order), fits_memory=probe.uncut_fit_memory)
+        whole = cls(rows, tuple(keys), tuple(order), fits_memory=probe.uncut_fit_memory, partitions=probe.partitions)
         if not probe.long_series:
             return whole
         is_long = series.isin(probe.long_series)
@@ -96,6 +99,8 @@ class OrderedSeries:
         clustered = self.rows.repartition(*self.block_keys)
         with persisted(clustered.sortWithinPartitions(*self.block_keys, *self.order)) as rows:
             rows.count()
+            if self.partitions > 1:
+                release_cache_shuffles(rows)
             yield replace(self, rows=rows, is_cached=True)
 
     def with_rows(self, rows: DataFrame) -> OrderedSeries:
@@ -202,6 +207,7 @@ class _Probe:
         self._blocks = min(_BLOCKS_PER_TASK * parallelism(rows.sparkSession), _MAX_BLOCKS)
         self._probes = stage(rows.sample(rate, seed=0).select(series, *order))
         self._total = size_of(self._probes).rows
+        self.partitions = math.ceil(self._total / rate / setting(rows.sparkSession, PARTITION_ROWS))
 
         # A long series exceeds a fixed share of the rows, which bounds how many there can be.
         most_long = self._blocks // _MIN_BLOCKS_PER_SERIES

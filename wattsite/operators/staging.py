@@ -55,6 +55,16 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def release_cache_shuffles(rows: DataFrame) -> None:
+    """Free the shuffle files behind persisted rows that are fully computed. Lost rows are then shuffled again.
+
+    Spark would keep those files, a second copy of the rows, for as long as the cache lives.
+    """
+    cache = rows.sparkSession._jsparkSession.sharedState().cacheManager().lookupCachedData(rows._jdf)
+    if cache.isDefined():
+        cache.get().cachedRepresentation().cacheBuilder().cachedColumnBuffers().cleanShuffleDependencies(True)
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each job's shuffle files when it ends, not when the JVM next collects garbage.

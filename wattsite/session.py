@@ -13,6 +13,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 PLAIN_ARCHIVE_ROWS = "spark.wattsite.plainArchiveRows"
 # Rows of one key that a single task may sort before the key's work is split.
 TASK_ROWS = "spark.wattsite.taskRows"
+# Rows that fill one partition of cached series.
+PARTITION_ROWS = "spark.wattsite.partitionRows"
 # Measured size up to which a table is broadcast; larger ones are joined by a shuffle.
 BROADCAST_BYTES = "spark.wattsite.broadcastBytes"
 # Points and times on one side of a tile of the correlation matrix.
@@ -25,6 +27,7 @@ _TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch
 _DEFAULTS = {
     PLAIN_ARCHIVE_ROWS: 2_000_000,
     TASK_ROWS: 200_000,
+    PARTITION_ROWS: 2_000_000,
     BROADCAST_BYTES: 32 * 1024 * 1024,
     TILE_POINTS: 512,
     TILE_TIMES: 1024,
