@@ -2,6 +2,9 @@
 
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.helpers import rows, spark_conf
 from wattsite import price_panel, session
 
@@ -34,3 +37,13 @@ def test_a_large_panel_is_not_kept_twice_and_survives_losing_its_cache(spark):
         assert not shuffle_files(spark, cache_of(large))
         spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(cache_of(large).id(), True)
         assert sorted(rows(large.rows)) == sorted(rows(prices))
+
+
+@pytest.mark.parametrize("points", [400, 1600])
+def test_more_prices_make_more_partitions_and_not_larger_ones(spark, points):
+    a_tenth_in_one_zone = F.expr("IF(seq % 10 = 0, 'LZ_WEST', settlement_point)")
+    prices = hourly_prices(spark, points, times=100).withColumn("settlement_point", a_tenth_in_one_zone)
+    limits = {session.PARTITION_ROWS: 4000, session.TASK_ROWS: 400}
+    with spark_conf(spark, limits), price_panel(prices).cached() as panel:
+        sizes = [size for _, size in rows(panel.rows.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == points * 100 and max(sizes) < 2 * 4000

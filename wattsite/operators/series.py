@@ -92,11 +92,17 @@ class OrderedSeries:
 
     @contextmanager
     def cached(self) -> Iterator[OrderedSeries]:
-        """Shuffle and sort once, for all windows and aggregates inside a ``with`` statement, which may nest."""
+        """Shuffle and sort once, for all windows and aggregates inside a ``with`` statement, which may nest.
+
+        Rows that would overfill the session's shuffle partitions get more, so a task's share stays bounded.
+        """
         if self.is_cached:
             yield self
             return
-        clustered = self.rows.repartition(*self.block_keys)
+        if self.partitions > int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            clustered = self.rows.repartition(self.partitions, *self.block_keys)
+        else:
+            clustered = self.rows.repartition(*self.block_keys)
         with persisted(clustered.sortWithinPartitions(*self.block_keys, *self.order)) as rows:
             rows.count()
             if self.partitions > 1:
@@ -204,10 +210,10 @@ class _Probe:
         task_rows = setting(rows.sparkSession, TASK_ROWS)
         rate = min(1.0, _PROBES_PER_SERIES / task_rows)
         self._order = order
-        self._blocks = min(_BLOCKS_PER_TASK * parallelism(rows.sparkSession), _MAX_BLOCKS)
         self._probes = stage(rows.sample(rate, seed=0).select(series, *order))
         self._total = size_of(self._probes).rows
         self.partitions = math.ceil(self._total / rate / setting(rows.sparkSession, PARTITION_ROWS))
+        self._blocks = min(_BLOCKS_PER_TASK * max(parallelism(rows.sparkSession), self.partitions), _MAX_BLOCKS)
 
         # A long series exceeds a fixed share of the rows, which bounds how many there can be.
         most_long = self._blocks // _MIN_BLOCKS_PER_SERIES
