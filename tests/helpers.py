@@ -97,6 +97,16 @@ def shuffled_rows(spark, work):
     return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, work))
 
 
+def largest_task_read(spark, work):
+    """The most bytes that one task of ``work`` reads from shuffles."""
+    context = spark.sparkContext
+    largest = context._gateway.new_array(context._jvm.double, 1)
+    largest[0] = 1.0
+    status = context._jsc.sc().statusStore()
+    summaries = [status.taskSummary(stage.stageId(), stage.attemptId(), largest) for stage in stages_of(spark, work)]
+    return max(tasks.get().shuffleReadMetrics().readBytes().head() for tasks in summaries if tasks.isDefined())
+
+
 def stages_of(spark, work):
     """The metrics of each Spark stage that ``work`` runs."""
     context, group = spark.sparkContext, uuid.uuid4().hex

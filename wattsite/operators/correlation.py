@@ -28,7 +28,7 @@ from wattsite.operators.series import number_rows
 from wattsite.operators.staging import attach, broadcast_if_small, fits_broadcast, size_of, stage
 from wattsite.operators.tile_blocks import BLOCK, PIECE, pack_block, pack_pieces, unpack_block
 from wattsite.operators.tile_moments import MOMENTS, Block, TileMoments, TilePairs
-from wattsite.session import TILE_POINTS, TILE_TIMES, limit_transfers, parallelism, setting
+from wattsite.session import TILE_BYTES, TILE_POINTS, TILE_TIMES, limit_transfers, parallelism, setting
 
 PAIR = ("point_a", "point_b")
 
@@ -40,8 +40,8 @@ PairChoice = Callable[[TilePairs], np.ndarray]
 
 # Tiles are not made smaller than this just to keep more tasks busy.
 _MIN_TILE_POINTS = 16
-# A task holds one of its tiles, so long histories go into more tiles: one for so many bytes of pieces.
-_TILE_BYTES = 256 * 1024 * 1024
+# So many tasks share the work of packing ``tileBytes`` of pieces into blocks.
+_PACKERS_PER_TILE = 4
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,8 @@ def basis_chunks(prices: DataFrame, hub: str | Column = DEFAULT_HUB, by: Sequenc
     per_study = rows.select(*by, POINT).distinct().groupBy(*by).count()
     studies, points = (number or 1 for number in per_study.agg(F.count("*"), F.max("count")).first())
     for_all_cores = min(math.isqrt(2 * spark.sparkContext.defaultParallelism // studies), points // _MIN_TILE_POINTS)
-    for_memory = max(points / setting(spark, TILE_POINTS), min(points, size_of(rows).bytes / _TILE_BYTES))
+    for_bytes = min(points, size_of(rows).bytes / setting(spark, TILE_BYTES))
+    for_memory = max(points / setting(spark, TILE_POINTS), for_bytes)
     return BasisChunks(rows, tuple(by), studies, max(math.ceil(for_memory), for_all_cores), width)
 
 
@@ -213,9 +214,13 @@ def _each_tile(tiles: int) -> Column:
 
 def _blocks(basis: BasisChunks) -> DataFrame:
     """One block per study, ``tile`` and ``chunk``. Empty ones are kept, so that every block has a partner."""
-    by, width = basis.by, basis.width
+    spark, by, width = basis.rows.sparkSession, basis.by, basis.width
     empty = basis.rows.select(*by, "chunk").distinct().withColumn("tile", _each_tile(basis.tiles))
     pieces = basis.rows.withColumn("tile", _part(POINT, basis.tiles)).unionByName(empty, allowMissingColumns=True)
+    # The session's number of shuffle partitions is fixed, so with it a task's share would grow with the prices.
+    tasks = math.ceil(_PACKERS_PER_TILE * size_of(basis.rows).bytes / setting(spark, TILE_BYTES))
+    if tasks > spark.sparkContext.defaultParallelism:
+        pieces = pieces.repartition(tasks, *empty.columns)
     schema = _schema(pieces.select(empty.columns), BLOCK)
     return pieces.groupBy(empty.columns).applyInArrow(lambda group: pack_block(group, width), schema)
 

@@ -20,6 +20,8 @@ BROADCAST_BYTES = "spark.wattsite.broadcastBytes"
 # Points and times on one side of a tile of the correlation matrix.
 TILE_POINTS = "spark.wattsite.tilePoints"
 TILE_TIMES = "spark.wattsite.tileTimes"
+# Bytes of packed basis that make a tile. A task holds one of its tiles, so long histories go into more tiles.
+TILE_BYTES = "spark.wattsite.tileBytes"
 
 # Spark holds a batch on its way to Python several times over, outside the heap.
 _TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 * 1024 * 1024
@@ -31,6 +33,7 @@ _DEFAULTS = {
     BROADCAST_BYTES: 32 * 1024 * 1024,
     TILE_POINTS: 512,
     TILE_TIMES: 1024,
+    TILE_BYTES: 256 * 1024 * 1024,
 }
 
 
