@@ -1,15 +1,19 @@
 """What one task of a correlation reads stays bounded as the prices grow."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.helpers import largest_task_read, rows, spark_conf
 from wattsite import session
 from wattsite.operators import correlation, similarity
+from wattsite.operators.tile_blocks import pack_block, pack_pieces, unpack_block
 
 POINTS, TIMES, TILE_BYTES = 192, 1000, 500_000
 
 JOBS = [
     similarity.near_duplicate_pairs,
+    correlation.correlate,
 ]
 
 
@@ -24,3 +28,17 @@ def test_no_task_reads_more_than_a_tile_however_few_shuffle_partitions(spark, mo
     limits = {session.TILE_BYTES: TILE_BYTES, session.BROADCAST_BYTES: TILE_BYTES, "spark.sql.shuffle.partitions": 2}
     with spark_conf(spark, limits):
         assert 0 < largest_task_read(spark, lambda: rows(job(correlation.basis_chunks(prices)))) < TILE_BYTES
+
+
+def pieces_of(grid):
+    points, slots = np.nonzero(~np.isnan(grid))
+    cells = {"settlement_point": [f"{point:03}" for point in points], "chunk": np.zeros_like(slots)}
+    return pa.Table.from_batches(pack_pieces([pa.record_batch(cells | {"slot": slots, "basis": grid[points, slots]})]))
+
+
+def test_a_block_of_cents_is_small_and_loses_nothing():
+    rng = np.random.default_rng(6)
+    grid = np.where(rng.random((100, 1024)) < 0.02, np.nan, rng.normal(0, 3, (100, 1024)).round(2))
+    (block,) = pack_block(pieces_of(grid), 1024).to_pylist()
+    assert len(block["basis"]) < grid.nbytes / 2
+    assert np.array_equal(unpack_block(block["present"], block["basis"], grid.shape), grid, equal_nan=True)

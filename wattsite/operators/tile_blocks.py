@@ -2,6 +2,7 @@
 
 A *piece* holds some of one point's values in one chunk of times, added up per time. A *block*
 holds the mean basis of all of a tile's points in one chunk. A ``slot`` is a time's place in its chunk.
+A block is read once for every other tile, so it stays compressed until a task multiplies it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,6 +16,7 @@ PIECE = {"slots": np.dtype("<i4"), "counts": np.dtype("<i4"), "totals": np.dtype
 BLOCK = {"points": "ARRAY<STRING>", "present": "BINARY", "basis": "BINARY"}
 
 _ROWS_AT_ONCE = 200_000
+_CODEC = "zstd"
 
 
 def pack_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,17 +50,19 @@ def pack_block(pieces: pa.Table, width: int) -> pa.Table:
     cells = np.repeat(np.array([starts[name] for name in names], int), lengths) + slots
     counts, totals = (np.bincount(cells, values, len(starts) * width) for values in (counts, totals))
     present = counts > 0
+    basis = pa.compress((totals[present] / counts[present]).tobytes(), _CODEC, asbytes=True)
     return (
         block.append_column("points", pa.array([list(starts)], pa.list_(pa.string())))
         .append_column("present", pa.array([np.packbits(present).tobytes()]))
-        .append_column("basis", pa.array([(totals[present] / counts[present]).tobytes()]))
+        .append_column("basis", pa.array([basis]))
     )
 
 
 def unpack_block(present: bytes, basis: bytes, shape: tuple[int, int]) -> np.ndarray:
     """A block's basis by point and slot, with NaN where there is none."""
     grid = np.full(shape, np.nan)
-    grid[np.unpackbits(np.frombuffer(present, np.uint8), count=grid.size).reshape(shape) > 0] = np.frombuffer(basis)
+    filled = np.unpackbits(np.frombuffer(present, np.uint8), count=grid.size).reshape(shape) > 0
+    grid[filled] = np.frombuffer(pa.decompress(basis, np.count_nonzero(filled) * grid.itemsize, _CODEC))
     return grid
 
 
