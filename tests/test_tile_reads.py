@@ -14,6 +14,7 @@ POINTS, TIMES, TILE_BYTES = 192, 1000, 500_000
 JOBS = [
     similarity.near_duplicate_pairs,
     correlation.correlate,
+    similarity.most_correlated_peers,
 ]
 
 
@@ -42,3 +43,17 @@ def test_a_block_of_cents_is_small_and_loses_nothing():
     (block,) = pack_block(pieces_of(grid), 1024).to_pylist()
     assert len(block["basis"]) < grid.nbytes / 2
     assert np.array_equal(unpack_block(block["present"], block["basis"], grid.shape), grid, equal_nan=True)
+
+
+def test_the_times_of_a_piece_cost_almost_nothing_in_a_shuffle():
+    grid = np.where(np.arange(1024) % 100 == 0, np.nan, np.ones((1, 1024)))
+    (piece,) = pieces_of(grid).drop_columns(["settlement_point", "chunk"]).to_pylist()
+    assert len(pa.compress(b"".join(piece.values()), "lz4")) < grid.size / 2
+
+
+def test_pieces_with_gaps_and_shared_times_give_their_mean():
+    first = np.array([[np.nan, 1, 2, np.nan, 3], [4, np.nan, np.nan, np.nan, np.nan]])
+    second = np.array([[7, np.nan, 4, np.nan, np.nan], [np.nan, np.nan, np.nan, 5, 6]])
+    (block,) = pack_block(pa.concat_tables([pieces_of(first), pieces_of(second)]), 5).to_pylist()
+    expected = [[7, 1, 3, np.nan, 3], [4, np.nan, np.nan, 5, 6]]
+    assert np.array_equal(unpack_block(block["present"], block["basis"], first.shape), expected, equal_nan=True)

@@ -2,6 +2,7 @@
 
 A *piece* holds some of one point's values in one chunk of times, added up per time. A *block*
 holds the mean basis of all of a tile's points in one chunk. A ``slot`` is a time's place in its chunk.
+A piece names its slots by the ``steps`` between them, which are mostly 1 and compress to almost nothing.
 A block is read once for every other tile, so it stays compressed until a task multiplies it.
 """
 
@@ -12,7 +13,7 @@ import pyarrow as pa
 
 from wattsite.market import POINT
 
-PIECE = {"slots": np.dtype("<i4"), "counts": np.dtype("<i4"), "totals": np.dtype("<f8")}
+PIECE = {"steps": np.dtype("<i4"), "counts": np.dtype("<i4"), "totals": np.dtype("<f8")}
 BLOCK = {"points": "ARRAY<STRING>", "present": "BINARY", "basis": "BINARY"}
 
 _ROWS_AT_ONCE = 200_000
@@ -29,7 +30,10 @@ def pack_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.flatnonzero(changes.any(axis=0))
         starts = np.flatnonzero(changes[1:].any(axis=0)[cells])
         totals = np.add.reduceat(rows["basis"].to_numpy()[order], cells)
-        contents = codes[0, order[cells]], np.diff(cells, append=len(order)), totals
+        slots = codes[0, order[cells]]
+        steps = np.diff(slots, prepend=0)
+        steps[starts] = slots[starts]
+        contents = steps, np.diff(cells, append=len(order)), totals
 
         pieces = keys.take(order[cells[starts]])
         for (name, kind), values in zip(PIECE.items(), contents):
@@ -44,9 +48,11 @@ def pack_block(pieces: pa.Table, width: int) -> pa.Table:
     block = pieces.drop_columns([POINT, *PIECE]).slice(0, 1)
     pieces = pieces.filter(pieces[POINT].is_valid())
     names, parts = pieces[POINT].to_pylist(), {name: pieces[name].to_pylist() for name in PIECE}
-    slots, counts, totals = (np.frombuffer(b"".join(parts[name]), kind) for name, kind in PIECE.items())
+    steps, counts, totals = (np.frombuffer(b"".join(parts[name]), kind) for name, kind in PIECE.items())
     starts = {point: row * width for row, point in enumerate(sorted(set(names)))}
-    lengths = np.array([len(part) // slots.itemsize for part in parts["slots"]], int)
+    lengths = np.array([len(part) // steps.itemsize for part in parts["steps"]], int)
+    walked = np.cumsum(steps, dtype=int)
+    slots = walked - np.repeat((walked - steps)[np.cumsum(lengths) - lengths], lengths)
     cells = np.repeat(np.array([starts[name] for name in names], int), lengths) + slots
     counts, totals = (np.bincount(cells, values, len(starts) * width) for values in (counts, totals))
     present = counts > 0
