@@ -15,6 +15,7 @@ JOBS = [
     similarity.near_duplicate_pairs,
     correlation.correlate,
     similarity.most_correlated_peers,
+    similarity.redundant_site_groups,
 ]
 
 
