@@ -8,10 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.helpers import assert_same, rows
-from tests.llm.documents import Prose, by_id, documents, odd_rows, without_id
+from tests.llm.documents import Prose, by_id, documents, odd_rows, without_id, words_of
+from wattsite.llm import queries
 from wattsite.llm.induced_sort import sort_suffixes
 from wattsite.llm.spilling import Memory
-from wattsite.llm.suffix_dedup import remove_repeated_bytes
+from wattsite.llm.suffix_dedup import find_repeated_passages, remove_repeated_bytes
 
 
 def assert_sorted(symbols, depth, memory):
@@ -34,6 +35,21 @@ def slow_removal(texts, window):
         yield doc_id, len(data), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()
 
 
+def slow_passages(texts, window):
+    texts = {doc_id: tuple(words_of(text)) for doc_id, text in texts.items()}
+    copies = Counter(words[at : at + window] for words in texts.values() for at in range(len(words) - window + 1))
+    for doc_id, words in texts.items():
+        repeats = np.zeros(len(words), bool)
+        for at in range(len(words) - window + 1):
+            repeats[at : at + window] |= copies[words[at : at + window]] > 1
+        if runs := [list(run) for is_repeat, run in groupby(range(len(words)), repeats.__getitem__) if is_repeat]:
+            yield doc_id, [{"start": run[0], "end": run[-1] + 1} for run in runs]
+
+
+def assert_found(spark, data, window, **options):
+    assert_same(find_repeated_passages(documents(spark, data), window, **options), slow_passages(by_id(data), window))
+
+
 def assert_removed(spark, data, window, **options):
     nameless = [(None, len(text.encode()), [], text.encode()) for text in without_id(data)]
     result = remove_repeated_bytes(documents(spark, data), window, **options)
@@ -81,3 +97,37 @@ def test_nothing_is_spilled_if_the_shared_folder_is_not_mounted(spark, monkeypat
 
 def test_empty_table(spark):
     assert rows(remove_repeated_bytes(documents(spark, []))) == []
+
+
+@pytest.mark.parametrize("window", [2, 51])
+def test_passages_agree_with_counting_every_window_of_words(spark, window):
+    prose = Prose(11)
+    source, own = prose.words(600), prose.text(9)
+    starts = [prose.random.randrange(len(source)) for _ in range(30)]
+    copies = [prose.random.choice([" ", "\n", " \t"]).join(source[at : at + 45 + at % 40]) for at in starts]
+    texts = [f"{prose.text(2)} {copy} {prose.text(1)}" for copy in copies]
+    texts += [f"{own} | {own}", "é " * 51, "ö " * 52, *(f"{n} " + "a\xa0b\x1c🔋\x00 c " * 26 for n in range(2))]
+    assert_found(spark, [*enumerate(texts), *odd_rows(1200)], window)
+
+
+def test_words_in_very_many_documents_are_spread_and_still_exact(spark, strained):
+    prose = Prose(12)
+    passage, tails = " ".join(prose.words(6)), [prose.sentence() for _ in range(150)]
+    texts = [f"{prose.sentence()} {passage} {prose.random.choice(tails)}" for _ in range(300)]
+    data = list(enumerate(texts + texts[:1] * 200))
+    assert_found(spark, data, 9, shard_words=800, memory=Memory(block=256, resident_bytes=512))
+
+
+def test_texts_of_too_few_words_have_no_passages(spark):
+    assert_found(spark, [(1, "y" * 500), (2, "y" * 500), (3, " " * 500)], 51)
+
+
+def test_over_fifty_repeated_words_are_reported_even_if_too_short_to_remove(spark, tmp_path):
+    over, fifty = (" ".join(f"{letter}{n}" for n in range(count)) for letter, count in (("a", 51), ("b", 50)))
+    long = " ".join(f"lengthy{n}" for n in range(60))
+    texts = [f"one {over} two", f"three {over}", f"four {fifty} five", f"six {fifty}", long, long, None]
+    documents(spark, [*enumerate(texts), (None, over)]).write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.repeated_bytes_and_words(spark, str(tmp_path))
+    assert report.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "n_repeated_words"]
+    expected = [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, len(long), 60), (5, len(long), 60), (6, 0, 0)]
+    assert_same(report.select("doc_id", "n_removed", "n_repeated_words"), [*expected, (None, 0, 0)])

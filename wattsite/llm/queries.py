@@ -14,11 +14,11 @@ from wattsite.llm.near_dedup import near_duplicate_groups
 from wattsite.llm.pii import pseudonymize
 from wattsite.llm.quality import judge_quality, learn_quality_rules
 from wattsite.llm.sentence_dedup import remove_repeated_sentences
-from wattsite.llm.suffix_dedup import remove_repeated_bytes
+from wattsite.llm.suffix_dedup import find_repeated_passages, remove_repeated_bytes
 from wattsite.llm.tokenizer_file import BpeTokenizer, load_tokenizer
 from wattsite.llm.toxicity import score_toxicity, train_toxicity_model
 from wattsite.llm.url_filter import ALLOW, BLOCK, judge_urls
-from wattsite.operators.staging import parameter_table
+from wattsite.operators.staging import broadcast_if_small, parameter_table
 
 # Spark hides settings with "secret" in their name from its logs.
 PSEUDONYM_SECRET = "spark.wattsite.pseudonymSecret"
@@ -90,6 +90,18 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_bytes_and_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``repeated_bytes``, and how many of each document's words lie in over 50 words that also occur elsewhere.
+
+    Such a passage is counted even if it is too short to be removed.
+    """
+    removal = repeated_bytes(spark, data_dir)
+    words = find_repeated_passages(read_corpus_table(spark, data_dir, "documents"), window=51).selectExpr(
+        "doc_id", "aggregate(passages, 0L, (total, passage) -> total + passage.end - passage.start) AS n_repeated_words"
+    )
+    return removal.join(broadcast_if_small(words), "doc_id", "left").fillna({"n_repeated_words": 0})
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the benchmark items that it holds, verbatim or with up to a fifth of the words edited."""
     return contamination_report(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))

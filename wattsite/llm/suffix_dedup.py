@@ -14,11 +14,17 @@ equal ones always meet:
 
 An anchor with too many different segments, such as a line that a third of all documents have, is
 not sent to one shard. Its segments are cut again by longer anchors, which spreads them.
+
+A passage of short words may repeat without filling a window of bytes. The same steps find those
+too, with words in place of bytes. A shard of words is small and its windows are short, so it is
+sorted by prefix doubling, which is much faster on so large an alphabet.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
+from itertools import pairwise
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -28,8 +34,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattsite.errors import InvalidOptionsError
-from wattsite.llm.batches import arrow_schema, columns_of, map_batches, merge_ranges, record_batch, rows_of, run_starts
-from wattsite.llm.corpus import unique_texts
+from wattsite.llm.batches import (
+    arrow_schema,
+    columns_of,
+    map_batches,
+    merge_ranges,
+    record_batch,
+    rows_of,
+    run_starts,
+    split_words,
+)
+from wattsite.llm.corpus import WORD, unique_texts
 from wattsite.llm.induced_sort import MAX_DEPTH, sort_suffixes
 from wattsite.llm.spilling import Memory
 from wattsite.operators.joins import lookup
@@ -42,13 +57,65 @@ _SPANS = "doc_id long, start int, end int"
 _CHUNK_WINDOWS = 2**16
 _PLACE_BITS = 17
 _HASH_BASE = 0x9E3779B97F4A7C15
-# Anchors share a shard if they first occur in the same stretch, of at most 4 to this power of bytes.
+# Anchors share a shard if they first occur in the same stretch, of at most 4 to this power of symbols.
 _STRETCH_POWER = 7
-# Symbols in a shard: its end, the gap between two segments, and then the bytes.
-_GAP, _FIRST_BYTE = 1, 2
+# Symbols in a shard: its end, the gap between two segments, and then the bytes or words.
+_GAP, _FIRST_SYMBOL = 1, 2
 _PLACEMENT = np.dtype([("doc_id", np.int64), ("start", np.int64), ("size", np.int64)])
 
 
+class _Unit(NamedTuple):
+    """What windows, places and sizes count.
+
+    In tasks, ``symbols`` turns each text into a number per unit, which a shard stores as ``kind``,
+    and ``search`` marks the shard's suffixes that share a window with another.
+    In SQL, ``split`` turns ``data`` into ``units``, and ``part`` turns some of those back into text.
+    """
+
+    symbols: Callable[[pa.Array], Iterable[np.ndarray]]
+    kind: type
+    search: Callable[[np.ndarray, int, Memory], np.ndarray]
+    split: str
+    part: str
+
+
+def _byte_values(texts: pa.Array) -> Iterable[np.ndarray]:
+    return (np.frombuffer(text, np.uint8) for text in texts.to_pylist())
+
+
+def _word_hashes(texts: pa.Array) -> Iterable[np.ndarray]:
+    words = split_words(texts.cast(pa.string()))
+    # One bit less leaves room for a shard's own symbols.
+    hashes = words.hashes() >> 1
+    return (hashes[start:end] for start, end in pairwise(words.offsets.tolist()))
+
+
+def _by_induced_sorting(text: np.ndarray, window: int, memory: Memory) -> np.ndarray:
+    suffixes, prefixes = sort_suffixes(text, _FIRST_SYMBOL + 256, window, memory)
+    repeats = memory.zeros(len(text), bool)
+    for part in memory.blocks(len(text)):
+        later = part.start + np.flatnonzero(prefixes[part] == window)
+        repeats[suffixes[later]] = repeats[suffixes[later - 1]] = True
+    return repeats
+
+
+def _by_prefix_doubling(text: np.ndarray, window: int, _: Memory) -> np.ndarray:
+    ranks, depth = np.unique(text, return_inverse=True)[1], 1
+    while step := min(depth, window - depth):
+        ranks, depth = np.unique(ranks[:-step] * len(text) + ranks[step:], return_inverse=True)[1], depth + step
+    return np.pad((np.bincount(ranks) > 1)[ranks], (0, window - 1))
+
+
+_BYTES = _Unit(_byte_values, np.uint16, _by_induced_sorting, "data", "substring(units, {start}, {size})")
+_WORDS = _Unit(
+    _word_hashes,
+    np.uint64,
+    _by_prefix_doubling,
+    f"regexp_extract_all(string(data), r'{WORD}', 0)",
+    "binary(array_join(slice(units, {start}, {size}), ' '))",
+)
+
+
 def remove_repeated_bytes(
     docs: DataFrame, window: int = 400, shard_bytes: int = 8 * 1024 * 1024, memory: Memory = Memory()
 ) -> DataFrame:
@@ -67,14 +134,8 @@ def remove_repeated_bytes(
     """
     if not 1 <= window <= MAX_DEPTH:
         raise InvalidOptionsError(f"The window must be 1 to {MAX_DEPTH} bytes.")
-    shared = urlsplit(shared_folder(docs.sparkSession))
-    if memory.folder is None and urlsplit(docs.sparkSession.sparkContext.getCheckpointDir()).scheme == "file":
-        memory = replace(memory, folder=shared.path)
     rows = unique_texts(docs).selectExpr("doc_id", "binary(text) AS data")
-    pieces = rows.where("doc_id IS NOT NULL").selectExpr("doc_id", "0 AS start", "data")
-    with shuffles_released(docs.sparkSession):
-        spans = _repeats(rows, pieces, _Cutter(window, math.ceil(window / 4)), shard_bytes, memory)
-        per_document = broadcast_if_small(_joined(spans, F.lit(0)).select("doc_id", "firsts.start", "lasts.end"))
+    per_document = broadcast_if_small(_repeats_per_document(rows, _BYTES, window, shard_bytes, memory))
     return map_batches(
         rows.join(per_document, "doc_id", "left"),
         lambda batch: columns_of((doc_id, *_cut(*marked, window)) for doc_id, *marked in rows_of(batch)),
@@ -82,9 +143,40 @@ def remove_repeated_bytes(
     )
 
 
-def _repeats(rows: DataFrame, pieces: DataFrame, cutter: "_Cutter", shard_bytes: int, memory: Memory) -> DataFrame:
+def find_repeated_passages(
+    docs: DataFrame, window: int = 51, shard_words: int = 1024 * 1024, memory: Memory = Memory()
+) -> DataFrame:
+    """Find each word covered by ``window`` words that also start anywhere else, however few bytes they take.
+
+    Returns ``doc_id`` and the maximal ranges of words, counted from 0, as ``passages``. A document
+    without any has no row. Words are compared by a 63-bit hash; their case counts, and the white
+    space between them does not. Matches, ``memory`` and odd rows are as in ``remove_repeated_bytes``.
+    """
+    if not 1 <= window <= MAX_DEPTH:
+        raise InvalidOptionsError(f"The window must be 1 to {MAX_DEPTH} words.")
+    rows = unique_texts(docs).selectExpr("doc_id", "binary(text) AS data")
+    return map_batches(
+        _repeats_per_document(rows, _WORDS, window, shard_words, memory),
+        lambda batch: columns_of((doc_id, list(zip(*_covered(*spans, window)))) for doc_id, *spans in rows_of(batch)),
+        "doc_id long, passages array<struct<start int, end int>>",
+    )
+
+
+def _repeats_per_document(rows: DataFrame, unit: _Unit, window: int, shard_size: int, memory: Memory) -> DataFrame:
+    """For each document with repeated windows, every ``start`` and ``end`` of their spans, staged."""
+    spark = rows.sparkSession
+    shared = urlsplit(shared_folder(spark))
+    if memory.folder is None and urlsplit(spark.sparkContext.getCheckpointDir()).scheme == "file":
+        memory = replace(memory, folder=shared.path)
+    pieces = rows.where("doc_id IS NOT NULL").selectExpr("doc_id", "0 AS start", "data")
+    with shuffles_released(spark):
+        spans = _repeats(rows, pieces, _Cutter(unit, window, math.ceil(window / 4)), shard_size, memory)
+        return stage(_joined(spans, F.lit(0)).select("doc_id", "firsts.start", "lasts.end"))
+
+
+def _repeats(rows: DataFrame, pieces: DataFrame, cutter: "_Cutter", shard_size: int, memory: Memory) -> DataFrame:
     """The spans of the repeated windows in ``pieces``: the ``data`` from ``start`` on in one of the ``rows``."""
-    spark, window = rows.sparkSession, cutter.window
+    spark, unit, window = rows.sparkSession, cutter.unit, cutter.window
     long_enough = pieces.where(F.length("data") >= window)
     segments = stage(map_batches(long_enough, cutter, f"{_SPANS}, anchor long, digest binary"))
     anchors = segments.groupBy("anchor").count().where("count > 1")
@@ -97,8 +189,8 @@ def _repeats(rows: DataFrame, pieces: DataFrame, cutter: "_Cutter", shard_bytes:
 
     load = F.sum(F.col("first.end") - F.col("first.start") + window).alias("load")
     rivals = texts.groupBy("anchor").agg(F.count("*").alias("rivals"), load, F.min("first").alias("origin"))
-    fits_shard = (F.col("load") <= shard_bytes // 8) | F.lit(cutter.anchor == window)
-    route = F.when(fits_shard, _stretch(cutter, shard_bytes))
+    fits_shard = (F.col("load") <= shard_size // 8) | F.lit(cutter.anchor == window)
+    route = F.when(fits_shard, _stretch(cutter, shard_size))
     routes = rivals.where("rivals > 1").select("anchor", "rivals", route.alias("route"))
     contested = lookup(texts, routes, ["anchor"], frequency="rivals").select("first.*", "route")
     wanted = stage(_joined(contested, F.col("route")))
@@ -106,24 +198,24 @@ def _repeats(rows: DataFrame, pieces: DataFrame, cutter: "_Cutter", shard_bytes:
     size = f"lasts[at].end - first.start + {window - 1}"
     sizes = wanted.selectExpr(f"inline(transform(firsts, (first, at) -> (isnull(first.route), {size}))) (is_hot, size)")
     volumes = dict(sizes.groupBy("is_hot").sum("size").collect())
-    cut = f"(first.start, substring(data, first.start + 1, {size}) AS data, first.route)"
-    parts = rows.join(broadcast_if_small(wanted), "doc_id")
+    cut = f"(first.start, {unit.part.format(start='first.start + 1', size=size)} AS data, first.route)"
+    parts = rows.join(broadcast_if_small(wanted), "doc_id").withColumn("units", F.expr(unit.split))
     parts = parts.selectExpr("doc_id", f"inline(transform(firsts, (first, at) -> {cut}))")
     if False in volumes:
-        shards = max(math.ceil(volumes[False] / shard_bytes), spark.sparkContext.defaultParallelism)
+        shards = max(math.ceil(volumes[False] / shard_size), spark.sparkContext.defaultParallelism)
         dealt, target = parts.where("route IS NOT NULL").repartition(shards, "route"), arrow_schema(_SPANS)
-        spans = spans.union(dealt.mapInArrow(lambda batches: _sort_shard(batches, window, memory, target), _SPANS))
+        spans = spans.union(dealt.mapInArrow(lambda shard: _sort_shard(shard, unit, window, memory, target), _SPANS))
     if True in volumes:
         hot = stage(parts.where("route IS NULL").drop("route").repartition(parallelism(spark), "doc_id"))
-        finer = _Cutter(window, window - (window - cutter.anchor) // 8)
-        spans = spans.union(_repeats(rows, hot, finer, shard_bytes, memory))
+        finer = _Cutter(unit, window, window - (window - cutter.anchor) // 8)
+        spans = spans.union(_repeats(rows, hot, finer, shard_size, memory))
     return spans
 
 
-def _stretch(cutter: "_Cutter", shard_bytes: int) -> Column:
-    """The stretch of text in which an anchor first occurs. The more bytes the anchor brings, the shorter it is."""
+def _stretch(cutter: "_Cutter", shard_size: int) -> Column:
+    """The stretch of text in which an anchor first occurs. The more text the anchor brings, the shorter it is."""
     spacing = (cutter.window - cutter.anchor) / 2 + 1
-    power = f"greatest(0, least({_STRETCH_POWER}, floor(log(4, {spacing * shard_bytes / 16} / load))))"
+    power = f"greatest(0, least({_STRETCH_POWER}, floor(log(4, {spacing * shard_size / 16} / load))))"
     return F.expr(f"xxhash64(origin.doc_id, {power}, shiftright(origin.start, int(2 * {power})))")
 
 
@@ -143,22 +235,22 @@ def _joined(spans: DataFrame, route: Column) -> DataFrame:
 class _Cutter:
     """Cuts pieces of at least one window into segments, so that each window lies in exactly one."""
 
-    def __init__(self, window: int, anchor: int) -> None:
-        self.window, self.anchor, self._powers = window, anchor, None
+    def __init__(self, unit: _Unit, window: int, anchor: int) -> None:
+        self.unit, self.window, self.anchor, self._powers = unit, window, anchor, None
 
     def __call__(self, batch: pa.RecordBatch) -> list:
         if self._powers is None:
             bases = np.array([[_HASH_BASE], [pow(_HASH_BASE, -1, 2**64)]], np.uint64)
             self._powers = np.cumprod(bases.repeat(_CHUNK_WINDOWS + self.window, axis=1), axis=1)
         columns, digests = [], []
-        for doc_id, offset, data in rows_of(batch):
+        for (doc_id, offset), data in zip(rows_of(batch.select(["doc_id", "start"])), self.unit.symbols(batch["data"])):
             for skip in range(0, len(data) - self.window + 1, _CHUNK_WINDOWS):
                 chunk = data[skip : skip + _CHUNK_WINDOWS + self.window - 1]
-                starts, ends, anchors = self._segments(np.frombuffer(chunk, np.uint8))
+                starts, ends, anchors = self._segments(chunk)
                 columns.append((np.full(len(starts), doc_id), starts + offset + skip, ends + offset + skip, anchors))
-                covered = zip(starts.tolist(), (ends + self.window - 1).tolist())
-                digests += [xxhash.xxh3_128_digest(chunk[start:end]) for start, end in covered]
-        return [*map(np.concatenate, zip(*columns)), digests]
+                view, covered = memoryview(chunk), zip(starts.tolist(), (ends + self.window - 1).tolist())
+                digests += [xxhash.xxh3_128_digest(view[start:end]) for start, end in covered]
+        return [*map(np.concatenate, zip(*columns)), digests] if columns else []
 
     def _segments(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         (powers, inverses), choices = self._powers, self.window - self.anchor + 1
@@ -176,26 +268,20 @@ class _Cutter:
 
 
 def _sort_shard(
-    batches: Iterable[pa.RecordBatch], window: int, memory: Memory, schema: pa.Schema
+    batches: Iterable[pa.RecordBatch], unit: _Unit, window: int, memory: Memory, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """The spans of the windows that occur twice among one shard's segments."""
     with memory.spill_file() as text_file, memory.spill_file() as placement_file:
         for batch in batches:
-            for doc_id, start, data, _ in rows_of(batch):
-                text_file.write(np.append(np.frombuffer(data, np.uint8) + np.uint16(_FIRST_BYTE), np.uint16(_GAP)))
+            for (doc_id, start), data in zip(rows_of(batch.select(["doc_id", "start"])), unit.symbols(batch["data"])):
+                text_file.write(np.append(data + unit.kind(_FIRST_SYMBOL), unit.kind(_GAP)))
                 placement_file.write(np.array((doc_id, start, len(data)), _PLACEMENT).tobytes())
         if not text_file.tell():
             return
-        text_file.write(bytes(2))
-        text, placements = memory.content(text_file, np.uint16), memory.content(placement_file, _PLACEMENT)
-
-    suffixes, prefixes = sort_suffixes(text, _FIRST_BYTE + 256, window, memory)
-    repeats = memory.zeros(len(text), bool)
-    for part in memory.blocks(len(text)):
-        later = part.start + np.flatnonzero(prefixes[part] == window)
-        repeats[suffixes[later]] = repeats[suffixes[later - 1]] = True
+        text_file.write(np.zeros(1, unit.kind))
+        text, placements = memory.content(text_file, unit.kind), memory.content(placement_file, _PLACEMENT)
 
-    done = 0
+    repeats, done = unit.search(text, window, memory), 0
     for some in np.array_split(placements, min(len(placements), len(text) // memory.block + 1)):
         origins = np.cumsum(some["size"] + 1) - some["size"] - 1
         length = int(origins[-1] + some["size"][-1] + 1)
@@ -210,9 +296,14 @@ def _sort_shard(
         done += length
 
 
+def _covered(starts: list[int], ends: list[int], window: int) -> list[list[int]]:
+    """The starts and the ends of the maximal ranges that the spans' windows cover."""
+    return [edges.tolist() for edges in merge_ranges(np.array(starts), np.array(ends) + window - 1)]
+
+
 def _cut(data: bytes, starts: list[int] | None, ends: list[int] | None, window: int) -> tuple[int, list, bytes]:
     """The number of bytes, the ranges that the spans' windows cover, and the other bytes."""
     if not starts:
         return len(data), [], data
-    starts, ends = (edges.tolist() for edges in merge_ranges(np.array(starts), np.array(ends) + window - 1))
+    starts, ends = _covered(starts, ends, window)
     return len(data), list(zip(starts, ends)), b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)]))
